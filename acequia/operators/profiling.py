@@ -23,6 +23,8 @@ MISSING_LABEL = "NULO"
 REST_LABEL = "OTROS"
 INFINITY = r"(?i) *[+-]?inf(?:inity)? *"
 
+NumberReader = Callable[[str], Column]
+
 
 def text_columns(df: DataFrame, skip_parts: Sequence[str] = (), skip_names: Sequence[str] = ()) -> list[str]:
     """The text columns, except those whose lower-case name contains one of the parts or is listed."""
@@ -136,32 +138,34 @@ def shares(counts: DataFrame, max_categories: int = 6) -> DataFrame:
     return leading.withColumns(figures).where(F.col("categories") <= max_categories).drop("ranking", "categories")
 
 
-def number_distribution(counts: DataFrame, read: Callable[[str], Column]) -> DataFrame:
+def number_distribution(counts: DataFrame, read: NumberReader) -> DataFrame:
     """Each column's distribution of the numbers that ``read`` finds in its text."""
     keys = counts.drop("category", "row_count").columns
     numbers = computed_once(counts.withColumn("number", read("category")), ["number"])
     return distribution(numbers, keys, "number", "row_count")
 
 
-def number_likeness(counts: DataFrame, min_ratio: float = 0.7) -> DataFrame:
+def number_likeness(counts: DataFrame, read: NumberReader = loose_number, min_ratio: float = 0.7) -> DataFrame:
     """Per column with a value: the share that reads as a number, and whether that makes it ``converted``."""
-    readable = F.sum(F.when(loose_number("category").isNotNull(), F.col("row_count")).otherwise(0))
+    readable = F.sum(F.when(read("category").isNotNull(), F.col("row_count")).otherwise(0))
     grouped = counts.dropna(subset=["category"]).groupBy(*counts.drop("category", "row_count").columns)
     ratios = grouped.agg((readable / F.sum("row_count")).alias("ratio_parseable"))
     return ratios.withColumn("converted", F.col("ratio_parseable") >= min_ratio)
 
 
-def converted_distribution(counts: DataFrame, likeness: DataFrame) -> DataFrame:
+def converted_distribution(counts: DataFrame, likeness: DataFrame, read: NumberReader = loose_number) -> DataFrame:
     """The distribution of each column that ``number_likeness`` found to hold numbers."""
     converted = likeness.where("converted").drop("ratio_parseable", "converted")
-    return number_distribution(attach(counts, converted, converted.columns, "left_semi"), loose_number)
+    return number_distribution(attach(counts, converted, converted.columns, "left_semi"), read)
 
 
-def convert_number_like(df: DataFrame, likeness: DataFrame) -> tuple[DataFrame, list[str]]:
+def convert_number_like(
+    df: DataFrame, likeness: DataFrame, read: NumberReader = loose_number
+) -> tuple[DataFrame, list[str]]:
     """The table with its number-like columns as numbers, and the names of those columns."""
     found = {row["columna"] for row in likeness.where("converted").select("columna").collect()}
     names = [name for name in df.columns if name in found]
-    return map_columns(df, names, loose_number), names
+    return map_columns(df, names, read), names
 
 
 def cast_inferred(df: DataFrame, summary: DataFrame) -> tuple[DataFrame, list[str]]:

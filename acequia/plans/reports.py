@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.functions.numbers import decimal_number, loose_number
 from acequia.operators import profiling
 from acequia.operators.correlation import correlate_columns
 from acequia.operators.outliers import equal_width_bins, outlier_summary
@@ -23,10 +24,13 @@ TOP_VALUES = 20
 
 
 class TableProfile:
-    """The sections of a profile of any table. All column figures come from one pass of value counts."""
+    """The sections of a profile of any table. All column figures come from one pass of value counts.
 
-    def __init__(self, table: DataFrame):
-        self.table = table
+    A column is numeric if ``read`` finds a number in most of its values.
+    """
+
+    def __init__(self, table: DataFrame, read: profiling.NumberReader = decimal_number):
+        self.table, self.read = table, read
         self.counts = pin(profiling.value_counts(table, table.columns))
 
     @cached_property
@@ -36,13 +40,13 @@ class TableProfile:
 
     @cached_property
     def likeness(self) -> DataFrame:
-        """Which columns hold numbers, however they are written."""
-        return pin(profiling.number_likeness(self.counts))
+        """Which columns hold numbers."""
+        return pin(profiling.number_likeness(self.counts, self.read))
 
     @cached_property
     def numbers(self) -> DataFrame:
         """The distributions of those columns."""
-        return pin(profiling.converted_distribution(self.counts, self.likeness))
+        return pin(profiling.converted_distribution(self.counts, self.likeness, self.read))
 
     @cached_property
     def statistics(self) -> DataFrame:
@@ -71,7 +75,7 @@ class TableProfile:
         """The numeric columns' statistics and histograms, and bars for the most informative text columns."""
         labelled = profiling.label_missing(self.counts)
         entropy = profiling.entropies(labelled, descriptive_columns(self.table))
-        numeric = self.summary.where("es_numerica")
+        numeric = self.likeness.where("converted")
         chosen = profiling.most_informative(entropy.join(numeric, "columna", "left_anti")).select("columna")
         return {
             "statistics": self.statistics,
@@ -81,7 +85,7 @@ class TableProfile:
 
     def correlations(self) -> dict[str, DataFrame]:
         """The correlation matrix of the numeric columns, if there are two."""
-        converted, names = profiling.convert_number_like(self.table, self.likeness)
+        converted, names = profiling.convert_number_like(self.table, self.likeness, self.read)
         return {"correlations": correlate_columns(converted, names)} if len(names) > 1 else {}
 
 
@@ -107,7 +111,7 @@ def profile_registry_report(
 ) -> DataFrame:
     """Store the registry with its number-like columns converted, export its profile, and return the outliers."""
     registry = read_table(spark, data_dir, "stg_old", spread=True)
-    profile = TableProfile(registry.drop("seq"))
+    profile = TableProfile(registry.drop("seq"), loose_number)
     Warehouse(spark, root).replace("registry_numeric", profiling.convert_number_like(registry, profile.likeness)[0])
     export(profile.structure() | profile.correlations(), report_dir)
     outliers = profile.statistics.select("columna", "umbral_bajo", "umbral_alto", "outliers_iqr", "outliers_z")

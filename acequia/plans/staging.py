@@ -17,7 +17,7 @@ from acequia.sources import archive, csv_files, files, pulls
 from acequia.sources.jdbc import Database
 from acequia.sources.tables import read_table, read_tables, table_path
 from acequia.sources.warehouse import Transaction, Warehouse
-from acequia.sources.web_service import PagedService
+from acequia.sources.web_service import PagedService, pull
 
 STAGED_COLUMNS = {"stg_old": REGISTRY_COLUMNS, "stg_api": API_COLUMNS, "stg_new": SAMPLE_COLUMNS}
 
@@ -93,7 +93,7 @@ class LiveService:
 
     def stage(self, tx: Transaction, table: str) -> None:
         if self.service and self.service.url:
-            _stage_responses(tx, table, self.service.pull(tx.spark))
+            _stage_responses(tx, table, pull(tx.spark, self.service))
         else:
             _stage_responses(tx, table, literal_table(tx.spark, [], pulls.RESPONSE_SCHEMA))
 

@@ -117,6 +117,7 @@ def _block_lines(text: DataFrame) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("line_no"),
         line.cast("binary").alias("line"),
         line.isin("", "\r").alias("empty"),
@@ -125,7 +126,8 @@ def _block_lines(text: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     begun = {f"begun_{s}": F.count_if(~F.col(f"entry_{s}") & ~F.col("empty")).over(so_far) for s in (0, 1)}
-    return _track_quotes(lines, ["path", "block"], "line_no").withColumns(begun)
+    opens_file = (F.col("block") == 0) & (F.count("*").over(so_far) == 1)
+    return _track_quotes(lines, ["path", "block"], "line_no").withColumns({**begun, "opens_file": opens_file})
 
 
 def _line_pieces(text: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def _line_pieces(text: DataFrame) -> DataFrame:
     the summaries, one row per block, then tells which case holds and how many records came before.
     """
     lines = pin(_block_lines(text))
-    summaries = lines.groupBy("path", "block").agg(
+    summaries = lines.groupBy("path", "block", "file_size").agg(
+        F.sum(F.length("line") + 1).alias("bytes_seen"),
         F.bool_and(is_utf8(F.col("line"))).alias("utf8"),
         *[F.max_by(name, "line_no").alias(name) for name in ("exit_0", "exit_1", "begun_0", "begun_1")],
     )
@@ -146,11 +149,15 @@ def _line_pieces(text: DataFrame) -> DataFrame:
         "block",
         "in_quotes",
         F.bool_and("utf8").over(in_file).alias("utf8"),
+        (F.sum("bytes_seen").over(in_file) < F.col("file_size")).alias("had_mark"),
         (F.sum(begun).over(in_file.orderBy("block")) - begun).alias("begun_before"),
     )
 
     numbered = attach(lines, blocks, ["path", "block"]).withColumn("record", F.col("begun_before") + begun - 1)
-    decoded = F.struct("block", "line_no", _decode(F.col("line"), F.col("utf8")).alias("text"))
+    # The line reader swallows a byte-order mark, but in a Latin-1 file those three bytes are text.
+    lost_mark = F.col("had_mark") & ~F.col("utf8") & F.col("opens_file")
+    line = F.when(lost_mark, F.concat(F.lit(BYTE_ORDER_MARK.encode()), "line")).otherwise(F.col("line"))
+    decoded = F.struct("block", "line_no", _decode(line, F.col("utf8")).alias("text"))
     joined = F.concat(F.array_join(F.sort_array(F.collect_list(decoded))["text"], "\n"), F.lit("\n"))
     piece_no = F.floor(F.col("record") / PIECE_RECORDS).alias("piece_no")
     pieces = pin(numbered.where("record >= 0").groupBy("path", piece_no).agg(_records(joined).alias("records")))

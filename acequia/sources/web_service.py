@@ -8,21 +8,20 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import unquote, urlencode
+from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.operators.cleaning import union_all
 from acequia.runtime import land
 from acequia.sources.pulls import MAX_ATTEMPTS, RESPONSE_SCHEMA
 
 # Takes a URL, request headers and a timeout in seconds; gives the HTTP status and body, or None for both.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
 
-MAX_PAGES_PER_TASK = 256
-
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, str | None]:
     """The usual transport: one HTTP GET."""
@@ -70,7 +69,7 @@ class PagedService:
         separator = "&" if "?" in self.url else "?"
         return self.transport(self.url + separator + urlencode(query), headers, self.timeout_seconds)
 
-    def _fetch(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Fetch ascending offsets with retries, up to the first page that is short or cannot be had."""
         for batch in batches:
             for pull_id, offset in batch.itertuples(index=False):
@@ -85,19 +84,19 @@ class PagedService:
                     if records is not None:
                         break
 
-    def pull(self, spark: SparkSession, pull_id: int = 1) -> DataFrame:
-        """Scan the service once and return every answer, as ``acequia.sources.pulls`` reads them.
-
-        The number of pages is unknown, so they are fetched in growing waves until one holds the end. Each
-        wave is written to the shared folder, so later steps and lost executors never call the service again.
-        """
-        waves, fetched = [], 0
-        while not waves or waves[-1].where(F.col("last")).isEmpty():
-            pages = self.parallel_requests * min(2 ** len(waves), MAX_PAGES_PER_TASK)
-            offsets = spark.range(fetched, fetched + pages, numPartitions=self.parallel_requests).select(
-                F.lit(pull_id).alias("pull_id"), (F.col("id") * self.page_size).alias("page_offset")
-            )
-            waves.append(land(offsets.mapInPandas(self._fetch, f"{RESPONSE_SCHEMA}, last boolean"), "responses"))
-            fetched += pages
-        paths = [path for wave in waves for path in wave.inputFiles()]
-        return spark.read.schema(RESPONSE_SCHEMA).parquet(*map(unquote, paths))
+
+def pull(spark: SparkSession, service: PagedService, pull_id: int = 1) -> DataFrame:
+    """Scan the service once and return every answer, as ``acequia.sources.pulls`` reads them.
+
+    The number of pages is unknown, so they are fetched in waves that double until one holds the end. Each
+    wave is written to the shared folder, so later steps and lost executors never call the service again.
+    """
+    waves, fetched = [], 0
+    while not waves or waves[-1].where(F.col("last")).isEmpty():
+        pages = service.parallel_requests * 2 ** len(waves)
+        offsets = spark.range(fetched, fetched + pages, numPartitions=service.parallel_requests).select(
+            F.lit(pull_id).alias("pull_id"), (F.col("id") * service.page_size).alias("page_offset")
+        )
+        waves.append(land(offsets.mapInPandas(service.fetch, f"{RESPONSE_SCHEMA}, last boolean"), "responses"))
+        fetched += pages
+    return union_all(waves).drop("last")
