@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ from acequia.operators.quantiles import group_median
 from acequia.operators.skew import key_hash, running_totals, split_crowded
 
 
+def tabulate(df: DataFrame, lines: Iterable[Mapping[str, Column | str | bool]]) -> DataFrame:
+    """A report with one row per line, from a single scan. A line maps column names to aggregates or constants."""
+    rows = [F.struct(*[F.lit(cell).alias(name) for name, cell in line.items()]) for line in lines]
+    return df.agg(F.array(*rows).alias("lines")).select(F.inline("lines"))
+
+
 def frequencies(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The ``row_count`` of each label in each group, leaving out null and empty labels."""
     return df.where(F.col(label) != "").groupBy(*keys, label).agg(F.count("*").alias("row_count"))
@@ -66,6 +72,7 @@ def median_and_mode(df: DataFrame, keys: Sequence[str], value: str, label: str)
     if crowded is None:
         return summary
 
+    crowded = pin(crowded)
     sizes = crowded.groupBy(*keys).agg(F.count("*").alias("row_count"))
     parts = union_all([sizes, group_median(crowded, keys, value), group_mode(crowded, keys, label)])
     figures = [F.max(name).alias(name) for name in ("row_count", "median", "mode")]

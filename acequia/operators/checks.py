@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.text import any_of
+from acequia.operators.aggregates import tabulate
 from acequia.operators.cleaning import union_all
 from acequia.operators.loads import orphan_keys
 from acequia.runtime import pin
@@ -45,6 +46,7 @@ class KeyCheck:
 
 
 Check = RowCheck | KeyCheck
+CheckedTables = Mapping[str, tuple[DataFrame, Sequence[Check]]]
 
 
 def null_keys(metric: str, keys: Sequence[str]) -> RowCheck:
@@ -67,36 +69,30 @@ def outside_box(metric: str, box: Mapping[str, tuple[float, float]]) -> RowCheck
     return RowCheck(metric, any_of(~F.col(name).between(*bounds) for name, bounds in box.items()))
 
 
-def _line(metric: str, value: Column, blocking: bool, passed: Column | None = None) -> Column:
-    passed = (value == 0) | F.lit(not blocking) if passed is None else passed
-    return F.struct(
-        F.lit(metric).alias("metric"),
-        value.alias("value"),
-        F.lit(blocking).alias("blocking"),
-        passed.alias("passed"),
-    )
+def _line(metric: str, value: Column, blocking: bool = True) -> dict:
+    return {"metric": metric, "value": value, "blocking": blocking, "passed": value == 0 if blocking else True}
 
 
 def check_rows(table: str, df: DataFrame, checks: Sequence[RowCheck] = ()) -> DataFrame:
     """Report the row checks, and ``rows_<table>``, which fails on an empty table, from a single scan."""
-    size = _line(f"rows_{table}", F.count("*"), True, F.count("*") > 0)
+    size = _line(f"rows_{table}", F.count("*")) | {"passed": F.count("*") > 0}
     lines = [_line(check.metric, F.count_if(check.faulty), check.blocking) for check in checks]
-    return df.agg(F.array(size, *lines).alias("lines")).select(F.inline("lines"))
+    return tabulate(df, [size, *lines])
 
 
 def check_keys(df: DataFrame, check: KeyCheck) -> DataFrame:
     """Report one key check."""
     repeated = df.groupBy(*check.keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    return repeated.agg(_line(check.metric, F.count("*"), check.blocking).alias("line")).select("line.*")
+    return tabulate(repeated, [_line(check.metric, F.count("*"), check.blocking)])
 
 
 def check_foreign_key(metric: str, child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Report the child rows whose key the parent lacks."""
     orphans = F.coalesce(F.sum("orphan_rows"), F.lit(0))
-    return orphan_keys(child, parent, keys).agg(_line(metric, orphans, True).alias("line")).select("line.*")
+    return tabulate(orphan_keys(child, parent, keys), [_line(metric, orphans)])
 
 
-def gate_report(tables: Mapping[str, tuple[DataFrame, Sequence[Check]]]) -> DataFrame:
+def gate_report(tables: CheckedTables) -> DataFrame:
     """Run each table's checks. If a table is empty, only the sizes are reported and no key is shuffled."""
     scans = [
         check_rows(name, df, [check for check in checks if isinstance(check, RowCheck)])

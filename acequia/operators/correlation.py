@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acequia.functions.text import column
+from acequia.operators.aggregates import tabulate
 
 # Observations per dense matrix, which bounds a task's memory.
 MATRIX_ROWS = 2048
@@ -33,10 +34,9 @@ def correlate_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
             correlation = F.when(both_vary, 1.0)
         else:
             correlation = _coefficient(F.regr_sxy(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), both_vary)
-        figures = F.count(shared_a).alias("n"), correlation.alias("correlation")
         for row, col in sorted({(first, second), (second, first)}):
-            cells.append(F.struct(F.lit(row).alias("column_a"), F.lit(col).alias("column_b"), *figures))
-    return df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+            cells.append({"column_a": row, "column_b": col, "n": F.count(shared_a), "correlation": correlation})
+    return tabulate(df, cells)
 
 
 def _side(values: np.ndarray, present: np.ndarray, side: str) -> tuple[dict, np.ndarray]:

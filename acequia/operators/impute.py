@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from acequia.functions.text import empty_to_null
 from acequia.operators.aggregates import group_mode
+from acequia.operators.cleaning import union_all
 from acequia.operators.quantiles import distribution, lower_medians
 from acequia.operators.skew import attach
 from acequia.runtime import pin
@@ -42,20 +43,20 @@ def median_fills(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) ->
     table is scanned once; the cascade then runs on its value counts, where a group's gaps are one row.
     """
     keys = list(dict.fromkeys(key for level in levels for key in level))
-    counts = pin(df.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    known = counts.where(F.col(value).isNotNull())
-    gaps = counts.where(F.col(value).isNull()).withColumn("fill_level", F.lit(None).cast("int"))
+    counts = pin(df.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight")))
+    known, gaps, filled = counts.dropna(subset=["value"]), counts.where(F.isnull("value")), []
     for number, level in enumerate(levels):
-        donors = known.unionByName(gaps.drop("fill_level")) if number else known
-        medians = lower_medians(distribution(donors, level, value, "_rows"), level).drop("n")
-        fills_now = F.col(value).isNull() & F.col("median").isNotNull()
-        gaps = gaps.join(medians, list(level), "left").select(
-            *keys,
-            F.coalesce(value, "median").alias(value),
-            "_rows",
-            F.when(fills_now, number).otherwise(F.col("fill_level")).alias("fill_level"),
-        )
-    return gaps.select(*keys, F.col(value).alias("fill_value"), "fill_level")
+        donors = known
+        if filled:
+            # Few groups are left by now, so only their medians are worked out.
+            donors = attach(union_all([known, *filled]), gaps.select(*level), level, "left_semi")
+        if filled or set(level) != set(keys):
+            donors = distribution(donors, level, "value", "weight")
+        medians = lower_medians(donors, level).select(*level, F.col("median").alias("value"))
+        tried = pin(gaps.drop("value").join(medians, list(level), "left"))
+        filled.append(tried.dropna(subset=["value"]).withColumn("fill_level", F.lit(number)))
+        gaps = tried.where(F.isnull("value"))
+    return union_all([*filled, gaps]).select(*keys, F.col("value").alias("fill_value"), "fill_level")
 
 
 def impute_median(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) -> DataFrame:

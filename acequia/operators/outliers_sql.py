@@ -10,6 +10,7 @@ def outlier_summary(values: str, keys: str) -> str:
         WITH numbers AS MATERIALIZED ({values}),
         figures AS (
             SELECT {keys}, count(*) AS n, avg(x) AS mean, 3 * stddev_pop(x) AS spread,
+                stddev_samp(x) AS std, min(x) AS minimum, max(x) AS maximum,
                 quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
                 q1 - 1.5 * (q3 - q1) AS umbral_bajo, q3 + 1.5 * (q3 - q1) AS umbral_alto
             FROM numbers GROUP BY {keys}

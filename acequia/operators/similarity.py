@@ -1,24 +1,25 @@
-"""An exact edit-distance self-join that does not compare all texts of a group.
+"""Exact edit-distance joins that do not compare all texts of a large group.
 
-Cut a text into one more segment than the edits allowed, and some segment survives unedited, at nearly the
-same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that share a segment form a *block* and
-are compared. Company names share long stock phrases, which makes some blocks huge. There the shared segment
-is removed and the rest is cut again, which loses no pair, until every block is cheap to compare.
+Only texts that meet in a *block* are compared, and no block may cost more than a fixed number of comparisons.
+Blocks start as the texts of one group and about one length. A block that is too costly is split: cut a text
+into one more segment than the edits allowed, and some segment survives unedited, at nearly the same place (Li,
+Deng, Wang and Feng, "Pass-Join", 2011), so each segment names a smaller block. Company names share long stock
+phrases, which keeps some blocks huge. There the rest of the text is cut again, which loses no pair either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.text import all_of
 from acequia.operators.cleaning import union_all
-from acequia.operators.skew import attach, key_hash
+from acequia.operators.skew import attach
 from acequia.runtime import land, pin
 
-MAX_COMPARISONS = 16_384
+MAX_COMPARISONS = 262_144
 
 
 def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -58,12 +59,23 @@ def _costly_blocks(blocked: DataFrame, max_edits: int) -> DataFrame:
     return blocks.where(too_costly & can_shrink).select("block", "anchors")
 
 
+def _letter_parity(text: str) -> Column:
+    """One bit per letter, set if it occurs an odd number of times. An edit flips at most two bits."""
+    bit = F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(text, ""),
+        F.lit(0).cast("bigint"),
+        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", bit, F.ascii(letter) % 64)),
+    )
+
+
 def _compare(blocked: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
     anchors, members = blocked.where("anchor").alias("x"), blocked.alias("y")
     same_block = all_of(F.col(f"x.{key}") == F.col(f"y.{key}") for key in ["block", *keys])
+    possible = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * max_edits
     once = (F.col("y.slack") > 0) | (F.col("x.text") < F.col("y.text"))
     close = F.levenshtein("x.rest", "y.rest", max_edits) >= 0
-    return anchors.join(members, same_block & once & close).select(
+    return anchors.join(members, same_block & possible & once & close).select(
         *[f"x.{key}" for key in keys],
         F.least("x.text", "y.text").alias("a"),
         F.greatest("x.text", "y.text").alias("b"),
@@ -73,17 +85,15 @@ def _compare(blocked: DataFrame, keys: Sequence[str], max_edits: int) -> DataFra
 def similar_texts(df: DataFrame, keys: Sequence[str], text: str, max_edits: int = 2) -> DataFrame:
     """Every pair of different texts ``a`` < ``b`` of one group that are few ``edits`` apart."""
     texts = df.select(*keys, F.col(text).alias("text")).dropna().distinct()
-    pending = pin(texts).withColumn("slack", F.explode(F.lit(list(range(max_edits + 1)))))
-    pending = pending.withColumns({"block": key_hash(keys), "rest": F.col("text"), "anchor": F.col("slack") == 0})
+    slack = F.explode(F.lit(list(range(max_edits + 1))))
+    blocked = pin(texts.withColumn("parity", _letter_parity("text"))).withColumn("slack", slack)
+    block = F.xxhash64(*keys, F.length("text") - F.col("slack"))
+    blocked = blocked.withColumns({"block": block, "rest": F.col("text"), "anchor": F.col("slack") == 0})
     cheap = []
-    while True:
-        blocked = _cut(pending, max_edits)
-        costly = pin(_costly_blocks(blocked, max_edits))
-        if costly.isEmpty():
-            break
+    while not (costly := pin(_costly_blocks(blocked, max_edits))).isEmpty():
         marked = land(attach(blocked, costly, ["block"]), "blocks")
         cheap.append(marked.where("anchors is null").drop("anchors"))
-        pending = marked.where("anchors > 0").drop("anchors")
+        blocked = _cut(marked.where("anchors > 0").drop("anchors"), max_edits)
     pairs = _compare(union_all([*cheap, blocked]), keys, max_edits).distinct()
     return pairs.withColumn("edits", F.levenshtein("a", "b", max_edits)).where("edits > 0")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.text import column
+from acequia.operators.aggregates import tabulate
 from acequia.operators.quantiles import QUARTILES
 
 # 2^14 registers give a standard error of 0.8%.
@@ -24,14 +25,14 @@ def distinct_sketch(name: str) -> Column:
 def estimate_distincts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact ``non_null`` values and a ``distinct_estimate``."""
     lines = [
-        F.struct(
-            F.lit(name).alias("columna"),
-            F.count(column(name)).alias("non_null"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
-        )
+        {
+            "columna": name,
+            "non_null": F.count(column(name)),
+            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
+        }
         for name in columns
     ]
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return tabulate(df, lines)
 
 
 def estimate_quartiles(df: DataFrame, keys: Sequence[str], value: str, rank_error: float = 0.001) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia import rules
+from acequia.functions.numbers import decimal_number, loose_number, measurement
+from acequia.functions.text import all_of, any_of, fold_or_null
 from acequia.operators.aggregates import rank_by_frequency
-from acequia.operators.cleaning import computed_once
+from acequia.operators.cleaning import computed_once, map_columns
 from acequia.operators.dedupe import repeated_rows
 from acequia.operators.impute import median_fills
 from acequia.operators.skew import attach
@@ -116,3 +118,35 @@ def unit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each parameter by frequency. Readings are never converted, so rivals distort medians."""
     readings = read_table(spark, data_dir, "fact_calidad_stage").dropna(subset=["parametro"])
     return rank_by_frequency(readings, ["parametro"], "unidad")
+
+
+def misread_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that cleaning turns into a wrong number: ``7,2`` into 72, or ``1.2E+03`` into 1.203.
+
+    ``caught`` tells whether a range rule then removes the wrong number. The others reach the warehouse.
+    """
+    staged = read_table(spark, data_dir, "stg_new").where(F.col("resultado").rlike("[0-9][,eE]"))
+    parameter, read_as = fold_or_null("propiedad_observada"), measurement("resultado")
+    meant = F.coalesce(decimal_number("resultado"), loose_number("resultado"))
+    both = staged.select("seq", parameter.alias("parametro"), "resultado", read_as.alias("read_as"), meant.alias("meant"))
+    caught = any_of(rule.broken("parametro", "read_as") for rule in rules.PLAUSIBLE_RANGES.values())
+    wrong = computed_once(both, ["read_as", "meant"]).where("read_as != meant")
+    return wrong.withColumn("caught", F.coalesce(caught, F.lit(False)))
+
+
+def repairable_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates that cleaning nulls although one simple ``repair`` would put them in the country."""
+    names = [*rules.BOUNDING_BOX]
+    staged = read_table(spark, data_dir, "stg_new", spread=True).withColumn("comma", F.concat(*names).contains(","))
+    parsed = computed_once(map_columns(staged, names, lambda name: decimal_number(F.translate(name, ",", "."))), names)
+    first, second = map(F.col, names)
+    attempts = {"decimal_comma": (first, second), "swapped": (second, first), "unsigned": (first, -second)}
+    repairs = [
+        F.when(
+            all_of(value.between(*rules.BOUNDING_BOX[name]) for name, value in zip(names, pair)),
+            F.struct(F.lit(repair).alias("repair"), *[value.alias(name) for name, value in zip(names, pair)]),
+        )
+        for repair, pair in attempts.items()
+    ]
+    repaired = parsed.withColumn("fix", F.coalesce(*repairs)).dropna(subset=["fix"])
+    return repaired.where("comma or fix.repair != 'decimal_comma'").select("seq", "fix.*")

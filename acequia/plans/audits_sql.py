@@ -1,5 +1,6 @@
 """The cleaning audits in DuckDB SQL."""
 
+from acequia.functions.dialect_sql import loose_number, number, trimmed
 from acequia.plans import samples_sql as samples
 
 REJECTED_SAMPLES = f"""
@@ -52,3 +53,22 @@ FROM (
     WHERE parametro IS NOT NULL AND unidad <> '' GROUP BY ALL
 )
 """
+
+MISREAD_RESULTS = f"""
+SELECT seq, parametro, resultado, valor AS read_as,
+    coalesce({number(trimmed("resultado"))}, {loose_number("resultado")}) AS meant, {samples.IMPLAUSIBLE} AS caught
+FROM stg_new JOIN ({samples.TYPED_SAMPLES}) USING (seq)
+WHERE regexp_matches(resultado, '[0-9][,eE]') AND read_as <> meant
+"""
+
+REPAIRED_COORDINATES = f"""
+WITH lost AS (
+    SELECT seq, {number(trimmed("replace(latitud, ',', '.')"))} AS a, {number(trimmed("replace(longitud, ',', '.')"))} AS b
+    FROM stg_new ANTI JOIN (FROM ({samples.TYPED_SAMPLES}) WHERE {samples.IN_COUNTRY}) USING (seq)
+)
+FROM (
+    SELECT seq, 'decimal_comma' AS repair, a AS latitud, b AS longitud FROM lost
+    UNION ALL SELECT seq, 'swapped', b, a FROM lost UNION ALL SELECT seq, 'unsigned', a, -b FROM lost
+)
+WHERE {samples.IN_COUNTRY}
+"""

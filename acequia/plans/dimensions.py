@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from acequia import rules
 from acequia.functions.ranges import threshold_status
 from acequia.functions.text import any_of
-from acequia.operators.aggregates import count_distinct_filtered
+from acequia.operators.aggregates import count_distinct_filtered, tabulate
 from acequia.operators.checks import check_foreign_key, enforce
 from acequia.operators.cleaning import union_all, union_sources
 from acequia.operators.dedupe import collapse_by_max
@@ -135,16 +135,16 @@ def backfill_account(parent: DataFrame, children: dict[str, DataFrame]) -> DataF
         known = any_of(F.col(other) > 0 for other in earlier)
         orphans = F.when(F.col("parent") == 0, F.col(name))
         turns.append(
-            F.struct(
-                F.lit(name).alias("child_table"),
-                F.coalesce(F.sum(name), F.lit(0)).alias("child_rows"),
-                F.coalesce(F.sum(orphans), F.lit(0)).alias("orphans_before"),
-                F.count_if(~known & (F.col(name) > 0)).alias("pairs_added"),
-                F.count_if(known | (F.col(name) > 0)).alias("parent_rows"),
-            )
+            {
+                "child_table": name,
+                "child_rows": F.coalesce(F.sum(name), F.lit(0)),
+                "orphans_before": F.coalesce(F.sum(orphans), F.lit(0)),
+                "pairs_added": F.count_if(~known & (F.col(name) > 0)),
+                "parent_rows": F.count_if(known | (F.col(name) > 0)),
+            }
         )
         earlier.append(name)
-    return places.agg(F.array(*turns).alias("turns")).select(F.inline("turns"))
+    return tabulate(places, turns)
 
 
 def adopt_stored(tx: Transaction, data_dir: str, name: str) -> None:
@@ -209,3 +209,22 @@ def geo_foreign_keys(
         account = backfill_account(tx.read("dim_geo"), children)
         orphans = complete_geography(tx).select("metric", "value").toDF("child_table", "orphans_after")
     return account.join(orphans, "child_table")
+
+
+def directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the provider upsert: per attribute, the stored values it would fill, change or erase."""
+    batch = provider_directory(providers.read_consolidated(spark, data_dir)).alias("new")
+    matched = read_table(spark, data_dir, "stored_prestadores").alias("old").join(batch, DIRECTORY_KEY)
+    lines = []
+    for name in DIRECTORY_ATTRIBUTES:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        lines.append(
+            {
+                "columna": name,
+                "unchanged": F.count_if(old.eqNullSafe(new)),
+                "filled": F.count_if(old.isNull() & new.isNotNull()),
+                "changed": F.count_if(old != new),
+                "erased": F.count_if(old.isNotNull() & new.isNull()),
+            }
+        )
+    return tabulate(matched, lines)

@@ -1,5 +1,6 @@
 """The published dimensions in DuckDB SQL."""
 
+from acequia.functions.dialect_sql import for_each
 from acequia.plans.providers_sql import CONSOLIDATED_PROVIDERS
 from acequia.plans.samples_sql import CLEAN_SAMPLES
 
@@ -65,3 +66,11 @@ SELECT child_table,
     0::BIGINT AS orphans_after
 FROM (VALUES (1, 'dim_prestadores'), (2, 'dim_prestacion_geo'), (3, 'dim_calidad_geo')) child(place, child_table)
 """
+
+DIRECTORY_CHANGES = f"WITH batch AS ({COLLAPSED_PROVIDERS}) " + for_each(
+    """SELECT '@' AS columna, count(*) FILTER (s.@ IS NOT DISTINCT FROM b.@) AS unchanged,
+        count(b.@) FILTER (s.@ IS NULL) AS filled, count(*) FILTER (s.@ <> b.@) AS changed,
+        count(s.@) FILTER (b.@ IS NULL) AS erased
+    FROM stored_prestadores s JOIN batch b USING (departamento, municipio, provider_id)""",
+    ("nombre", "servicio", "estado", "clasificacion", "direccion", "telefono", "email"),
+)

@@ -91,9 +91,10 @@ def _load_dates(df: DataFrame) -> list[date]:
     return sorted(row["load_date"] for row in df.select("load_date").distinct().collect())
 
 
-def _load_batches(
+def load_batches(
     warehouse: Warehouse, name: str, stage: DataFrame, apply: Callable[[Transaction, DataFrame], int]
 ) -> DataFrame:
+    """Apply a stage's batches to one table in date order, each in its own transaction, and return the table."""
     with warehouse.transaction() as tx:
         tx.create(name, SCHEMAS[name])
     for day in _load_dates(stage):
@@ -155,7 +156,7 @@ def _log_load(tx: Transaction, load: Mapping, sizes: Mapping[str, int], inserted
 def load_dim_prestador(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert the staged provider batches in date order."""
     stage = read_table(spark, data_dir, "dim_prestador_stage")
-    return _load_batches(Warehouse(spark, root), "dim_prestador", stage, upsert_providers)
+    return load_batches(Warehouse(spark, root), "dim_prestador", stage, upsert_providers)
 
 
 def load_fact_servicio(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -163,23 +164,23 @@ def load_fact_servicio(spark: SparkSession, data_dir: str, *, root: str | None =
 
     The providers to blame are stored in ``fact_servicio_refused``.
     """
-    warehouse, stage = Warehouse(spark, root), read_table(spark, data_dir, "fact_servicio_stage")
+    warehouse, stage = Warehouse(spark, root), read_table(spark, data_dir, "fact_servicio_stage", spread=True)
     refused = _load_dates(warehouse.replace("fact_servicio_refused", orphan_service_facts(spark, data_dir)))
     for day in refused:
         log.warning("Batch of %s refused: it names unknown providers", day)
     sound = stage.where(~F.col("load_date").isin(refused))
-    return _load_batches(warehouse, "fact_servicio", sound, append_service_facts)
+    return load_batches(warehouse, "fact_servicio", sound, append_service_facts)
 
 
 def load_fact_calidad(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Append the batches of readings, keeping one per municipality, parameter and day."""
-    stage = read_table(spark, data_dir, "fact_calidad_stage")
-    return _load_batches(Warehouse(spark, root), "fact_calidad", stage, append_quality_facts)
+    stage = read_table(spark, data_dir, "fact_calidad_stage", spread=True)
+    return load_batches(Warehouse(spark, root), "fact_calidad", stage, append_quality_facts)
 
 
 def load_model(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Load the dimension and both facts together, and return the account of every load."""
-    stages = {name: read_table(spark, data_dir, f"{name}_stage") for name in SCHEMAS}
+    stages = {name: read_table(spark, data_dir, f"{name}_stage", spread=True) for name in SCHEMAS}
     return load_together(Warehouse(spark, root), stages)
 
 

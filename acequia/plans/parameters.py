@@ -15,7 +15,8 @@ from acequia.sources.tables import read_table
 
 def finite_readings(spark: SparkSession, data_dir: str, required: list[str]) -> DataFrame:
     """The staged readings that have a finite value and no null in the required columns."""
-    return read_table(spark, data_dir, "fact_calidad_stage").dropna(subset=required).where(is_finite("valor"))
+    staged = read_table(spark, data_dir, "fact_calidad_stage", spread=True)
+    return staged.dropna(subset=required).where(is_finite("valor"))
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:

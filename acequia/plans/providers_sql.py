@@ -4,6 +4,11 @@ from acequia.functions.dialect_sql import fold, folded, modes, trimmed
 
 REGISTRATIONS = "SELECT 0 AS source_rank, * FROM stg_old UNION ALL BY NAME SELECT 1 AS source_rank, * FROM stg_api"
 
+BOTH_REGISTRIES = f"""
+SELECT * EXCLUDE (tipo_inscripcion, representante_legal, tipo, zona, suscriptores, cobertura, tarifa)
+FROM ({REGISTRATIONS})
+"""
+
 CANONICAL_ROWS = f"""
 WITH spelled AS (
     SELECT source_rank, seq, nit, {fold("nombre")} AS n, {fold("departamento_prestacion")} AS d,

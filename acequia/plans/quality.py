@@ -14,6 +14,7 @@ from acequia import rules
 from acequia.functions.numbers import share
 from acequia.functions.text import matches
 from acequia.operators import checks
+from acequia.operators.aggregates import tabulate
 from acequia.operators.cleaning import union_sources
 from acequia.operators.expectations import parse_suite, validate
 from acequia.plans import dimensions, providers, samples
@@ -57,11 +58,14 @@ def sample_checks(as_of: date) -> list[checks.Check]:
     ]
 
 
+def checked_tables(consolidated: DataFrame, clean: DataFrame, as_of: date) -> checks.CheckedTables:
+    """The two clean tables, each with its checks."""
+    return {"clean_staging": (consolidated, provider_checks()), "clean_calidad": (clean, sample_checks(as_of))}
+
+
 def gate(consolidated: DataFrame, clean: DataFrame, as_of: date) -> DataFrame:
     """The twelve metrics of the gate. Pass them to ``checks.enforce`` to stop on a failure."""
-    return checks.gate_report(
-        {"clean_staging": (consolidated, provider_checks()), "clean_calidad": (clean, sample_checks(as_of))}
-    )
+    return checks.gate_report(checked_tables(consolidated, clean, as_of))
 
 
 def gate_warehouse(snapshot: Snapshot, as_of: date) -> DataFrame:
@@ -120,13 +124,13 @@ def expectation_suite(spark: SparkSession, data_dir: str, *, suite_path: str | N
 
 def warn_unknown_share(spark: SparkSession, data_dir: str, *, threshold: float = 0.05) -> DataFrame:
     """Warn when more than ``threshold`` of the providers have an unknown service or place."""
-    unknown = [F.count_if(F.col(name) == rules.UNKNOWN).alias(name) for name in ["servicio", *GEO]]
-    rows = providers.tidy_rows(providers.read_registrations(spark, data_dir)).select(*PROVIDER_KEY).distinct()
-    counts = rows.agg(F.count("*").alias("total_rows"), *unknown).unpivot("total_rows", None, "columna", "unknown_rows")
+    lines = [
+        {"columna": name, "total_rows": F.count("*"), "unknown_rows": F.count_if(F.col(name) == rules.UNKNOWN)}
+        for name in ["servicio", *GEO]
+    ]
     part = share("unknown_rows", "total_rows")
-    return counts.select(
-        "columna", "total_rows", "unknown_rows", part.alias("share"), (part > threshold).alias("warning")
-    )
+    counts = tabulate(providers.read_consolidated(spark, data_dir), lines)
+    return counts.withColumns({"share": part, "warning": part > threshold})
 
 
 def warn_contact_format(
@@ -142,13 +146,13 @@ def warn_contact_format(
         "telefono": matches(F.translate("telefono", rules.PHONE_PUNCTUATION, ""), phone_pattern),
     }
     lines = [
-        F.struct(
-            F.lit(name).alias("columna"),
-            F.count_if(F.isnull(name)).alias("missing"),
-            F.count_if(test).alias("well_formed"),
-            F.count_if(~test).alias("doubtful"),
-        )
+        {
+            "columna": name,
+            "missing": F.count_if(F.isnull(name)),
+            "well_formed": F.count_if(test),
+            "doubtful": F.count_if(~test),
+            "warning": F.count_if(~test) > 0,
+        }
         for name, test in well_formed.items()
     ]
-    counts = providers.read_consolidated(spark, data_dir).agg(F.array(*lines).alias("lines"))
-    return counts.select(F.inline("lines")).withColumn("warning", F.col("doubtful") > 0)
+    return tabulate(providers.read_consolidated(spark, data_dir), lines)

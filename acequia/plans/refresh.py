@@ -140,14 +140,6 @@ def place_overview(snapshot: Snapshot) -> DataFrame:
     return join_summaries(places, [listed, *summaries], GEO, {"provider_rows": 0})
 
 
-def _deliveries(data_dir: str) -> dict[str, staging.Source]:
-    return {
-        "stg_old": staging.ArchivedCsvFiles(table_path(data_dir, "registry_files")),
-        "stg_api": staging.RecordedService(table_path(data_dir, "api_responses")),
-        "stg_new": staging.ArchivedCsvFiles(table_path(data_dir, "sample_files")),
-    }
-
-
 def _refresh(
     warehouse: Warehouse,
     data_dir: str,
@@ -170,7 +162,7 @@ def warehouse_refresh(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Refresh the warehouse from the delivered files and service pages, and return its table sizes."""
-    return table_sizes(_refresh(Warehouse(spark, root), data_dir, _deliveries(data_dir), as_of))
+    return table_sizes(_refresh(Warehouse(spark, root), data_dir, staging.archived_sources(data_dir), as_of))
 
 
 def warehouse_refresh_next_run(
@@ -180,7 +172,7 @@ def warehouse_refresh_next_run(
     warehouse = Warehouse(spark, root)
     staged = {table: staging.StagedTable(table_path(data_dir, table)) for table in LAYERS["staging"]}
     _refresh(warehouse, data_dir, staged, as_of)
-    return place_overview(_refresh(warehouse, data_dir, _deliveries(data_dir), as_of)).select(
+    return place_overview(_refresh(warehouse, data_dir, staging.archived_sources(data_dir), as_of)).select(
         *GEO,
         *["total_prestadores", "operativos_total"],
         *["fecha_ult_muestra", "estado_ph", "mediciones"],
@@ -192,8 +184,8 @@ def warehouse_refresh_resume(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Refresh up to the provider dimension, finish in a second run, and return each place's figures."""
-    stopped = _refresh(Warehouse(spark, root), data_dir, _deliveries(data_dir), as_of, "dim_prestadores")
-    finished = _refresh(Warehouse(spark, stopped.root), data_dir, _deliveries(data_dir), as_of)
+    stopped = _refresh(Warehouse(spark, root), data_dir, staging.archived_sources(data_dir), as_of, "dim_prestadores")
+    finished = _refresh(Warehouse(spark, stopped.root), data_dir, staging.archived_sources(data_dir), as_of)
     return place_overview(finished).select(
         *GEO,
         "provider_rows",

@@ -16,6 +16,17 @@ def scorecard(table: str) -> str:
         FROM (SELECT *, trim(cell, ' ') AS bare FROM ({cells(table)})) GROUP BY columna"""
 
 
+def column_figures(table: str) -> str:
+    """A query for the counts and most frequent value of each column of a staged table."""
+    return f"""
+        WITH counts AS (SELECT columna, cell, count(*) AS n FROM ({cells(table)}) GROUP BY ALL)
+        SELECT columna, sum(if(cell IS NULL, 0, n))::BIGINT AS non_null, sum(if(cell IS NULL, n, 0))::BIGINT AS nulos,
+            100 * nulos / sum(n) AS porcentaje, count(cell) AS unicos,
+            first(cell ORDER BY n DESC, cell) FILTER (cell IS NOT NULL) AS top_value,
+            max(n) FILTER (cell IS NOT NULL) AS top_count
+        FROM counts GROUP BY columna"""
+
+
 SAMPLE_SCORECARD = scorecard("stg_new")
 
 REGISTRY_OUTLIERS = f"""
@@ -25,11 +36,4 @@ FROM (SELECT DISTINCT columna, ratio_parseable FROM ({loose_numbers("stg_old")})
 LEFT JOIN ({converted_outliers("stg_old")}) USING (columna)
 """
 
-API_COLUMN_FIGURES = f"""
-WITH counts AS (SELECT columna, cell, count(*) AS n FROM ({cells("stg_api")}) GROUP BY ALL)
-SELECT columna, sum(if(cell IS NULL, 0, n))::BIGINT AS non_null, sum(if(cell IS NULL, n, 0))::BIGINT AS nulos,
-    100 * nulos / sum(n) AS porcentaje, count(cell) AS unicos,
-    first(cell ORDER BY n DESC, cell) FILTER (cell IS NOT NULL) AS top_value,
-    max(n) FILTER (cell IS NOT NULL) AS top_count
-FROM counts GROUP BY columna
-"""
+API_COLUMN_FIGURES = column_figures("stg_api")

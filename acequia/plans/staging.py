@@ -108,19 +108,37 @@ def extract(warehouse: Warehouse, table: str, source: Source) -> DataFrame:
     return tx.read(table).select("seq.*", *STAGED_COLUMNS[table])
 
 
-def extract_samples_csv(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Stage the delivered files of water samples."""
-    return extract(Warehouse(spark, root), "stg_new", ArchivedCsvFiles(table_path(data_dir, "sample_files")))
+def archived_sources(data_dir: str) -> dict[str, Source]:
+    """The deliveries and recorded answers in a data folder, by the staging table that they fill."""
+    return {
+        "stg_old": ArchivedCsvFiles(table_path(data_dir, "registry_files")),
+        "stg_api": RecordedService(table_path(data_dir, "api_responses")),
+        "stg_new": ArchivedCsvFiles(table_path(data_dir, "sample_files")),
+    }
 
 
-def extract_registry_csv(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Stage the delivered files of the provider registry."""
-    return extract(Warehouse(spark, root), "stg_old", ArchivedCsvFiles(table_path(data_dir, "registry_files")))
+def extract_samples_csv(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Stage the archived files of water samples, or those of another ``source`` such as ``CsvFiles``."""
+    return extract(Warehouse(spark, root), "stg_new", source or archived_sources(data_dir)["stg_new"])
+
+
+def extract_registry_csv(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Stage the archived files of the provider registry, or those of another ``source``."""
+    return extract(Warehouse(spark, root), "stg_old", source or archived_sources(data_dir)["stg_old"])
 
 
-def extract_registry_api(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Stage the records of every complete pull. Failed pulls are listed in ``stg_api_failed_pulls``."""
-    return extract(Warehouse(spark, root), "stg_api", RecordedService(table_path(data_dir, "api_responses")))
+def extract_registry_api(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Stage the records of every complete pull, recorded or from a ``LiveService`` given as ``source``.
+
+    Failed pulls are listed in ``stg_api_failed_pulls``.
+    """
+    return extract(Warehouse(spark, root), "stg_api", source or archived_sources(data_dir)["stg_api"])
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +153,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = union_sources(deliveries, "table_name").select(
         "table_name",
         "file_id",
-        F.when(csv_files.is_utf8(F.col("content")), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
+        csv_files.encoding(F.col("content")).alias("encoding"),
         F.sha2("content", 256).alias("digest"),
         "content",
     )

@@ -30,7 +30,7 @@ def provider_places(provider_stage: DataFrame) -> DataFrame:
 def service_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a provider's service kept one status. Days without a report do not end one."""
     service = ["provider_id", "servicio"]
-    days = daily_status(facts.service_reports(read_table(spark, data_dir, "fact_servicio_stage")))
+    days = daily_status(facts.service_reports(read_table(spark, data_dir, "fact_servicio_stage", spread=True)))
     by_day = Window.partitionBy(*service).orderBy("fecha")
     marked = days.withColumn("changed", ~F.lag("estado").over(by_day).eqNullSafe(F.col("estado")))
     numbered = marked.withColumn("spell", F.count_if("changed").over(by_day))
@@ -47,7 +47,7 @@ def service_status_at_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     An as-of join without pairing providers and days: each change of status becomes a step of +1 or -1 in
     its municipality's counts, and a running sum over steps and sampling days reads the counts off.
     """
-    reports = read_table(spark, data_dir, "fact_servicio_stage").where(F.col("servicio") == "ACUEDUCTO")
+    reports = read_table(spark, data_dir, "fact_servicio_stage", spread=True).where(F.col("servicio") == "ACUEDUCTO")
     days = daily_status(facts.service_reports(reports.dropna(subset=["fecha"])))
     was = F.lag("estado").over(Window.partitionBy("provider_id").orderBy("fecha"))
     changes = days.withColumn("was", was).where(~F.col("was").eqNullSafe(F.col("estado")))

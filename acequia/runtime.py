@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A refresh generates more classes than the default cache of 100 holds, and would compile some twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,7 +23,7 @@ def unpack(archive: DataFrame) -> str:
     """
     folder = scratch_path(archive.sparkSession, "deliveries")
     files.make_folder(archive.sparkSession, folder)
-    uri = files.qualified(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = files.arrow_uri(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)

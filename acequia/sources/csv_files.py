@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from acequia.functions.numbers import inferred_type
 from acequia.functions.text import header_names
 from acequia.operators.skew import attach, running_totals
-from acequia.runtime import pin
+from acequia.runtime import measure, pin
 from acequia.sources import files
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 PIECE_RECORDS = 10_000
 MAX_COLUMNS = 10_000
 
+# Spark starts a task for every 32 files, however small. Deliveries are packed more tightly than that.
+TASK_BYTES = 128 * 1024 * 1024
+OPEN_COST_BYTES = 128 * 1024
+
 # Field contents that mean "no value".
 NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
@@ -39,11 +43,15 @@ ENDS_IN_QUOTES = rf'\A(?:(?:{QUOTED})?+[^,]*+,)*+"{QUOTED_TEXT}\z'
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def is_utf8(content: Column) -> Column:
-    """Whether bytes are valid UTF-8."""
+def _is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
+def encoding(content: Column) -> Column:
+    """The name of the encoding in which a file's bytes are read."""
+    return F.when(_is_utf8(content), "UTF-8").otherwise("ISO-8859-1")
+
+
 def _decode(content: Column, utf8: Column) -> Column:
     return F.when(utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
@@ -67,7 +75,7 @@ def _after_first(items: Column) -> Column:
 
 
 def _whole_pieces(contents: DataFrame) -> DataFrame:
-    text = _decode(F.col("content"), is_utf8(F.col("content")))
+    text = _decode(F.col("content"), _is_utf8(F.col("content")))
     decoded = contents.withColumn("text", text).drop("content")
     text = F.col("text")
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -139,7 +147,7 @@ def _line_pieces(text: DataFrame) -> DataFrame:
     lines = pin(_block_lines(text))
     summaries = lines.groupBy("path", "block", "file_size").agg(
         F.sum(F.length("line") + 1).alias("bytes_seen"),
-        F.bool_and(is_utf8(F.col("line"))).alias("utf8"),
+        F.bool_and(_is_utf8(F.col("line"))).alias("utf8"),
         *[F.max_by(name, "line_no").alias(name) for name in ("exit_0", "exit_1", "begun_0", "begun_1")],
     )
     begun = F.when(F.col("in_quotes"), F.col("begun_1")).otherwise(F.col("begun_0"))
@@ -207,8 +215,12 @@ def folder_pieces(spark: SparkSession, path: str, id_pattern: str | None = None)
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     listing = listing.select(F.col("_metadata.file_path").alias("path"), "length", "content")
     is_large = F.col("length") > WHOLE_FILE_BYTES
-    pieces = _whole_pieces(listing.where(~is_large).drop("length")).withColumn("kept_before", F.lit(0))
-    if not listing.where(is_large).isEmpty():
+    work = F.sum(F.when(~is_large, F.col("length") + OPEN_COST_BYTES))
+    small_bytes, any_large = measure(listing, F.struct(work, F.bool_or(is_large)))
+    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // TASK_BYTES)
+    small = listing.where(~is_large).drop("length").coalesce(tasks)
+    pieces = _whole_pieces(small).withColumn("kept_before", F.lit(0))
+    if any_large:
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         large = _line_pieces(text.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES))
         sizes = large.select("path", "piece_no", F.size(_kept_records()).alias("kept"))

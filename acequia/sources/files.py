@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and authority of its file system."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI under which PyArrow finds it from any executor."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toString())
 
 
 def require(spark: SparkSession, path: str) -> None:

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and MIB // 2 < files.total_bytes(spark, path) < 2 * MIB * cores:
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 

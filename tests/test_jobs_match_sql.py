@@ -5,6 +5,8 @@ import pytest
 from acequia.plans import (
     audits,
     audits_sql,
+    daily_facts,
+    daily_facts_sql,
     dimensions,
     dimensions_sql,
     facts,
@@ -30,6 +32,22 @@ from acequia.plans import (
     timelines,
     timelines_sql,
 )
+from acequia.plans.steps import (
+    check_steps,
+    check_steps_sql,
+    ingest_steps,
+    ingest_steps_sql,
+    load_steps,
+    load_steps_sql,
+    profile_steps,
+    profile_steps_sql,
+    provider_steps,
+    provider_steps_sql,
+    sample_steps,
+    sample_steps_sql,
+    summary_steps,
+    summary_steps_sql,
+)
 from acequia.streaming import registry_streams, registry_streams_sql, water_streams, water_streams_sql
 from tests.support import assert_matches_sql
 
@@ -42,6 +60,7 @@ STATEMENTS = {
     providers.providers_strict: providers_sql.STRICT_PROVIDERS,
     providers.providers_lenient: providers_sql.CONSOLIDATED_PROVIDERS,
     providers.impute_status_mode: providers_sql.IMPUTED_STATUS,
+    providers.read_registrations: providers_sql.BOTH_REGISTRIES,
     quality.quality_gate: quality_sql.CLEAN_GATE_REPORT,
     quality.gate_blocks_publish: quality_sql.UNCLEANED_GATE_REPORT,
     quality.expectation_suite: quality_sql.EXPECTATION_OUTCOMES,
@@ -52,14 +71,18 @@ STATEMENTS = {
     dimensions.dim_prestacion_geo: dimensions_sql.PROVIDER_COUNTS,
     dimensions.dim_calidad_geo: dimensions_sql.QUALITY_SCORECARD,
     dimensions.geo_foreign_keys: dimensions_sql.BACKFILL_ACCOUNT,
+    dimensions.directory_changes: dimensions_sql.DIRECTORY_CHANGES,
     facts.load_dim_prestador: facts_sql.LATEST_PROVIDERS,
     facts.orphan_service_facts: facts_sql.UNKNOWN_PROVIDERS,
+    daily_facts.dim_prestador: daily_facts_sql.MERGED_PROVIDERS,
     audits.sample_rejects: audits_sql.REJECTED_SAMPLES,
     audits.duplicate_sample_keys: audits_sql.REPEATED_SAMPLE_KEYS,
     audits.grain_collisions: audits_sql.GRAIN_COLLISIONS,
     audits.imputation_audit: audits_sql.IMPUTATION_ACCOUNT,
     audits.range_violations: audits_sql.RANGE_VIOLATIONS,
     audits.unit_ranking: audits_sql.UNIT_RANKING,
+    audits.misread_results: audits_sql.MISREAD_RESULTS,
+    audits.repairable_coordinates: audits_sql.REPAIRED_COORDINATES,
     matching.off_catalog_departments: matching_sql.OFF_CATALOG_SPELLINGS,
     matching.geo_spelling_variants: matching_sql.SPELLING_VARIANTS,
     matching.registry_reconciliation: matching_sql.REGISTRY_RECONCILIATION,
@@ -97,6 +120,62 @@ STATEMENTS = {
     water_streams.stream_quality_scorecard: water_streams_sql.CURRENT_SCORECARD,
     water_streams.stream_daily_quality: water_streams_sql.CURRENT_DAILY_QUALITY,
     water_streams.stream_load_checks: water_streams_sql.LOAD_VERDICTS,
+    ingest_steps.replace_table: ingest_steps_sql.STAGED_SAMPLES,
+    ingest_steps.write_report_csv: profile_steps_sql.MISSING_VALUES,
+    sample_steps.require_non_blank: sample_steps_sql.NON_BLANK_SAMPLES,
+    sample_steps.normalize_text: sample_steps_sql.FOLDED_NAMES,
+    sample_steps.standardize_dates: sample_steps_sql.READ_DATES,
+    sample_steps.extract_measurements: sample_steps_sql.READ_RESULTS,
+    sample_steps.filter_domain: sample_steps_sql.SAMPLES_IN_CATALOG,
+    sample_steps.filter_date_range: sample_steps_sql.SAMPLES_IN_DATE_RANGE,
+    sample_steps.bound_coordinates: sample_steps_sql.BOUNDED_COORDINATES,
+    sample_steps.pair_nulls: sample_steps_sql.PAIRED_COORDINATES,
+    sample_steps.null_implausible: sample_steps_sql.PLAUSIBLE_READINGS,
+    sample_steps.dedupe_nullable_key: sample_steps_sql.FIRST_ARRIVALS,
+    provider_steps.require_not_null: provider_steps_sql.COMPLETE_REGISTRATIONS,
+    provider_steps.blank_to_null: provider_steps_sql.TRIMMED_CONTACTS,
+    provider_steps.coalesce_fallback: provider_steps_sql.FILLED_IDENTITIES,
+    provider_steps.entity_key_strict: provider_steps_sql.STRICT_IDS,
+    provider_steps.entity_key_lenient: provider_steps_sql.LENIENT_IDS,
+    provider_steps.canonicalize_service: provider_steps_sql.SERVICE_SPELLINGS,
+    provider_steps.canonicalize_status: provider_steps_sql.STATUS_SPELLINGS,
+    provider_steps.dedupe_by_key: provider_steps_sql.CANONICAL_WINNERS,
+    provider_steps.dedupe_source_priority: provider_steps_sql.CONSOLIDATED_WINNERS,
+    provider_steps.collapse_by_max: dimensions_sql.COLLAPSED_PROVIDERS,
+    provider_steps.preview_views: provider_steps_sql.PROVIDER_PREVIEW,
+    summary_steps.distinct_rows: summary_steps_sql.DISTINCT_REPORTS,
+    summary_steps.count_distinct_filtered: summary_steps_sql.PROVIDERS_PER_LOAD,
+    summary_steps.rank_by_frequency: summary_steps_sql.STATUS_RANKING,
+    summary_steps.group_mode: summary_steps_sql.USUAL_UNITS,
+    summary_steps.group_median: summary_steps_sql.MEDIAN_READINGS,
+    summary_steps.activity_summary: summary_steps_sql.DELIVERED_ACTIVITY,
+    summary_steps.threshold_status: summary_steps_sql.STATUS_PER_LOAD,
+    summary_steps.groups_with_violation: summary_steps_sql.SERVED_PLACES_WITH_ALERTS,
+    summary_steps.join_summaries: summary_steps_sql.PROVIDERS_AND_READINGS,
+    summary_steps.impute_mode: summary_steps_sql.FILLED_UNITS,
+    summary_steps.impute_mode_default: summary_steps_sql.FILLED_STATUSES,
+    summary_steps.impute_median: summary_steps_sql.FILLED_BY_DEPARTMENT,
+    summary_steps.impute_median_cascade: summary_steps_sql.FILLED_BY_DEPARTMENT_THEN_PARAMETER,
+    load_steps.upsert: facts_sql.LATEST_PROVIDERS,
+    load_steps.upsert_preserving: load_steps_sql.PROVIDERS_WITH_EARLIER_CONTACTS,
+    load_steps.insert_if_absent: load_steps_sql.FIRST_REPORTS,
+    load_steps.union_distinct_keys: load_steps_sql.FACT_MODEL_PLACES,
+    load_steps.backfill_parent_keys: load_steps_sql.PLACES_TO_BACKFILL,
+    check_steps.check_non_empty: check_steps_sql.TABLE_SIZES,
+    check_steps.check_null_keys: check_steps_sql.NULL_KEYS,
+    check_steps.check_unique_keys: check_steps_sql.REPEATED_KEYS,
+    check_steps.check_grain_collisions: check_steps_sql.SHARED_DAYS,
+    check_steps.check_date_range: check_steps_sql.DATES_OUT_OF_RANGE,
+    check_steps.check_paired_nulls: check_steps_sql.UNPAIRED_COORDINATES,
+    check_steps.check_bounding_box: check_steps_sql.COORDINATES_ABROAD,
+    check_steps.check_value_ranges: check_steps_sql.READINGS_OUT_OF_RANGE,
+    check_steps.check_foreign_keys: check_steps_sql.ORPHAN_FACTS,
+    profile_steps.profile_nulls: profile_steps_sql.MISSING_VALUES,
+    profile_steps.profile_describe: profile_steps_sql.REGISTRY_DESCRIPTION,
+    profile_steps.column_scorecard: profile_steps_sql.REGISTRY_SCORECARD,
+    profile_steps.infer_numeric_columns: profile_steps_sql.NUMBER_LIKE_COLUMNS,
+    profile_steps.outliers_iqr: profile_steps_sql.FENCE_OUTLIERS,
+    profile_steps.outliers_zscore: profile_steps_sql.STANDARD_SCORE_OUTLIERS,
 }
 
 
