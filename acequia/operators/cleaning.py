@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from acequia.functions.ranges import RangeRule
 from acequia.functions.text import all_of, any_of, column, header_name
+from acequia.operators.skew import attach
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def require_non_blank(df: DataFrame, names: Sequence[str], trim: bool = False) -
 def filter_domain(df: DataFrame, name: str, allowed: DataFrame | Sequence[str]) -> DataFrame:
     """Keep rows whose value is listed, or occurs in the same column of a catalog table."""
     if isinstance(allowed, DataFrame):
-        return df.join(allowed.select(name), name, "left_semi").select(*df.columns)
+        return attach(df, allowed.select(name), [name], "left_semi")
     return df.where(column(name).isin(list(allowed)))
 
 

@@ -57,15 +57,15 @@ def insert_if_absent(
     return stored.unionByName(absent_rows(stored, batch, keys, order))
 
 
-def assign_surrogate_ids(rows: DataFrame, keys: Sequence[str], after: int = 0) -> DataFrame:
-    """Give rows with unique keys an ``id`` greater than ``after``. Ids have gaps.
+def assign_surrogate_ids(rows: DataFrame, keys: Sequence[str], earlier_rows: int = 0) -> DataFrame:
+    """Give rows with unique keys an ``id`` above any that this gave to that many earlier rows. Ids have gaps.
 
     Keys are hashed into lanes that are numbered independently and interleaved. An id depends only on the
     set of keys, so it is the same however the rows are partitioned and however often a task is rerun.
     """
     laned = rows.withColumn("_lane", F.pmod(key_hash(keys), F.lit(ID_LANES)))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint") - 1
-    return laned.select((place * ID_LANES + F.col("_lane") + (after + 1)).alias("id"), *rows.columns)
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint") - 1 + earlier_rows
+    return laned.select((place * ID_LANES + F.col("_lane") + 1).alias("id"), *rows.columns)
 
 
 def distinct_keys(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

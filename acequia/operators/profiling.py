@@ -168,11 +168,11 @@ def convert_number_like(
     return map_columns(df, names, read), names
 
 
-def cast_inferred(df: DataFrame, summary: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The table with the numeric columns of its ``column_summary`` cast, and the names of those columns."""
-    types = dict(summary.where("es_numerica").select("columna", "tipo").collect())
-    names = [name for name in df.columns if name in types]
-    return map_columns(df, names, lambda name: F.trim(column(name)).cast(types[name])), names
+def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast those of the text columns that hold nothing but integers, or nothing but decimal numbers."""
+    types = dict(zip(columns, measure(df, F.array(*map(inferred_type, columns)))))
+    numeric = [name for name in columns if types[name] != "string"]
+    return map_columns(df, numeric, lambda name: F.trim(column(name)).cast(types[name]))
 
 
 def row_copies(df: DataFrame) -> DataFrame:

@@ -107,6 +107,6 @@ def similar_to(texts: DataFrame, vocabulary: DataFrame, max_edits: int) -> DataF
     words = _cut(vocabulary.toDF("text").withColumns({**start, "slack": F.lit(0)}), max_edits).where("anchor")
     slack = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
     blocked = _cut(texts.toDF("text").withColumns(start).withColumn("slack", slack), max_edits)
-    met = attach(blocked.select("text", "block"), words.select("block", F.col("text").alias("word")), ["block"], "inner")
-    pairs = met.select("text", "word").distinct()
+    words = words.select("block", F.col("text").alias("word"))
+    pairs = attach(blocked.select("text", "block"), words, ["block"], "inner").select("text", "word").distinct()
     return pairs.withColumn("edits", F.levenshtein("text", "word", max_edits)).where("edits >= 0")

@@ -126,9 +126,13 @@ def misread_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ``caught`` tells whether a range rule then removes the wrong number. The others reach the warehouse.
     """
     staged = read_table(spark, data_dir, "stg_new").where(F.col("resultado").rlike("[0-9][,eE]"))
-    parameter, read_as = fold_or_null("propiedad_observada"), measurement("resultado")
-    meant = F.coalesce(decimal_number("resultado"), loose_number("resultado"))
-    both = staged.select("seq", parameter.alias("parametro"), "resultado", read_as.alias("read_as"), meant.alias("meant"))
+    both = staged.select(
+        "seq",
+        fold_or_null("propiedad_observada").alias("parametro"),
+        "resultado",
+        measurement("resultado").alias("read_as"),
+        F.coalesce(decimal_number("resultado"), loose_number("resultado")).alias("meant"),
+    )
     caught = any_of(rule.broken("parametro", "read_as") for rule in rules.PLAUSIBLE_RANGES.values())
     wrong = computed_once(both, ["read_as", "meant"]).where("read_as != meant")
     return wrong.withColumn("caught", F.coalesce(caught, F.lit(False)))

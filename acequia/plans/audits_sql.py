@@ -63,7 +63,8 @@ WHERE regexp_matches(resultado, '[0-9][,eE]') AND read_as <> meant
 
 REPAIRED_COORDINATES = f"""
 WITH lost AS (
-    SELECT seq, {number(trimmed("replace(latitud, ',', '.')"))} AS a, {number(trimmed("replace(longitud, ',', '.')"))} AS b
+    SELECT seq, {number(trimmed("replace(latitud, ',', '.')"))} AS a,
+        {number(trimmed("replace(longitud, ',', '.')"))} AS b
     FROM stg_new ANTI JOIN (FROM ({samples.TYPED_SAMPLES}) WHERE {samples.IN_COUNTRY}) USING (seq)
 )
 FROM (

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acequia import rules
@@ -63,17 +63,17 @@ def unknown_providers(report_stage: DataFrame, provider_stage: DataFrame) -> Dat
 
 
 def upsert_providers(tx: Transaction, batch: DataFrame) -> int:
-    """Apply one batch to ``dim_prestador`` and return the table's size. A repeated id fails the batch."""
-    return tx.replace("dim_prestador", upsert(tx.read("dim_prestador"), provider_versions(batch), ["provider_id"]))
+    """Apply one batch to ``dim_prestador`` and return the number of new ids. A repeated id fails the batch."""
+    before = tx.row_count("dim_prestador")
+    merged = upsert(tx.read("dim_prestador"), provider_versions(batch), ["provider_id"])
+    return tx.replace("dim_prestador", merged) - before
 
 
 def _append_facts(tx: Transaction, name: str, rows: DataFrame, keys: list[str]) -> int:
-    stored = tx.read(name)
-    last_id = stored.agg(F.max("id")).first()[0] if tx.folders(name) else 0
     # Among a key's rows in one batch, one that has values beats one that lacks them.
     values = rows.drop(*keys, "load_date").columns
-    fresh = absent_rows(stored, rows, keys, [*map(F.isnull, values), *values])
-    return tx.append(name, assign_surrogate_ids(fresh, keys, after=last_id))
+    fresh = absent_rows(tx.read(name), rows, keys, [*map(F.isnull, values), *values])
+    return tx.append(name, assign_surrogate_ids(fresh, keys, tx.row_count(name)))
 
 
 def append_service_facts(tx: Transaction, batch: DataFrame) -> int:
@@ -103,16 +103,26 @@ def load_batches(
     return warehouse.read(name)
 
 
-def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame], sizes: Mapping[str, int]) -> dict[str, int]:
+def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str, int]:
     """Apply one load and return the rows that each table gains. An unknown provider raises QualityError."""
-    gained = upsert_providers(tx, batches["dim_prestador"]) - sizes["dim_prestador"]
+    new_providers = upsert_providers(tx, batches["dim_prestador"])
     reports = service_reports(batches["fact_servicio"])
     enforce(check_foreign_key("unknown_providers", reports, tx.read("dim_prestador"), ["provider_id"]))
     appends = [
         lambda: append_service_facts(tx, batches["fact_servicio"]),
         lambda: append_quality_facts(tx, batches["fact_calidad"]),
     ]
-    return dict(zip(SCHEMAS, [gained, *side_by_side(tx.spark, appends)]))
+    return dict(zip(SCHEMAS, [new_providers, *side_by_side(tx.spark, appends)]))
+
+
+def _log_load(tx: Transaction, staged: Row, inserted: Mapping[str, int] | None) -> None:
+    """Add a load's three lines to the log. ``inserted`` is None for a load that was refused."""
+    lines = []
+    for name in SCHEMAS:
+        gained = inserted[name] if inserted else 0
+        updated = staged["identified"] - gained if inserted and name == "dim_prestador" else 0
+        lines.append((staged["load_date"], name, bool(inserted), staged[name], gained, updated, tx.row_count(name)))
+    tx.append("load_log", literal_table(tx.spark, lines, LOG_SCHEMA).coalesce(1))
 
 
 def load_together(warehouse: Warehouse, stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,35 +134,22 @@ def load_together(warehouse: Warehouse, stages: Mapping[str, DataFrame]) -> Data
     with warehouse.transaction() as tx:
         for name, schema in {**SCHEMAS, "load_log": LOG_SCHEMA}.items():
             tx.create(name, schema)
-    sizes = {name: tx.read(name).count() if tx.folders(name) else 0 for name in SCHEMAS}
-    counted = {**stages, "providers": provider_versions(stages["dim_prestador"])}
+    counted = {**stages, "identified": provider_versions(stages["dim_prestador"])}
     rows = union_sources({name: df.select("load_date") for name, df in counted.items()}, "table")
     loads = rows.groupBy("load_date").agg(*[F.count_if(F.col("table") == name).alias(name) for name in counted])
 
-    for load in sorted(loads.join(tx.read("load_log"), "load_date", "left_anti").collect()):
-        batches = {name: stages[name].where(F.col("load_date") == load["load_date"]) for name in SCHEMAS}
+    for staged in sorted(loads.join(tx.read("load_log"), "load_date", "left_anti").collect()):
+        batches = {name: stages[name].where(F.col("load_date") == staged["load_date"]) for name in SCHEMAS}
         try:
             with warehouse.transaction() as tx:
-                inserted = _apply_load(tx, batches, sizes)
-                sizes = {name: sizes[name] + inserted[name] for name in SCHEMAS}
-                _log_load(tx, load, sizes, inserted)
+                _log_load(tx, staged, _apply_load(tx, batches))
         except QualityError as refusal:
-            log.warning("Load of %s refused. %s", load["load_date"], refusal)
+            log.warning("Load of %s refused. %s", staged["load_date"], refusal)
             with warehouse.transaction() as tx:
-                _log_load(tx, load, sizes, inserted={})
+                _log_load(tx, staged, None)
     return warehouse.read("load_log")
 
 
-def _log_load(tx: Transaction, load: Mapping, sizes: Mapping[str, int], inserted: Mapping[str, int]) -> None:
-    committed = bool(inserted)
-    updated = {"dim_prestador": load["providers"] - inserted["dim_prestador"]} if committed else {}
-    lines = [
-        (load["load_date"], name, committed, load[name], inserted.get(name, 0), updated.get(name, 0), size)
-        for name, size in sizes.items()
-    ]
-    tx.append("load_log", literal_table(tx.spark, lines, LOG_SCHEMA).coalesce(1))
-
-
 def load_dim_prestador(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Upsert the staged provider batches in date order."""
     stage = read_table(spark, data_dir, "dim_prestador_stage")

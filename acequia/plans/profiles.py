@@ -142,8 +142,9 @@ def top_outlier_columns(
     counts = pin(union_sources(counted, "table_name"))
     summary = outlier_summary(profiling.converted_distribution(counts, profiling.number_likeness(counts)), keys)
     sizes = counts.groupBy(*keys).agg(F.sum("row_count").alias("rows"))
-    outliers = F.col("outliers_iqr")
-    rated = summary.join(sizes, keys).select(*keys, outliers.alias("outliers"), (outliers / F.col("rows")).alias("ratio"))
+    rated = summary.join(sizes, keys).select(
+        *keys, F.col("outliers_iqr").alias("outliers"), (F.col("outliers_iqr") / F.col("rows")).alias("ratio")
+    )
     return profiling.top_rows(rated.where(F.col("ratio") >= min_ratio), [F.desc("outliers"), *keys], limit)
 
 

@@ -16,12 +16,11 @@ from acequia.sources.tables import read_table
 
 
 def _report(spark: SparkSession, data_dir: str, *metrics: str, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
-    reports = [
-        checks.check_keys(table, check) if isinstance(check, checks.KeyCheck) else checks.check_rows(name, table, [check])
-        for name, (table, table_checks) in quality.checked_tables(*quality.read_uncleaned(spark, data_dir), as_of).items()
-        for check in table_checks
-        if check.metric in metrics
-    ]
+    reports = []
+    for name, (table, known) in quality.checked_tables(*quality.read_uncleaned(spark, data_dir), as_of).items():
+        for check in (check for check in known if check.metric in metrics):
+            by_key = isinstance(check, checks.KeyCheck)
+            reports.append(checks.check_keys(table, check) if by_key else checks.check_rows(name, table, [check]))
     return union_all(reports).where(F.col("metric").isin(*metrics))
 
 
@@ -69,11 +68,8 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged reports whose provider is never staged, and the readings of places without a provider."""
     staged = read_table(spark, data_dir, "dim_prestador_stage")
-    children = {
-        "reports_without_provider": (facts.service_reports(read_table(spark, data_dir, "fact_servicio_stage")), ["provider_id"]),
-        "readings_without_provider": (read_table(spark, data_dir, "fact_calidad_stage"), GEO),
-    }
-    return union_all(
-        checks.check_foreign_key(metric, child, staged.select(*keys).distinct(), keys)
-        for metric, (child, keys) in children.items()
-    )
+    reports = facts.service_reports(read_table(spark, data_dir, "fact_servicio_stage"))
+    readings = read_table(spark, data_dir, "fact_calidad_stage")
+    by_provider = checks.check_foreign_key("reports_without_provider", reports, staged, ["provider_id"])
+    by_place = checks.check_foreign_key("readings_without_provider", readings, staged.select(*GEO).distinct(), GEO)
+    return by_provider.union(by_place)

@@ -31,7 +31,7 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_preserving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, for a team that maintains contacts by hand and lets no load touch them."""
+    """The providers of the earlier loads after the latest load has overwritten all but their contacts."""
     return loads.upsert(*_providers_and_batch(spark, data_dir), ["provider_id"], preserve=CONTACTS)
 
 

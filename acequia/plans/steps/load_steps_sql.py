@@ -16,7 +16,10 @@ SELECT DISTINCT ON (provider_id, servicio, fecha) * FROM ({SERVICE_REPORTS}) ORD
 """
 
 FACT_MODEL_PLACES = """
-FROM (SELECT departamento, municipio FROM dim_prestador_stage UNION SELECT departamento, municipio FROM fact_calidad_stage)
+FROM (
+    SELECT departamento, municipio FROM dim_prestador_stage
+    UNION SELECT departamento, municipio FROM fact_calidad_stage
+)
 WHERE COLUMNS(*) IS NOT NULL
 """
 

@@ -16,7 +16,8 @@ from acequia.sources.tables import read_table
 
 
 def _spellings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_registrations(spark, data_dir).groupBy(F.col(name).alias("spelling")).agg(F.count("*").alias("row_count"))
+    spellings = read_registrations(spark, data_dir).groupBy(F.col(name).alias("spelling"))
+    return spellings.agg(F.count("*").alias("row_count"))
 
 
 def require_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def join_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each place of a staged provider: its providers, its readings and the day of the last one."""
     staged = read_table(spark, data_dir, "dim_prestador_stage")
     served = aggregates.count_distinct_filtered(staged, GEO, "provider_id", {"providers": F.lit(True)})
-    sampled = _readings(spark, data_dir).groupBy(*GEO).agg(F.count("*").alias("readings"), F.max("fecha").alias("fecha"))
+    figures = F.count("*").alias("readings"), F.max("fecha").alias("fecha")
+    sampled = _readings(spark, data_dir).groupBy(*GEO).agg(*figures)
     return aggregates.join_summaries(served, [sampled], GEO, {"readings": 0})
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from acequia.functions.numbers import inferred_type
 from acequia.functions.text import header_names
+from acequia.operators.profiling import cast_inferred
 from acequia.operators.skew import attach, running_totals
 from acequia.runtime import measure, pin
 from acequia.sources import files
@@ -259,6 +260,12 @@ def read_csv(
     return piece_rows(pieces, columns or _header_union(pieces), first_no, null_tokens)
 
 
+def read_typed_csv(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
+    """Like ``read_csv``, but a column is bigint or double if all of its values in all files are."""
+    rows = pin(read_csv(spark, path, id_pattern=id_pattern))
+    return cast_inferred(rows, rows.drop("file_id", "record_no").columns)
+
+
 def record_tally(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per file: the header's width, and the records that reading keeps, skips and pads."""
     measured = pieces.select(

@@ -45,6 +45,11 @@ class Snapshot:
         """A table's columns."""
         return StructType.fromJson(self.tables[name]["schema"])
 
+    def row_count(self, name: str) -> int:
+        """A table's rows. Only a partitioned table has to be counted."""
+        rows = self.tables[name]["rows"]
+        return self.read(name).count() if rows is None else rows
+
     def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
         stored = self.tables[name]["folders"] if name in self.tables else {}
@@ -69,8 +74,8 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; nobody else sees them before the commit."""
 
-    def _set(self, name: str, schema: StructType, folders: dict[str, list[str]]) -> None:
-        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": folders}
+    def _set(self, name: str, schema: StructType, folders: dict[str, list[str]], rows: int | None) -> None:
+        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": folders, "rows": rows}
 
     def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
         folder = _new_folder(name)
@@ -82,18 +87,18 @@ class Transaction(Snapshot):
     def create(self, name: str, schema: StructType | str) -> None:
         """Create an empty table unless it exists."""
         if name not in self.tables:
-            self._set(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
+            self._set(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {}, 0)
 
     def add_columns(self, name: str, schema: StructType) -> None:
         """Widen a table by the columns it lacks. Stored rows read them as null; no file is rewritten."""
         current = self.schema(name)
         added = [field for field in schema if field.name not in current.names]
-        self._set(name, StructType([*current, *added]), self.tables[name]["folders"])
+        self._set(name, StructType([*current, *added]), self.tables[name]["folders"], self.tables[name]["rows"])
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Replace a table's rows and columns. Returns the rows written."""
         folder, rows = self._write(name, df)
-        self._set(name, df.schema, {WHOLE_TABLE: [folder]})
+        self._set(name, df.schema, {WHOLE_TABLE: [folder]}, rows)
         return rows
 
     def append(self, name: str, df: DataFrame) -> int:
@@ -102,7 +107,8 @@ class Transaction(Snapshot):
         schema, stored = self.schema(name), self.tables[name]["folders"]
         folder, rows = self._write(name, df.select(*schema.names).to(schema))
         if rows:
-            self._set(name, schema, stored | {WHOLE_TABLE: [*stored.get(WHOLE_TABLE, []), folder]})
+            folders = stored | {WHOLE_TABLE: [*stored.get(WHOLE_TABLE, []), folder]}
+            self._set(name, schema, folders, self.row_count(name) + rows)
         return rows
 
     def write_partitions(
@@ -120,7 +126,7 @@ class Transaction(Snapshot):
         arranged.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         kept = stored if append else {}
         written = {str(part): [*kept.get(str(part), []), f"{folder}/part={part}"] for part in partitions}
-        self._set(name, df.schema, stored | written)
+        self._set(name, df.schema, stored | written, None)
 
 
 class Warehouse:

@@ -29,14 +29,14 @@ def grouped(items, key):
     return groups
 
 
-def parse_csv(content):
+def parse_csv(content, rename=header):
     """A file's encoding, normalized header and records."""
     try:
         encoding, text = "UTF-8", content.decode("utf-8-sig")
     except UnicodeDecodeError:
         encoding, text = "ISO-8859-1", content.decode("latin-1")
     first, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
-    return encoding, [header(name) for name in first], records
+    return encoding, [rename(name) for name in first], records
 
 
 def kept_records(content):
@@ -62,7 +62,7 @@ def type_of(values):
     return "string"
 
 
-def _page(answer):
+def page_records(answer):
     if answer["attempt"] > 4 or answer["http_status"] != 200 or answer["page_limit"] <= 0:
         return None
     try:
@@ -77,10 +77,10 @@ def walk_pulls(responses):
     """Each pull's id, its failed offset or None, and its accepted pages as attempt and records."""
     for pull_id, answers in sorted(grouped(responses, lambda answer: answer["pull_id"]).items()):
         offset, pages = 0, []
-        while usable := [a for a in answers if a["page_offset"] == offset and _page(a) is not None]:
+        while usable := [a for a in answers if a["page_offset"] == offset and page_records(a) is not None]:
             answer = min(usable, key=lambda answer: answer["attempt"])
-            pages.append((answer["attempt"], _page(answer)))
-            offset = offset + answer["page_limit"] if len(_page(answer)) >= answer["page_limit"] else None
+            pages.append((answer["attempt"], page_records(answer)))
+            offset = offset + answer["page_limit"] if len(page_records(answer)) >= answer["page_limit"] else None
         yield pull_id, offset, pages
 
 

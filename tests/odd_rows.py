@@ -111,7 +111,9 @@ ODD_ROWS = {
     "stg_old": [row | {"seq": 10**12 + place} for place, row in enumerate(REGISTRY_ROWS)],
     "stg_api": [row | {"seq": -1 - place} for place, row in enumerate(API_ROWS)],
     "api_responses": RESPONSES,
-    "stored_prestadores": [{"provider_id": "  ", "departamento": "MARUÑAL", "municipio": "PEÑA RARA", "es_publica": True}],
+    "stored_prestadores": [
+        {"provider_id": "  ", "departamento": "MARUÑAL", "municipio": "PEÑA RARA", "es_publica": True},
+    ],
     "dim_prestador_stage": [
         {"provider_id": "odd", "nombre": "Gone later", "load_date": FIRST_LOAD},
         {"provider_id": "odd", "load_date": LAST_LOAD} | PLACE,

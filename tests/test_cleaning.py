@@ -11,7 +11,7 @@ from acequia.operators.dedupe import keep_first, repeated_rows
 from acequia.operators.impute import impute_median, impute_mode
 from acequia.plans import audits, dimensions, providers, samples, samples_sql
 from acequia.runtime import literal_table
-from acequia.schemas import GEO
+from acequia.schemas import CONTACTS, GEO
 from tests.odd_rows import SAMPLE
 from tests.support import assert_matches_sql, assert_rows, load, rows_of, write_tables
 
@@ -90,8 +90,10 @@ def test_coordinates_survive_only_in_pairs_and_readings_only_in_range(spark):
 
 
 def test_scorecard_status_matches_by_substring(spark):
-    rows = [("none", "DUREZA", 3.0), ("null", "PH", None, "A"), ("null", "PH"), ("null", "PH"), ("bad", "PH DE CAMPO", 20.0)]
-    schema = "municipio string, parametro string, valor double, nombre_punto string, departamento string, fecha_muestra date"
+    rows = [("none", "DUREZA", 3.0), ("bad", "PH DE CAMPO", 20.0), ("null", "PH", None, "A"), *[("null", "PH")] * 2]
+    schema = (
+        "municipio string, parametro string, valor double, nombre_punto string, departamento string, fecha_muestra date"
+    )
     scorecard = dimensions.quality_scorecard(literal_table(spark, rows, schema))
     assert_rows(
         scorecard.select("municipio", "estado_ph", "puntos_monitoreo", "mediciones"),
@@ -146,3 +148,10 @@ def test_every_staged_sample_is_clean_or_quarantined(spark, tables, warehouse):
     kept = {seq for (seq,) in rows_of(clean.select("seq"))}
     dropped = [row.values() for row in load(tables, "stg_new").to_pylist() if row["seq"] not in kept]
     assert_rows(warehouse.read("quarantine_samples").drop("reason", "kept_seq"), dropped)
+
+
+def test_the_consolidated_table_replaces_one_without_contacts(spark, odd_tables, warehouse):
+    warehouse.replace("clean_staging", literal_table(spark, [("stale",)], "provider_id string"))
+    stored = providers.providers_lenient(spark, odd_tables, root=warehouse.root)
+    assert stored.columns[-3:] == CONTACTS and stored.where("provider_id = 'stale'").isEmpty()
+    assert set(stored.columns) - set(spark.table("v_clean_preview").columns) == set(CONTACTS)

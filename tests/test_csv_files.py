@@ -1,12 +1,14 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 
 from acequia.plans import staging
+from acequia.plans.steps import ingest_steps
 from acequia.schemas import REGISTRY_COLUMNS, SAMPLE_COLUMNS
-from acequia.sources.csv_files import read_csv
+from acequia.sources.csv_files import read_csv, read_typed_csv
 from tests import brute_force
 from tests.odd_rows import CSV_FILES
 from tests.support import assert_rows, load
@@ -91,3 +93,35 @@ def test_types_are_inferred_from_all_records(spark, odd_tables, either_size):
             values = [record[place] for record in records if record[place] is not None]
             expected.append((file["file_id"], place + 1, name, len(values), brute_force.type_of(values)))
     assert_rows(staging.csv_infer_schema(spark, odd_tables), expected)
+
+
+def test_a_typed_read_looks_at_every_file(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b,c\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("a,b,c\nNA, 2.5 ,ND\n")
+    rows = read_typed_csv(spark, str(tmp_path)).drop("file_id", "record_no")
+    assert rows.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
+    assert_rows(rows, [(1, 2.0, "3"), (None, 2.5, "ND")])
+
+
+def test_ingest_keeps_the_columns_that_staging_drops(spark, odd_tables):
+    files = load(odd_tables, "sample_files").to_pylist()
+    rows = ingest_steps.csv_ingest(spark, odd_tables)
+    assert set(rows.columns[2:]) == {name for file in files for name in brute_force.parse_csv(file["content"])[1]}
+    assert_rows(rows, brute_force.staged_files(files, rows.columns[2:]))
+
+
+def test_records_are_shown_with_their_encoding(spark, odd_tables):
+    files = load(odd_tables, "registry_files").to_pylist()
+    encodings = {file["file_id"]: brute_force.parse_csv(file["content"])[0] for file in files}
+    records = brute_force.staged_files(files, ["nombre", "departamento_prestacion"])
+    assert_rows(ingest_steps.csv_mixed_encoding(spark, odd_tables), [(*row, encodings[row[0]]) for row in records])
+
+
+def test_every_header_spelling_is_listed(spark, odd_tables):
+    expected = Counter(
+        (table, spelling, brute_force.header(spelling))
+        for table in ("sample_files", "registry_files")
+        for content in load(odd_tables, table)["content"].to_pylist()
+        for spelling in brute_force.parse_csv(content, rename=str)[1]
+    )
+    assert_rows(ingest_steps.normalize_headers(spark, odd_tables), [(*key, uses) for key, uses in expected.items()])

@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from acequia.operators import loads
-from acequia.plans import dimensions, facts, facts_sql
+from acequia.plans import daily_facts, daily_facts_sql, dimensions, facts, facts_sql
+from acequia.plans.steps import load_steps, load_steps_sql
 from acequia.runtime import literal_table
 from tests.odd_rows import FIRST_LOAD, READING
 from tests.support import assert_matches_sql, assert_rows, load, write_tables
@@ -19,7 +20,10 @@ def expected_log(folder):
     stored = {name: set() for name in stages}
     for day in sorted({row["load_date"] for rows in stages.values() for row in rows}):
         batch = {name: [row for row in rows if row["load_date"] == day] for name, rows in stages.items()}
-        readings = {(r["departamento"], r["municipio"], r["parametro"], r["fecha"] or day) for r in batch["fact_calidad"]}
+        readings = {
+            (row["departamento"], row["municipio"], row["parametro"], row["fecha"] or day)
+            for row in batch["fact_calidad"]
+        }
         keys = {
             "dim_prestador": {row["provider_id"] for row in batch["dim_prestador"]} - {""},
             "fact_servicio": {
@@ -58,15 +62,27 @@ def test_stored_rows_win_over_inserts(spark):
 def test_surrogate_ids_do_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(loads, "ID_LANES", 7)
     keys = spark.range(100).toDF("key")
-    one, other = (loads.assign_surrogate_ids(keys.repartition(n), ["key"], after=50) for n in (1, 9))
+    one, other = (loads.assign_surrogate_ids(keys.repartition(n), ["key"], earlier_rows=50) for n in (1, 9))
     assert_rows(one, other)
-    assert one.where("id > 50").select("id").distinct().count() == 100
+    last_id = loads.assign_surrogate_ids(spark.range(50).toDF("key"), ["key"]).agg(F.max("id")).first()[0]
+    assert one.where(F.col("id") > last_id).select("id").distinct().count() == 100
+
+
+def test_every_place_gets_its_own_id(spark, odd_tables):
+    places = load_steps.assign_surrogate_ids(spark, odd_tables)
+    assert_matches_sql(places.drop("id"), odd_tables, load_steps_sql.FACT_MODEL_PLACES)
+    assert places.select("id").distinct().count() == places.count()
 
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(facts.load_fact_servicio, facts_sql.SERVICE_FACTS), (facts.load_fact_calidad, facts_sql.QUALITY_FACTS)],
-    ids=["service", "quality"],
+    [
+        (facts.load_fact_servicio, facts_sql.SERVICE_FACTS),
+        (facts.load_fact_calidad, facts_sql.QUALITY_FACTS),
+        (daily_facts.fact_servicio, daily_facts_sql.STATUS_ON_RUN_DATE),
+        (daily_facts.fact_calidad, daily_facts_sql.DAILY_MEDIAN_FACTS),
+    ],
+    ids=["staged reports", "staged readings", "clean providers", "clean samples"],
 )
 def test_facts_are_added_once_with_increasing_ids(spark, odd_tables, warehouse, job, sql):
     loaded = job(spark, odd_tables, root=warehouse.root)

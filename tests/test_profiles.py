@@ -21,7 +21,9 @@ def close_to(estimate, exact):
 
 def test_distinct_estimates(spark, folder):
     cells = profiles_sql.cells(*profiles.STAGED_TABLES)
-    exact = duck(folder).sql(f"SELECT table_name, columna, count(cell), count(DISTINCT cell) FROM ({cells}) GROUP BY ALL")
+    exact = duck(folder).sql(
+        f"SELECT table_name, columna, count(cell), count(DISTINCT cell) FROM ({cells}) GROUP BY ALL"
+    )
     estimated = sorted(rows_of(profiles.approx_column_distincts(spark, folder)))
     for estimate, truth in zip(estimated, sorted(exact.fetchall()), strict=True):
         assert estimate[:3] == truth[:3] and close_to(estimate[3], truth[3])
@@ -99,3 +101,10 @@ def test_the_registry_report_stores_the_converted_table(spark, odd_tables, wareh
     assert_matches_sql(converted.select("seq", *profiles.REGISTRY_NUMBERS), odd_tables, profiles_sql.REGISTRY_NUMBERS)
     numeric = [name for name, kind in converted.dtypes if kind == "double"]
     assert len(read_report(tmp_path / "correlations")) == len(numeric) ** 2
+
+
+def test_an_empty_table_still_has_its_columns(spark, empty_tables):
+    columns = load(empty_tables, "stg_new").drop_columns("seq").column_names
+    assert_rows(profiles.column_entropy(spark, empty_tables), [(name, 0, 0.0) for name in columns])
+    scorecard = reports.profile_samples_report(spark, empty_tables)
+    assert_rows(scorecard, [(name, "string", 0, 0, 0.0, 0, False) for name in columns])

@@ -4,6 +4,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from acequia.plans import staging
+from acequia.plans.steps import ingest_steps
 from acequia.schemas import API_COLUMNS
 from acequia.sources.web_service import PagedService, http_get
 from tests import brute_force
@@ -74,3 +75,13 @@ def test_every_pull_is_accounted_for(spark, odd_tables, either_size):
         for pull, failed, pages in brute_force.walk_pulls(load(odd_tables, "api_responses").to_pylist())
     ]
     assert_rows(staging.api_pull_audit(spark, odd_tables), expected)
+
+
+def test_records_of_failed_pulls_can_be_salvaged(spark, odd_tables):
+    expected = []
+    for answer in load(odd_tables, "api_responses").to_pylist():
+        records = brute_force.page_records(answer | {"attempt": 1, "http_status": 200, "page_limit": 1})
+        for place, record in enumerate(records or []):
+            values = map({brute_force.header(key): value for key, value in record.items()}.get, API_COLUMNS)
+            expected.append((answer["pull_id"], answer["page_offset"], answer["attempt"], place, *values))
+    assert_rows(ingest_steps.json_pages_to_rows(spark, odd_tables), expected)
