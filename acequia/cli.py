@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--catalog", help="Parquet table of accepted departments (default: Colombia's)")
     options.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
     options.add_argument("--strict", action="store_true", help="publish the canonical provider table")
-    options.add_argument("--stop-after", choices=[stage for step in refresh.STEPS for stage in step])
+    options.add_argument("--stop-after", choices=refresh.STAGES, help="leave the later stages for the next run")
 
     options = command("check", _check)
     options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")

@@ -25,9 +25,8 @@ DESCRIPTORS = ["tipo", "zona", "tipo_inscripcion"]
 MAX_CLASSES = 64
 
 
-def _accuracy(predicted: Column | str, actual: str) -> Column:
-    predicted = F.col(predicted) if isinstance(predicted, str) else predicted
-    return F.avg((predicted == F.col(actual)).cast("int"))
+def _accuracy(predicted: str, actual: str) -> Column:
+    return F.avg((F.col(predicted) == F.col(actual)).cast("int"))
 
 
 def score_ownership(providers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acequia import rules
+from acequia.functions.text import column
 from acequia.models.training import report
 from acequia.operators.quantiles import describe, distribution, group_median
 from acequia.operators.skew import attach, key_hash
@@ -30,9 +31,8 @@ MAX_SCORE = 3.0
 
 
 def _exact_sum(term: Column | str) -> Column:
-    """A sum in fixed point, which unlike a floating one is the same in any order."""
-    term = F.col(term) if isinstance(term, str) else term
-    return F.coalesce(F.sum(term.cast("decimal(8,4)")), F.lit(0))
+    """A sum of terms rounded to multiples of 2^-12. Doubles add those exactly, so their order cannot matter."""
+    return F.coalesce(F.sum(F.rint(column(term) * 4096) / 4096), F.lit(0.0))
 
 
 def _compressed(value: str) -> Column:
@@ -66,17 +66,17 @@ def _place_levels(rows: DataFrame) -> DataFrame:
 def _visit_effects(rows: DataFrame) -> DataFrame:
     """Per parameter and month: the ``season``'s mean residual and the slope on each indicator's residual."""
     residual = F.col("residual")
-    sums = [(_exact_sum(residual) / (F.count(residual) + float(PRIOR_READINGS))).alias("season")]
+    sums = [(_exact_sum(residual) / (F.count(residual) + PRIOR_READINGS)).alias("season")]
     for name in INDICATORS:
         paired = F.when(residual.isNotNull(), F.col(name))
         sums += [_exact_sum(paired * residual).alias(f"{name}_xy"), _exact_sum(paired * paired).alias(f"{name}_xx")]
     all_year = Window.partitionBy("parametro")
-    slopes = [
-        (F.sum(f"{name}_xy").over(all_year) / (F.sum(f"{name}_xx").over(all_year) + float(PRIOR_READINGS)))
-        .alias(f"{name}_slope")
+    slopes = {
+        f"{name}_slope": F.sum(f"{name}_xy").over(all_year) / (F.sum(f"{name}_xx").over(all_year) + PRIOR_READINGS)
         for name in INDICATORS
-    ]
-    return rows.groupBy("parametro", "month").agg(*sums).select("parametro", "month", "season", *slopes)
+    }
+    monthly = rows.groupBy("parametro", "month").agg(*sums)
+    return monthly.withColumns(slopes).select("parametro", "month", "season", *slopes)
 
 
 def estimate_readings(measured: DataFrame) -> DataFrame:
@@ -95,14 +95,14 @@ def estimate_readings(measured: DataFrame) -> DataFrame:
     capped = F.when(F.isnotnull("known"), F.greatest(F.least(score, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)))
     rows = attach(rows, _scales(rows), ["parametro"]).withColumn("score", capped)
     rows = attach(rows, _place_levels(rows), ["parametro", "point"])
-    rows = rows.withColumn("residual", F.col("score") - F.col("level"))
+    rows = pin(rows.withColumn("residual", F.col("score") - F.col("level")).drop("known", "score"))
 
     visit = ["point", "fecha_muestra"]
     indicated = [F.max(F.when(F.col("parametro") == name, F.col("residual"))).alias(name) for name in INDICATORS]
     visits = rows.where(F.col("parametro").isin(*INDICATORS)).groupBy(*visit).agg(*indicated)
     # A reading must not be explained by itself.
     others = {name: F.when(F.col("parametro") != name, F.col(name)) for name in INDICATORS}
-    rows = attach(rows, visits, visit).withColumns(others).fillna(0.0, list(INDICATORS))
+    rows = pin(attach(rows, visits, visit).withColumns(others).fillna(0.0, list(INDICATORS)))
     rows = attach(rows, _visit_effects(rows), ["parametro", "month"])
 
     fitted = F.col("level") + F.col("season") + sum(F.col(name) * F.col(f"{name}_slope") for name in INDICATORS)
@@ -126,9 +126,8 @@ def estimate_missing_values(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE, report_dir: str | None = None
 ) -> DataFrame:
     """Estimate every deduplicated sample's reading, and compare with the median fill on every tenth row."""
-    measured = samples.measured(*samples.read_inputs(spark, data_dir), as_of).select(
-        "seq", *GEO, "nombre_punto", "fecha_muestra", "parametro", "valor", (F.col("seq") % 10 == 0).alias("held_out")
-    )
-    estimated = pin(estimate_readings(measured).drop("municipio", "nombre_punto", "fecha_muestra"))
+    measured = samples.measured(*samples.read_inputs(spark, data_dir), as_of, carry=["valor"])
+    estimated = estimate_readings(measured.withColumn("held_out", F.col("seq") % 10 == 0))
+    estimated = pin(estimated.drop("municipio", "nombre_punto", "fecha_muestra"))
     report("estimate_errors", compare_with_median_fill(estimated), report_dir)
     return estimated.drop("departamento")

@@ -107,4 +107,4 @@ def score_visits(measured: DataFrame) -> DataFrame:
 
 def score_unusual_visits(spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """Score every sampling visit on its measured readings, for the laboratory to review the odd ones."""
-    return score_visits(samples.measured(*samples.read_inputs(spark, data_dir), as_of))
+    return score_visits(samples.measured(*samples.read_inputs(spark, data_dir), as_of, carry=["valor"]))

@@ -63,6 +63,7 @@ def impute_median(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) ->
     """Fill null numbers with the lower median of the first level of grouping that has one."""
     fills = median_fills(df, value, levels).drop("fill_level")
     # Structs match on null too, so a row whose finer key is null still gets a coarser level's median.
-    group = F.struct(*fills.drop("fill_value").columns).alias("_group")
-    filled = attach(df.select("*", group), fills.select(group, F.col("fill_value").alias("_fill")), ["_group"])
+    group = F.struct(*fills.drop("fill_value").columns)
+    gaps = df.withColumn("_group", F.when(F.isnull(value), group))
+    filled = attach(gaps, fills.select(group.alias("_group"), F.col("fill_value").alias("_fill")), ["_group"])
     return filled.withColumn(value, F.coalesce(value, "_fill")).drop("_group", "_fill")

@@ -61,7 +61,7 @@ def duplicate_sample_keys(spark: SparkSession, data_dir: str, *, as_of: date = r
 
 def grain_collisions(spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """The days on which several points of a municipality reported a parameter, and how far apart they were."""
-    clean = samples.clean(*samples.read_inputs(spark, data_dir), as_of)
+    clean = samples.read_clean_readings(spark, data_dir, as_of)
     days = clean.groupBy(*GEO, "parametro", "fecha_muestra").agg(
         F.count("*").alias("row_count"), F.min("valor").alias("min_valor"), F.max("valor").alias("max_valor")
     )
@@ -71,8 +71,8 @@ def grain_collisions(spark: SparkSession, data_dir: str, *, as_of: date = rules.
 def imputation_audit(spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """Per parameter and department: how many clean readings were measured, and how the rest were filled."""
     group = samples.MEDIAN_LEVELS[0]
-    kept = samples.measured(*samples.read_inputs(spark, data_dir), as_of)
-    kept = pin(kept.select(*group, "valor", "unidad", "implausible"))
+    audited = ["valor", "unidad", "implausible"]
+    kept = pin(samples.measured(*samples.read_inputs(spark, data_dir), as_of, audited).select(*group, *audited))
     counts = kept.groupBy(*group).agg(
         F.count("*").alias("row_count"),
         F.count("valor").alias("measured"),

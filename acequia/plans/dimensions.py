@@ -189,7 +189,7 @@ def dim_calidad_geo(
 ) -> DataFrame:
     """Publish the water-quality scorecard per municipality."""
     with Warehouse(spark, root).transaction() as tx:
-        publish_quality_scorecard(tx, samples.clean(*samples.read_inputs(spark, data_dir), as_of))
+        publish_quality_scorecard(tx, samples.read_clean_readings(spark, data_dir, as_of))
     return tx.read("dim_calidad_geo")
 
 

@@ -54,7 +54,7 @@ def kpi_stale_coverage(
 def municipality_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE) -> DataFrame:
     """Service provision and water quality side by side, for every place that has either."""
     served = dimensions.provider_counts(providers.with_folded_places(providers.read_consolidated(spark, data_dir)))
-    sampled = dimensions.quality_scorecard(samples.clean(*samples.read_inputs(spark, data_dir), as_of))
+    sampled = dimensions.quality_scorecard(samples.read_clean_readings(spark, data_dir, as_of))
     counts = ["total_prestadores", "acueducto_total", "suspendidos_total", "puntos_monitoreo", "mediciones"]
     defaults = dict.fromkeys(counts, 0) | dict.fromkeys(rules.SCORECARD_RANGES, "SIN_DATO")
     both = join_summaries(served, [sampled], GEO, defaults, how="full")
@@ -76,7 +76,7 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str, *, as_of: date = r
     """Each parameter's median per department and month, and its change from the month before."""
     series = ["departamento", "parametro"]
     month = [*series, "month_start"]
-    clean = samples.clean(*samples.read_inputs(spark, data_dir), as_of).dropna(subset=["valor"])
+    clean = samples.read_clean_readings(spark, data_dir, as_of).dropna(subset=["valor"])
     readings = clean.withColumn("month_start", F.trunc("fecha_muestra", "month"))
     reach = readings.groupBy(*month).agg(F.count_distinct("municipio").alias("municipalities"))
     # One row per month, so a series is short however many readings it has.

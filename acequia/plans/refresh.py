@@ -40,10 +40,11 @@ STEPS = (
     LAYERS["staging"],
     LAYERS["clean"],
     ("gate",),
-    ("dim_geo", "dim_prestadores"),
-    ("dim_prestacion_geo", "dim_calidad_geo"),
+    ("dim_geo",),
+    dimensions.GEO_CHILDREN,
     ("geography",),
 )
+STAGES = [stage for step in STEPS for stage in step]
 
 
 @dataclass(frozen=True)
@@ -60,21 +61,20 @@ class Refresh:
     strict: bool = False
 
     def run(self, stop_after: str | None = None) -> list[str]:
-        """Run the unfinished stages, up to the step that holds ``stop_after``, and return their names.
+        """Run the unfinished stages, or those up to ``stop_after``, and return their names.
 
         A stage that fails is tried once more. A failed gate raises QualityError and publishes nothing.
         """
         run_id, notes = self._begin()
-        done = []
+        wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
+        pending = [stage for stage in wanted if notes.get(f"refresh/{stage}") != run_id]
         for step in STEPS:
-            pending = [stage for stage in step if notes.get(f"refresh/{stage}") != run_id]
-            side_by_side(self.warehouse.spark, [partial(self._attempt, stage, run_id) for stage in pending])
-            done += pending
-            if step == LAYERS["clean"]:
-                views.publish_all(self.warehouse.snapshot())
-            if stop_after in step:
-                break
-        return done
+            actions = [partial(self._attempt, stage, run_id) for stage in step if stage in pending]
+            if "gate" in step and "gate" in wanted:
+                # Views live in the session, so a resumed run publishes them again.
+                actions.append(lambda: views.publish_all(self.warehouse.snapshot()))
+            side_by_side(self.warehouse.spark, actions)
+        return pending
 
     def _begin(self) -> tuple[str, dict]:
         """The id of the unfinished run with the same input, or else of a new run."""
@@ -84,7 +84,7 @@ class Refresh:
         inputs = hashlib.sha256(repr((self.as_of, self.strict, deliveries, catalog)).encode()).hexdigest()
         with self.warehouse.transaction() as tx:
             last = tx.notes.get("refresh", {})
-            if last.get("inputs") != inputs or tx.notes.get(f"refresh/{STEPS[-1][-1]}") == last["id"]:
+            if last.get("inputs") != inputs or tx.notes.get(f"refresh/{STAGES[-1]}") == last["id"]:
                 tx.notes["refresh"] = {"id": uuid.uuid4().hex, "inputs": inputs}
         return tx.notes["refresh"]["id"], tx.notes
 

@@ -75,20 +75,22 @@ def plausible(samples: DataFrame) -> DataFrame:
     return cleaning.null_implausible(located, "parametro", "valor", rules.PLAUSIBLE_RANGES.values())
 
 
-def measured(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
-    """The first arrival of each sample, with nothing filled in yet. Its reading may be the null one."""
-    return keep_first(plausible(accepted(typed(staged), catalog, as_of)), SAMPLE_KEY, ["seq"])
+def measured(staged: DataFrame, catalog: Catalog, as_of: date, carry: Sequence[str] | None = None) -> DataFrame:
+    """The first arrival of each sample, with nothing filled in yet. Its reading may be the null one.
 
-
-def imputed(samples: DataFrame) -> DataFrame:
-    """Fill units with the parameter's usual one; readings with the department's, else the overall, median."""
-    samples = pin(samples.drop("implausible"))
-    return impute_median(impute_mode(samples, "unidad", ["parametro"]), "valor", MEDIAN_LEVELS)
+    Spark cannot prune columns through the deduplication, so name those to ``carry`` besides the key and seq.
+    """
+    rows = plausible(accepted(typed(staged), catalog, as_of))
+    return keep_first(rows.select("seq", *SAMPLE_KEY, *carry) if carry else rows, SAMPLE_KEY, ["seq"])
 
 
 def clean(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
-    """The clean sample table."""
-    return imputed(measured(staged, catalog, as_of))
+    """The clean sample table.
+
+    A missing unit becomes the parameter's usual one; a missing reading the department's median, else the parameter's.
+    """
+    kept = pin(measured(staged, catalog, as_of).drop("implausible"))
+    return impute_median(impute_mode(kept, "unidad", ["parametro"]), "valor", MEDIAN_LEVELS)
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -96,6 +98,12 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "stg_new", spread=True), read_table(spark, data_dir, "cat_departamentos")
 
 
+def read_clean_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The keys and readings of a data folder's clean sample table, for jobs that need no units or coordinates."""
+    kept = measured(*read_inputs(spark, data_dir), as_of, carry=["valor"])
+    return impute_median(pin(kept.drop("seq")), "valor", MEDIAN_LEVELS)
+
+
 def type_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged sample with normalized names and a typed date, reading and coordinates."""
     return typed(read_table(spark, data_dir, "stg_new", spread=True))

@@ -102,6 +102,6 @@ def test_finished_stages_are_skipped_and_a_failed_gate_publishes_nothing(daily,
 def test_a_stage_is_retried_once_and_another_date_starts_afresh(daily):
     flaky = replace(daily, sources=daily.sources | {"stg_api": Flaky(daily.sources["stg_api"], failures=3)})
     with pytest.raises(ConnectionError):
-        flaky.run(stop_after="stg_api")
-    assert flaky.run(stop_after="stg_api") == ["stg_api"]
-    assert replace(flaky, as_of=date(2024, 2, 16)).run(stop_after="stg_api") == list(staging.STAGED_COLUMNS)
+        flaky.run(stop_after="stg_new")
+    assert flaky.run(stop_after="stg_new") == ["stg_api"]
+    assert replace(flaky, as_of=date(2024, 2, 16)).run(stop_after="stg_new") == list(staging.STAGED_COLUMNS)
