@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.operators.checks import QualityError, enforce
@@ -36,7 +37,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     }
     catalog = spark.read.parquet(args.catalog) if args.catalog else rules.DEPARTMENTS
     warehouse = Warehouse(spark, args.root)
-    refresh.Refresh(warehouse, sources, args.as_of or date.today(), catalog, args.strict).run(args.stop_after)
+    daily = refresh.Refresh(warehouse, sources, args.as_of or date.today(), catalog, args.strict)
+    daily.run(args.stop_after, args.restart)
     refresh.table_sizes(warehouse.snapshot()).show(truncate=False)
 
 
@@ -57,8 +59,13 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     accepted = inspect.signature(args.job).parameters
-    options = {name: getattr(args, name) for name in ("root", "as_of", "report_dir", "every")}
-    result = args.job(spark, args.data, **{k: v for k, v in options.items() if v and k in accepted})
+    options = {name: value for name in ("root", "as_of", "report_dir", "every") if (value := getattr(args, name))}
+    if unknown := options.keys() - accepted.keys():
+        raise argparse.ArgumentError(None, f"{args.job.__name__} does not take {', '.join(sorted(unknown))}")
+    if "as_of" in accepted:
+        # A stream that keeps polling must not be stuck on the day it was started.
+        options.setdefault("as_of", F.current_date() if args.every else date.today())
+    result = args.job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -95,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
     options.add_argument("--strict", action="store_true", help="publish the canonical provider table")
     options.add_argument("--stop-after", choices=refresh.STAGES, help="leave the later stages for the next run")
+    options.add_argument("--restart", action="store_true", help="do not continue an unfinished run")
 
     options = command("check", _check)
     options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
@@ -109,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="folder of the input tables")
     options.add_argument("--output", help="new folder for the result (default: print its first rows)")
     options.add_argument("--warehouse", dest="root", help="for jobs that store tables")
-    options.add_argument("--as-of", type=date.fromisoformat, help="for jobs that have a run date")
+    options.add_argument("--as-of", type=date.fromisoformat, help="for jobs that have a run date (default: today)")
     options.add_argument("--report-dir", help="for jobs that export reports")
     options.add_argument("--every", help="for streams: keep polling at this interval, such as '5 minutes'")
     return parser
@@ -128,4 +136,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         log.error("Not found: %s", missing)
         return 2
+    except argparse.ArgumentError as misuse:
+        log.error("%s", misuse)
+        return 2
     return 0

@@ -27,6 +27,10 @@ class QualityError(Exception):
         super().__init__("Checks failed: " + ", ".join(f"{k} = {v}" for k, v in self.failures.items()))
 
 
+class ForeignKeyError(QualityError):
+    """Rows refer to a parent that does not exist."""
+
+
 @dataclass(frozen=True)
 class RowCheck:
     """Counts the rows for which ``faulty`` is true."""
@@ -108,7 +112,7 @@ def gate_report(tables: CheckedTables) -> DataFrame:
     return pin(union_all([scanned, *keyed]))
 
 
-def enforce(report: DataFrame) -> None:
-    """Raise one QualityError that names every failed check of a report."""
+def enforce(report: DataFrame, error: type[QualityError] = QualityError) -> None:
+    """Raise one error that names every failed check of a report."""
     if failures := report.where("not passed").select("metric", "value").collect():
-        raise QualityError(dict(failures))
+        raise error(dict(failures))

@@ -1,7 +1,7 @@
 """Exact edit-distance joins that do not compare all texts of a large group.
 
-Only texts that meet in a *block* are compared, and no block may cost more than a fixed number of comparisons.
-Blocks start as the texts of one group and about one length. A block that is too costly is split: cut a text
+Only texts that meet in a *block* are compared, and no block may hold more than a fixed number of them.
+Blocks start as the texts of one group and about one length. A block that is too large is split: cut a text
 into one more segment than the edits allowed, and some segment survives unedited, at nearly the same place (Li,
 Deng, Wang and Feng, "Pass-Join", 2011), so each segment names a smaller block. Company names share long stock
 phrases, which keeps some blocks huge. There the rest of the text is cut again, which loses no pair either.
@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acequia.functions.text import all_of
 from acequia.operators.cleaning import union_all
 from acequia.operators.skew import attach
 from acequia.runtime import land, pin
 
-MAX_COMPARISONS = 262_144
+MAX_BLOCK_TEXTS = 4096
+
+# 2^64 divided by the golden ratio, the usual multiplier for hashing an integer.
+GOLDEN_RATIO_64 = 0x9E3779B97F4A7C15
 
 
 def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -47,7 +51,7 @@ def _cut(texts: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _costly_blocks(blocked: DataFrame, max_edits: int) -> DataFrame:
+def _oversized_blocks(blocked: DataFrame, max_edits: int) -> DataFrame:
     blocks = blocked.groupBy("block").agg(
         F.count("*").alias("members"),
         F.count_if("anchor").alias("anchors"),
@@ -55,47 +59,66 @@ def _costly_blocks(blocked: DataFrame, max_edits: int) -> DataFrame:
     )
     # Anchors with no more than max_edits characters left all match each other, so cutting cannot help.
     can_shrink = (F.col("size") > max_edits) | (F.col("anchors") == 0)
-    too_costly = F.greatest("anchors", F.lit(1)) > MAX_COMPARISONS / F.col("members")
-    return blocks.where(too_costly & can_shrink).select("block", "anchors")
+    return blocks.where((F.col("members") > MAX_BLOCK_TEXTS) & can_shrink).select("block", "anchors")
 
 
-def _letter_parity(text: str) -> Column:
-    """One bit per letter, set if it occurs an odd number of times. An edit flips at most two bits."""
-    bit = F.lit(1).cast("bigint")
-    return F.aggregate(
-        F.split(text, ""),
-        F.lit(0).cast("bigint"),
-        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", bit, F.ascii(letter) % 64)),
-    )
+def _parity(features: np.ndarray, word: int) -> np.ndarray:
+    """Per row, a bit for each of 64 features that tells whether the row has it an odd number of times."""
+    return np.bitwise_xor.reduce((features // 64 == word) << (features % 64), axis=1)
+
+
+def _candidates(texts: np.ndarray, anchors: np.ndarray, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's anchors and partners whose sketches allow a match. This never rules out a true pair.
+
+    One edit changes the parity of at most two letters, and of at most four pairs of adjacent letters.
+    """
+    width = max(map(len, texts)) + 1
+    letters = texts.astype(f"U{width}").view(np.uint32).reshape(len(texts), width).astype(np.uint64)
+    coarse = _parity(letters % 64, 0)
+    first, second = np.nonzero(np.bitwise_count(coarse[anchors, None] ^ coarse) <= 2 * max_edits)
+    first = np.flatnonzero(anchors)[first]
+    once = (first < second) | ~anchors[second]
+    first, second = first[once], second[once]
+    if len(first):
+        adjacent = (letters[:, :-1] * 0x110000 + letters[:, 1:]) * GOLDEN_RATIO_64 >> 56
+        fine = [_parity(adjacent, word) for word in range(4)]
+        close = sum(np.bitwise_count(bits[first] ^ bits[second]).astype(int) for bits in fine) <= 4 * max_edits
+        first, second = first[close], second[close]
+    return texts[first], texts[second]
 
 
 def _compare(blocked: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    anchors, members = blocked.where("anchor").alias("x"), blocked.alias("y")
-    same_block = all_of(F.col(f"x.{key}") == F.col(f"y.{key}") for key in ["block", *keys])
-    possible = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * max_edits
-    once = (F.col("y.slack") > 0) | (F.col("x.text") < F.col("y.text"))
-    close = F.levenshtein("x.rest", "y.rest", max_edits) >= 0
-    return anchors.join(members, same_block & possible & once & close).select(
-        *[f"x.{key}" for key in keys],
-        F.least("x.text", "y.text").alias("a"),
-        F.greatest("x.text", "y.text").alias("b"),
-    )
+    members = F.collect_list(F.struct("text", "anchor")).alias("members")
+    blocks = blocked.groupBy("block", *keys).agg(members)
+    blocks = blocks.where((F.size("members") > 1) & F.array_max("members.anchor"))
+
+    @F.pandas_udf("a array<string>, b array<string>")
+    def screen(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_candidates(*block, max_edits) for block in zip(texts, anchors)], columns=["a", "b"])
+
+    screened = blocks.select(*keys, screen("members.text", "members.anchor").alias("found"))
+    pairs = screened.select(*keys, F.inline(F.arrays_zip("found.a", "found.b")))
+    return pairs.select(
+        *keys,
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
+        F.levenshtein("a", "b", max_edits).alias("edits"),
+    ).where("edits > 0")
 
 
 def similar_texts(df: DataFrame, keys: Sequence[str], text: str, max_edits: int = 2) -> DataFrame:
     """Every pair of different texts ``a`` < ``b`` of one group that are few ``edits`` apart."""
-    texts = df.select(*keys, F.col(text).alias("text")).dropna().distinct()
-    slack = F.explode(F.lit(list(range(max_edits + 1))))
-    blocked = pin(texts.withColumn("parity", _letter_parity("text"))).withColumn("slack", slack)
+    texts = pin(df.select(*keys, F.col(text).alias("text")).dropna().distinct())
     block = F.xxhash64(*keys, F.length("text") - F.col("slack"))
-    blocked = blocked.withColumns({"block": block, "rest": F.col("text"), "anchor": F.col("slack") == 0})
-    cheap = []
-    while not (costly := pin(_costly_blocks(blocked, max_edits))).isEmpty():
-        marked = land(attach(blocked, costly, ["block"]), "blocks")
-        cheap.append(marked.where("anchors is null").drop("anchors"))
+    blocked = texts.withColumn("slack", F.explode(F.lit(list(range(max_edits + 1))))).withColumns(
+        {"block": block, "rest": F.col("text"), "anchor": F.col("slack") == 0}
+    )
+    small = []
+    while not (oversized := pin(_oversized_blocks(blocked, max_edits))).isEmpty():
+        marked = land(attach(blocked, oversized, ["block"]), "blocks")
+        small.append(marked.where("anchors is null").drop("anchors"))
         blocked = _cut(marked.where("anchors > 0").drop("anchors"), max_edits)
-    pairs = _compare(union_all([*cheap, blocked]), keys, max_edits).distinct()
-    return pairs.withColumn("edits", F.levenshtein("a", "b", max_edits)).where("edits > 0")
+    return _compare(union_all([*small, blocked]), keys, max_edits).distinct()
 
 
 def similar_to(texts: DataFrame, vocabulary: DataFrame, max_edits: int) -> DataFrame:

@@ -14,7 +14,7 @@ from acequia import rules
 from acequia.functions.ranges import threshold_status
 from acequia.functions.text import any_of
 from acequia.operators.aggregates import count_distinct_filtered, tabulate
-from acequia.operators.checks import check_foreign_key, enforce
+from acequia.operators.checks import ForeignKeyError, check_foreign_key, enforce
 from acequia.operators.cleaning import union_all, union_sources
 from acequia.operators.dedupe import collapse_by_max
 from acequia.operators.loads import distinct_keys, missing_parent_keys, upsert
@@ -122,7 +122,7 @@ def complete_geography(tx: Transaction) -> DataFrame:
     """Backfill ``dim_geo`` from its children, then fail if what was written leaves an orphan."""
     publish_places(tx, *map(tx.read, GEO_CHILDREN))
     report = orphan_report(tx)
-    enforce(report)
+    enforce(report, ForeignKeyError)
     return report
 
 

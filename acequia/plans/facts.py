@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.functions.numbers import nan_to_null
-from acequia.operators.checks import QualityError, check_foreign_key, enforce
+from acequia.operators.checks import ForeignKeyError, check_foreign_key, enforce
 from acequia.operators.cleaning import require_non_blank, union_sources
 from acequia.operators.loads import absent_rows, assign_surrogate_ids, upsert
 from acequia.operators.sketches import distinct_sketch
@@ -104,10 +104,11 @@ def load_batches(
 
 
 def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Apply one load and return the rows that each table gains. An unknown provider raises QualityError."""
+    """Apply one load and return the rows that each table gains. An unknown provider raises ForeignKeyError."""
     new_providers = upsert_providers(tx, batches["dim_prestador"])
     reports = service_reports(batches["fact_servicio"])
-    enforce(check_foreign_key("unknown_providers", reports, tx.read("dim_prestador"), ["provider_id"]))
+    orphans = check_foreign_key("unknown_providers", reports, tx.read("dim_prestador"), ["provider_id"])
+    enforce(orphans, ForeignKeyError)
     appends = [
         lambda: append_service_facts(tx, batches["fact_servicio"]),
         lambda: append_quality_facts(tx, batches["fact_calidad"]),
@@ -143,7 +144,7 @@ def load_together(warehouse: Warehouse, stages: Mapping[str, DataFrame]) -> Data
         try:
             with warehouse.transaction() as tx:
                 _log_load(tx, staged, _apply_load(tx, batches))
-        except QualityError as refusal:
+        except ForeignKeyError as refusal:
             log.warning("Load of %s refused. %s", staged["load_date"], refusal)
             with warehouse.transaction() as tx:
                 _log_load(tx, staged, None)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.operators.aggregates import join_summaries
-from acequia.operators.checks import QualityError, enforce
+from acequia.operators.checks import ForeignKeyError, QualityError, enforce
 from acequia.operators.cleaning import add_missing_columns, union_all
 from acequia.plans import dimensions, providers, quality, samples, staging, views
 from acequia.runtime import side_by_side
@@ -60,12 +60,13 @@ class Refresh:
     catalog: samples.Catalog = rules.DEPARTMENTS
     strict: bool = False
 
-    def run(self, stop_after: str | None = None) -> list[str]:
+    def run(self, stop_after: str | None = None, restart: bool = False) -> list[str]:
         """Run the unfinished stages, or those up to ``stop_after``, and return their names.
 
         A stage that fails is tried once more. A failed gate raises QualityError and publishes nothing.
+        With ``restart``, the stages that an unfinished run has completed are done again.
         """
-        run_id, notes = self._begin()
+        run_id, notes = self._begin(restart)
         wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
         pending = [stage for stage in wanted if notes.get(f"refresh/{stage}") != run_id]
         for step in STEPS:
@@ -76,7 +77,7 @@ class Refresh:
             side_by_side(self.warehouse.spark, actions)
         return pending
 
-    def _begin(self) -> tuple[str, dict]:
+    def _begin(self, restart: bool) -> tuple[str, dict]:
         """The id of the unfinished run with the same input, or else of a new run."""
         spark = self.warehouse.spark
         deliveries = [self.sources[table].fingerprint(spark) for table in LAYERS["staging"]]
@@ -84,7 +85,8 @@ class Refresh:
         inputs = hashlib.sha256(repr((self.as_of, self.strict, deliveries, catalog)).encode()).hexdigest()
         with self.warehouse.transaction() as tx:
             last = tx.notes.get("refresh", {})
-            if last.get("inputs") != inputs or tx.notes.get(f"refresh/{STAGES[-1]}") == last["id"]:
+            finished = tx.notes.get(f"refresh/{STAGES[-1]}") == last.get("id")
+            if restart or finished or last["inputs"] != inputs:
                 tx.notes["refresh"] = {"id": uuid.uuid4().hex, "inputs": inputs}
         return tx.notes["refresh"]["id"], tx.notes
 
@@ -151,9 +153,9 @@ def _refresh(
     catalog = read_table(warehouse.spark, data_dir, "cat_departamentos")
     try:
         Refresh(warehouse, sources, as_of, catalog).run(stop_after)
+    except ForeignKeyError:
+        raise
     except QualityError as refusal:
-        if refusal.failures.keys() & set(dimensions.GEO_CHILDREN):
-            raise
         log.error("Nothing was published. %s", refusal)
     return warehouse.snapshot()
 
@@ -172,23 +174,17 @@ def warehouse_refresh_next_run(
     warehouse = Warehouse(spark, root)
     staged = {table: staging.StagedTable(table_path(data_dir, table)) for table in LAYERS["staging"]}
     _refresh(warehouse, data_dir, staged, as_of)
-    return place_overview(_refresh(warehouse, data_dir, staging.archived_sources(data_dir), as_of)).select(
-        *GEO,
-        *["total_prestadores", "operativos_total"],
-        *["fecha_ult_muestra", "estado_ph", "mediciones"],
-        "provider_rows",
-    )
+    overview = place_overview(_refresh(warehouse, data_dir, staging.archived_sources(data_dir), as_of))
+    provision, water = ["total_prestadores", "operativos_total"], ["fecha_ult_muestra", "estado_ph", "mediciones"]
+    return overview.select(*GEO, *provision, *water, "provider_rows")
 
 
 def warehouse_refresh_resume(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Refresh up to the provider dimension, finish in a second run, and return each place's figures."""
-    stopped = _refresh(Warehouse(spark, root), data_dir, staging.archived_sources(data_dir), as_of, "dim_prestadores")
-    finished = _refresh(Warehouse(spark, stopped.root), data_dir, staging.archived_sources(data_dir), as_of)
-    return place_overview(finished).select(
-        *GEO,
-        "provider_rows",
-        *["total_prestadores", "acueducto_total", "suspendidos_total"],
-        *["fecha_ult_muestra", "estado_ph", "estado_cloro", "mediciones"],
-    )
+    sources = staging.archived_sources(data_dir)
+    stopped = _refresh(Warehouse(spark, root), data_dir, sources, as_of, stop_after="dim_prestadores")
+    overview = place_overview(_refresh(Warehouse(spark, stopped.root), data_dir, sources, as_of))
+    provision = ["provider_rows", "total_prestadores", "acueducto_total", "suspendidos_total"]
+    return overview.select(*GEO, *provision, "fecha_ult_muestra", "estado_ph", "estado_cloro", "mediciones")

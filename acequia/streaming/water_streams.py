@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia import rules
@@ -28,7 +28,7 @@ DAY = [*GEO, "fecha", "parametro"]
 LATE_AFTER_DAYS = 31
 
 
-def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of: date) -> None:
+def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of: date | Column) -> None:
     """Merge valid samples into ``current_samples``; the raw rows of the rest go to ``quarantine_arrivals``."""
     judged = pin(samples.with_fault(samples.typed(staged), catalog, as_of))
     faults = judged.where("reason is not null").select("seq", "reason")
@@ -59,7 +59,7 @@ def merge_scorecard(tx: Transaction, staged: DataFrame) -> None:
     merge(tx, "current_scorecard", changed, buckets, partial(upsert, keys=GEO, check_keys=False))
 
 
-def revise_days(tx: Transaction, staged: DataFrame, as_of: date) -> None:
+def revise_days(tx: Transaction, staged: DataFrame, as_of: date | Column) -> None:
     """Add readings to ``daily_readings`` and recompute, in ``daily_quality``, the days that they belong to.
 
     An exact median cannot be updated from an earlier median, which is why the readings are kept.
@@ -95,7 +95,7 @@ def stream_clean_samples(
     *,
     root: str | None = None,
     every: str | None = None,
-    as_of: date = rules.SNAPSHOT_DATE,
+    as_of: date | Column = rules.SNAPSHOT_DATE,
 ) -> DataFrame:
     """Type, validate and deduplicate samples as they arrive. Nothing is imputed, and nothing is too late."""
     handle = partial(merge_samples, catalog=read_table(spark, data_dir, "cat_departamentos"), as_of=as_of)
@@ -117,7 +117,7 @@ def stream_daily_quality(
     *,
     root: str | None = None,
     every: str | None = None,
-    as_of: date = rules.SNAPSHOT_DATE,
+    as_of: date | Column = rules.SNAPSHOT_DATE,
 ) -> DataFrame:
     """Keep the daily median and usual unit per municipality and parameter right as late readings come in."""
     stream = stream_table(spark, data_dir, "fact_calidad_stage")

@@ -49,7 +49,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(graph, "REMAINDER_LINKS", 0)
     monkeypatch.setattr(outliers, "MAX_RUNS", 8)
     monkeypatch.setattr(proximity, "WITNESSES", 2)
-    monkeypatch.setattr(similarity, "MAX_COMPARISONS", 200)
+    monkeypatch.setattr(similarity, "MAX_BLOCK_TEXTS", 20)
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 20)
     monkeypatch.setattr(csv_files, "PIECE_RECORDS", 3)
 

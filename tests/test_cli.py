@@ -32,5 +32,6 @@ def test_profile_of_a_csv_file(spark, tmp_path):
 def test_run_writes_a_jobs_result(spark, odd_tables, tmp_path):
     assert main(["run", "plans.profiles.sample_rows", "--data", odd_tables, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 8
+    assert main(["run", "plans.profiles.sample_rows", "--data", odd_tables, "--every", "1 minute"]) == 2
     with pytest.raises(SystemExit):
         main(["run", "plans.profiles.nothing", "--data", odd_tables])

@@ -104,4 +104,5 @@ def test_a_stage_is_retried_once_and_another_date_starts_afresh(daily):
     with pytest.raises(ConnectionError):
         flaky.run(stop_after="stg_new")
     assert flaky.run(stop_after="stg_new") == ["stg_api"]
+    assert flaky.run(stop_after="stg_old", restart=True) == ["stg_old"]
     assert replace(flaky, as_of=date(2024, 2, 16)).run(stop_after="stg_new") == list(staging.STAGED_COLUMNS)
