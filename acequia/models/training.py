@@ -11,6 +11,7 @@ from acequia.sources.reports import write_reports
 
 log = logging.getLogger(__name__)
 
+MIN_TASKS = 8
 ROWS_PER_TASK = 100_000
 
 
@@ -21,7 +22,7 @@ def arranged(examples: DataFrame) -> tuple[DataFrame, int]:
     """
     examples = pin(examples)
     size = examples.count()
-    dealt = examples.repartition(size // ROWS_PER_TASK + 1, *examples.columns)
+    dealt = examples.repartition(max(MIN_TASKS, size // ROWS_PER_TASK), *examples.columns)
     return dealt.sortWithinPartitions(*examples.columns), size
 
 

@@ -23,7 +23,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key columns."""
-    return F.xxhash64(*map(column, keys)) if keys else F.lit(0)
+    return F.xxhash64(*map(column, keys))
 
 
 def _slot(keys: Sequence[str]) -> Column:
@@ -34,7 +34,9 @@ def crowded_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The crowded slots and the number of tasks (``_ways``) that each one needs; None if there are none."""
     loads = pin(df.groupBy(_slot(keys).alias("_slot")).count())
     total, heaviest = measure(loads, F.struct(F.sum("count"), F.max("count")))
-    fair_share = max(MIN_TASK_ROWS, (total or 0) // parallel_tasks(df.sparkSession))
+    # With more tasks than this, even a slot of average load would look crowded.
+    tasks = min(parallel_tasks(df.sparkSession), SLOTS // 4)
+    fair_share = max(MIN_TASK_ROWS, (total or 0) // tasks)
     if (heaviest or 0) <= fair_share:
         return None
     # Quarter shares, because several of them may hash to the same task.
@@ -60,13 +62,15 @@ def split_crowded(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Shuffle join that deals the rows of crowded keys over several tasks and repeats their lookup rows.
 
-    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    The salt is a hash of the row and its partition. That parts exact copies too, yet a task that is run again
+    sends every row to the same place.
     """
     slots = crowded_slots(rows, keys)
     if slots is None:
         return rows.join(lookup, list(keys), how)
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    dealt = _with_ways(rows, keys, slots).withColumn("_salt", F.pmod(key_hash(hashable), "_ways"))
+    drawn = rows.withColumn("_salt", F.xxhash64(key_hash(hashable), F.spark_partition_id()))
+    dealt = _with_ways(drawn, keys, slots).withColumn("_salt", F.pmod("_salt", "_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     repeated = _with_ways(lookup, keys, slots).withColumn("_salt", every_salt)
     return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
@@ -108,11 +112,11 @@ def _windowed_totals(df: DataFrame, keys: Sequence[str], order: str, measures: S
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
     """For each measure add ``<measure>_before``, its sum over the group's earlier rows, and ``_total``.
 
-    A window gives each group to one task. When a group is too large for that, the table is cut into ordered
-    slices; each slice is summed on its own and then offset by the slices before it.
+    A window gives each group to one task. When a group is too large for that, or is the whole table, the rows
+    are cut into ordered slices; each slice is summed on its own and then offset by the slices before it.
     """
     df = pin(df)
-    if df.count() <= MIN_TASK_ROWS or crowded_slots(df, keys) is None:
+    if keys and (df.count() <= MIN_TASK_ROWS or crowded_slots(df, keys) is None):
         return _windowed_totals(df, keys, order, measures)
 
     in_order = df.repartitionByRange(4 * parallel_tasks(df.sparkSession), *keys, order)

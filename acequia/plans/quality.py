@@ -18,7 +18,7 @@ from acequia.operators.aggregates import tabulate
 from acequia.operators.cleaning import union_sources
 from acequia.operators.expectations import parse_suite, validate
 from acequia.plans import dimensions, providers, samples
-from acequia.runtime import pin
+from acequia.runtime import pin, side_by_side
 from acequia.schemas import DAILY_KEY, GEO, PROVIDER_KEY, SAMPLE_KEY
 from acequia.sources import files
 from acequia.sources.tables import read_table, read_tables
@@ -90,8 +90,11 @@ def quality_gate(
     spark: SparkSession, data_dir: str, *, as_of: date = rules.SNAPSHOT_DATE, enforce: bool = False
 ) -> DataFrame:
     """Clean the staged tables and report the gate's metrics. With ``enforce``, a failed gate raises."""
-    consolidated = pin(providers.read_consolidated(spark, data_dir).select("nombre", *PROVIDER_KEY))
-    report = gate(consolidated, samples.clean(*samples.read_inputs(spark, data_dir), as_of), as_of)
+    cleaners = [
+        lambda: pin(providers.read_consolidated(spark, data_dir).select("nombre", *PROVIDER_KEY)),
+        lambda: samples.clean(*samples.read_inputs(spark, data_dir), as_of),
+    ]
+    report = gate(*side_by_side(spark, cleaners), as_of)
     if enforce:
         checks.enforce(report)
     return report

@@ -28,8 +28,11 @@ MEDIAN_LEVELS = [["parametro", "departamento"], ["parametro"]]
 Catalog = DataFrame | Sequence[str]
 
 
-def typed(staged: DataFrame, fail_on_unreadable: bool = False) -> DataFrame:
-    """Parse every staged row. An unreadable date, result or coordinate becomes null, or fails on request."""
+def typed(staged: DataFrame, fail_on_unreadable: bool = False, keep: Sequence[Column] = ()) -> DataFrame:
+    """Parse every staged row. An unreadable date, result or coordinate becomes null, or fails on request.
+
+    The expressions in ``keep`` are taken from the staged row and added as they are.
+    """
 
     def parsed(raw: str, value: Column, content: str = "[^ ]") -> Column:
         return cleaning.or_fail(value, F.col(raw).rlike(content), raw) if fail_on_unreadable else value
@@ -45,6 +48,7 @@ def typed(staged: DataFrame, fail_on_unreadable: bool = False) -> DataFrame:
         blank_to_null("nombre_del_punto_de_monitoreo").alias("nombre_punto"),
         parsed("latitud", decimal_number("latitud")).alias("latitud"),
         parsed("longitud", decimal_number("longitud")).alias("longitud"),
+        *keep,
     )
 
 

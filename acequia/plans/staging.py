@@ -9,11 +9,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.functions.csv_text import encoding
 from acequia.operators.cleaning import add_missing_columns, normalize_headers, union_sources
 from acequia.operators.dedupe import repeated_rows
 from acequia.runtime import literal_table, pin
 from acequia.schemas import API_COLUMNS, CONTACTS, REGISTRY_COLUMNS, SAMPLE_COLUMNS, text_fields
 from acequia.sources import archive, csv_files, files, pulls
+from acequia.sources.csv_pieces import content_pieces
 from acequia.sources.jdbc import Database
 from acequia.sources.tables import read_table, read_tables, table_path
 from acequia.sources.warehouse import Transaction, Warehouse
@@ -144,7 +146,7 @@ def extract_registry_api(
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample file's columns and the types that all their values fit, to see drift before staging."""
     contents = read_table(spark, data_dir, "sample_files", spread=True).select("file_id", "content")
-    return csv_files.column_types(csv_files.content_pieces(contents))
+    return csv_files.column_types(content_pieces(contents))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +155,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = union_sources(deliveries, "table_name").select(
         "table_name",
         "file_id",
-        csv_files.encoding(F.col("content")).alias("encoding"),
+        encoding(F.col("content")).alias("encoding"),
         F.sha2("content", 256).alias("digest"),
         "content",
     )
-    tally = pin(csv_files.record_tally(csv_files.content_pieces(contents), contents.drop("content").columns))
+    tally = pin(csv_files.record_tally(content_pieces(contents), contents.drop("content").columns))
     copies = repeated_rows(tally, ["table_name", "digest"], "file_id")
     originals = copies.select("table_name", "file_id", F.col("first_file_id").alias("copy_of"))
     return tally.drop("digest").join(originals, ["table_name", "file_id"], "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.functions.csv_text import encoding
 from acequia.functions.text import header_names
 from acequia.operators.cleaning import union_sources
 from acequia.operators.skew import attach
@@ -12,6 +13,7 @@ from acequia.plans import staging
 from acequia.plans.steps.profile_steps import profile_nulls
 from acequia.schemas import API_COLUMNS
 from acequia.sources import archive, csv_files, pulls
+from acequia.sources.csv_pieces import content_pieces
 from acequia.sources.reports import write_reports
 from acequia.sources.tables import read_table, read_tables, table_path
 from acequia.sources.warehouse import Warehouse
@@ -28,14 +30,14 @@ def csv_mixed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "registry_files")
     columns = ["nombre", "departamento_prestacion"]
     records = csv_files.read_csv(spark, archive.unpack(deliveries), columns, archive.ID_PATTERN)
-    encodings = deliveries.select("file_id", csv_files.encoding(F.col("content")).alias("encoding"))
+    encodings = deliveries.select("file_id", encoding(F.col("content")).alias("encoding"))
     return attach(records, encodings, ["file_id"])
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a header in the deliveries, the column name it becomes, and how often it is used."""
     deliveries = union_sources(read_tables(spark, data_dir, "sample_files", "registry_files"), "table_name")
-    headers = csv_files.content_pieces(deliveries).where("piece_no = 0").groupBy("table_name", "header").count()
+    headers = content_pieces(deliveries).where("piece_no = 0").groupBy("table_name", "header").count()
     spelled = F.inline(F.arrays_zip("header", header_names(F.col("header")))).alias("header", "columna")
     cells = headers.select("table_name", spelled, "count")
     return cells.groupBy("table_name", "header", "columna").agg(F.sum("count").alias("uses"))

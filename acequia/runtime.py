@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates more classes than the default cache of 100 holds, and would compile some twice.

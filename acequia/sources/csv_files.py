@@ -1,190 +1,26 @@
 """Reading CSV deliveries whose encoding, column order and headers differ from file to file.
 
-Spark's CSV reader applies one layout and one encoding to all files, cannot tell a record with extra empty
-fields from a good one, and gives a file with quoted line breaks to a single task. Here files become *pieces*
-instead: rows of ``file_id``, ``piece_no``, the file's ``header`` and a bounded array of whole ``records``.
-A small file is one piece and is parsed without a shuffle; a large one is cut up so that many tasks share it.
-
-A file is UTF-8, or wholly Latin-1 if any of it is not. A quote opens a quoted field only at its start.
+Spark's CSV reader applies one layout and one encoding to all files, cannot tell a record with extra empty fields
+from a good one, and gives a file with quoted line breaks to a single task. So files are scanned as bytes or lines,
+cut into pieces (see ``csv_pieces``), and each piece is matched to the wanted columns by its own header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acequia.functions.csv_text import NULL_TOKENS, field_value, split_fields
 from acequia.functions.numbers import inferred_type
 from acequia.functions.text import header_names
 from acequia.operators.profiling import cast_inferred
-from acequia.operators.skew import attach, running_totals
-from acequia.runtime import measure, pin
-from acequia.sources import files
+from acequia.runtime import pin
+from acequia.sources.csv_pieces import folder_pieces, kept_records
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-PIECE_RECORDS = 10_000
 MAX_COLUMNS = 10_000
 
-# Spark starts a task for every 32 files, however small. Deliveries are packed more tightly than that.
-TASK_BYTES = 128 * 1024 * 1024
-OPEN_COST_BYTES = 128 * 1024
-
-# Field contents that mean "no value".
-NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
-    "NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-QUOTED = rf'"{QUOTED_TEXT}"?+'
-RECORD = rf'(?!\r?\n|\z)(?:{QUOTED})?+(?:[^"\r\n]++|(?<=,){QUOTED}|"|\r(?!\n))*+'
-FIELD_AFTER_COMMA = rf",((?:{QUOTED})?+[^,]*+)"
-ENDS_IN_QUOTES = rf'\A(?:(?:{QUOTED})?+[^,]*+,)*+"{QUOTED_TEXT}\z'
-BYTE_ORDER_MARK = "\ufeff"
-
-
-def _is_utf8(content: Column) -> Column:
-    return F.is_valid_utf8(content.cast("string"))
-
-
-def encoding(content: Column) -> Column:
-    """The name of the encoding in which a file's bytes are read."""
-    return F.when(_is_utf8(content), "UTF-8").otherwise("ISO-8859-1")
-
-
-def _decode(content: Column, utf8: Column) -> Column:
-    return F.when(utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
-
-
-def _records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ",", -1))
-
-
-def _after_first(items: Column) -> Column:
-    return F.slice(items, 2, F.size(items))
-
-
-def _whole_pieces(contents: DataFrame) -> DataFrame:
-    text = _decode(F.col("content"), _is_utf8(F.col("content")))
-    decoded = contents.withColumn("text", text).drop("content")
-    text = F.col("text")
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    records = F.col("records")
-    return (
-        decoded.withColumn("records", _records(unmarked))
-        .withColumns({"header": _fields(F.get(records, 0)), "records": _after_first(records)})
-        .withColumn("piece_no", F.lit(0).cast("bigint"))
-        .drop("text")
-    )
-
-
-def content_pieces(contents: DataFrame) -> DataFrame:
-    """The pieces of files held in a table, one per row as ``file_id`` and binary ``content``.
-
-    Other columns are carried along. Every file gives at least one piece; an empty one has a null header.
-    """
-    is_large = F.length("content") > WHOLE_FILE_BYTES
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(PIECE_RECORDS))
-    slices = F.transform(starts, lambda start: F.slice("records", start, PIECE_RECORDS))
-    large = _whole_pieces(contents.where(is_large))
-    cut = large.select(*large.drop("piece_no", "records").columns, F.posexplode(slices).alias("piece_no", "records"))
-    return _whole_pieces(contents.where(~is_large)).unionByName(cut.repartition("file_id", "piece_no"))
-
-
-def _track_quotes(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Chain steps (lines, or blocks of lines) that each move the reader into or out of a quoted field.
-
-    ``exit_0`` and ``exit_1`` tell whether a step ends in quotes when it starts outside or inside them. They
-    are replaced by the same for the whole run up to this step; ``entry_0`` and ``entry_1`` are added for
-    the run before it. A step keeps the state, flips it or settles it whatever it was, so the state is that
-    of the last settling step, corrected for the flips since.
-    """
-    ordered = Window.partitionBy(*keys).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.count_if(F.col("exit_0") & ~F.col("exit_1")).over(so_far) % 2 == 1
-    settles = F.when(F.col("exit_0") == F.col("exit_1"), F.col("exit_0") != F.col("flipped"))
-    chained = steps.withColumn("flipped", flipped).withColumn("settled", F.last(settles, True).over(so_far))
-    exits = {f"exit_{s}": F.coalesce("settled", F.lit(bool(s))) != F.col("flipped") for s in (0, 1)}
-    entries = {f"entry_{s}": F.lag(f"exit_{s}", 1, bool(s)).over(ordered) for s in (0, 1)}
-    return chained.withColumns(exits).withColumns(entries).drop("flipped", "settled")
-
-
-def _block_lines(text: DataFrame) -> DataFrame:
-    """The lines of each scan block, with the records begun so far if it starts outside or inside quotes."""
-    line = F.col("value")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line.cast("binary").alias("line"),
-        line.isin("", "\r").alias("empty"),
-        (line.contains('"') & line.rlike(ENDS_IN_QUOTES)).alias("exit_0"),
-        (~line.contains('"') | F.concat(F.lit('"'), line).rlike(ENDS_IN_QUOTES)).alias("exit_1"),
-    )
-    so_far = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    begun = {f"begun_{s}": F.count_if(~F.col(f"entry_{s}") & ~F.col("empty")).over(so_far) for s in (0, 1)}
-    opens_file = (F.col("block") == 0) & (F.count("*").over(so_far) == 1)
-    return _track_quotes(lines, ["path", "block"], "line_no").withColumns({**begun, "opens_file": opens_file})
-
-
-def _line_pieces(text: DataFrame) -> DataFrame:
-    """The pieces, by ``path``, of large files that were scanned as lines in parallel blocks.
-
-    A block cannot know whether it starts inside a quoted field, so it is summarized for both cases. Chaining
-    the summaries, one row per block, then tells which case holds and how many records came before.
-    """
-    lines = pin(_block_lines(text))
-    summaries = lines.groupBy("path", "block", "file_size").agg(
-        F.sum(F.length("line") + 1).alias("bytes_seen"),
-        F.bool_and(_is_utf8(F.col("line"))).alias("utf8"),
-        *[F.max_by(name, "line_no").alias(name) for name in ("exit_0", "exit_1", "begun_0", "begun_1")],
-    )
-    begun = F.when(F.col("in_quotes"), F.col("begun_1")).otherwise(F.col("begun_0"))
-    in_file = Window.partitionBy("path")
-    blocks = _track_quotes(summaries, ["path"], "block").withColumnRenamed("entry_0", "in_quotes").select(
-        "path",
-        "block",
-        "in_quotes",
-        F.bool_and("utf8").over(in_file).alias("utf8"),
-        (F.sum("bytes_seen").over(in_file) < F.col("file_size")).alias("had_mark"),
-        (F.sum(begun).over(in_file.orderBy("block")) - begun).alias("begun_before"),
-    )
-
-    numbered = attach(lines, blocks, ["path", "block"]).withColumn("record", F.col("begun_before") + begun - 1)
-    # The line reader swallows a byte-order mark, but in a Latin-1 file those three bytes are text.
-    lost_mark = F.col("had_mark") & ~F.col("utf8") & F.col("opens_file")
-    line = F.when(lost_mark, F.concat(F.lit(BYTE_ORDER_MARK.encode()), "line")).otherwise(F.col("line"))
-    decoded = F.struct("block", "line_no", _decode(line, F.col("utf8")).alias("text"))
-    joined = F.concat(F.array_join(F.sort_array(F.collect_list(decoded))["text"], "\n"), F.lit("\n"))
-    piece_no = F.floor(F.col("record") / PIECE_RECORDS).alias("piece_no")
-    pieces = pin(numbered.where("record >= 0").groupBy("path", piece_no).agg(_records(joined).alias("records")))
-
-    is_first, records = F.col("piece_no") == 0, F.col("records")
-    headers = pieces.where(is_first).select("path", _fields(F.get(records, 0)).alias("header"))
-    bodies = pieces.withColumn("records", F.when(is_first, _after_first(records)).otherwise(records))
-    return attach(bodies, headers, ["path"])
-
-
-def _kept_records() -> Column:
-    """A piece's records as arrays of fields, without those that have more fields than the header."""
-    return F.filter(F.transform("records", _fields), lambda fields: F.size(fields) <= F.size("header"))
-
-
-def _value(field: Column, null_tokens: Sequence[str]) -> Column:
-    return F.when(~field.isin(*null_tokens), field)
-
 
 def piece_rows(
     pieces: DataFrame, columns: Sequence[str], first_no: Column, null_tokens: Sequence[str] = NULL_TOKENS
@@ -196,9 +32,9 @@ def piece_rows(
     named = pieces.withColumn("names", header_names(F.col("header")))
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
     records = named.withColumns({"places": places, "first_no": first_no}).select(
-        "file_id", "places", "first_no", F.posexplode(_kept_records()).alias("position", "fields")
+        "file_id", "places", "first_no", F.posexplode(kept_records()).alias("position", "fields")
     )
-    values = F.transform("places", lambda place: _value(F.get("fields", place), null_tokens))
+    values = F.transform("places", lambda place: field_value(F.get("fields", place), null_tokens))
     numbered = records.select(
         "file_id", (F.col("first_no") + F.col("position")).alias("record_no"), values.alias("values")
     )
@@ -206,35 +42,6 @@ def piece_rows(
     return numbered.select("file_id", "record_no", *picked)
 
 
-def folder_pieces(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
-    """The pieces of a CSV file, or of all files below a folder, with the records kept before each.
-
-    ``file_id`` is the number that the first group of ``id_pattern`` finds in the file's name. Without a
-    pattern, files are numbered from 1 in the order of their paths.
-    """
-    files.require(spark, path)
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    listing = listing.select(F.col("_metadata.file_path").alias("path"), "length", "content")
-    is_large = F.col("length") > WHOLE_FILE_BYTES
-    work = F.sum(F.when(~is_large, F.col("length") + OPEN_COST_BYTES))
-    small_bytes, any_large = measure(listing, F.struct(work, F.bool_or(is_large)))
-    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // TASK_BYTES)
-    small = listing.where(~is_large).drop("length").coalesce(tasks)
-    pieces = _whole_pieces(small).withColumn("kept_before", F.lit(0))
-    if any_large:
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        large = _line_pieces(text.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES))
-        sizes = large.select("path", "piece_no", F.size(_kept_records()).alias("kept"))
-        offsets = running_totals(sizes, ["path"], "piece_no", ["kept"]).drop("kept", "kept_total")
-        pieces = pieces.unionByName(attach(large, offsets, ["path", "piece_no"]))
-
-    if id_pattern:
-        number = F.regexp_extract(F.substring_index("path", "/", -1), id_pattern, 1)
-        return pieces.withColumn("file_id", number.cast("bigint"))
-    ranks = running_totals(listing.select("path", F.lit(1).alias("files")), [], "path", ["files"])
-    return attach(pieces, ranks.select("path", (F.col("files_before") + 1).alias("file_id")), ["path"])
-
-
 def _header_union(pieces: DataFrame) -> list[str]:
     headers = pieces.select("header").distinct()
     names = headers.select(F.posexplode(header_names(F.col("header"))).alias("place", "name"))
@@ -271,7 +78,7 @@ def record_tally(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     measured = pieces.select(
         *keys,
         F.coalesce(F.array_size("header"), F.lit(0)).alias("header_fields"),
-        F.transform("records", lambda record: F.size(_fields(record)) - F.size("header")).alias("surplus"),
+        F.transform("records", lambda record: F.size(split_fields(record)) - F.size("header")).alias("surplus"),
     )
     return measured.groupBy(*keys, "header_fields").agg(
         F.sum(F.size(F.filter("surplus", lambda fields: fields <= 0))).alias("kept_records"),
@@ -284,7 +91,7 @@ def column_types(pieces: DataFrame) -> DataFrame:
     """Per file and header position: the column's name, its non-null values and the type that holds them."""
     # The names ride along as each piece's first row, so a column without records is still reported.
     rows = pieces.withColumn("names", header_names(F.col("header"))).select(
-        "file_id", F.posexplode(F.array_prepend(_kept_records(), F.col("names"))).alias("row", "fields")
+        "file_id", F.posexplode(F.array_prepend(kept_records(), F.col("names"))).alias("row", "fields")
     )
     cells = rows.select("file_id", "row", F.posexplode("fields").alias("place", "field"))
     field, is_name = F.col("field"), F.col("row") == 0
@@ -292,7 +99,7 @@ def column_types(pieces: DataFrame) -> DataFrame:
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         F.when(is_name, field).alias("name"),
-        F.when(~is_name, _value(field, NULL_TOKENS)).alias("value"),
+        F.when(~is_name, field_value(field, NULL_TOKENS)).alias("value"),
     ).count()
     return counted.groupBy("file_id", "column_no").agg(
         F.max("name").alias("columna"),

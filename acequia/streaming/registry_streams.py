@@ -12,7 +12,8 @@ from acequia.operators.skew import attach
 from acequia.plans import facts, providers, timelines
 from acequia.runtime import pin
 from acequia.schemas import GEO, PROVIDER_KEY, REGISTRY_COLUMNS
-from acequia.sources import csv_files
+from acequia.sources.csv_files import piece_rows
+from acequia.sources.csv_pieces import PIECE_RECORDS, content_pieces
 from acequia.sources.tables import read_table, stream_table
 from acequia.sources.warehouse import Transaction, Warehouse
 from acequia.streaming.sink import fold_in, hash_buckets, run_stream
@@ -20,9 +21,9 @@ from acequia.streaming.sink import fold_in, hash_buckets, run_stream
 
 def merge_deliveries(tx: Transaction, deliveries: DataFrame) -> None:
     """Merge registry files into ``registry_arrivals``. The lowest file id wins, whenever it arrives."""
-    pieces = csv_files.content_pieces(deliveries.select("file_id", "content"))
+    pieces = content_pieces(deliveries.select("file_id", "content"))
     # Only the order of a file's records matters here, so their numbers may have gaps.
-    records = csv_files.piece_rows(pieces, REGISTRY_COLUMNS, F.col("piece_no") * csv_files.PIECE_RECORDS)
+    records = piece_rows(pieces, REGISTRY_COLUMNS, F.col("piece_no") * PIECE_RECORDS)
     fold_in(
         tx,
         "registry_arrivals",

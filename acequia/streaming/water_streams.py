@@ -30,10 +30,10 @@ LATE_AFTER_DAYS = 31
 
 def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of: date | Column) -> None:
     """Merge valid samples into ``current_samples``; the raw rows of the rest go to ``quarantine_arrivals``."""
-    judged = pin(samples.with_fault(samples.typed(staged), catalog, as_of))
-    faults = judged.where("reason is not null").select("seq", "reason")
-    tx.append("quarantine_arrivals", attach(staged, faults, ["seq"], "inner"))
-    valid = samples.plausible(judged.where("reason is null")).drop("reason", "implausible")
+    judged = samples.with_fault(samples.typed(staged, keep=[F.struct("*").alias("raw")]), catalog, as_of)
+    judged = pin(judged.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
+    tx.append("quarantine_arrivals", judged.where("reason is not null").select("raw.*", "reason"))
+    valid = samples.plausible(judged.where("reason is null")).drop("raw", "reason", "implausible")
     fold_in(tx, "current_samples", valid, "year(fecha_muestra)", partial(keep_first, keys=SAMPLE_KEY, order=["seq"]))
 
 

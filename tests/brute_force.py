@@ -22,6 +22,29 @@ def header(text):
     return re.sub("[^0-9A-Za-z_]+", "_", plain)
 
 
+def _number(text):
+    try:
+        value = float(text)
+    except ValueError:
+        return None
+    return value if math.isfinite(value) else None
+
+
+def decimal_number(text):
+    return _number(text) if set(text.strip(" ")) <= set("0123456789+-.eE") else None
+
+
+def measurement(text):
+    return _number("".join(letter for letter in text if letter in "0123456789.-"))
+
+
+def loose_number(text):
+    kept = "".join(letter for letter in text if letter in "0123456789,.-")
+    grouping = "." if kept.rfind(",") > kept.rfind(".") else ","
+    value = _number(kept.replace(grouping, "").replace(",", "."))
+    return value / 100 if value is not None and text.strip().endswith("%") else value
+
+
 def grouped(items, key):
     groups = defaultdict(list)
     for item in items:

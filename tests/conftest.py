@@ -2,7 +2,7 @@ import pytest
 
 from acequia.operators import graph, outliers, proximity, similarity, skew
 from acequia.runtime import build_session
-from acequia.sources import csv_files
+from acequia.sources import csv_pieces
 from acequia.sources.warehouse import Warehouse
 from tests.odd_rows import with_odd_rows
 from tests.support import data_folder, write_tables
@@ -50,8 +50,8 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(outliers, "MAX_RUNS", 8)
     monkeypatch.setattr(proximity, "WITNESSES", 2)
     monkeypatch.setattr(similarity, "MAX_BLOCK_TEXTS", 20)
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 20)
-    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 3)
+    monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(csv_pieces, "PIECE_RECORDS", 3)
 
 
 @pytest.fixture(params=["small", "huge"])

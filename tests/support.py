@@ -7,13 +7,13 @@ import io
 import math
 import os
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "stg_new",
@@ -62,6 +62,17 @@ def duck(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 

@@ -11,14 +11,13 @@ from acequia.schemas import REGISTRY_COLUMNS, SAMPLE_COLUMNS
 from acequia.sources.csv_files import read_csv, read_typed_csv
 from tests import brute_force
 from tests.odd_rows import CSV_FILES
-from tests.support import assert_rows, load
+from tests.support import assert_rows, load, settings
 
 
 @pytest.fixture
 def tiny_scan_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 97)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 97}):
+        yield
 
 
 def random_file(seed):
@@ -41,6 +40,16 @@ def test_a_folder_reads_like_the_csv_module(spark, tmp_path, either_size, tiny_s
     assert_rows(read_csv(spark, str(tmp_path), columns), brute_force.staged_files(files, columns))
 
 
+def test_stray_quotes_are_read_like_the_csv_module_reads_them(spark, tmp_path, either_size, tiny_scan_blocks):
+    # Deliberately corrupted text, made up for the test. The last line closes a quote if one is open.
+    dice = random.Random(9)
+    noise = ["".join(dice.choices(['"', ",", "\n", "\r\n", "a"], k=400)) for _ in range(5)]
+    files = [{"file_id": n, "content": f'a,b,c\n{text}a"\n'.encode()} for n, text in enumerate(noise)]
+    for file in files:
+        (tmp_path / f"{file['file_id']}.csv").write_bytes(file["content"])
+    assert_rows(read_csv(spark, str(tmp_path), "abc", r"(\d+)"), brute_force.staged_files(files, "abc"))
+
+
 def test_without_a_column_list_every_header_is_read(spark, tmp_path):
     (tmp_path / "m_10.csv").write_text("B,A\n1,2\n")
     (tmp_path / "m_9.csv").write_text("b,c\n3,4\n")

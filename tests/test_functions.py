@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ from acequia import rules
 from acequia.functions import numbers, text
 from acequia.functions.dates import parse_day
 from acequia.runtime import literal_table
+from tests import brute_force
 from tests.support import assert_rows
 
 DAY = date(2019, 1, 5)
@@ -41,6 +43,22 @@ def test_text_is_read_as_documented(spark, function):
     assert_rows(texts.select("raw", function("raw")), CASES[function].items())
 
 
+@pytest.mark.parametrize("name", ["decimal_number", "measurement", "loose_number"])
+def test_random_text_is_read_as_plain_python_reads_it(spark, name):
+    dice = random.Random(1)
+    texts = {"".join(dice.choices("00112299..,,-+eE% \t\u00a0$d٣", k=dice.randrange(8))) for _ in range(30_000)}
+    table = literal_table(spark, [(raw,) for raw in texts], "raw string")
+    expected = [(raw, getattr(brute_force, name)(raw)) for raw in texts]
+    assert_rows(table.select("raw", getattr(numbers, name)("raw")), expected)
+
+
+def test_types_are_inferred_up_to_the_limits_of_64_bits(spark):
+    texts = [str(2**63 - 1), str(2**63), str(-(2**63)), "+5", " 5 ", "0" * 30 + "1", "5.", "1e3", "1e999", "", "\t5"]
+    table = literal_table(spark, [(raw,) for raw in texts], "raw string")
+    expected = [(raw, brute_force.type_of([raw])) for raw in texts]
+    assert_rows(table.groupBy("raw").agg(numbers.inferred_type("raw")), expected)
+
+
 def test_other_date_formats_are_tried_last(spark):
     texts = literal_table(spark, [("1/5/2019",), ("25/12/2022",)], "raw string")
     assert_rows(texts.select(parse_day("raw", ["d/M/yyyy"])), [(DAY,), (date(2022, 12, 25),)])

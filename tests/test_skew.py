@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from acequia.operators import skew
 from acequia.runtime import literal_table
 from tests.brute_force import grouped
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -27,6 +28,15 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(rows, as_if_huge
     assert "_salt" in plan_of(skew.attach(rows, rows.select("key").distinct(), ["key"]))
 
 
+def test_exact_copies_are_dealt_over_several_tasks(spark, as_if_huge):
+    copies = spark.range(800, numPartitions=16).select((F.col("id") * 0).alias("key"))
+    plain_shuffles = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, plain_shuffles):
+        joined = skew.salted_join(copies, spark.range(3).toDF("key"), ["key"])
+        loads = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
+    assert sum(loads) == 800 and max(loads) <= 400
+
+
 def test_only_hot_keys_are_crowded(rows, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 125)
     ordinary, crowded = skew.split_crowded(rows, ["key"])

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from acequia import runtime
 from acequia.sources.jdbc import Database
@@ -75,6 +76,20 @@ def test_writing_a_database_table_twice_leaves_each_row_once(spark):
     assert_rows(database.read(spark, "notes", split_by="seq"), rows)
 
 
+def test_a_database_table_is_written_anew_if_a_task_committed_twice(spark, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, ["append"]
+
+    def commit_twice_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if repeats:
+            write(writer, url, table, repeats.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_twice_once)
+    database = Database.embedded(spark)
+    database.replace("numbers", spark.range(5))
+    assert_rows(database.read(spark, "numbers", split_by="id"), spark.range(5))
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     (written, *_) = runtime.land(spark.range(1), "probe").inputFiles()
     assert Path(runtime.shared_folder(spark)).name in Path(written).parts
