@@ -34,6 +34,9 @@ MIN_EIGENVALUE = 0.05
 # A combination that is a thousand times less likely than unrelated readings is worth a second look.
 REVIEW_SCORE = float(np.log(1000))
 
+# Beyond this normal score, in the outer 0.5% of its parameter, a reading stands out even on its own.
+EXTREME_Z = 2.8
+
 
 def normal_scores(readings: DataFrame) -> DataFrame:
     """Add ``z``, the standard normal quantile of each reading's mid-rank within its parameter."""
@@ -82,14 +85,16 @@ def score_visits(measured: DataFrame) -> DataFrame:
     """One row per visit with a reading: its ``readings``, ``score`` and whether it needs ``review``.
 
     ``suspect`` is the parameter that the visit's other readings explain worst, and ``suspect_z`` tells by
-    how many deviations it lies above or below what they predict.
+    how many deviations it lies above or below what they predict. Where ``extreme_readings`` is 0, no check on
+    single readings would have noticed the visit.
     """
     scored = normal_scores(pin(measured.select(*VISIT, "parametro", "valor").dropna(subset=["valor"])))
     names, matrix = _correlations(scored)
     known = F.lit(names).cast("array<string>")
     place = (F.array_position(known, F.col("parametro")) - 1).alias("place")
     cells = F.sort_array(F.collect_list(F.when(F.col("place") >= 0, F.struct("place", "z"))))
-    visits = aggregate_by(scored.select("*", place), VISIT, F.count("*").alias("readings"), cells.alias("cells"))
+    counts = F.count("*").alias("readings"), F.count_if(F.abs("z") > EXTREME_Z).alias("extreme_readings")
+    visits = aggregate_by(scored.select("*", place), VISIT, *counts, cells.alias("cells"))
 
     @F.pandas_udf("score double, suspect int, suspect_z double")
     def surprise(places: pd.Series, scores: pd.Series) -> pd.DataFrame:
@@ -98,6 +103,7 @@ def score_visits(measured: DataFrame) -> DataFrame:
     return visits.withColumn("verdict", surprise("cells.place", "cells.z")).select(
         *VISIT,
         "readings",
+        "extreme_readings",
         F.round("verdict.score", 4).alias("score"),
         F.get(known, "verdict.suspect").alias("suspect"),
         F.round("verdict.suspect_z", 4).alias("suspect_z"),

@@ -18,6 +18,8 @@ from acequia.sources.warehouse import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
+MAX_PARTITION_FOLDERS = 64
+
 
 def apply_once(warehouse: Warehouse, name: str, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Commit a micro-batch's changes together with its id. A batch that is replayed is skipped."""
@@ -64,6 +66,16 @@ def touched_partitions(batch: DataFrame, partitioning: str) -> tuple[DataFrame,
     return batch, measure(batch, F.collect_set(F.expr(partitioning)))
 
 
+def append(tx: Transaction, table: str, rows: DataFrame, partitioning: str) -> None:
+    """Add rows to their partitions. A partition that has gathered too many folders is rewritten as one."""
+    tx.create(table, rows.schema)
+    rows, partitions = touched_partitions(rows, partitioning)
+    if partitions:
+        tx.write_partitions(table, rows, partitioning, partitions, append=True)
+    if scattered := [part for part in partitions if len(tx.folders(table, [part])) > MAX_PARTITION_FOLDERS]:
+        tx.write_partitions(table, tx.read(table, partitions=scattered), partitioning, scattered)
+
+
 def merge(
     tx: Transaction,
     table: str,

@@ -22,19 +22,32 @@ from acequia.runtime import pin
 from acequia.schemas import GEO, QUALITY_FACT_KEY, SAMPLE_KEY
 from acequia.sources.tables import read_table, stream_table
 from acequia.sources.warehouse import Transaction, Warehouse
-from acequia.streaming.sink import fold_in, hash_buckets, merge, run_stream, touched_partitions
+from acequia.streaming.sink import append, fold_in, hash_buckets, merge, run_stream, touched_partitions
 
 DAY = [*GEO, "fecha", "parametro"]
 LATE_AFTER_DAYS = 31
 
 
+def _keep_first_arrivals(tx: Transaction, table: str, valid: DataFrame) -> None:
+    """Append unseen samples. A year is rewritten only if one of its samples turns out not to be the first."""
+    by_year, first = "year(fecha_muestra)", partial(keep_first, keys=SAMPLE_KEY, order=["seq"])
+    unseen, years = touched_partitions(first(valid), by_year)
+    if tx.folders(table, years):
+        key = F.struct(*SAMPLE_KEY).alias("key")
+        stored = tx.read(table, partitions=years).select(key, F.col("seq").alias("stored_seq"))
+        compared = pin(unseen.select("*", key).join(stored, "key", "left").drop("key"))
+        fold_in(tx, table, compared.where("seq < stored_seq").drop("stored_seq"), by_year, first)
+        unseen = compared.where("stored_seq is null").drop("stored_seq")
+    append(tx, table, unseen, by_year)
+
+
 def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of: date | Column) -> None:
     """Merge valid samples into ``current_samples``; the raw rows of the rest go to ``quarantine_arrivals``."""
     judged = samples.with_fault(samples.typed(staged, keep=[F.struct("*").alias("raw")]), catalog, as_of)
     judged = pin(judged.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
     tx.append("quarantine_arrivals", judged.where("reason is not null").select("raw.*", "reason"))
     valid = samples.plausible(judged.where("reason is null")).drop("raw", "reason", "implausible")
-    fold_in(tx, "current_samples", valid, "year(fecha_muestra)", partial(keep_first, keys=SAMPLE_KEY, order=["seq"]))
+    _keep_first_arrivals(tx, "current_samples", valid)
 
 
 def _parameter_totals(parts: DataFrame) -> DataFrame:
@@ -71,7 +84,7 @@ def revise_days(tx: Transaction, staged: DataFrame, as_of: date | Column) -> Non
     if tx.folders("daily_readings", years):
         earlier = tx.read("daily_readings", partitions=years)
         affected = attach(earlier, arrived.select(*DAY).distinct(), DAY, "left_semi").unionByName(arrived)
-    tx.write_partitions("daily_readings", arrived, "year(fecha)", years, append=True)
+    append(tx, "daily_readings", arrived, "year(fecha)")
     revised = median_and_mode(affected, DAY, "valor", "unidad").toDF(*DAY, "readings", "valor_mediana", "unidad_moda")
     merge(tx, "daily_quality", revised, "year(fecha)", partial(upsert, keys=DAY, check_keys=False))
 

@@ -128,5 +128,6 @@ def test_a_contradictory_visit_scores_above_a_merely_extreme_one(spark):
     scored = visits.score_visits(literal_table(spark, rows, MEASURED))
     *usual, contradictory, extreme, alone = scored.orderBy("fecha_muestra").collect()
     assert contradictory.review and contradictory.suspect == "C" and contradictory.suspect_z < -3
+    assert (contradictory.extreme_readings, extreme.extreme_readings) == (0, 3)
     assert len(usual) == 1000 and not any(visit.review for visit in [*usual, extreme])
     assert (alone.readings, alone.score, alone.suspect, alone.suspect_z) == (1, 0.0, None, None)

@@ -1,5 +1,7 @@
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -92,3 +94,40 @@ def test_a_late_reading_rewrites_only_its_year(spark, odd_tables, warehouse):
         revise(tx, staged.where("parametro = 'constant'"))
     (rewritten,) = set(tx.folders("daily_quality")) - before
     assert rewritten.endswith("part=2023") and len(before) > 1
+
+
+def test_samples_that_arrive_in_order_rewrite_nothing(spark, odd_tables, warehouse):
+    staged, catalog = (read_table(spark, odd_tables, name) for name in ("stg_new", "cat_departamentos"))
+    with warehouse.transaction() as tx:
+        water_streams.merge_samples(tx, staged.where("seq < 1500"), catalog, rules.SNAPSHOT_DATE)
+        before = set(tx.folders("current_samples"))
+        water_streams.merge_samples(tx, staged.where("seq >= 1500"), catalog, rules.SNAPSHOT_DATE)
+    assert before < set(tx.folders("current_samples"))
+    assert_matches_sql(tx.read("current_samples"), odd_tables, water_streams_sql.CURRENT_SAMPLES)
+
+
+def test_a_partition_with_many_folders_is_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_PARTITION_FOLDERS", 2)
+    with warehouse.transaction() as tx:
+        for number in range(5):
+            sink.append(tx, "numbers", spark.range(number, number + 1), "id % 2")
+    assert [len(tx.folders("numbers", [part])) for part in (0, 1)] == [1, 2]
+    assert_rows(warehouse.read("numbers"), spark.range(5))
+
+
+def test_a_stream_that_has_received_nothing_has_an_empty_table(spark, tmp_path):
+    (tmp_path / "fact_calidad_stage.parquet").mkdir()
+    for job in (water_streams.stream_daily_quality, water_streams.stream_load_checks):
+        assert job(spark, tmp_path).isEmpty()
+
+
+def test_a_polling_stream_publishes_until_it_is_stopped(spark, odd_tables, warehouse):
+    polling = partial(registry_streams.stream_provider_upsert, root=warehouse.root, every="1 second")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(polling, spark, odd_tables)
+        while not job.done() and "current_providers" not in warehouse.snapshot().tables:
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+    assert_matches_sql(job.result(), odd_tables, registry_streams_sql.CURRENT_PROVIDERS)
