@@ -20,6 +20,9 @@ SLOTS = 65_536
 MIN_TASK_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Salts are hashed to tasks, so it takes many small portions to load the tasks evenly.
+SALTS_PER_SHARE = 16
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key columns."""
@@ -31,7 +34,7 @@ def _slot(keys: Sequence[str]) -> Column:
 
 
 def crowded_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The crowded slots and the number of tasks (``_ways``) that each one needs; None if there are none."""
+    """The crowded slots and the number of portions (``_ways``) for each; None if there are none."""
     loads = pin(df.groupBy(_slot(keys).alias("_slot")).count())
     total, heaviest = measure(loads, F.struct(F.sum("count"), F.max("count")))
     # With more tasks than this, even a slot of average load would look crowded.
@@ -39,8 +42,7 @@ def crowded_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fair_share = max(MIN_TASK_ROWS, (total or 0) // tasks)
     if (heaviest or 0) <= fair_share:
         return None
-    # Quarter shares, because several of them may hash to the same task.
-    ways = F.ceil(4 * F.col("count") / fair_share).alias("_ways")
+    ways = F.ceil(SALTS_PER_SHARE * F.col("count") / fair_share).alias("_ways")
     return loads.where(F.col("count") > fair_share).select("_slot", ways)
 
 
@@ -92,6 +94,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     ``how`` is left, inner, left_semi or left_anti. Null keys match nothing. The salted join reads ``rows``
     twice, so pin them first if they are costly.
     """
+    # Equal keys of different types would hash to different slots.
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The join keys {', '.join(keys)} must have the same types on both sides")
     lookup = pin(lookup)
     if (measure(lookup, F.sum(_row_bytes(lookup))) or 0) <= BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
@@ -119,14 +124,15 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, measures: Seq
     if keys and (df.count() <= MIN_TASK_ROWS or crowded_slots(df, keys) is None):
         return _windowed_totals(df, keys, order, measures)
 
-    in_order = df.repartitionByRange(4 * parallel_tasks(df.sparkSession), *keys, order)
-    sliced = pin(in_order.withColumn("_slice", F.spark_partition_id()))
+    slices = parallel_tasks(df.sparkSession)
+    sliced = pin(df.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id()))
     sums = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in measures])
     offsets = _windowed_totals(sums.withColumn("_one", F.lit(1)), keys, "_slice", [*measures, "_one"])
     # Only a slice's first and last group can continue in another slice: at most two rows per slice.
     offsets = F.broadcast(offsets.where("_one_total > 1")).alias("offset")
 
-    local = _windowed_totals(sliced, [*keys, "_slice"], order, measures).alias("local")
+    one_per_task = sliced.repartitionById(slices, "_slice")
+    local = _windowed_totals(one_per_task, [*keys, "_slice"], order, measures).alias("local")
     same_slice = all_of(F.col(f"local.{key}").eqNullSafe(F.col(f"offset.{key}")) for key in [*keys, "_slice"])
     totals = []
     for name in measures:

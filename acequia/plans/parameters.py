@@ -15,7 +15,7 @@ from acequia.sources.tables import read_table
 
 def finite_readings(spark: SparkSession, data_dir: str, required: list[str]) -> DataFrame:
     """The staged readings that have a finite value and no null in the required columns."""
-    staged = read_table(spark, data_dir, "fact_calidad_stage", spread=True)
+    staged = read_table(spark, data_dir, "fact_calidad_stage")
     return staged.dropna(subset=required).where(is_finite("valor"))
 
 
@@ -37,7 +37,8 @@ def parameter_usual_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair of parameters moves together, over the daily medians of every municipality."""
     day = [*GEO, "fecha"]
-    daily = group_median(finite_readings(spark, data_dir, [*day, "parametro"]), [*day, "parametro"], "valor")
+    readings = finite_readings(spark, data_dir, [*day, "parametro"])
+    daily = group_median(readings, [*day, "parametro"], "valor")
     pairs = correlate_series(daily, day, "parametro", "median")
     return pairs.withColumnsRenamed({"a": "parametro_a", "b": "parametro_b"})
 

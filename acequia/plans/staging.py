@@ -17,7 +17,7 @@ from acequia.schemas import API_COLUMNS, CONTACTS, REGISTRY_COLUMNS, SAMPLE_COLU
 from acequia.sources import archive, csv_files, files, pulls
 from acequia.sources.csv_pieces import content_pieces
 from acequia.sources.jdbc import Database
-from acequia.sources.tables import read_table, read_tables, table_path
+from acequia.sources.tables import read_table, read_tables, spread_if_small, table_path
 from acequia.sources.warehouse import Transaction, Warehouse
 from acequia.sources.web_service import PagedService, pull
 
@@ -75,7 +75,7 @@ class RecordedService(_StoredSource):
     """A Parquet table of the web service's recorded answers."""
 
     def stage(self, tx: Transaction, table: str) -> None:
-        _stage_responses(tx, table, tx.spark.read.parquet(self.path))
+        _stage_responses(tx, table, spread_if_small(tx.spark.read.parquet(self.path), self.path))
 
 
 class StagedTable(_StoredSource):
@@ -83,7 +83,8 @@ class StagedTable(_StoredSource):
 
     def stage(self, tx: Transaction, table: str) -> None:
         columns = STAGED_COLUMNS[table]
-        rows = add_missing_columns(normalize_headers(tx.spark.read.parquet(self.path)), text_fields(columns))
+        stored = spread_if_small(tx.spark.read.parquet(self.path), self.path)
+        rows = add_missing_columns(normalize_headers(stored), text_fields(columns))
         tx.replace(table, rows.select("seq", *[F.col(name).cast("string") for name in columns]))
 
 
@@ -167,7 +168,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull's pages, records and retries, and the offset at which a failed one must be resumed."""
-    return pulls.pull_outcomes(pulls.trace_pulls(read_table(spark, data_dir, "api_responses")))
+    return pulls.pull_outcomes(pulls.trace_pulls(read_table(spark, data_dir, "api_responses", spread=True)))
 
 
 def database_round_trip(

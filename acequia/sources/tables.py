@@ -8,6 +8,7 @@ from acequia.schemas import DECLARED
 from acequia.sources import files
 
 MIB = 1024 * 1024
+ROW_IDS = ("seq", "file_id", "pull_id", "page_offset")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,18 +16,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table. Ask for ``spread`` ahead of heavy parsing.
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table of a few megabytes, which is one scan task but many rows, over all cores.
 
-    A few megabytes of Parquet are one scan task but many rows; spreading deals them over all cores. Larger
-    tables have enough scan tasks of their own and are not shuffled.
+    Larger tables have enough scan tasks of their own and are not shuffled.
     """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if not MIB // 2 < files.total_bytes(table.sparkSession, path) < 2 * MIB * cores:
+        return table
+    return table.repartition(cores, *[name for name in ROW_IDS if name in table.columns])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table. Ask to ``spread`` it ahead of heavy parsing."""
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and MIB // 2 < files.total_bytes(spark, path) < 2 * MIB * cores:
-        return table.repartition(cores)
-    return table
+    return spread_if_small(table, path) if spread else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
@@ -34,9 +39,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool =
     return {name: read_table(spark, data_dir, name, spread) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
     """Read a table as a stream of its files, by default 128 MiB per core at a time."""
     batch_bytes = batch_bytes or 128 * MIB * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(DECLARED[name]).option("maxBytesPerTrigger", batch_bytes)
     # As a glob the path may name a single file; a plain path would have to be a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return spread_if_small(stream, table_path(data_dir, name)) if spread else stream

@@ -120,8 +120,8 @@ class Transaction(Snapshot):
         """
         self.create(name, df.schema)
         stored = self.tables[name]["folders"]
-        # Rebalancing makes few files per partition, yet splits a large partition over several tasks.
-        arranged = df.withColumn("part", F.expr(partitioning)).hint("rebalance", "part")
+        # Ranges make few files per partition, yet spread a large partition over several tasks.
+        arranged = df.withColumn("part", F.expr(partitioning)).repartitionByRange("part", F.xxhash64(*df.columns))
         folder = _new_folder(name)
         arranged.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         kept = stored if append else {}

@@ -63,7 +63,7 @@ def stream_registry_arrivals(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a consolidated provider table current as registry files are delivered."""
-    stream = stream_table(spark, data_dir, "registry_files")
+    stream = stream_table(spark, data_dir, "registry_files", spread=True)
     return run_stream(stream, Warehouse(spark, root), "registry_arrivals", merge_deliveries, every).drop("record_no")
 
 

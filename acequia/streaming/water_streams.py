@@ -112,7 +112,7 @@ def stream_clean_samples(
 ) -> DataFrame:
     """Type, validate and deduplicate samples as they arrive. Nothing is imputed, and nothing is too late."""
     handle = partial(merge_samples, catalog=read_table(spark, data_dir, "cat_departamentos"), as_of=as_of)
-    stream = stream_table(spark, data_dir, "stg_new")
+    stream = stream_table(spark, data_dir, "stg_new", spread=True)
     return run_stream(stream, Warehouse(spark, root), "current_samples", handle, every)
 
 

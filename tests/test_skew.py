@@ -28,6 +28,11 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(rows, as_if_huge
     assert "_salt" in plan_of(skew.attach(rows, rows.select("key").distinct(), ["key"]))
 
 
+def test_keys_of_different_types_are_refused(spark, rows):
+    with pytest.raises(TypeError, match="same types"):
+        skew.attach(rows, spark.range(1).toDF("seq"), ["seq"])
+
+
 def test_exact_copies_are_dealt_over_several_tasks(spark, as_if_huge):
     copies = spark.range(800, numPartitions=16).select((F.col("id") * 0).alias("key"))
     plain_shuffles = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
