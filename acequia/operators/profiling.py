@@ -176,14 +176,14 @@ def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def row_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``."""
-    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("copies"))
+    """Each distinct row with its number of ``_copies``."""
+    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
 
 
 def shape(df: DataFrame, types: Sequence[str] = ("string", "double", "date")) -> DataFrame:
     """One row: the table's rows, columns, columns of each type, and rows that repeat an earlier one."""
     kinds = [kind for _, kind in df.dtypes]
-    rows = F.coalesce(F.sum("copies"), F.lit(0))
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
     return row_copies(df).agg(
         rows.alias("row_count"),
         F.lit(len(kinds)).alias("column_count"),

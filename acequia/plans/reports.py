@@ -67,8 +67,8 @@ class TableProfile:
             "description": self.summary.select("columna", "non_null", "unicos", "top_value", "top_count"),
             "top_values": profiling.most_frequent(profiling.label_missing(self.counts), TOP_VALUES),
         }
-        repeated = profiling.row_copies(self.table).where("copies > 1")
-        examples = pin(repeated.orderBy(F.desc("copies"), key_hash(self.table.columns)).limit(EXAMPLE_ROWS))
+        repeated = profiling.row_copies(self.table).where("_copies > 1")
+        examples = pin(repeated.orderBy(F.desc("_copies"), key_hash(self.table.columns)).limit(EXAMPLE_ROWS))
         return sections if examples.isEmpty() else sections | {"repeated_rows": examples}
 
     def distributions(self) -> dict[str, DataFrame]:
@@ -94,7 +94,7 @@ def export(sections: dict[str, DataFrame], folder: str | None) -> str:
     orders = {
         "missing_values": [F.desc("nulos"), "columna"],
         "scorecard": [F.desc("pct_nulos"), "columna"],
-        "repeated_rows": [F.desc("copies")],
+        "repeated_rows": [F.desc("_copies")],
     }
     return write_reports(sections, folder, orders)
 

@@ -27,7 +27,8 @@ def piece_rows(
 ) -> DataFrame:
     """One row per kept record: ``file_id``, ``record_no`` (from ``first_no`` in each piece) and the columns.
 
-    Columns are found by their normalized header. Absent columns and the end of a short record are null.
+    Columns are found by their normalized header. Absent columns and the end of a short record are null. A file's own
+    ``file_id`` or ``record_no`` gets an underscore appended.
     """
     named = pieces.withColumn("names", header_names(F.col("header")))
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
@@ -38,7 +39,8 @@ def piece_rows(
     numbered = records.select(
         "file_id", (F.col("first_no") + F.col("position")).alias("record_no"), values.alias("values")
     )
-    picked = [F.col("values")[place].alias(name) for place, name in enumerate(columns)]
+    names = [f"{name}_" if name in ("file_id", "record_no") else name for name in columns]
+    picked = [F.col("values")[place].alias(name) for place, name in enumerate(names)]
     return numbered.select("file_id", "record_no", *picked)
 
 
@@ -46,6 +48,8 @@ def _header_union(pieces: DataFrame) -> list[str]:
     headers = pieces.select("header").distinct()
     names = headers.select(F.posexplode(header_names(F.col("header"))).alias("place", "name"))
     found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if not found:
+        raise FileNotFoundError("a CSV file with a header line")
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files have over {MAX_COLUMNS} different headers; name the columns to read.")
     return [row["name"] for row in found]

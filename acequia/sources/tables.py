@@ -30,6 +30,7 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table. Ask to ``spread`` it ahead of heavy parsing."""
     path = table_path(data_dir, name)
+    files.require(spark, path)
     table = spark.read.parquet(path)
     return spread_if_small(table, path) if spread else table
 
@@ -43,8 +44,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = False, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, by default 128 MiB per core at a time."""
+    path = table_path(data_dir, name)
+    files.require(spark, path)
     batch_bytes = batch_bytes or 128 * MIB * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(DECLARED[name]).option("maxBytesPerTrigger", batch_bytes)
     # As a glob the path may name a single file; a plain path would have to be a folder.
     stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return spread_if_small(stream, table_path(data_dir, name)) if spread else stream
+    return spread_if_small(stream, path) if spread else stream

@@ -29,6 +29,19 @@ def test_profile_of_a_csv_file(spark, tmp_path):
     assert types["resultado"] == "bigint" and types["fecha"] == "string"
 
 
+def test_profile_of_columns_with_awkward_names(spark, tmp_path):
+    (tmp_path / "odd.csv").write_text(",copies,value,columna,file_id\n0,1,2.5,a,x\n1,1,3.5,b,y\n1,1,3.5,b,y\n")
+    assert main(["profile", f"{tmp_path}/odd.csv", "--report-dir", f"{tmp_path}/reports"]) == 0
+    names = [row["columna"] for row in read_report(tmp_path / "reports" / "scorecard")]
+    assert names == ["", "columna", "copies", "file_id_", "value"]
+
+
+def test_missing_input_has_its_own_exit_status(spark, tmp_path):
+    assert main(["profile", str(tmp_path), "--report-dir", f"{tmp_path}/reports"]) == 2
+    for job in ("plans.samples.type_samples", "streaming.water_streams.stream_load_checks"):
+        assert main(["run", job, "--data", str(tmp_path)]) == 2
+
+
 def test_run_writes_a_jobs_result(spark, odd_tables, tmp_path):
     assert main(["run", "plans.profiles.sample_rows", "--data", odd_tables, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 8
