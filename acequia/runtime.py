@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Value counts compress so well that the default of 1 MB puts 100,000 rows of a window into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One application, one session: a class loader per session would only slow down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A refresh generates more classes than the default cache of 100 holds, and would compile some twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building a plan several times slower.
