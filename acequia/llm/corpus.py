@@ -125,7 +125,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = settle(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    rivals = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
+    rivals = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
     greatest = F.max_by("row", F.struct("row.text", F.col("row").cast("string")))
-    chosen = rivals.groupBy("row.doc_id").agg(greatest.alias("row")).select("row.*")
+    chosen = rivals.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
     return without_ids(docs, repeated).union(chosen)
