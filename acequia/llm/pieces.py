@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property, partial
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,14 +26,15 @@ MEMORY_BYTES = 96 * 1024 * 1024
 
 _SLOT_BITS = 23
 _WORDS_PER_CALL = 512
-_PROBE = " It's a  test,\tof 12 34 words . \n\nAnd\r\nDéjà vu ! ? "
+_PROBE = " It's a  test,\tof 12 34 words . \n\nAnd\r\nDéjà vu ! ? It's, it is. abcdefghijklmnopqrstuvwxyz "
 
 
 class DocumentEncoder:
     """Encodes texts with a file of the ``tokenizers`` library.
 
-    If the tokenizer drops white space, a word has the same ids wherever it stands. Each distinct word is then
-    encoded once and remembered, which is several times faster and gives the same ids.
+    If the tokenizer drops white space and parts words from the commas and full stops after them, a word has the
+    same ids wherever it stands. Each distinct word is then encoded once and remembered, which is several times
+    faster and gives the same ids.
     """
 
     def __init__(self, tokenizer_path: str | None = None):
@@ -49,17 +50,24 @@ class DocumentEncoder:
         return tokenizer
 
     @cached_property
-    def drops_white_space(self) -> bool:
-        """Whether an oddly spaced text has just the ids of its words."""
-        return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+    def bare_model(self) -> Tokenizer:
+        """The tokenizer without its normalizer and pre-tokenizer, which leave a word of a to z as it is."""
+        return Tokenizer(self.tokenizer.model)
+
+    @cached_property
+    def works_by_words(self) -> bool:
+        """Whether encoding word by word gets an awkward text right, with all added tokens in it."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + " ".join(f"{token} x{token}x" for token in added)
+        return self._ids(probe) == self._encode_words(pa.array([probe]))[0].tolist()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, tokenizer: Tokenizer) -> None:
         ids, counts = [self.ids], [self.counts]
         for some in batched(as_strings(words), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
             counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).astype(np.int32))
         self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
@@ -72,22 +80,27 @@ class DocumentEncoder:
             self.ids, self.counts = np.zeros(0, "<u4"), np.zeros(1, np.int32)
         slots = (Words(distinct).hashes >> 64 - _SLOT_BITS).view(np.int64)
         entries = self.slots[slots]
-        new = np.flatnonzero(pc.not_equal(self.known.take(entries), distinct))
-        entries[new] = self.slots[slots[new]] = len(self.known) + np.arange(len(new))
-        self._learn(distinct.take(new))
+        unknown = np.flatnonzero(pc.not_equal(self.known.take(entries), distinct))
+        plain = np.asarray(pc.match_substring_regex(distinct.take(unknown), "^[a-z]+$"), bool)
+        for new, tokenizer in ((unknown[plain], self.bare_model), (unknown[~plain], self.tokenizer)):
+            entries[new] = self.slots[slots[new]] = len(self.known) + np.arange(len(new))
+            self._learn(distinct.take(new), tokenizer)
         return entries
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the number of ids of each."""
-        if not self.drops_white_space:
-            encoded = [np.array(self._ids(text), "<u4") for text in as_strings(texts)]
-            return np.concatenate([np.zeros(0, "<u4"), *encoded]), np.array([len(ids) for ids in encoded], np.int64)
-        words = Words(texts)
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(pc.replace_substring_regex(texts.cast(pa.large_binary()), "([a-z])([.,][ \n])", r"\1 \2"))
         coded = words.spelled().dictionary_encode()
         entries, codes = self._entries(coded.dictionary), coded.indices.to_numpy()
         counts, ends = self.counts[entries][codes], np.cumsum(self.counts)[entries][codes]
         return self.ids[ranges(ends - counts, counts)], words.totals(counts).astype(np.int64)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the number of ids of each."""
+        if self.works_by_words:
+            return self._encode_words(texts)
+        encoded = [np.array(self._ids(text), "<u4") for text in as_strings(texts)]
+        return np.concatenate([np.zeros(0, "<u4"), *encoded]), np.array([len(ids) for ids in encoded], np.int64)
+
 
 def _cut(encoder: Broadcast, capacity: int, end_id: int, batch: pa.RecordBatch) -> dict:
     ids, counts = encoder.value.encode(batch["text"])

@@ -60,7 +60,7 @@ def merge_ranges(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; none for a null."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
 def as_strings(texts: pa.Array) -> list[str]:
@@ -82,7 +82,7 @@ class Words:
         kind = np.frombuffer(self.data.translate(kinds), np.uint8)
         edges = np.flatnonzero(kind[1:] != kind[:-1]) + 1
         self.starts, self.ends = edges[kind[edges] != 0], edges[kind[edges - 1] != 0]
-        self.text_starts = np.cumsum([1, *(len(text) + 1 for text in raw)])
+        self.text_starts = np.cumsum(np.array([0, *map(len, raw)]) + 1)
         self.first = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.first)
 

@@ -47,12 +47,19 @@ def test_remembering_words_changes_no_id(monkeypatch, name, by_words, forgetful)
         monkeypatch.setattr(pieces, "_SLOT_BITS", 2)
         monkeypatch.setattr(pieces, "MEMORY_BYTES", 10_000)
     encoder = pieces.DocumentEncoder(tokenizer_path(name))
-    assert encoder.drops_white_space == by_words
+    assert encoder.works_by_words == by_words
     for texts in ([prose(1, 200)], [prose(1, 300)], ODD_TEXTS, [None], ODD_TEXTS[::-1], []):
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == plain_ids(texts, name)
 
 
+def test_any_mix_of_letters_and_marks_is_encoded_as_a_whole_text_would_be():
+    fragments = [*"asJé.,'1  \n\u030c\u00a0", "'ll", "<|endoftext|>"]
+    texts = ["".join(random.Random(seed).choices(fragments, k=40)) for seed in range(2000)]
+    ids, _ = pieces.DocumentEncoder().encode(pa.array(texts))
+    assert ids.tolist() == [token for text in plain_ids(texts) for token in text]
+
+
 def test_the_stored_documents_are_cut_exactly_and_packed_tightly(spark, tables):
     texts = stored_texts(tables)
     expected = [
