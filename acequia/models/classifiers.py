@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,29 @@ from acequia.functions.numbers import plain_number
 from acequia.functions.text import fold, fold_or_null
 from acequia.models.training import arranged, report
 from acequia.operators.aggregates import by_frequency
-from acequia.runtime import pin
+from acequia.operators.skew import attach
+from acequia.runtime import measure, pin
 from acequia.schemas import GEO
 from acequia.sources.tables import read_table
 
-SEED = 42
 WORD_FEATURES = 2**15
 DESCRIPTORS = ["tipo", "zona", "tipo_inscripcion"]
 
-# The registry knows a handful of classes. Labels rarer than the most frequent of this many are misspellings.
-MAX_CLASSES = 64
+# The groupings of the decision table, finest first. The last one holds every row.
+GROUPINGS = [
+    ["size_step", *DESCRIPTORS],
+    ["size_step"],
+    ["floor(size_step / 4)"],
+    ["floor(size_step / 16)"],
+    ["floor((size_step + 8) / 16)"],
+    ["floor(size_step / 64)"],
+    ["size_step is null", *DESCRIPTORS],
+    ["size_step is null", "zona"],
+    ["true"],
+]
+
+# A group's majority is trusted as if this many more rows had voted against it.
+DOUBT_ROWS = 2
 
 
 def _accuracy(predicted: str, actual: str) -> Column:
@@ -50,38 +63,34 @@ def score_ownership(providers: DataFrame) -> DataFrame:
     return scored.select(*providers.columns, F.round(vector_to_array("odds")[1], 6).alias("probability"))
 
 
+def _majorities(votes: DataFrame) -> DataFrame:
+    """Per group of the decision table: its most frequent label and the ``trust`` that this deserves."""
+    counts = votes.groupBy("grouping", "cell", "label").agg(F.sum("row_count").alias("row_count"))
+    trust = F.max("row_count") / (F.sum("row_count") + DOUBT_ROWS)
+    majority = F.min_by("label", by_frequency("label"))
+    return counts.groupBy("grouping", "cell").agg(majority.alias("majority"), trust.alias("trust"))
+
+
 def predict_class(registry: DataFrame) -> DataFrame:
     """Add the ``predicted`` label, learned from subscribers, legal form and zone, and the ``usual`` label.
 
-    Rows that are ``held_out`` do not train. Subscribers are binned in steps of 4%, so the tree learns from
-    weighted combinations whose number hardly grows with the registry.
+    The model is a decision table (Kohavi, 1995): a row falls into one group of each of the ``GROUPINGS`` and takes
+    the majority label that is most trusted among them. Subscribers are binned in steps of 4%. The table stays a
+    DataFrame, so every row that is not ``held_out`` trains, however many labels there are.
     """
     subscribers = plain_number(F.regexp_replace("suscriptores", "[^0-9]+", ""))
-    features = {name: fold(name) for name in DESCRIPTORS}
-    features["size_step"] = F.coalesce(F.round(25 * F.log1p(subscribers)), F.lit(-1.0))
-    described = registry.withColumns(features)
-    labelled = described.where(~F.col("held_out") & F.isnotnull("label"))
-    combinations = pin(labelled.groupBy("label", *features).agg(F.count("*").alias("row_count")))
-
-    label_counts = combinations.groupBy("label").agg(F.sum("row_count").alias("row_count"))
-    classes = [row["label"] for row in label_counts.orderBy(by_frequency("label")).take(MAX_CLASSES)]
-    usual = F.lit(classes[0] if classes else None).cast("string")
-    if len(classes) < 2:
-        return registry.withColumns({"predicted": usual, "usual": usual})
-
-    numbered = combinations.withColumn("class_no", F.array_position(F.lit(classes), F.col("label")) - 1)
-    examples, _ = arranged(numbered.where("class_no >= 0"))
-    tree = DecisionTreeClassifier(
-        labelCol="class_no", weightCol="row_count", maxDepth=6, maxBins=256, minWeightFractionPerNode=0.002, seed=SEED
-    )
-    stages = [
-        FeatureHasher(inputCols=DESCRIPTORS, outputCol="descriptors", numFeatures=128),
-        VectorAssembler(inputCols=["size_step", "descriptors"], outputCol="features"),
-        tree,
-    ]
-    scored = Pipeline(stages=stages).fit(examples).transform(described)
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return scored.select(*registry.columns, predicted.alias("predicted"), usual.alias("usual"))
+    size_step = F.round(25 * F.log1p(subscribers)).cast("int").alias("size_step")
+    described = registry.withColumn("traits", F.struct(size_step, *[fold(name).alias(name) for name in DESCRIPTORS]))
+    known = F.when(~F.col("held_out"), F.col("label")).alias("label")
+    combinations = pin(described.groupBy("traits", known).agg(F.count("*").alias("row_count")))
+
+    cells = F.array(*[F.to_json(F.struct(*map(F.expr, grouping))) for grouping in GROUPINGS])
+    grouped = combinations.select("*", "traits.*").select("*", F.posexplode(cells).alias("grouping", "cell"))
+    majorities = pin(_majorities(grouped.dropna(subset=["label"])))
+    offers = attach(grouped.select("traits", "grouping", "cell").distinct(), majorities, ["grouping", "cell"], "inner")
+    best = offers.groupBy("traits").agg(F.min_by("majority", F.struct(-F.col("trust"), "grouping")).alias("predicted"))
+    usual = measure(majorities.where(F.col("grouping") == len(GROUPINGS) - 1), F.max("majority"))
+    return attach(described, best, ["traits"]).drop("traits").withColumn("usual", F.lit(usual).cast("string"))
 
 
 def classify_public_providers(spark: SparkSession, data_dir: str, *, report_dir: str | None = None) -> DataFrame:
@@ -100,7 +109,7 @@ def classify_public_providers(spark: SparkSession, data_dir: str, *, report_dir:
 
 def predict_provider_class(spark: SparkSession, data_dir: str, *, report_dir: str | None = None) -> DataFrame:
     """Predict every registry row's size class, and compare it with the most frequent class on every fifth row."""
-    registry = read_table(spark, data_dir, "stg_old", spread=True).withColumns(
+    registry = read_table(spark, data_dir, "stg_old").withColumns(
         {"label": fold_or_null("clasificacion"), "held_out": F.col("seq") % 5 == 0}
     )
     scored = pin(predict_class(registry).select("seq", "label", "held_out", "predicted", "usual"))

@@ -26,8 +26,7 @@ from acequia.schemas import GEO
 
 VISIT = [*GEO, "fecha_muestra", "nombre_punto"]
 
-# Correlations are learned among this many of the most measured parameters. Others count as unrelated.
-MODELLED_PARAMETERS = 128
+# A correlation is shrunk as if this many more visits had shown none.
 PRIOR_VISITS = 30
 MIN_EIGENVALUE = 0.05
 
@@ -48,36 +47,45 @@ def normal_scores(readings: DataFrame) -> DataFrame:
     return attach(readings, scores, ["parametro", "valor"])
 
 
-def _correlations(scored: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The modelled parameters and their positive definite correlation matrix."""
-    counts = scored.groupBy("parametro").count().orderBy(F.desc("count"), "parametro")
-    names = [row["parametro"] for row in counts.take(MODELLED_PARAMETERS)]
-    modelled = scored.where(F.col("parametro").isin(names)).withColumn("visit", key_hash(VISIT))
-    matrix = np.eye(len(names))
-    for a, b, visits, correlation in correlate_series(modelled, ["visit"], "parametro", "z").dropna().collect():
-        i, j = names.index(a), names.index(b)
-        matrix[i, j] = matrix[j, i] = round(correlation * visits / (visits + PRIOR_VISITS), 6)
-    # Each pair was measured on its own visits, so together they need not be consistent.
-    values, vectors = np.linalg.eigh(matrix)
-    matrix = (vectors * np.maximum(values, MIN_EIGENVALUE)) @ vectors.T
-    return names, matrix / np.sqrt(np.outer(matrix.diagonal(), matrix.diagonal()))
+def _panel_correlations(scored: DataFrame, panels: DataFrame) -> DataFrame:
+    """For each ``panel``, the sorted parameters of some visit: the upper triangle of their ``correlations``.
 
-
-def _surprise(matrix: np.ndarray, places: pd.Series, scores: pd.Series) -> pd.DataFrame:
+    Visits mostly follow a few standard panels, and only the pairs that some visit has are ever looked at.
+    """
+    pairs = correlate_series(scored.withColumn("visit", key_hash(VISIT)), ["visit"], "parametro", "z")
+    shrunk = F.round(F.col("correlation") * F.col("n") / (F.col("n") + PRIOR_VISITS), 6).alias("correlation")
+    firsts = panels.select("panel", "names", F.posexplode("names").alias("place", "a"))
+    later = F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("b")
+    cells = attach(firsts.select("panel", "a", later), pairs.select("a", "b", shrunk), ["a", "b"]).fillna(0.0)
+    in_order = F.sort_array(F.collect_list(F.struct("a", "b", "correlation")))
+    return cells.groupBy("panel").agg(in_order["correlation"].alias("correlations"))
+
+
+def _matrices(triangles: np.ndarray, size: int) -> np.ndarray:
+    """Positive definite correlation matrices. Each pair was measured on its own visits, so they need mending."""
+    distinct, which = np.unique(triangles, axis=0, return_inverse=True)
+    matrices = np.tile(np.eye(size), (len(distinct), 1, 1))
+    matrices[:, *np.triu_indices(size, 1)] = distinct
+    values, vectors = np.linalg.eigh(matrices, "U")
+    matrices = (vectors * np.maximum(values, MIN_EIGENVALUE)[:, None, :]) @ vectors.mT
+    scale = np.sqrt(np.einsum("vii->vi", matrices))
+    return (matrices / scale[:, :, None] / scale[:, None, :])[which.ravel()]
+
+
+def _surprise(correlations: pd.Series, scores: pd.Series) -> pd.DataFrame:
     """Score a batch of visits, solving all those with the same number of readings at once."""
-    result = pd.DataFrame({"score": 0.0, "suspect": -1, "suspect_z": np.nan}, index=places.index)
-    sizes = places.map(len)
+    result = pd.DataFrame({"score": 0.0, "suspect": -1, "suspect_z": np.nan}, index=scores.index)
+    sizes = scores.map(len)
     for size in set(sizes) - {0, 1}:
         chosen = sizes == size
-        place, z = np.stack(places[chosen].to_numpy()), np.stack(scores[chosen].to_numpy())
-        expected = matrix[place[:, :, None], place[:, None, :]]
+        z, expected = np.stack(scores[chosen].to_numpy()), _matrices(np.stack(correlations[chosen].to_numpy()), size)
         precision = np.linalg.inv(expected)
         pull = np.einsum("vij,vj->vi", precision, z)
         residual = pull / np.sqrt(np.einsum("vii->vi", precision))
-        worst = np.arange(len(z)), np.abs(residual).argmax(axis=1)
+        worst = np.abs(residual).argmax(axis=1)
         result.loc[chosen, "score"] = ((z * (pull - z)).sum(axis=1) + np.linalg.slogdet(expected)[1]) / 2
-        result.loc[chosen, "suspect"] = place[worst]
-        result.loc[chosen, "suspect_z"] = residual[worst]
+        result.loc[chosen, "suspect"] = worst
+        result.loc[chosen, "suspect_z"] = residual[np.arange(len(z)), worst]
     return result
 
 
@@ -88,24 +96,21 @@ def score_visits(measured: DataFrame) -> DataFrame:
     how many deviations it lies above or below what they predict. Where ``extreme_readings`` is 0, no check on
     single readings would have noticed the visit.
     """
-    scored = normal_scores(pin(measured.select(*VISIT, "parametro", "valor").dropna(subset=["valor"])))
-    names, matrix = _correlations(scored)
-    known = F.lit(names).cast("array<string>")
-    place = (F.array_position(known, F.col("parametro")) - 1).alias("place")
-    cells = F.sort_array(F.collect_list(F.when(F.col("place") >= 0, F.struct("place", "z"))))
+    scored = pin(normal_scores(pin(measured.select(*VISIT, "parametro", "valor").dropna(subset=["valor"]))))
+    cells = F.sort_array(F.collect_list(F.struct("parametro", "z")))
     counts = F.count("*").alias("readings"), F.count_if(F.abs("z") > EXTREME_Z).alias("extreme_readings")
-    visits = aggregate_by(scored.select("*", place), VISIT, *counts, cells.alias("cells"))
-
-    @F.pandas_udf("score double, suspect int, suspect_z double")
-    def surprise(places: pd.Series, scores: pd.Series) -> pd.DataFrame:
-        return _surprise(matrix, places, scores)
+    visits = aggregate_by(scored, VISIT, *counts, cells["parametro"].alias("names"), cells["z"].alias("scores"))
+    visits = pin(visits.withColumn("panel", F.md5(F.to_json("names"))))
+    panels = visits.select("panel", "names").distinct()
+    visits = attach(visits, _panel_correlations(scored, panels), ["panel"])
 
-    return visits.withColumn("verdict", surprise("cells.place", "cells.z")).select(
+    surprise = F.pandas_udf(_surprise, "score double, suspect int, suspect_z double")
+    return visits.withColumn("verdict", surprise("correlations", "scores")).select(
         *VISIT,
         "readings",
         "extreme_readings",
         F.round("verdict.score", 4).alias("score"),
-        F.get(known, "verdict.suspect").alias("suspect"),
+        F.get("names", "verdict.suspect").alias("suspect"),
         F.round("verdict.suspect_z", 4).alias("suspect_z"),
         (F.col("verdict.score") > REVIEW_SCORE).alias("review"),
     )

@@ -64,6 +64,13 @@ def test_size_class_with_little_to_learn_from(spark, tmp_path, labels, expected)
     assert_rows(predicted.select("predicted"), [(expected,)] * len(rows))
 
 
+def test_every_one_of_many_labels_is_learned(spark, tmp_path):
+    rows = [{"clasificacion": f"C{n}", "suscriptores": str(round(100 * 1.1**n))} for n in range(150) for _ in range(5)]
+    folder = write_tables(tmp_path, stg_old=[row | {"seq": seq} for seq, row in enumerate(rows)])
+    tested = classifiers.predict_provider_class(spark, folder).where("held_out")
+    assert_rows(tested.select("label", "predicted"), [(f"C{n}", f"C{n}") for n in range(150)])
+
+
 def test_estimates_beat_the_department_median(spark, tables):
     frame = duck(tables).sql(samples_sql.MEASURED_SAMPLES).df().set_index("seq")
     estimates = readings.estimate_missing_values(spark, tables).toPandas().set_index("seq")
@@ -131,3 +138,23 @@ def test_a_contradictory_visit_scores_above_a_merely_extreme_one(spark):
     assert (contradictory.extreme_readings, extreme.extreme_readings) == (0, 3)
     assert len(usual) == 1000 and not any(visit.review for visit in [*usual, extreme])
     assert (alone.readings, alone.score, alone.suspect, alone.suspect_z) == (1, 0.0, None, None)
+
+
+def test_a_contradiction_among_the_rarest_of_many_parameters_is_found(spark, tmp_path):
+    dice = random.Random(2)
+    busy = [{f"P{visit % 14}-{number}": dice.random() for number in range(10)} for visit in range(14 * 250)]
+    rare = [{name: level + dice.gauss(0, 4) for name in "ABC"} for level in range(100, 300)]
+    staged = [
+        {"departamento": "D", "municipio": f"M{number}", "fecha": "2020-01-01"}
+        | {"propiedad_observada": name, "resultado": f"{value:.4f}", "seq": 10 * number + place}
+        for number, visit in enumerate([{"A": 280, "B": 280, "C": 120}, *rare, *busy])
+        for place, (name, value) in enumerate(visit.items())
+    ]
+    folder = write_tables(tmp_path, stg_new=staged, cat_departamentos=[{"departamento": "D"}])
+    scored = visits.score_unusual_visits(spark, folder)
+    assert scored.count() == 1 + len(rare) + len(busy)
+    assert_rows(scored.where("review").select("municipio", "suspect"), [("M0", "C")])
+
+
+def test_no_visits_give_no_scores(spark, empty_tables):
+    assert visits.score_unusual_visits(spark, empty_tables).collect() == []
