@@ -7,11 +7,13 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.text import column
 from acequia.operators.aggregates import tabulate
+from acequia.operators.skew import attach
+from acequia.runtime import pin
 
 # Observations per dense matrix, which bounds a task's memory.
 MATRIX_ROWS = 2048
@@ -88,11 +90,13 @@ def correlate_series(df: DataFrame, keys: Sequence[str], name: str, value: str)
     cell = F.struct(F.col(name).alias("name"), F.col(value).cast("double").alias("value"))
     observations = df.groupBy(*keys).agg(F.collect_list(cell).alias("cells")).where(F.size("cells") > 1)
     schema = "a string, b string, n bigint, " + ", ".join(f"{moment} double" for moment in MOMENTS)
-    partials = observations.select("cells").mapInArrow(_partial_moments, schema)
+    partials = pin(observations.select("cells").mapInArrow(_partial_moments, schema))
 
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    overall = {side: F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair) for side in "ab"}
-    centred = partials.withColumns({f"off_{side}": F.col(f"mean_{side}") - overall[side] for side in "ab"})
+    n = F.col("n")
+    overall = [(F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"overall_{side}") for side in "ab"]
+    centred = attach(partials, partials.groupBy("a", "b").agg(*overall), ["a", "b"], "inner").withColumns(
+        {f"off_{side}": F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in "ab"}
+    )
     off_a, off_b = F.col("off_a"), F.col("off_b")
     correlation = _coefficient(
         F.sum(F.col("products") + n * off_a * off_b),

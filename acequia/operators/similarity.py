@@ -5,6 +5,7 @@ Blocks start as the texts of one group and about one length. A block that is too
 into one more segment than the edits allowed, and some segment survives unedited, at nearly the same place (Li,
 Deng, Wang and Feng, "Pass-Join", 2011), so each segment names a smaller block. Company names share long stock
 phrases, which keeps some blocks huge. There the rest of the text is cut again, which loses no pair either.
+A block with nothing left to cut is tiled: its texts are dealt into bands, and every two bands make a block.
 """
 
 from __future__ import annotations
@@ -58,8 +59,18 @@ def _oversized_blocks(blocked: DataFrame, max_edits: int) -> DataFrame:
         F.max(F.length("rest") - F.col("slack")).alias("size"),
     )
     # Anchors with no more than max_edits characters left all match each other, so cutting cannot help.
-    can_shrink = (F.col("size") > max_edits) | (F.col("anchors") == 0)
-    return blocks.where((F.col("members") > MAX_BLOCK_TEXTS) & can_shrink).select("block", "anchors")
+    can_shrink = (F.col("size") > max_edits).alias("can_shrink")
+    return blocks.where(F.col("members") > MAX_BLOCK_TEXTS).select("block", "members", "anchors", can_shrink)
+
+
+def _tile(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each text of a block of that many ``members`` into the tiles of its band, of half the limit on average."""
+    bands = F.ceil(4 * F.col("members") / MAX_BLOCK_TEXTS)
+    own = F.pmod(F.xxhash64("block", "text"), bands)
+    once = texts.groupBy("block", "members", *keys, "text").agg(F.bool_or("anchor").alias("anchor"))
+    tiled = once.withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+    tile = F.xxhash64("block", F.least(own, "other"), F.greatest(own, "other"))
+    return tiled.withColumns({"block": tile, "rest": F.lit(""), "slack": F.lit(0)})
 
 
 def _parity(features: np.ndarray, word: int) -> np.ndarray:
@@ -106,19 +117,26 @@ def _compare(blocked: DataFrame, keys: Sequence[str], max_edits: int) -> DataFra
     ).where("edits > 0")
 
 
-def similar_texts(df: DataFrame, keys: Sequence[str], text: str, max_edits: int = 2) -> DataFrame:
-    """Every pair of different texts ``a`` < ``b`` of one group that are few ``edits`` apart."""
-    texts = pin(df.select(*keys, F.col(text).alias("text")).dropna().distinct())
+def bounded_blocks(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """Deal distinct texts into blocks of ``MAX_BLOCK_TEXTS`` rows at most, so that every close pair meets in one."""
     block = F.xxhash64(*keys, F.length("text") - F.col("slack"))
     blocked = texts.withColumn("slack", F.explode(F.lit(list(range(max_edits + 1))))).withColumns(
         {"block": block, "rest": F.col("text"), "anchor": F.col("slack") == 0}
     )
-    small = []
+    small, columns = [], blocked.columns
     while not (oversized := pin(_oversized_blocks(blocked, max_edits))).isEmpty():
         marked = land(attach(blocked, oversized, ["block"]), "blocks")
-        small.append(marked.where("anchors is null").drop("anchors"))
-        blocked = _cut(marked.where("anchors > 0").drop("anchors"), max_edits)
-    return _compare(union_all([*small, blocked]), keys, max_edits).distinct()
+        small.append(marked.where("anchors is null").select(*columns))
+        cut = _cut(marked.where("anchors > 0 and can_shrink"), max_edits)
+        tiled = _tile(marked.where("anchors > 0 and not can_shrink"), keys)
+        blocked = cut.select(*columns).union(tiled.select(*columns))
+    return union_all([*small, blocked])
+
+
+def similar_texts(df: DataFrame, keys: Sequence[str], text: str, max_edits: int = 2) -> DataFrame:
+    """Every pair of different texts ``a`` < ``b`` of one group that are few ``edits`` apart."""
+    texts = pin(df.select(*keys, F.col(text).alias("text")).dropna().distinct())
+    return _compare(bounded_blocks(texts, keys, max_edits), keys, max_edits).distinct()
 
 
 def similar_to(texts: DataFrame, vocabulary: DataFrame, max_edits: int) -> DataFrame:

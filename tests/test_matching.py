@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from acequia.operators import proximity
+from acequia.operators import proximity, similarity
 from acequia.operators.graph import connected_components
 from acequia.operators.similarity import similar_texts, similar_to
 from acequia.plans import matching, samples_sql
@@ -61,6 +61,16 @@ def test_similar_texts_equal_all_pairs(spark, either_size):
     assert_rows(similar_texts(literal_table(spark, rows, "place int, name string"), ["place"], "name"), expected)
 
 
+def test_names_that_differ_only_in_a_code_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BLOCK_TEXTS", 30)
+    names = [f"JUNTA {code:02d}" for code in range(80)] + ["JUNTA 7", "JUNTA 123"]
+    table = literal_table(spark, [(1, name) for name in names], "place int, text string")
+    blocks = similarity.bounded_blocks(table, ["place"], 2)
+    assert blocks.groupBy("block").count().where("count > 30").isEmpty()
+    monkeypatch.setattr(similarity, "bounded_blocks", lambda *arguments: blocks)
+    assert_rows(similar_texts(table, ["place"], "text"), [(1, *pair) for pair in brute_force.close_pairs(names, 2)])
+
+
 def test_vocabulary_matches_equal_all_pairs(spark):
     dice = random.Random(6)
     texts, words = set(made_up_words(dice, 150, 11)), set(made_up_words(dice, 40, 11))
