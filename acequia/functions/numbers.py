@@ -16,6 +16,9 @@ PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 # A dot when the last separator is a comma, or a comma when the last one is a dot.
 GROUPING_MARK = r"\.(?=.*,[0-9-]*+\z)|,(?=.*\.[0-9-]*+\z)"
 
+# A number within other text: digits with dots or commas among or before them, and perhaps an exponent.
+NUMBER_TOKEN = r"-?(?:[0-9]+(?:[.,][0-9]+)++|[0-9]+\.?|[.,][0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 # Inferred types, narrowest first.
 TYPE_NAMES = ("bigint", "double", "string")
 
@@ -59,6 +62,16 @@ def loose_number(text: Column | str) -> Column:
     return _read(F.replace(ungrouped, F.lit(","), F.lit(".")), DECIMAL) / divisor
 
 
+def first_number(text: Column | str) -> Column:
+    """Read the first number in a text as a person would: ``<1.4E+04``, ``,5``, or the 10 of ``10 UFC/100mL``.
+
+    The last dot or comma is the decimal mark, and those of the other kind group digits.
+    """
+    token = F.regexp_substr(column(text), F.lit(NUMBER_TOKEN))
+    dotted = F.when(token.rlike(r",[^.]*\z"), F.translate(token, ",.", ".")).otherwise(F.translate(token, ",", ""))
+    return _read(dotted, DECIMAL)
+
+
 def inferred_type(text: Column | str) -> Column:
     """Aggregate: the narrowest of ``TYPE_NAMES`` that holds every non-null text; string if there is none."""
     trimmed = F.trim(column(text))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia import rules
-from acequia.functions.numbers import decimal_number, loose_number, measurement
+from acequia.functions.numbers import decimal_number, first_number, measurement
 from acequia.functions.text import all_of, any_of, fold_or_null
 from acequia.operators.aggregates import rank_by_frequency
 from acequia.operators.cleaning import computed_once, map_columns
@@ -123,15 +123,16 @@ def unit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def misread_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that cleaning turns into a wrong number: ``7,2`` into 72, or ``1.2E+03`` into 1.203.
 
-    ``caught`` tells whether a range rule then removes the wrong number. The others reach the warehouse.
+    Every result is compared with the first number in its text, ``meant``. ``caught`` tells whether a range rule then
+    removes the wrong number. The others reach the warehouse.
     """
-    staged = read_table(spark, data_dir, "stg_new").where(F.col("resultado").rlike("[0-9][,eE]"))
+    staged = read_table(spark, data_dir, "stg_new")
     both = staged.select(
         "seq",
         fold_or_null("propiedad_observada").alias("parametro"),
         "resultado",
         measurement("resultado").alias("read_as"),
-        F.coalesce(decimal_number("resultado"), loose_number("resultado")).alias("meant"),
+        first_number("resultado").alias("meant"),
     )
     caught = any_of(rule.broken("parametro", "read_as") for rule in rules.PLAUSIBLE_RANGES.values())
     wrong = computed_once(both, ["read_as", "meant"]).where("read_as != meant")
@@ -141,7 +142,7 @@ def misread_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def repairable_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates that cleaning nulls although one simple ``repair`` would put them in the country."""
     names = [*rules.BOUNDING_BOX]
-    staged = read_table(spark, data_dir, "stg_new", spread=True).withColumn("comma", F.concat(*names).contains(","))
+    staged = read_table(spark, data_dir, "stg_new").withColumn("comma", F.concat(*names).contains(","))
     parsed = computed_once(map_columns(staged, names, lambda name: decimal_number(F.translate(name, ",", "."))), names)
     first, second = map(F.col, names)
     attempts = {"decimal_comma": (first, second), "swapped": (second, first), "unsigned": (first, -second)}

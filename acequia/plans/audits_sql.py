@@ -1,6 +1,6 @@
 """The cleaning audits in DuckDB SQL."""
 
-from acequia.functions.dialect_sql import loose_number, number, trimmed
+from acequia.functions.dialect_sql import number, trimmed
 from acequia.plans import samples_sql as samples
 
 REJECTED_SAMPLES = f"""
@@ -55,10 +55,16 @@ FROM (
 """
 
 MISREAD_RESULTS = f"""
-SELECT seq, parametro, resultado, valor AS read_as,
-    coalesce({number(trimmed("resultado"))}, {loose_number("resultado")}) AS meant, {samples.IMPLAUSIBLE} AS caught
-FROM stg_new JOIN ({samples.TYPED_SAMPLES}) USING (seq)
-WHERE regexp_matches(resultado, '[0-9][,eE]') AND read_as <> meant
+WITH tokens AS (
+    SELECT seq, resultado,
+        regexp_extract(resultado, '-?([0-9]+([.,][0-9]+)+|[0-9]+[.]?|[.,][0-9]+)([eE][+-]?[0-9]+)?') AS token,
+        if(regexp_matches(token, ',[^.]*$'), replace(replace(token, '.', ''), ',', '.'), replace(token, ',', ''))
+            AS dotted
+    FROM stg_new
+)
+SELECT seq, parametro, resultado, valor AS read_as, {number("dotted")} AS meant, {samples.IMPLAUSIBLE} AS caught
+FROM tokens JOIN ({samples.TYPED_SAMPLES}) USING (seq)
+WHERE read_as <> meant
 """
 
 REPAIRED_COORDINATES = f"""
