@@ -84,10 +84,18 @@ def check_rows(table: str, df: DataFrame, checks: Sequence[RowCheck] = ()) -> Da
     return tabulate(df, [size, *lines])
 
 
-def check_keys(df: DataFrame, check: KeyCheck) -> DataFrame:
-    """Report one key check."""
-    repeated = df.groupBy(*check.keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    return tabulate(repeated, [_line(check.metric, F.count("*"), check.blocking)])
+def check_keys(df: DataFrame, *checks: KeyCheck) -> DataFrame:
+    """Report key checks. A key that is part of the one before it is rolled up from that one's counts."""
+    reports, waiting = [], sorted(checks, key=lambda check: -len(check.keys))
+    while waiting:
+        counts, chain = df.withColumn("_copies", F.lit(1)), []
+        while waiting and (not chain or set(waiting[0].keys) <= set(chain[-1].keys)):
+            carried = [F.sum(name).alias(name) for name in ["_copies", *(check.metric for check in chain)]]
+            chain.append(check := waiting.pop(0))
+            counts = counts.groupBy(*check.keys).agg(*carried).withColumn(check.metric, F.expr("int(_copies > 1)"))
+        lines = [_line(check.metric, F.coalesce(F.sum(check.metric), F.lit(0)), check.blocking) for check in chain]
+        reports.append(tabulate(counts, lines))
+    return union_all(reports)
 
 
 def check_foreign_key(metric: str, child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,7 +115,9 @@ def gate_report(tables: CheckedTables) -> DataFrame:
     if scanned.where(is_size & ~F.col("passed")).collect():
         return scanned.where(is_size)
     keyed = [
-        check_keys(df, check) for df, checks in tables.values() for check in checks if isinstance(check, KeyCheck)
+        check_keys(df, *key_checks)
+        for df, checks in tables.values()
+        if (key_checks := [check for check in checks if isinstance(check, KeyCheck)])
     ]
     return pin(union_all([scanned, *keyed]))
 

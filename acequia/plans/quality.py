@@ -68,16 +68,34 @@ def gate(consolidated: DataFrame, clean: DataFrame, as_of: date) -> DataFrame:
     return checks.gate_report(checked_tables(consolidated, clean, as_of))
 
 
+def _is_unreadable(error: Exception) -> bool:
+    return isinstance(error, (FileNotFoundError, AnalysisException)) or "FAILED_READ_FILE" in str(error)
+
+
 def gate_warehouse(snapshot: Snapshot, as_of: date) -> DataFrame:
-    """The gate's metrics for stored clean tables. A table that cannot be opened counts as empty."""
-    tables = {}
-    for name, table_checks in {"clean_staging": provider_checks(), "clean_calidad": sample_checks(as_of)}.items():
-        try:
-            tables[name] = snapshot.read(name), table_checks
-        except (FileNotFoundError, AnalysisException) as error:
-            log.error("Cannot read %s: %s", name, error)
-            tables[name] = snapshot.spark.range(0), []
-    return checks.gate_report(tables)
+    """The gate's metrics for stored clean tables. A table that is missing or damaged counts as empty."""
+
+    def report(read_through: bool) -> DataFrame:
+        tables = {}
+        for name, table_checks in {"clean_staging": provider_checks(), "clean_calidad": sample_checks(as_of)}.items():
+            try:
+                tables[name] = snapshot.read(name), table_checks
+                if read_through:
+                    snapshot.read(name).write.format("noop").mode("append").save()
+            except Exception as error:
+                if not _is_unreadable(error):
+                    raise
+                log.error("Cannot read %s: %.500s", name, error)
+                tables[name] = snapshot.spark.range(0), []
+        return checks.gate_report(tables)
+
+    try:
+        return report(read_through=False)
+    except Exception as error:
+        if not _is_unreadable(error):
+            raise
+    # Damage shows only during a scan. Only now is each table read on its own, to tell which one it is.
+    return report(read_through=True)
 
 
 def read_uncleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

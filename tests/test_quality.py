@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,19 @@ def test_a_suite_is_read_from_a_file(spark, tmp_path):
 def test_an_unknown_expectation_is_refused():
     with pytest.raises(ValueError, match="expect_miracles"):
         parse_suite('{"expectations": [{"expectation_type": "expect_miracles"}]}')
+
+
+def test_a_damaged_table_is_a_failed_metric(spark, warehouse):
+    warehouse.replace("clean_staging", literal_table(spark, [("a",)], text_fields(PROVIDER_COLUMNS)))
+    warehouse.replace("clean_calidad", literal_table(spark, [("d",)], SAMPLES))
+    for file in Path(*warehouse.snapshot().folders("clean_calidad")).glob("*.parquet"):
+        # Damaged on purpose for the test.
+        file.write_bytes(b"not Parquet")
+    report = quality.gate_warehouse(warehouse.snapshot(), rules.SNAPSHOT_DATE)
+    assert_rows(report, [("rows_clean_staging", 1, True, True), ("rows_clean_calidad", 0, True, False)])
+
+
+def test_nested_and_unrelated_keys_are_checked_together(spark):
+    table = literal_table(spark, [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 1, 4), (2, 2, 5)], "a int, b int, c int")
+    report = checks.check_keys(table, *[checks.KeyCheck(f"by_{keys}", list(keys)) for keys in ("a", "ab", "c")])
+    assert_rows(report.select("metric", "value"), [("by_a", 2), ("by_ab", 1), ("by_c", 0)])
