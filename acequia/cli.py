@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.operators.checks import QualityError, enforce
-from acequia.plans import quality, refresh, reports, staging
+from acequia.plans import quality, refresh, reports, staging, views
 from acequia.runtime import build_session, pin
 from acequia.sources.csv_files import read_csv
 from acequia.sources.warehouse import Warehouse
@@ -28,11 +28,14 @@ TOKEN_VARIABLE = "ACEQUIA_API_TOKEN"
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage, clean, gate and publish. A refresh that was stopped continues where it was."""
+    if args.require_api and not args.api_url:
+        raise argparse.ArgumentError(None, "--require-api needs --api-url")
     token = os.environ.get(TOKEN_VARIABLE)
     service = PagedService(args.api_url, args.page_size, args.select, args.where, args.order, token)
+    live = staging.LiveService(service, args.require_api)
     sources = {
         "stg_old": staging.CsvFiles(args.registry),
-        "stg_api": staging.RecordedService(args.responses) if args.responses else staging.LiveService(service),
+        "stg_api": staging.RecordedService(args.responses) if args.responses else live,
         "stg_new": staging.CsvFiles(args.samples),
     }
     catalog = spark.read.parquet(args.catalog) if args.catalog else rules.DEPARTMENTS
@@ -49,6 +52,11 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     enforce(report)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a warehouse's tables and views as plainly named Parquet folders, for other tools."""
+    views.export(Warehouse(spark, args.root).snapshot(), args.output, args.names)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile a CSV file or folder and export every section as CSV."""
     profile = reports.TableProfile(pin(read_csv(spark, args.csv).drop("file_id", "record_no")))
@@ -95,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     service = options.add_mutually_exclusive_group()
     service.add_argument("--api-url", default="", help=f"the web service; its token is in ${TOKEN_VARIABLE}")
     service.add_argument("--responses", help="Parquet table of the web service's recorded answers")
+    options.add_argument("--require-api", action="store_true", help="stop, keeping the old rows, if the pull fails")
     options.add_argument("--page-size", type=int, default=PagedService.page_size, help="records per request")
     for clause in ("select", "where", "order"):
         options.add_argument(f"--{clause}", help=f"sent to the web service as ${clause}")
@@ -108,6 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
     options.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
 
+    options = command("export", _export)
+    options.add_argument("names", nargs="*", help="tables and views (default: all)")
+    options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
+    options.add_argument("--output", required=True, help="folder that does not hold these tables yet")
+
     options = command("profile", _profile)
     options.add_argument("csv", help="CSV file or folder")
     options.add_argument("--report-dir", required=True, help="new folder for the reports")
@@ -136,7 +150,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         log.error("Not found: %s", missing)
         return 2
-    except argparse.ArgumentError as misuse:
-        log.error("%s", misuse)
+    except FileExistsError as taken:
+        log.error("Exists already: %s", taken)
+        return 2
+    except (argparse.ArgumentError, staging.ServiceError) as fault:
+        log.error("%s", fault)
         return 2
     return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,22 @@ def keep_first(
     return grouped.select(*[F.col("_first")[n].alias(n) if n in carried else column(n) for n in names])
 
 
+@dataclass(frozen=True)
+class Reduction:
+    """``keep_first`` in SQL expressions, so that it can be stored with a table.
+
+    It must give the same whether it is applied at once or first to parts and then to their results.
+    """
+
+    keys: list[str]
+    order: list[str] = field(default_factory=list)
+    totals: dict[str, str] = field(default_factory=dict)
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        totals = {name: F.expr(total) for name, total in self.totals.items()}
+        return keep_first(df, self.keys, [F.expr(term) for term in self.order or ["true"]], **totals)
+
+
 def collapse_by_max(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per key with the greatest value of each column, so the result may mix rows."""
     return aggregate_by(df, keys, *[F.max(name).alias(name) for name in names])

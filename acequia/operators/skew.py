@@ -78,14 +78,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def fits_broadcast(df: DataFrame) -> Column:
+    """Aggregate: whether the columns of ``df`` are small enough to broadcast."""
     varying = (StringType, BinaryType, ArrayType, MapType, StructType)
     lengths = [
         F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
         for field in df.schema
         if isinstance(field.dataType, varying)
     ]
-    return sum(lengths, F.lit(16 * len(df.columns)).cast("bigint"))
+    row_bytes = sum(lengths, F.lit(16 * len(df.columns)).cast("bigint"))
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_BYTES
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -98,7 +100,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The join keys {', '.join(keys)} must have the same types on both sides")
     lookup = pin(lookup)
-    if (measure(lookup, F.sum(_row_bytes(lookup))) or 0) <= BROADCAST_BYTES:
+    if measure(lookup, fits_broadcast(lookup)):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = salted_join(rows, lookup, keys, how)

@@ -11,8 +11,8 @@ from acequia import rules
 from acequia.operators.cleaning import add_missing_columns
 from acequia.operators.dedupe import collapse_by_max
 from acequia.plans import facts, providers, samples
-from acequia.runtime import literal_table, pin
-from acequia.schemas import CONTACTS, DECLARED, GEO
+from acequia.runtime import pin
+from acequia.schemas import CONTACTS, GEO
 from acequia.sources.warehouse import Warehouse
 
 
@@ -39,21 +39,23 @@ def dim_prestador(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Upsert the consolidated providers into the fact model's dimension."""
-    batch = pin(provider_batch(providers.read_consolidated(spark, data_dir), as_of))
+    batch = provider_batch(providers.read_consolidated(spark, data_dir), as_of)
     return facts.load_batches(Warehouse(spark, root), "dim_prestador", batch, facts.upsert_providers)
 
 
 def fact_servicio(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
-    """Record the run date's status of every consolidated service, together with the providers it refers to."""
+    """Record the run date's status of every consolidated service, together with the providers it refers to.
+
+    This is no staged load and leaves no line in ``load_log``, so it can run before or after one of the same date.
+    """
     warehouse, consolidated = Warehouse(spark, root), pin(providers.read_consolidated(spark, data_dir))
-    stages = {
-        "dim_prestador": provider_batch(consolidated, as_of),
-        "fact_servicio": service_batch(consolidated, as_of),
-        "fact_calidad": literal_table(spark, [], DECLARED["fact_calidad_stage"]),
-    }
-    facts.load_together(warehouse, stages)
+    with warehouse.transaction() as tx:
+        for name in ("dim_prestador", "fact_servicio"):
+            tx.create(name, facts.SCHEMAS[name])
+        facts.upsert_providers(tx, provider_batch(consolidated, as_of))
+        facts.append_service_facts(tx, service_batch(consolidated, as_of))
     return warehouse.read("fact_servicio")
 
 
@@ -61,5 +63,5 @@ def fact_calidad(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Append the daily medians of the clean samples, for the days that the fact table does not have yet."""
-    batch = pin(quality_batch(samples.quality_daily(spark, data_dir, as_of=as_of), as_of))
+    batch = quality_batch(samples.quality_daily(spark, data_dir, as_of=as_of), as_of)
     return facts.load_batches(Warehouse(spark, root), "fact_calidad", batch, facts.append_quality_facts)

@@ -1,7 +1,8 @@
 """The fact model: a provider dimension and two fact tables, loaded batch by batch.
 
 A batch is all staged rows of one ``load_date``. Providers are overwritten by later batches; facts are only
-ever added, and keep their ids. Loading a batch again adds nothing.
+ever added, and keep their ids. Loading a batch again adds nothing. Facts are stored by month, and a batch is
+compared only with the months that it reports on.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +19,14 @@ from acequia import rules
 from acequia.functions.numbers import nan_to_null
 from acequia.operators.checks import ForeignKeyError, check_foreign_key, enforce
 from acequia.operators.cleaning import require_non_blank, union_sources
-from acequia.operators.loads import absent_rows, assign_surrogate_ids, upsert
+from acequia.operators.dedupe import keep_first
+from acequia.operators.loads import assign_surrogate_ids, upsert
 from acequia.operators.sketches import distinct_sketch
-from acequia.runtime import literal_table, side_by_side
+from acequia.operators.skew import fits_broadcast
+from acequia.runtime import land, literal_table, measure, side_by_side
 from acequia.schemas import DECLARED, GEO, PROVIDER_ATTRIBUTES, QUALITY_FACT_KEY, SERVICE_FACT_KEY
 from acequia.sources.tables import read_table
-from acequia.sources.warehouse import Transaction, Warehouse
+from acequia.sources.warehouse import Layout, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,7 @@ SCHEMAS = {
     "fact_servicio": "id bigint, " + DECLARED["fact_servicio_stage"],
     "fact_calidad": "id bigint, " + DECLARED["fact_calidad_stage"],
 }
+BY_MONTH = Layout("year(fecha) * 100 + month(fecha)", ["fecha"])
 LOG_SCHEMA = (
     "load_date date, table_name string, committed boolean, "
     "staged_rows bigint, inserted_rows bigint, updated_rows bigint, total_rows bigint"
@@ -72,8 +77,16 @@ def upsert_providers(tx: Transaction, batch: DataFrame) -> int:
 def _append_facts(tx: Transaction, name: str, rows: DataFrame, keys: list[str]) -> int:
     # Among a key's rows in one batch, one that has values beats one that lacks them.
     values = rows.drop(*keys, "load_date").columns
-    fresh = absent_rows(tx.read(name), rows, keys, [*map(F.isnull, values), *values])
-    return tx.append(name, assign_surrogate_ids(fresh, keys, tx.row_count(name)))
+    fresh = keep_first(rows, keys, [*map(F.isnull, values), *values])
+    if tx.folders(name):
+        arrived = rows.select(*keys)
+        months, is_small = measure(arrived, F.struct(BY_MONTH.touched(), fits_broadcast(arrived)))
+        stored = tx.read(name, partitions=months).select(*keys)
+        if is_small:
+            # Only the stored keys that the batch repeats reach a shuffle.
+            stored = stored.join(F.broadcast(arrived), keys, "left_semi")
+        fresh = fresh.join(stored, keys, "left_anti")
+    return tx.append(name, assign_surrogate_ids(fresh, keys, tx.row_count(name)), BY_MONTH)
 
 
 def append_service_facts(tx: Transaction, batch: DataFrame) -> int:
@@ -91,12 +104,18 @@ def _load_dates(df: DataFrame) -> list[date]:
     return sorted(row["load_date"] for row in df.select("load_date").distinct().collect())
 
 
+def _split_by_load(stage: DataFrame) -> DataFrame:
+    """The stage with files of its own for each load, so that it is scanned once and not once per load."""
+    return land(stage, "loads", partition_by="load_date")
+
+
 def load_batches(
     warehouse: Warehouse, name: str, stage: DataFrame, apply: Callable[[Transaction, DataFrame], int]
 ) -> DataFrame:
     """Apply a stage's batches to one table in date order, each in its own transaction, and return the table."""
     with warehouse.transaction() as tx:
         tx.create(name, SCHEMAS[name])
+    stage = _split_by_load(stage)
     for day in _load_dates(stage):
         with warehouse.transaction() as tx:
             apply(tx, stage.where(F.col("load_date") == day))
@@ -139,8 +158,11 @@ def load_together(warehouse: Warehouse, stages: Mapping[str, DataFrame]) -> Data
     rows = union_sources({name: df.select("load_date") for name, df in counted.items()}, "table")
     loads = rows.groupBy("load_date").agg(*[F.count_if(F.col("table") == name).alias(name) for name in counted])
 
-    for staged in sorted(loads.join(tx.read("load_log"), "load_date", "left_anti").collect()):
-        batches = {name: stages[name].where(F.col("load_date") == staged["load_date"]) for name in SCHEMAS}
+    pending = sorted(loads.join(tx.read("load_log"), "load_date", "left_anti").collect())
+    is_pending = F.col("load_date").isin([staged["load_date"] for staged in pending])
+    split = side_by_side(warehouse.spark, [partial(_split_by_load, stages[name].where(is_pending)) for name in SCHEMAS])
+    for staged in pending:
+        batches = {name: rows.where(F.col("load_date") == staged["load_date"]) for name, rows in zip(SCHEMAS, split)}
         try:
             with warehouse.transaction() as tx:
                 _log_load(tx, staged, _apply_load(tx, batches))

@@ -23,7 +23,7 @@ REGISTRY_NUMBERS = ["suscriptores", "cobertura", "tarifa"]
 
 def read_content(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table without its arrival order, which is not part of what was delivered."""
-    return read_table(spark, data_dir, name, spread=True).drop("seq")
+    return read_table(spark, data_dir, name).drop("seq")
 
 
 def descriptive_columns(df: DataFrame) -> list[str]:
@@ -65,7 +65,7 @@ def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sample that exactly repeats an earlier one."""
-    staged = read_table(spark, data_dir, "stg_new", spread=True)
+    staged = read_table(spark, data_dir, "stg_new")
     return repeated_rows(staged, staged.drop("seq").columns, "seq").select("seq", "first_seq", "copies")
 
 

@@ -86,7 +86,7 @@ def with_folded_places(providers: DataFrame) -> DataFrame:
 
 def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of both registries."""
-    return both_registries(*(read_table(spark, data_dir, name, spread=True) for name in ("stg_old", "stg_api")))
+    return both_registries(*(read_table(spark, data_dir, name) for name in ("stg_old", "stg_api")))
 
 
 def read_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:

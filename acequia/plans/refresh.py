@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from acequia import rules
 from acequia.operators.aggregates import join_summaries
 from acequia.operators.checks import ForeignKeyError, QualityError, enforce
-from acequia.operators.cleaning import add_missing_columns, union_all
+from acequia.operators.cleaning import add_missing_columns
 from acequia.plans import dimensions, providers, quality, samples, staging, views
-from acequia.runtime import side_by_side
+from acequia.runtime import literal_table, side_by_side
 from acequia.schemas import CONTACTS, GEO, text_fields
 from acequia.sources.tables import read_table, table_path
 from acequia.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -80,7 +80,7 @@ class Refresh:
     def _begin(self, restart: bool) -> tuple[str, dict]:
         """The id of the unfinished run with the same input, or else of a new run."""
         spark = self.warehouse.spark
-        deliveries = [self.sources[table].fingerprint(spark) for table in LAYERS["staging"]]
+        deliveries = side_by_side(spark, [partial(self.sources[name].fingerprint, spark) for name in LAYERS["staging"]])
         catalog = sorted(self.catalog.inputFiles() if isinstance(self.catalog, DataFrame) else self.catalog)
         inputs = hashlib.sha256(repr((self.as_of, self.strict, deliveries, catalog)).encode()).hexdigest()
         with self.warehouse.transaction() as tx:
@@ -105,7 +105,7 @@ class Refresh:
         return {
             **{table: partial(source.stage, tx, table) for table, source in self.sources.items()},
             "clean_staging": lambda: tx.replace("clean_staging", self._providers(tx)),
-            "clean_calidad": lambda: tx.replace("clean_calidad", self._samples(tx)),
+            "clean_calidad": lambda: tx.replace("clean_calidad", self._samples(tx), samples.BY_YEAR),
             "gate": lambda: enforce(quality.gate_warehouse(tx, self.as_of)),
             "dim_geo": lambda: dimensions.publish_places(tx, *map(tx.read, LAYERS["clean"])),
             "dim_prestadores": lambda: dimensions.publish_directory(tx, tx.read("clean_staging")),
@@ -126,13 +126,12 @@ class Refresh:
 
 def table_sizes(snapshot: Snapshot) -> DataFrame:
     """The layer and rows of each table that a refresh writes; 0 for one that was never published."""
-    return union_all(
-        snapshot.read(name, if_absent=text_fields(GEO)).agg(
-            F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), F.count("*").alias("row_count")
-        )
+    sizes = [
+        (name, layer, snapshot.row_count(name) if name in snapshot.tables else 0)
         for layer, names in LAYERS.items()
         for name in names
-    )
+    ]
+    return literal_table(snapshot.spark, sizes, "table_name string, layer string, row_count bigint")
 
 
 def place_overview(snapshot: Snapshot) -> DataFrame:

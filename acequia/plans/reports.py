@@ -110,7 +110,7 @@ def profile_registry_report(
     spark: SparkSession, data_dir: str, *, report_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Store the registry with its number-like columns converted, export its profile, and return the outliers."""
-    registry = read_table(spark, data_dir, "stg_old", spread=True)
+    registry = read_table(spark, data_dir, "stg_old")
     profile = TableProfile(registry.drop("seq"), loose_number)
     Warehouse(spark, root).replace("registry_numeric", profiling.convert_number_like(registry, profile.likeness)[0])
     export(profile.structure() | profile.correlations(), report_dir)

@@ -17,14 +17,17 @@ from acequia.operators.dedupe import keep_first
 from acequia.operators.impute import impute_median, impute_mode
 from acequia.operators.skew import attach
 from acequia.plans import views
-from acequia.runtime import pin
+from acequia.runtime import land
 from acequia.schemas import SAMPLE_KEY
 from acequia.sources.tables import read_table
-from acequia.sources.warehouse import Warehouse
+from acequia.sources.warehouse import Layout, Warehouse
 
 REQUIRED = ["departamento", "municipio", "parametro", "fecha_muestra"]
 MEDIAN_LEVELS = [["parametro", "departamento"], ["parametro"]]
 
+# Files are by year and sorted by day, so a filter on the date skips all other files and row groups.
+BY_YEAR = Layout("year(fecha_muestra)", ["fecha_muestra", "departamento", "municipio"])
+
 Catalog = DataFrame | Sequence[str]
 
 
@@ -93,31 +96,31 @@ def clean(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
 
     A missing unit becomes the parameter's usual one; a missing reading the department's median, else the parameter's.
     """
-    kept = pin(measured(staged, catalog, as_of).drop("implausible"))
+    kept = land(measured(staged, catalog, as_of).drop("implausible"), "measured")
     return impute_median(impute_mode(kept, "unidad", ["parametro"]), "valor", MEDIAN_LEVELS)
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged samples and the department catalog."""
-    return read_table(spark, data_dir, "stg_new", spread=True), read_table(spark, data_dir, "cat_departamentos")
+    return read_table(spark, data_dir, "stg_new"), read_table(spark, data_dir, "cat_departamentos")
 
 
 def read_clean_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The keys and readings of a data folder's clean sample table, for jobs that need no units or coordinates."""
     kept = measured(*read_inputs(spark, data_dir), as_of, carry=["valor"])
-    return impute_median(pin(kept.drop("seq")), "valor", MEDIAN_LEVELS)
+    return impute_median(land(kept.drop("seq"), "measured"), "valor", MEDIAN_LEVELS)
 
 
 def type_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged sample with normalized names and a typed date, reading and coordinates."""
-    return typed(read_table(spark, data_dir, "stg_new", spread=True))
+    return typed(read_table(spark, data_dir, "stg_new"))
 
 
 def clean_calidad(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Replace the clean sample table in the warehouse at ``root`` and publish its preview."""
-    stored = Warehouse(spark, root).replace("clean_calidad", clean(*read_inputs(spark, data_dir), as_of))
+    stored = Warehouse(spark, root).replace("clean_calidad", clean(*read_inputs(spark, data_dir), as_of), BY_YEAR)
     views.publish_sample_preview(stored)
     return stored
 

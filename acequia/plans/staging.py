@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia.functions.csv_text import encoding
@@ -17,30 +17,39 @@ from acequia.schemas import API_COLUMNS, CONTACTS, REGISTRY_COLUMNS, SAMPLE_COLU
 from acequia.sources import archive, csv_files, files, pulls
 from acequia.sources.csv_pieces import content_pieces
 from acequia.sources.jdbc import Database
-from acequia.sources.tables import read_table, read_tables, spread_if_small, table_path
+from acequia.sources.tables import read_table, read_tables, table_path
 from acequia.sources.warehouse import Transaction, Warehouse
 from acequia.sources.web_service import PagedService, pull
 
 STAGED_COLUMNS = {"stg_old": REGISTRY_COLUMNS, "stg_api": API_COLUMNS, "stg_new": SAMPLE_COLUMNS}
 
+# A pair sorts like one long running number would, without a count of all earlier deliveries. Tables from
+# different kinds of source are united, so all of them must give its fields the same names.
+ARRIVAL_ORDER = "struct<delivery bigint, record_no bigint>"
+
+
+class ServiceError(Exception):
+    """The web service did not deliver all of its pages."""
+
 
 class Source(Protocol):
     """Where a staging table comes from."""
 
     def stage(self, tx: Transaction, table: str) -> None:
-        """Replace the table. Besides its text columns it gets ``seq``, which sorts in arrival order."""
+        """Replace the table. Besides its text columns it gets ``seq``, of the type ``ARRIVAL_ORDER``."""
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Text that tells this delivery from another."""
 
 
-def _in_arrival_order(rows: DataFrame, delivery: str, columns: Sequence[str]) -> DataFrame:
-    # A pair sorts like one long running number would, without a count of all earlier deliveries.
-    return rows.select(F.struct(delivery, "record_no").alias("seq"), *columns)
+def _in_arrival_order(rows: DataFrame, delivery: Column | str, columns: Sequence[Column | str]) -> DataFrame:
+    return rows.select(F.struct(delivery, "record_no").cast(ARRIVAL_ORDER).alias("seq"), *columns)
 
 
-def _stage_responses(tx: Transaction, table: str, responses: DataFrame) -> None:
+def _stage_responses(tx: Transaction, table: str, responses: DataFrame, required: bool = False) -> None:
     rows, failed = pulls.read_pulls(responses, STAGED_COLUMNS[table])
+    if required and not failed.isEmpty():
+        raise ServiceError(f"A page failed after all retries, so {table} stays as it was")
     tx.replace(table, _in_arrival_order(rows, "pull_id", STAGED_COLUMNS[table]))
     tx.replace(f"{table}_failed_pulls", failed)
 
@@ -75,40 +84,46 @@ class RecordedService(_StoredSource):
     """A Parquet table of the web service's recorded answers."""
 
     def stage(self, tx: Transaction, table: str) -> None:
-        _stage_responses(tx, table, spread_if_small(tx.spark.read.parquet(self.path), self.path))
+        _stage_responses(tx, table, tx.spark.read.parquet(self.path))
 
 
 class StagedTable(_StoredSource):
-    """A Parquet table of rows that were staged elsewhere and have their ``seq``."""
+    """A Parquet table of rows that were staged elsewhere and have their ``seq``. It counts as one delivery."""
 
     def stage(self, tx: Transaction, table: str) -> None:
         columns = STAGED_COLUMNS[table]
-        stored = spread_if_small(tx.spark.read.parquet(self.path), self.path)
+        stored = tx.spark.read.parquet(self.path)
         rows = add_missing_columns(normalize_headers(stored), text_fields(columns))
-        tx.replace(table, rows.select("seq", *[F.col(name).cast("string") for name in columns]))
+        as_text = [F.col(name).cast("string") for name in columns]
+        tx.replace(table, _in_arrival_order(rows.withColumn("record_no", F.col("seq")), F.lit(1), as_text))
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """The web service itself. Without one, an empty table is staged."""
+    """The web service itself. Without one, an empty table is staged.
+
+    So it is after a failed pull, unless the service is ``required``: then ServiceError is raised and nothing changes.
+    """
 
     service: PagedService | None = None
+    required: bool = False
 
     def stage(self, tx: Transaction, table: str) -> None:
         if self.service and self.service.url:
-            _stage_responses(tx, table, pull(tx.spark, self.service))
+            _stage_responses(tx, table, pull(tx.spark, self.service), self.required)
         else:
             _stage_responses(tx, table, literal_table(tx.spark, [], pulls.RESPONSE_SCHEMA))
 
     def fingerprint(self, spark: SparkSession) -> str:
-        return repr(self.service)
+        return repr(self)
 
 
 def extract(warehouse: Warehouse, table: str, source: Source) -> DataFrame:
-    """Replace one staging table and return it, with its arrival order as delivery and record number."""
+    """Replace one staging table and return it, with its arrival order as file or pull and record number."""
     with warehouse.transaction() as tx:
         source.stage(tx, table)
-    return tx.read(table).select("seq.*", *STAGED_COLUMNS[table])
+    delivery = F.col("seq.delivery").alias("pull_id" if table == "stg_api" else "file_id")
+    return tx.read(table).select(delivery, "seq.record_no", *STAGED_COLUMNS[table])
 
 
 def archived_sources(data_dir: str) -> dict[str, Source]:
@@ -146,13 +161,13 @@ def extract_registry_api(
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample file's columns and the types that all their values fit, to see drift before staging."""
-    contents = read_table(spark, data_dir, "sample_files", spread=True).select("file_id", "content")
+    contents = read_table(spark, data_dir, "sample_files").select("file_id", "content")
     return csv_files.column_types(content_pieces(contents))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file's encoding and record counts, and the earlier file that it repeats, if any."""
-    deliveries = read_tables(spark, data_dir, "sample_files", "registry_files", spread=True)
+    deliveries = read_tables(spark, data_dir, "sample_files", "registry_files")
     contents = union_sources(deliveries, "table_name").select(
         "table_name",
         "file_id",
@@ -168,7 +183,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull's pages, records and retries, and the offset at which a failed one must be resumed."""
-    return pulls.pull_outcomes(pulls.trace_pulls(read_table(spark, data_dir, "api_responses", spread=True)))
+    return pulls.pull_outcomes(pulls.trace_pulls(read_table(spark, data_dir, "api_responses")))
 
 
 def database_round_trip(
@@ -179,7 +194,7 @@ def database_round_trip(
     Without a URL an embedded database is used, which executors in other processes cannot see.
     """
     database = Database(url) if url else Database.embedded(spark)
-    database.replace(table, read_table(spark, data_dir, "stg_old", spread=True))
+    database.replace(table, read_table(spark, data_dir, "stg_old"))
     return database.read(spark, table, split_by="seq")
 
 

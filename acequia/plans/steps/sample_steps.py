@@ -20,7 +20,7 @@ NAMES = [*GEO, "propiedad_observada"]
 
 
 def _staged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "stg_new", spread=True).select("seq", *columns)
+    return read_table(spark, data_dir, "stg_new").select("seq", *columns)
 
 
 def require_non_blank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acequia.operators.aggregates import median_and_mode
 from acequia.schemas import DAILY_KEY, GEO
+from acequia.sources.tables import export_tables
 from acequia.sources.warehouse import Snapshot
 
 
@@ -33,8 +36,21 @@ def publish_daily_quality(samples: DataFrame) -> DataFrame:
     return _publish("v_clean_calidad_agg", daily.select(*DAILY_KEY, *figures))
 
 
-def publish_all(snapshot: Snapshot) -> None:
-    """Publish the three views over a warehouse's clean tables in this session."""
-    publish_provider_preview(snapshot.read("clean_staging"))
-    publish_sample_preview(snapshot.read("clean_calidad"))
-    publish_daily_quality(snapshot.read("clean_calidad"))
+def publish_all(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """Publish in this session the views over whichever clean tables a warehouse has, and return them by name."""
+    views = {
+        "v_clean_preview": (publish_provider_preview, "clean_staging"),
+        "v_clean_calidad_preview": (publish_sample_preview, "clean_calidad"),
+        "v_clean_calidad_agg": (publish_daily_quality, "clean_calidad"),
+    }
+    return {name: view(snapshot.read(table)) for name, (view, table) in views.items() if table in snapshot.tables}
+
+
+def export(snapshot: Snapshot, folder: str, names: Sequence[str] = ()) -> None:
+    """Write the named tables and views, or all, as ``<folder>/<name>.parquet``, for tools outside Spark.
+
+    All are of one commit. An unknown name raises FileNotFoundError, and one that the folder has FileExistsError.
+    """
+    views = publish_all(snapshot)
+    chosen = names or [*snapshot.tables, *views]
+    export_tables({name: views[name] if name in views else snapshot.read(name) for name in chosen}, folder)

@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Parsing text is slow for its size, so a table of a few megabytes is worth a scan task per row group.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A table has a folder per month; listing a few hundred takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Value counts compress so well that the default of 1 MB puts 100,000 rows of a window into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One application, one session: a class loader per session would only slow down compiling generated code.
@@ -79,14 +83,14 @@ def measure(df: DataFrame, aggregate: Column) -> Any:
     return df.agg(aggregate).collect()[0][0]
 
 
-def land(df: DataFrame, label: str) -> DataFrame:
+def land(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 
     Loops use this instead of ``pin``: a checkpoint inherits the size estimate of its plan, and that
-    estimate multiplies with every join of every pass.
+    estimate multiplies with every join of every pass. A filter on ``partition_by`` reads only its own files.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     landed = df.sparkSession.read.schema(df.schema).parquet(path)
     _pinned.add(landed)
     return landed

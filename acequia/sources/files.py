@@ -6,6 +6,9 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from acequia.runtime import measure
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,31 +22,23 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toString())
 
 
-def require(spark: SparkSession, path: str) -> None:
-    """Raise FileNotFoundError unless the file or folder exists."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
+    return system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def require(spark: SparkSession, path: str) -> None:
+    """Raise FileNotFoundError unless the file or folder exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is modified or changes in size."""
+    """Text that changes with the name, size or time of the file, or of any below the folder. No content is read."""
     require(spark, path)
-    system, location = _locate(spark, path)
-    return f"{path} {total_bytes(spark, path)} {system.getFileStatus(location).getModificationTime()}"
-
-
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that a glob pattern matches."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return f"{path} {measure(listing, F.bit_xor(F.xxhash64('path', 'length', 'modificationTime')))}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

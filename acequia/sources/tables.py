@@ -1,14 +1,15 @@
-"""Input tables: ``<folder>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""Data folders: each table is ``<folder>/<name>.parquet``, a Parquet file or a folder of them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from acequia.schemas import DECLARED
 from acequia.sources import files
 
 MIB = 1024 * 1024
-ROW_IDS = ("seq", "file_id", "pull_id", "page_offset")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,38 +17,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Deal a table of a few megabytes, which is one scan task but many rows, over all cores.
-
-    Larger tables have enough scan tasks of their own and are not shuffled.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if not MIB // 2 < files.total_bytes(table.sparkSession, path) < 2 * MIB * cores:
-        return table
-    return table.repartition(cores, *[name for name in ROW_IDS if name in table.columns])
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table. Ask to ``spread`` it ahead of heavy parsing."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table. One that is not there raises FileNotFoundError."""
     path = table_path(data_dir, name)
     files.require(spark, path)
-    table = spark.read.parquet(path)
-    return spread_if_small(table, path) if spread else table
+    return spark.read.parquet(path)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables, by name."""
-    return {name: read_table(spark, data_dir, name, spread) for name in names}
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False, batch_bytes: int | None = None
-) -> DataFrame:
+def export_tables(tables: Mapping[str, DataFrame], data_dir: str) -> None:
+    """Write tables under their names, as plain Parquet folders that any tool can open. None is ever replaced."""
+    for name, table in tables.items():
+        if files.exists(table.sparkSession, table_path(data_dir, name)):
+            raise FileExistsError(table_path(data_dir, name))
+    for name, table in tables.items():
+        table.write.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, by default 128 MiB per core at a time."""
-    path = table_path(data_dir, name)
-    files.require(spark, path)
+    files.require(spark, table_path(data_dir, name))
     batch_bytes = batch_bytes or 128 * MIB * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(DECLARED[name]).option("maxBytesPerTrigger", batch_bytes)
     # As a glob the path may name a single file; a plain path would have to be a folder.
-    stream = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return spread_if_small(stream, path) if spread else stream
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

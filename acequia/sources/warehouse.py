@@ -13,31 +13,51 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from acequia.operators.dedupe import Reduction
 from acequia.runtime import literal_table, scratch_path
 from acequia.sources import files
 
 log = logging.getLogger(__name__)
 
 WHOLE_TABLE = "all"
+
+# Appends are compacted only once a table or partition has more folders than this.
+LOOSE_FOLDERS = 8
+
+# The rows in each folder of each partition, oldest folder first.
+Folders = dict[str, dict[str, int]]
+
 _commit_lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Partitions by an integer SQL expression of a date, such as its year, and the order of rows within a file."""
+
+    partition: str
+    order: Sequence[str] = ()
+
+    def touched(self) -> Column:
+        """Aggregate: the partitions that the rows belong to. The calendar bounds their number."""
+        return F.collect_set(F.expr(self.partition))
+
+
 class Snapshot:
     """The tables and notes of a warehouse as one commit left them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        latest = files.last_match(spark, f"{root}/commits/*.json")
-        state = json.loads(files.read_text(spark, latest)) if latest else {}
-        self.version: int = state.get("version", 0)
+        self.spark, self.root, self.version = spark, root, _latest_version(spark, root)
+        state = json.loads(files.read_text(spark, _commit_path(root, self.version))) if self.version else {}
         self.tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
 
@@ -46,9 +66,10 @@ class Snapshot:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def row_count(self, name: str) -> int:
-        """A table's rows. Only a partitioned table has to be counted."""
-        rows = self.tables[name]["rows"]
-        return self.read(name).count() if rows is None else rows
+        """A table's rows, from the commit. Only a table that is reduced on reading has to be counted."""
+        if self.tables[name]["reduction"]:
+            return self.read(name).count()
+        return _rows_in(self.tables[name]["folders"])
 
     def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
@@ -59,74 +80,88 @@ class Snapshot:
         return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
     def read(
-        self, name: str, if_absent: StructType | str | None = None, partitions: Collection[int] | None = None
+        self,
+        name: str,
+        if_absent: StructType | str | None = None,
+        partitions: Collection[int] | None = None,
+        reduced: bool = True,
     ) -> DataFrame:
-        """Read a table. One that does not exist yet is empty, with the schema ``if_absent``."""
+        """Read a table. One that does not exist yet is empty, with the schema ``if_absent``.
+
+        The additions to a table that is kept by ``Transaction.fold`` are combined, unless ``reduced`` is off.
+        """
         schema = self.schema(name) if name in self.tables else if_absent
         if schema is None:
             raise FileNotFoundError(f"No table {name} in {self.root}")
         folders = self.folders(name, partitions)
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._scan(name, folders, reduced) if folders else literal_table(self.spark, [], schema)
+
+    def _scan(self, name: str, folders: Sequence[str], reduced: bool = True) -> DataFrame:
+        rows, reduction = self.spark.read.schema(self.schema(name)).parquet(*folders), self.tables[name]["reduction"]
+        return Reduction(**reduction)(rows) if reduced and reduction and len(folders) > 1 else rows
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; nobody else sees them before the commit."""
 
-    def _set(self, name: str, schema: StructType, folders: dict[str, list[str]], rows: int | None) -> None:
-        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": folders, "rows": rows}
-
-    def _write(self, name: str, df: DataFrame) -> tuple[str, int]:
-        folder = _new_folder(name)
-        df.write.parquet(f"{self.root}/{folder}")
-        rows = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").count()
-        log.info("%s: wrote %d rows of %d columns", name, rows, len(df.columns))
-        return folder, rows
+    def _set(self, name: str, schema: StructType, folders: Folders, reduction: dict | None = None) -> None:
+        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": folders, "reduction": reduction}
+
+    def _write(self, name: str, df: DataFrame, layout: Layout | None = None) -> Folders:
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        path = f"{self.root}/{folder}"
+        if layout:
+            # Rebalancing makes few files per partition, yet spreads a large partition over several tasks.
+            df = df.withColumn("part", F.expr(layout.partition)).hint("rebalance", "part")
+            df.sortWithinPartitions("part", *layout.order).write.partitionBy("part").parquet(path)
+            counts = self.spark.read.schema(df.schema).parquet(path).groupBy("part").count().collect()
+            written = {str(part): {f"{folder}/part={part:d}": rows} for part, rows in counts}
+        else:
+            df.write.parquet(path)
+            written = {WHOLE_TABLE: {folder: self.spark.read.schema(df.schema).parquet(path).count()}}
+        log.info("%s: wrote %d rows", name, _rows_in(written))
+        return written
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Create an empty table unless it exists."""
         if name not in self.tables:
-            self._set(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {}, 0)
+            self._set(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
 
     def add_columns(self, name: str, schema: StructType) -> None:
         """Widen a table by the columns it lacks. Stored rows read them as null; no file is rewritten."""
-        current = self.schema(name)
+        current, table = self.schema(name), self.tables[name]
         added = [field for field in schema if field.name not in current.names]
-        self._set(name, StructType([*current, *added]), self.tables[name]["folders"], self.tables[name]["rows"])
+        self._set(name, StructType([*current, *added]), table["folders"], table["reduction"])
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> int:
         """Replace a table's rows and columns. Returns the rows written."""
-        folder, rows = self._write(name, df)
-        self._set(name, df.schema, {WHOLE_TABLE: [folder]}, rows)
-        return rows
+        self._set(name, df.schema, self._write(name, df, layout))
+        log.info("%s: now has %d rows of %d columns", name, self.row_count(name), len(df.columns))
+        return self.row_count(name)
 
-    def append(self, name: str, df: DataFrame) -> int:
-        """Add rows, matching columns by name and creating the table if needed. Returns the rows written."""
+    def append(self, name: str, df: DataFrame, layout: Layout | None = None) -> int:
+        """Add rows, matching columns by name and creating the table if needed. Returns the rows added."""
         self.create(name, df.schema)
-        schema, stored = self.schema(name), self.tables[name]["folders"]
-        folder, rows = self._write(name, df.select(*schema.names).to(schema))
-        if rows:
-            folders = stored | {WHOLE_TABLE: [*stored.get(WHOLE_TABLE, []), folder]}
-            self._set(name, schema, folders, self.row_count(name) + rows)
-        return rows
-
-    def write_partitions(
-        self, name: str, df: DataFrame, partitioning: str, partitions: Collection[int], append: bool = False
-    ) -> None:
-        """Replace, or add to, some partitions of a table and leave the others as they are.
-
-        ``partitioning`` is an integer SQL expression, and ``partitions`` are its values in ``df``.
-        """
-        self.create(name, df.schema)
-        stored = self.tables[name]["folders"]
-        # Ranges make few files per partition, yet spread a large partition over several tasks.
-        arranged = df.withColumn("part", F.expr(partitioning)).repartitionByRange("part", F.xxhash64(*df.columns))
-        folder = _new_folder(name)
-        arranged.write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        kept = stored if append else {}
-        written = {str(part): [*kept.get(str(part), []), f"{folder}/part={part}"] for part in partitions}
-        self._set(name, df.schema, stored | written, None)
+        schema, folders = self.schema(name), dict(self.tables[name]["folders"])
+        written = self._write(name, df.select(*schema.names).to(schema), layout)
+        for partition, added in written.items():
+            if any(added.values()):
+                folders[partition] = self._compacted(name, folders.get(partition, {}) | added)
+        self.tables[name] = self.tables[name] | {"folders": folders}
+        return _rows_in(written)
+
+    def fold(self, name: str, df: DataFrame, reduction: Reduction) -> None:
+        """Keep a table at one row per key without reading it: rows are reduced, appended, and combined on reading."""
+        rows = reduction(df)
+        self.create(name, rows.schema)
+        self.tables[name] = self.tables[name] | {"reduction": asdict(reduction)}
+        self.append(name, rows)
+
+    def _compacted(self, name: str, folders: dict[str, int]) -> dict[str, int]:
+        if not (overdue := _overdue(folders)):
+            return folders
+        merged = self._write(name, self._scan(name, [f"{self.root}/{folder}" for folder in overdue]))
+        return {folder: rows for folder, rows in folders.items() if folder not in overdue} | merged[WHOLE_TABLE]
 
 
 class Warehouse:
@@ -144,10 +179,10 @@ class Warehouse:
         """Read a published table."""
         return self.snapshot().read(name, if_absent)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table and return it as stored."""
         with self.transaction() as transaction:
-            transaction.replace(name, df)
+            transaction.replace(name, df, layout)
         return transaction.read(name)
 
     @contextmanager
@@ -161,16 +196,40 @@ class Warehouse:
         with _commit_lock:
             latest = self.snapshot()
             state = {
-                "version": latest.version + 1,
                 "tables": _apply_changes(latest.tables, tables, transaction.tables),
                 "notes": _apply_changes(latest.notes, notes, transaction.notes),
             }
-            path = f"{self.root}/commits/{state['version']:012d}.json"
-            files.publish_text(self.spark, path, json.dumps(state))
+            files.publish_text(self.spark, _commit_path(self.root, latest.version + 1), json.dumps(state))
+
+
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/commits/{version:012d}.json"
+
+
+def _latest_version(spark: SparkSession, root: str) -> int:
+    """Commits are numbered from 1 without gaps, so doubling and bisection find the last in a few look-ups."""
+
+    def absent(version: int) -> bool:
+        return not files.exists(spark, _commit_path(root, version))
+
+    beyond = 1
+    while not absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+
+
+def _rows_in(folders: Folders) -> int:
+    return sum(sum(partition.values()) for partition in folders.values())
+
 
+def _overdue(folders: Mapping[str, int]) -> list[str]:
+    """The folders to rewrite as one: the oldest that has been outgrown by all later ones together, and those.
 
-def _new_folder(table: str) -> str:
-    return f"tables/{table}/{uuid.uuid4().hex}"
+    A row is thus rewritten only when the rows around it double, and the number of folders stays logarithmic.
+    """
+    sizes = list(folders.values())
+    outgrown = [place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])]
+    return list(folders)[outgrown[0] :] if outgrown and len(folders) > LOOSE_FOLDERS else []
 
 
 def _apply_changes(latest: dict, before: dict, after: dict) -> dict:

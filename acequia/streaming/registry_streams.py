@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acequia.operators.dedupe import keep_first
+from acequia.operators.dedupe import Reduction
 from acequia.operators.skew import attach
 from acequia.plans import facts, providers, timelines
 from acequia.runtime import pin
@@ -16,7 +16,17 @@ from acequia.sources.csv_files import piece_rows
 from acequia.sources.csv_pieces import PIECE_RECORDS, content_pieces
 from acequia.sources.tables import read_table, stream_table
 from acequia.sources.warehouse import Transaction, Warehouse
-from acequia.streaming.sink import fold_in, hash_buckets, run_stream
+from acequia.streaming.sink import run_stream
+
+FIRST_DELIVERED = Reduction(PROVIDER_KEY, ["file_id", "record_no"])
+LATEST_VERSION = Reduction(
+    ["provider_id"], ["-unix_date(last_load)"], {"first_load": "min(first_load)", "versions": "sum(versions)"}
+)
+LATEST_REPORT = Reduction(
+    ["provider_id", "servicio"],
+    ["-unix_date(fecha)", "load_date", "estado is null", "estado"],
+    {"reports": "sum(reports)"},
+)
 
 
 def merge_deliveries(tx: Transaction, deliveries: DataFrame) -> None:
@@ -24,46 +34,29 @@ def merge_deliveries(tx: Transaction, deliveries: DataFrame) -> None:
     pieces = content_pieces(deliveries.select("file_id", "content"))
     # Only the order of a file's records matters here, so their numbers may have gaps.
     records = piece_rows(pieces, REGISTRY_COLUMNS, F.col("piece_no") * PIECE_RECORDS)
-    fold_in(
-        tx,
-        "registry_arrivals",
-        providers.tidy_rows(records),
-        hash_buckets(tx, "registry_arrivals", PROVIDER_KEY),
-        lambda rows: keep_first(rows, PROVIDER_KEY, ["file_id", "record_no"]),
-    )
-
-
-def _latest_version(versions: DataFrame) -> DataFrame:
-    newest = [-F.unix_date("last_load")]
-    return keep_first(versions, ["provider_id"], newest, first_load=F.min("first_load"), versions=F.sum("versions"))
+    tx.fold("registry_arrivals", providers.tidy_rows(records), FIRST_DELIVERED)
 
 
 def merge_versions(tx: Transaction, staged: DataFrame) -> None:
     """Merge staged providers into ``current_providers``. An older version never overwrites a newer one."""
     history = {"first_load": F.col("load_date"), "last_load": F.col("load_date"), "versions": F.lit(1)}
     versions = facts.provider_versions(staged).withColumns(history).drop("load_date")
-    buckets = hash_buckets(tx, "current_providers", ["provider_id"])
-    fold_in(tx, "current_providers", versions, buckets, _latest_version)
-
-
-def _latest_report(reports: DataFrame) -> DataFrame:
-    order = [-F.unix_date("fecha"), "load_date", F.isnull("estado"), "estado"]
-    return keep_first(reports, ["provider_id", "servicio"], order, reports=F.sum("reports"))
+    tx.fold("current_providers", versions, LATEST_VERSION)
 
 
 def merge_reports(tx: Transaction, staged: DataFrame, known: DataFrame) -> None:
     """Merge reports on ``known`` providers into ``service_status``; the rest go to ``quarantine_reports``."""
-    tx.append("quarantine_reports", attach(staged, known, ["provider_id"], "left_anti"))
-    accepted = facts.service_reports(attach(staged, known, ["provider_id"], "left_semi"))
-    buckets = hash_buckets(tx, "service_status", ["provider_id", "servicio"])
-    fold_in(tx, "service_status", accepted.withColumn("reports", F.lit(1)), buckets, _latest_report)
+    named = pin(attach(known.select("provider_id"), staged.select("provider_id").distinct(), ["provider_id"], "inner"))
+    tx.append("quarantine_reports", attach(staged, named, ["provider_id"], "left_anti"))
+    accepted = facts.service_reports(attach(staged, named, ["provider_id"], "left_semi"))
+    tx.fold("service_status", accepted.withColumn("reports", F.lit(1)), LATEST_REPORT)
 
 
 def stream_registry_arrivals(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a consolidated provider table current as registry files are delivered."""
-    stream = stream_table(spark, data_dir, "registry_files", spread=True)
+    stream = stream_table(spark, data_dir, "registry_files")
     return run_stream(stream, Warehouse(spark, root), "registry_arrivals", merge_deliveries, every).drop("record_no")
 
 

@@ -1,25 +1,22 @@
 """Applying a stream to warehouse tables exactly once.
 
-Readings arrive years late and must still count, so there are no watermarks. The stored table is the state:
-each micro-batch is merged into it by a rule that does not care about order, and only the partitions that the
-batch touches are read and rewritten.
+Readings arrive years late and must still count, so there are no watermarks. The stored table is the only state.
+Each micro-batch appends its own reduced rows, and a rule that does not care about order combines them on reading
+(``Transaction.fold``), so a batch costs what its rows cost however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from acequia.runtime import literal_table, measure, pin
+from acequia.runtime import literal_table
 from acequia.sources.warehouse import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
-MAX_PARTITION_FOLDERS = 64
-
 
 def apply_once(warehouse: Warehouse, name: str, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Commit a micro-batch's changes together with its id. A batch that is replayed is skipped."""
@@ -34,11 +31,11 @@ def run_stream(
 ) -> DataFrame:
     """Process what has arrived since the last run, and return the table that ``handle`` keeps current.
 
-    Given ``every``, such as ``"5 minutes"``, keep polling at that interval until the query is stopped.
+    Given ``every``, such as ``"5 minutes"``, keep polling at that interval until the query is stopped. The stream
+    must not keep state in Spark, since a replayed batch is not computed.
     """
     query = (
         stream.writeStream.foreachBatch(partial(apply_once, warehouse, table, handle))
-        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{table}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -52,51 +49,3 @@ def run_stream(
             # Nothing has arrived yet. An empty batch creates the tables.
             handle(tx, literal_table(warehouse.spark, [], stream.schema))
     return tx.read(table)
-
-
-def hash_buckets(tx: Transaction, table: str, keys: Sequence[str]) -> str:
-    """A partitioning by key hash: one bucket per core of the cluster that first wrote the table."""
-    buckets = tx.notes.setdefault(f"buckets/{table}", tx.spark.sparkContext.defaultParallelism)
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-
-
-def touched_partitions(batch: DataFrame, partitioning: str) -> tuple[DataFrame, list[int]]:
-    """The batch, computed once, and the partitions that its rows belong to."""
-    batch = pin(batch)
-    return batch, measure(batch, F.collect_set(F.expr(partitioning)))
-
-
-def append(tx: Transaction, table: str, rows: DataFrame, partitioning: str) -> None:
-    """Add rows to their partitions. A partition that has gathered too many folders is rewritten as one."""
-    tx.create(table, rows.schema)
-    rows, partitions = touched_partitions(rows, partitioning)
-    if partitions:
-        tx.write_partitions(table, rows, partitioning, partitions, append=True)
-    if scattered := [part for part in partitions if len(tx.folders(table, [part])) > MAX_PARTITION_FOLDERS]:
-        tx.write_partitions(table, tx.read(table, partitions=scattered), partitioning, scattered)
-
-
-def merge(
-    tx: Transaction,
-    table: str,
-    batch: DataFrame,
-    partitioning: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Replace the partitions that a batch touches by ``combine(stored, batch)``, and return their rows."""
-    tx.create(table, batch.schema)
-    batch, partitions = touched_partitions(batch, partitioning)
-    if partitions:
-        tx.write_partitions(table, combine(tx.read(table, partitions=partitions), batch), partitioning, partitions)
-    return tx.read(table, partitions=partitions)
-
-
-def fold_in(
-    tx: Transaction, table: str, rows: DataFrame, partitioning: str, reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``merge`` for a ``reduce`` to one row per key that gives the same whether applied at once or in parts."""
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return reduce(stored.unionByName(batch)) if tx.folders(table) else batch
-
-    return merge(tx, table, reduce(rows), partitioning, combine)

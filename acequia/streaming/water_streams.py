@@ -14,31 +14,28 @@ from acequia.functions.text import all_of
 from acequia.operators import checks
 from acequia.operators.aggregates import median_and_mode
 from acequia.operators.cleaning import filter_date_range
-from acequia.operators.dedupe import keep_first
-from acequia.operators.loads import upsert
+from acequia.operators.dedupe import Reduction
 from acequia.operators.skew import attach
 from acequia.plans import dimensions, facts, quality, samples
-from acequia.runtime import pin
+from acequia.runtime import measure, pin
 from acequia.schemas import GEO, QUALITY_FACT_KEY, SAMPLE_KEY
 from acequia.sources.tables import read_table, stream_table
 from acequia.sources.warehouse import Transaction, Warehouse
-from acequia.streaming.sink import append, fold_in, hash_buckets, merge, run_stream, touched_partitions
+from acequia.streaming.sink import run_stream
 
 DAY = [*GEO, "fecha", "parametro"]
 LATE_AFTER_DAYS = 31
 
+FIRST_ARRIVAL = Reduction(SAMPLE_KEY, ["seq"])
+PARAMETER_TOTALS = Reduction(
+    [*GEO, "parametro"],
+    totals={"fecha": "max(fecha)", "readings": "sum(readings)"}
+    | {name: f"bool_or({name})" for name in rules.SCORECARD_RANGES},
+)
 
-def _keep_first_arrivals(tx: Transaction, table: str, valid: DataFrame) -> None:
-    """Append unseen samples. A year is rewritten only if one of its samples turns out not to be the first."""
-    by_year, first = "year(fecha_muestra)", partial(keep_first, keys=SAMPLE_KEY, order=["seq"])
-    unseen, years = touched_partitions(first(valid), by_year)
-    if tx.folders(table, years):
-        key = F.struct(*SAMPLE_KEY).alias("key")
-        stored = tx.read(table, partitions=years).select(key, F.col("seq").alias("stored_seq"))
-        compared = pin(unseen.select("*", key).join(stored, "key", "left").drop("key"))
-        fold_in(tx, table, compared.where("seq < stored_seq").drop("stored_seq"), by_year, first)
-        unseen = compared.where("stored_seq is null").drop("stored_seq")
-    append(tx, table, unseen, by_year)
+# Readings are never taken back, so of two versions of a summary the one of more readings is the newer.
+NEWEST_SCORECARD = Reduction(GEO, ["-mediciones"])
+NEWEST_DAY = Reduction(DAY, ["-readings"])
 
 
 def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of: date | Column) -> None:
@@ -47,46 +44,46 @@ def merge_samples(tx: Transaction, staged: DataFrame, catalog: DataFrame, as_of:
     judged = pin(judged.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
     tx.append("quarantine_arrivals", judged.where("reason is not null").select("raw.*", "reason"))
     valid = samples.plausible(judged.where("reason is null")).drop("raw", "reason", "implausible")
-    _keep_first_arrivals(tx, "current_samples", valid)
+    tx.fold("current_samples", valid, FIRST_ARRIVAL)
 
 
-def _parameter_totals(parts: DataFrame) -> DataFrame:
-    alerts = [F.bool_or(name).alias(name) for name in rules.SCORECARD_RANGES]
-    figures = F.max("fecha").alias("fecha"), F.sum("readings").alias("readings")
-    return parts.groupBy(*GEO, "parametro").agg(*figures, *alerts)
+def _with_earlier_rows(
+    tx: Transaction, table: str, arrived: DataFrame, keys: list[str], partitions: list[int] | None = None
+) -> DataFrame:
+    """The arrived rows and the stored ones that share their keys, which are picked out ahead of any shuffle."""
+    if not tx.folders(table, partitions):
+        return arrived
+    stored = tx.read(table, partitions=partitions, reduced=False)
+    return attach(stored, arrived.select(*keys).distinct(), keys, "left_semi").unionByName(arrived)
 
 
 def merge_scorecard(tx: Transaction, staged: DataFrame) -> None:
     """Add readings to the totals per place and parameter, and upsert the scorecard of the places they name."""
     parameter = F.upper("parametro")
-    alerts = {name: rule.broken(parameter, "valor") for name, rule in rules.SCORECARD_RANGES.items()}
-    readings = facts.readings(staged).withColumns({"readings": F.lit(1), **alerts})
-    buckets = hash_buckets(tx, "current_scorecard", GEO)
-    totals = fold_in(tx, "parameter_totals", readings, buckets, _parameter_totals)
-    changed = totals.join(readings.select(*GEO).distinct(), GEO, "left_semi").groupBy(*GEO).agg(
+    alerts = [rule.broken(parameter, "valor").alias(name) for name, rule in rules.SCORECARD_RANGES.items()]
+    readings = facts.readings(staged).select(*GEO, "parametro", "fecha", F.lit(1).alias("readings"), *alerts)
+    arrived = pin(PARAMETER_TOTALS(readings))
+    changed = PARAMETER_TOTALS(_with_earlier_rows(tx, "parameter_totals", arrived, GEO)).groupBy(*GEO).agg(
         F.max("fecha").alias("fecha_ult_muestra"),
         *dimensions.range_statuses(parameter),
         F.sum("readings").alias("mediciones"),
         F.count("*").alias("parametros_distintos"),
     )
-    merge(tx, "current_scorecard", changed, buckets, partial(upsert, keys=GEO, check_keys=False))
+    tx.fold("current_scorecard", changed, NEWEST_SCORECARD)
+    tx.fold("parameter_totals", arrived, PARAMETER_TOTALS)
 
 
 def revise_days(tx: Transaction, staged: DataFrame, as_of: date | Column) -> None:
     """Add readings to ``daily_readings`` and recompute, in ``daily_quality``, the days that they belong to.
 
-    An exact median cannot be updated from an earlier median, which is why the readings are kept.
+    An exact median cannot be updated from an earlier median, which is why the readings are kept, by month.
     """
     dated = filter_date_range(staged.dropna(subset=DAY), "fecha", rules.EARLIEST_SAMPLE, as_of)
-    finite = F.when(is_finite("valor"), F.col("valor")).alias("valor")
-    arrived, years = touched_partitions(dated.select(*DAY, finite, "unidad"), "year(fecha)")
-    affected = arrived
-    if tx.folders("daily_readings", years):
-        earlier = tx.read("daily_readings", partitions=years)
-        affected = attach(earlier, arrived.select(*DAY).distinct(), DAY, "left_semi").unionByName(arrived)
-    append(tx, "daily_readings", arrived, "year(fecha)")
+    arrived = pin(dated.select(*DAY, F.when(is_finite("valor"), F.col("valor")).alias("valor"), "unidad"))
+    affected = _with_earlier_rows(tx, "daily_readings", arrived, DAY, measure(arrived, facts.BY_MONTH.touched()))
     revised = median_and_mode(affected, DAY, "valor", "unidad").toDF(*DAY, "readings", "valor_mediana", "unidad_moda")
-    merge(tx, "daily_quality", revised, "year(fecha)", partial(upsert, keys=DAY, check_keys=False))
+    tx.fold("daily_quality", revised, NEWEST_DAY)
+    tx.append("daily_readings", arrived, facts.BY_MONTH)
 
 
 def load_verdicts(staged: DataFrame) -> DataFrame:
@@ -102,6 +99,13 @@ def load_verdicts(staged: DataFrame) -> DataFrame:
     return staged.groupBy("load_date").agg(F.count("*").alias("row_count"), *counts).withColumn("passed", passed)
 
 
+def merge_verdicts(tx: Transaction, staged: DataFrame) -> None:
+    """Add the counts of some readings to ``load_checks``. A load has passed if all of its parts have."""
+    verdicts = load_verdicts(staged)
+    sums = {name: f"sum({name})" for name in verdicts.drop("load_date", "passed").columns}
+    tx.fold("load_checks", verdicts, Reduction(["load_date"], totals=sums | {"passed": "bool_and(passed)"}))
+
+
 def stream_clean_samples(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +116,7 @@ def stream_clean_samples(
 ) -> DataFrame:
     """Type, validate and deduplicate samples as they arrive. Nothing is imputed, and nothing is too late."""
     handle = partial(merge_samples, catalog=read_table(spark, data_dir, "cat_departamentos"), as_of=as_of)
-    stream = stream_table(spark, data_dir, "stg_new", spread=True)
+    stream = stream_table(spark, data_dir, "stg_new")
     return run_stream(stream, Warehouse(spark, root), "current_samples", handle, every)
 
 
@@ -140,11 +144,6 @@ def stream_daily_quality(
 def stream_load_checks(
     spark: SparkSession, data_dir: str, *, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a verdict per load. There is one row per load date, so Spark's own state store holds the counts."""
-    verdicts = load_verdicts(stream_table(spark, data_dir, "fact_calidad_stage"))
-
-    def store(tx: Transaction, changed: DataFrame) -> None:
-        stored = tx.read("load_checks", if_absent=changed.schema)
-        tx.replace("load_checks", upsert(stored, changed, ["load_date"], check_keys=False))
-
-    return run_stream(verdicts, Warehouse(spark, root), "load_checks", store, every)
+    """Run the quality checks on readings as they arrive, and keep a verdict per load."""
+    stream = stream_table(spark, data_dir, "fact_calidad_stage")
+    return run_stream(stream, Warehouse(spark, root), "load_checks", merge_verdicts, every)

@@ -1,5 +1,6 @@
 """The command line, end to end. The providers and samples are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from acequia.cli import main
@@ -9,7 +10,7 @@ REGISTRY = "NIT,Nombre,Departamento Prestación,Municipio Prestación,Servicio\n
 SAMPLES = "Departamento,Municipio,Fecha,Propiedad observada,Resultado\nNariño,Pasto,1/5/2019,pH,7\nMeta,Lejos,x,pH,9\n"
 
 
-def test_refresh_then_check(warehouse, tmp_path):
+def test_refresh_then_check_and_export(warehouse, tmp_path):
     (tmp_path / "registry.csv").write_text(REGISTRY, encoding="latin-1")
     (tmp_path / "samples.csv").write_text(SAMPLES, encoding="utf-8")
     where = ["--warehouse", warehouse.root]
@@ -20,6 +21,14 @@ def test_refresh_then_check(warehouse, tmp_path):
     assert_rows(warehouse.read("dim_geo"), [("NARINO", "PASTO")])
     assert main(["check", *where]) == 0
     assert main(["check", *where, "--as-of", "2018-01-01"]) == 1
+    assert main([*refresh, f"{tmp_path}/samples.csv", "--require-api"]) == 2
+
+    export = ["export", *where, "--output", f"{tmp_path}/shared"]
+    assert [main([*export, "no_such_table"]), main(export), main([*export, "dim_geo"])] == [2, 0, 2]
+    exported = {path.stem: pq.read_table(path) for path in (tmp_path / "shared").iterdir()}
+    assert exported.keys() > warehouse.snapshot().tables.keys()
+    assert exported["dim_geo"].to_pylist() == [{"departamento": "NARINO", "municipio": "PASTO"}]
+    assert exported["v_clean_calidad_agg"]["valor_mediana"].to_pylist() == [7.0]
 
 
 def test_profile_of_a_csv_file(spark, tmp_path):

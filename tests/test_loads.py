@@ -1,5 +1,6 @@
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, permutations
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from acequia.operators import loads
 from acequia.plans import daily_facts, daily_facts_sql, dimensions, facts, facts_sql
 from acequia.plans.steps import load_steps, load_steps_sql
 from acequia.runtime import literal_table
-from tests.odd_rows import FIRST_LOAD, READING
+from tests.odd_rows import FIRST_LOAD, LAST_LOAD, PROVIDER, READING
 from tests.support import assert_matches_sql, assert_rows, load, write_tables
 
 FLAGGED = "key int, note string, flag boolean"
@@ -132,3 +133,35 @@ def test_publishing_dimensions_again_changes_nothing(spark, odd_tables, warehous
         assert_rows(job(spark, odd_tables, root=warehouse.root), job(spark, odd_tables, root=warehouse.root))
     places = dimensions.dim_geo(spark, odd_tables, root=warehouse.root)
     assert_rows(dimensions.dim_geo(spark, odd_tables, root=warehouse.root), places.withColumn("is_new", F.lit(False)))
+
+
+@pytest.mark.parametrize("jobs", list(permutations([daily_facts.fact_servicio, facts.load_model])))
+def test_the_daily_status_and_a_staged_load_of_that_day_are_both_stored(spark, tmp_path, warehouse, jobs):
+    today = {"load_date": LAST_LOAD}
+    folder = write_tables(
+        tmp_path,
+        stg_old=[PROVIDER | {"seq": 1, "nit": "registered"}],
+        dim_prestador_stage=[today | {"provider_id": "staged"}],
+        fact_servicio_stage=[today | {"provider_id": "staged"}],
+        fact_calidad_stage=[READING | today],
+    )
+    for job in jobs:
+        job(spark, folder, root=warehouse.root)
+    for name in ("dim_prestador", "fact_servicio"):
+        assert_rows(warehouse.read(name).select("provider_id"), [("registered",), ("staged",)])
+    assert warehouse.read("fact_calidad").count() == 1
+
+
+def test_a_batch_reads_only_the_stored_files_of_its_months(spark, tmp_path, warehouse):
+    def load_days(name, *days):
+        folder = write_tables(tmp_path / name, fact_calidad_stage=[READING | {"fecha": day} for day in days])
+        facts.load_fact_calidad(spark, folder, root=warehouse.root)
+
+    load_days("first", date(2023, 4, 30), date(2023, 5, 1))
+    (april,) = warehouse.snapshot().folders("fact_calidad", [202304])
+    for file in Path(april).glob("*.parquet"):
+        # Damaged on purpose, so that reading it would fail the next load.
+        file.write_bytes(b"not Parquet")
+    load_days("second", date(2023, 5, 1), date(2023, 5, 2))
+    may = warehouse.snapshot().read("fact_calidad", partitions=[202305]).orderBy("id")
+    assert [row.fecha.day for row in may.collect()] == [1, 2]

@@ -8,16 +8,16 @@ from acequia import rules
 from acequia.plans import parameters, providers, samples
 from acequia.plans.steps import sample_steps
 from acequia.sources.csv_files import read_csv
-from tests.support import plan_of
+from tests.support import data_folder, plan_of
 
 
 def nodes(df, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan_of(df), re.MULTILINE))
 
 
-@pytest.fixture
-def measured(spark, tables):
-    return samples.measured(*samples.read_inputs(spark, tables), rules.SNAPSHOT_DATE)
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def measured(spark, request):
+    return samples.measured(*samples.read_inputs(spark, data_folder(request.param)), rules.SNAPSHOT_DATE)
 
 
 def test_samples_are_typed_checked_and_deduplicated_in_one_shuffle(measured):
@@ -47,3 +47,11 @@ def test_small_files_are_read_without_a_shuffle(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a\n1\n")
     rows = read_csv(spark, str(tmp_path), ["a"], id_pattern=r"(\d+)")
     assert nodes(rows, "Exchange") == 0 and plan_of(rows).count("ISO-8859-1") == 1
+
+
+def test_a_date_filter_skips_the_clean_samples_of_other_years(spark, tables):
+    stored = samples.clean_calidad(spark, tables)
+    june = stored.where("fecha_muestra BETWEEN '2019-06-01' AND '2019-06-30'")
+    found = len(june.collect())
+    scanned = june._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < found < scanned == stored.where("year(fecha_muestra) = 2019").count() < stored.count() / 5

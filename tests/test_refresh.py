@@ -1,3 +1,5 @@
+import json
+import os
 from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import date
@@ -9,6 +11,7 @@ from acequia.operators.checks import QualityError
 from acequia.plans import dimensions_sql, providers_sql, refresh, samples_sql, staging
 from acequia.sources.tables import table_path
 from tests import brute_force
+from tests.odd_rows import PROVIDER
 from tests.support import assert_rows, duck, load, write_tables
 
 
@@ -63,7 +66,7 @@ def daily(warehouse, odd_tables):
     return refresh.Refresh(warehouse, sources, rules.SNAPSHOT_DATE, ["MARUNAL"])
 
 
-def test_a_refresh_fills_all_nine_tables(spark, odd_tables, restaged):
+def test_a_refresh_fills_all_nine_tables(spark, odd_tables, restaged, warehouse):
     statements = {
         **{name: f"FROM {name}" for name in staging.STAGED_COLUMNS},
         "clean_staging": providers_sql.CONSOLIDATED_PROVIDERS,
@@ -74,7 +77,10 @@ def test_a_refresh_fills_all_nine_tables(spark, odd_tables, restaged):
         "dim_calidad_geo": dimensions_sql.QUALITY_SCORECARD,
     }
     expected = [(name, len(duck(restaged).sql(sql).fetchall())) for name, sql in statements.items()]
-    assert_rows(refresh.warehouse_refresh(spark, odd_tables).drop("layer"), expected)
+    assert_rows(refresh.warehouse_refresh(spark, odd_tables, root=warehouse.root).drop("layer"), expected)
+    for name, sql in statements.items():
+        stored = warehouse.read(name).drop("seq")
+        assert_rows(stored, duck(restaged).sql(f"SELECT {', '.join(stored.columns)} FROM ({sql})").fetchall())
 
 
 def test_the_next_run_overwrites_places_it_has_and_keeps_the_rest(spark, odd_tables, restaged):
@@ -106,3 +112,48 @@ def test_a_stage_is_retried_once_and_another_date_starts_afresh(daily):
     assert flaky.run(stop_after="stg_new") == ["stg_api"]
     assert flaky.run(stop_after="stg_old", restart=True) == ["stg_old"]
     assert replace(flaky, as_of=date(2024, 2, 16)).run(stop_after="stg_new") == list(staging.STAGED_COLUMNS)
+
+
+@pytest.fixture(scope="module")
+def two_pulls(tmp_path_factory):
+    """One provider is the second record of the first pull, and with another status the first of the second."""
+    pages = {
+        1: [PROVIDER | {"nombre": "Otra"}, PROVIDER | {"estado": "Suspendida"}],
+        2: [PROVIDER | {"estado": "Activa"}],
+    }
+    request = {"page_offset": 0, "attempt": 1, "page_limit": 5, "http_status": 200}
+    samples = b"departamento,municipio,fecha,propiedad_observada\nD,M,2020-01-01,pH\n"
+    return write_tables(
+        tmp_path_factory.mktemp("pulls"),
+        api_responses=[request | {"pull_id": pull, "body": json.dumps(page)} for pull, page in pages.items()],
+        registry_files=[{"file_id": 1, "file_name": "a.csv", "content": b"nombre\n"}],
+        sample_files=[{"file_id": 1, "file_name": "b.csv", "content": samples}],
+        cat_departamentos=[{"departamento": "D"}],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [refresh.warehouse_refresh, refresh.warehouse_refresh_next_run, refresh.warehouse_refresh_resume]
+)
+def test_the_earlier_pull_wins_whatever_the_record_numbers(spark, two_pulls, warehouse, job):
+    job(spark, two_pulls, root=warehouse.root)
+    for name in ("clean_staging", "dim_prestadores"):
+        assert_rows(warehouse.read(name).select("nombre", "estado"), [("Otra", None), ("Aguas Raras", "SUSPENDIDA")])
+
+
+def test_sources_of_different_kinds_can_be_mixed(daily, two_pulls, warehouse):
+    mixed = daily.sources | {"stg_api": staging.RecordedService(table_path(two_pulls, "api_responses"))}
+    replace(daily, sources=mixed).run(stop_after="clean_staging")
+    assert warehouse.read("clean_staging").where("nombre = 'Otra'").count() == 1
+
+
+def test_an_edit_that_keeps_a_files_size_is_staged_again(daily, tmp_path, warehouse):
+    file = tmp_path / "delivery" / "samples.csv"
+    file.parent.mkdir()
+    edited = replace(daily, sources=daily.sources | {"stg_new": staging.CsvFiles(str(file.parent))})
+    for second, year in enumerate(["2091", "2019"]):
+        file.write_text(f"fecha\n{year}\n")
+        os.utime(file, (second, second))
+        edited.run(stop_after="stg_new")
+        assert_rows(warehouse.read("stg_new").select("fecha"), [(year,)])
+    assert edited.run(stop_after="stg_new") == []

@@ -3,6 +3,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ from acequia import rules
 from acequia.plans import audits_sql, providers_sql
 from acequia.schemas import REGISTRY_COLUMNS
 from acequia.sources.tables import read_table, stream_table
+from acequia.sources.warehouse import Transaction
 from acequia.streaming import registry_streams, registry_streams_sql, sink, water_streams, water_streams_sql
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, duck, load, write_tables
+from tests.support import TABLES, assert_matches_sql, assert_rows, duck, load, write_tables
 
 QUARANTINED = {
     "quarantine_arrivals": f"""
@@ -26,8 +28,9 @@ QUARANTINED = {
 
 def arrivals(source, folder, table, files=2):
     """Copy a data folder, then deliver one table's rows to it in random order, pausing after each file."""
-    shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
-    (folder / f"{table}.parquet").mkdir()
+    (folder / f"{table}.parquet").mkdir(parents=True)
+    for other in set(TABLES) - {table}:
+        shutil.copyfile(f"{source}/{other}.parquet", folder / f"{other}.parquet")
     rows = load(source, table)
     order = random.Random(1).sample(range(len(rows)), len(rows))
     for number in range(files):
@@ -35,6 +38,33 @@ def arrivals(source, folder, table, files=2):
         yield str(folder)
 
 
+def run_with_crashes(job, spark, folders, warehouse, monkeypatch):
+    """Run a job after each arrival. The second time, it first dies before its commit and then right after it."""
+    apply_once = sink.apply_once
+
+    def die_before_the_commit(warehouse, name, handle, batch, batch_id):
+        handle(Transaction(spark, warehouse.root), batch)
+        raise RuntimeError("power cut")
+
+    def die_after_the_commit(*arguments):
+        apply_once(*arguments)
+        raise RuntimeError("power cut")
+
+    for number, folder in enumerate(folders):
+        for crash in (die_before_the_commit, die_after_the_commit) if number == 1 else ():
+            with monkeypatch.context() as patched, pytest.raises(Exception, match="power cut"):
+                patched.setattr(sink, "apply_once", crash)
+                job(spark, folder, root=warehouse.root)
+        result = job(spark, folder, root=warehouse.root)
+    return result
+
+
+def rows_on_disk(warehouse):
+    """The rows in all files that each table ever had."""
+    tables = Path(warehouse.root, "tables").iterdir()
+    return {table.name: sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet")) for table in tables}
+
+
 @pytest.mark.parametrize(
     "job, table, sql",
     [
@@ -47,17 +77,16 @@ def arrivals(source, folder, table, files=2):
     ],
     ids=["samples", "scorecard", "daily", "checks", "providers", "status"],
 )
-def test_order_and_restarts_do_not_matter(spark, odd_tables, tmp_path, warehouse, job, table, sql):
-    for folder in arrivals(odd_tables, tmp_path / "data", table):
-        result = job(spark, folder, root=warehouse.root)
+def test_order_and_crashes_do_not_matter(spark, odd_tables, tmp_path, warehouse, monkeypatch, job, table, sql):
+    result = run_with_crashes(job, spark, arrivals(odd_tables, tmp_path / "data", table), warehouse, monkeypatch)
     assert_matches_sql(result, odd_tables, sql)
     for name in QUARANTINED.keys() & warehouse.snapshot().tables.keys():
         assert_matches_sql(warehouse.read(name), odd_tables, QUARANTINED[name])
 
 
-def test_the_lowest_file_wins_whenever_it_arrives(spark, tables, tmp_path, warehouse):
-    for folder in arrivals(tables, tmp_path / "data", "registry_files", files=3):
-        result = registry_streams.stream_registry_arrivals(spark, folder, root=warehouse.root)
+def test_the_lowest_file_wins_whenever_it_arrives(spark, tables, tmp_path, warehouse, monkeypatch):
+    folders = arrivals(tables, tmp_path / "data", "registry_files", files=3)
+    result = run_with_crashes(registry_streams.stream_registry_arrivals, spark, folders, warehouse, monkeypatch)
     records = list(brute_force.staged_files(load(tables, "registry_files").to_pylist(), REGISTRY_COLUMNS))
     staged = [dict(zip(REGISTRY_COLUMNS, record[2:]), seq=seq) for seq, record in enumerate(records)]
     firsts = duck(write_tables(tmp_path / "staged", stg_old=staged)).sql(
@@ -85,15 +114,21 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(spark, odd_tables, tmp_path,
     assert_matches_sql(run(), odd_tables, registry_streams_sql.CURRENT_PROVIDERS)
 
 
-def test_a_late_reading_rewrites_only_its_year(spark, odd_tables, warehouse):
-    staged = read_table(spark, odd_tables, "fact_calidad_stage")
-    revise = partial(water_streams.revise_days, as_of=rules.SNAPSHOT_DATE)
-    with warehouse.transaction() as tx:
-        revise(tx, staged)
-        before = set(tx.folders("daily_quality"))
-        revise(tx, staged.where("parametro = 'constant'"))
-    (rewritten,) = set(tx.folders("daily_quality")) - before
-    assert rewritten.endswith("part=2023") and len(before) > 1
+@pytest.mark.parametrize("stream", ["providers", "status", "scorecard", "daily"])
+def test_twenty_more_rows_write_no_more_than_twenty(spark, tables, warehouse, stream):
+    known = read_table(spark, tables, "dim_prestador_stage").select("provider_id").distinct()
+    handle, table = {
+        "providers": (registry_streams.merge_versions, "dim_prestador_stage"),
+        "status": (partial(registry_streams.merge_reports, known=known), "fact_servicio_stage"),
+        "scorecard": (water_streams.merge_scorecard, "fact_calidad_stage"),
+        "daily": (partial(water_streams.revise_days, as_of=rules.SNAPSHOT_DATE), "fact_calidad_stage"),
+    }[stream]
+    staged = read_table(spark, tables, table)
+    sink.apply_once(warehouse, stream, handle, staged, 0)
+    before = rows_on_disk(warehouse)
+    sink.apply_once(warehouse, stream, handle, spark.createDataFrame(load(tables, table)[:20]), 1)
+    written = [rows - before[name] for name, rows in rows_on_disk(warehouse).items()]
+    assert 0 < max(written) <= 20 and max(before.values()) > 400
 
 
 def test_samples_that_arrive_in_order_rewrite_nothing(spark, odd_tables, warehouse):
@@ -106,15 +141,6 @@ def test_samples_that_arrive_in_order_rewrite_nothing(spark, odd_tables, warehou
     assert_matches_sql(tx.read("current_samples"), odd_tables, water_streams_sql.CURRENT_SAMPLES)
 
 
-def test_a_partition_with_many_folders_is_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_PARTITION_FOLDERS", 2)
-    with warehouse.transaction() as tx:
-        for number in range(5):
-            sink.append(tx, "numbers", spark.range(number, number + 1), "id % 2")
-    assert [len(tx.folders("numbers", [part])) for part in (0, 1)] == [1, 2]
-    assert_rows(warehouse.read("numbers"), spark.range(5))
-
-
 def test_a_stream_that_has_received_nothing_has_an_empty_table(spark, tmp_path):
     (tmp_path / "fact_calidad_stage.parquet").mkdir()
     for job in (water_streams.stream_daily_quality, water_streams.stream_load_checks):

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from acequia import runtime
+from acequia.operators.dedupe import Reduction
 from acequia.sources.jdbc import Database
-from acequia.sources.warehouse import Warehouse
+from acequia.sources.warehouse import Layout, Warehouse
 from tests.support import assert_rows
 
 
@@ -53,13 +54,32 @@ def test_widening_keeps_rows_and_widening_again_changes_nothing(spark, warehouse
     assert_rows(warehouse.read("a"), [(0, None)])
 
 
-def test_only_the_named_partitions_are_replaced(spark, warehouse):
+def test_appends_and_their_compaction_leave_other_partitions_and_a_large_base_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("acequia.sources.warehouse.LOOSE_FOLDERS", 2)
     with warehouse.transaction() as tx:
-        tx.write_partitions("a", spark.range(4), "id % 2", [0, 1])
-        even = tx.folders("a", [0])
-        tx.write_partitions("a", spark.range(7, 8), "id % 2", [1])
-    assert warehouse.snapshot().folders("a", [0]) == even
-    assert_rows(warehouse.read("a"), [(0,), (2,), (7,)])
+        tx.replace("a", spark.range(100), Layout("int(id % 2)"))
+        base = tx.folders("a")
+        for number in (101, 103, 105, 107):
+            assert tx.append("a", spark.range(number, number + 1), Layout("int(id % 2)")) == 1
+    assert len(tx.folders("a")) == 3 and set(base) < set(tx.folders("a")) and tx.row_count("a") == 104
+    assert_rows(warehouse.snapshot().read("a", partitions=[1]), spark.range(1, 108, 2))
+
+
+def test_folded_rows_read_the_same_before_and_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("acequia.sources.warehouse.LOOSE_FOLDERS", 2)
+    latest = Reduction(["id"], ["-day"], {"seen": "sum(seen)"})
+    for seen, (day, newest, folders) in enumerate([(5, 5, 1), (2, 5, 2), (7, 7, 1), (6, 7, 2)], 1):
+        with warehouse.transaction() as tx:
+            tx.fold("a", spark.range(2).selectExpr("id", f"{day} AS day", "1 AS seen"), latest)
+        assert_rows(warehouse.read("a"), [(0, newest, seen), (1, newest, seen)])
+        assert (len(tx.folders("a")), tx.row_count("a")) == (folders, 2)
+
+
+def test_the_last_of_any_number_of_commits_is_found(warehouse):
+    for number in range(1, 20):
+        with warehouse.transaction() as tx:
+            assert tx.version == tx.notes.get("number", 0) == number - 1
+            tx.notes["number"] = number
 
 
 def test_reading_an_absent_table_fails_unless_a_schema_is_given(warehouse):

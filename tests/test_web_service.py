@@ -53,6 +53,14 @@ def test_a_fourth_failure_fails_the_pull(warehouse, tmp_path):
     assert_rows(warehouse.read("stg_api_failed_pulls"), [(1, False, 6, 3, 6, 0)])
 
 
+def test_a_required_service_that_fails_leaves_the_staged_rows(warehouse, tmp_path):
+    working, failing = fake_service(tmp_path / "first", 3), fake_service(tmp_path / "second", 9, failures=(2,) * 4)
+    staged = staging.extract(warehouse, "stg_api", staging.LiveService(working, required=True))
+    with pytest.raises(staging.ServiceError):
+        staging.extract(warehouse, "stg_api", staging.LiveService(failing, required=True))
+    assert warehouse.read("stg_api").count() == staged.count() == 3
+
+
 def test_no_service_stages_an_empty_table(warehouse):
     staged = staging.extract(warehouse, "stg_api", staging.LiveService())
     assert staged.columns == ["pull_id", "record_no", *API_COLUMNS] and staged.isEmpty()
