@@ -102,15 +102,17 @@ class WindowNetwork:
         for weights, change, run in zip(self.member_weights, gradient.member_weights, runs):
             np.matmul(errors[1, :, run], hidden[run], out=change)
             blame[run] += errors[1, :, run].T @ weights
-        by_unit = np.ascontiguousarray((blame * (1 - hidden * hidden))[:, :-1].T)
+        by_unit = np.ascontiguousarray((blame * (1 - hidden * hidden))[:, :-1].T, float)
         for table, seen in zip(gradient.embeddings, contexts.astype(np.intp)):
             for column, values in zip(table.T, by_unit):
-                np.add.at(column, seen, values)
+                column[:] = np.bincount(seen, values, len(column))
         return gradient.weights
 
     def learn(self, contexts: np.ndarray, ids: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """One AdaGrad pass over the tokens in random order. ``squares`` accumulates the squared gradients."""
+        scratch = np.empty_like(squares)
         for batch in self._batches(ids, np.random.default_rng(len(ids)).permutation(len(ids))):
             gradient = self.gradient(contexts[:, batch], ids[batch])
-            squares += gradient * gradient
-            self.weights -= rate * gradient / np.sqrt(squares)
+            squares += np.square(gradient, out=scratch)
+            gradient /= np.sqrt(squares, out=scratch)
+            self.weights -= np.multiply(gradient, rate, out=scratch)
