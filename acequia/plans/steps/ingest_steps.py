@@ -50,10 +50,10 @@ def json_pages_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Replace the warehouse's sample staging table by the one in the data folder."""
+    """Replace the warehouse's sample staging table by the one in the data folder, and return it with its own ``seq``."""
     with Warehouse(spark, root).transaction() as tx:
         staging.StagedTable(table_path(data_dir, "stg_new")).stage(tx, "stg_new")
-    return tx.read("stg_new")
+    return tx.read("stg_new").withColumn("seq", F.col("seq.record_no"))
 
 
 def write_report_csv(spark: SparkSession, data_dir: str, *, report_dir: str | None = None) -> DataFrame:
