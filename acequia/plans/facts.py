@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from acequia import rules
 from acequia.functions.numbers import nan_to_null
 from acequia.operators.checks import ForeignKeyError, check_foreign_key, enforce
-from acequia.operators.cleaning import require_non_blank, union_sources
+from acequia.operators.cleaning import require_non_blank, union_all, union_sources
 from acequia.operators.dedupe import keep_first
 from acequia.operators.loads import assign_surrogate_ids, upsert
 from acequia.operators.sketches import distinct_sketch
@@ -123,16 +123,15 @@ def load_batches(
 
 
 def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Apply one load and return the rows that each table gains. An unknown provider raises ForeignKeyError."""
-    new_providers = upsert_providers(tx, batches["dim_prestador"])
+    """Apply one load and return the rows that each table gains.
+
+    A provider that is neither stored nor in the load raises ForeignKeyError before anything is written.
+    """
+    known = union_all([tx.read("dim_prestador"), provider_versions(batches["dim_prestador"])])
     reports = service_reports(batches["fact_servicio"])
-    orphans = check_foreign_key("unknown_providers", reports, tx.read("dim_prestador"), ["provider_id"])
-    enforce(orphans, ForeignKeyError)
-    appends = [
-        lambda: append_service_facts(tx, batches["fact_servicio"]),
-        lambda: append_quality_facts(tx, batches["fact_calidad"]),
-    ]
-    return dict(zip(SCHEMAS, [new_providers, *side_by_side(tx.spark, appends)]))
+    enforce(check_foreign_key("unknown_providers", reports, known, ["provider_id"]), ForeignKeyError)
+    steps = zip(SCHEMAS, [upsert_providers, append_service_facts, append_quality_facts])
+    return dict(zip(SCHEMAS, side_by_side(tx.spark, [partial(step, tx, batches[name]) for name, step in steps])))
 
 
 def _log_load(tx: Transaction, staged: Row, inserted: Mapping[str, int] | None) -> None:

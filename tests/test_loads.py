@@ -128,6 +128,15 @@ def test_a_stopped_model_load_finishes_without_repeating_rows(spark, odd_tables,
     assert [warehouse.read(name).count() for name in facts.SCHEMAS] == [line[-1] for line in expected[-3:]]
 
 
+def test_a_refused_load_writes_nothing_but_its_log(spark, tmp_path, warehouse):
+    providers = [{"provider_id": "known", "load_date": FIRST_LOAD}]
+    reports = [{"provider_id": name, "load_date": FIRST_LOAD} for name in ("known", "unknown")]
+    folder = write_tables(tmp_path / "data", dim_prestador_stage=providers, fact_servicio_stage=reports)
+    log = facts.load_model(spark, folder, root=warehouse.root)
+    assert_rows(log.select("committed", "staged_rows", "total_rows"), [(False, 1, 0), (False, 2, 0), (False, 0, 0)])
+    assert [table.name for table in (tmp_path / "warehouse" / "tables").iterdir()] == ["load_log"]
+
+
 def test_publishing_dimensions_again_changes_nothing(spark, odd_tables, warehouse):
     for job in (dimensions.dim_prestadores, dimensions.dim_prestacion_geo):
         assert_rows(job(spark, odd_tables, root=warehouse.root), job(spark, odd_tables, root=warehouse.root))
