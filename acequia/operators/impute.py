@@ -59,11 +59,15 @@ def median_fills(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) ->
     return union_all([*filled, gaps]).select(*keys, F.col("value").alias("fill_value"), "fill_level")
 
 
-def impute_median(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) -> DataFrame:
-    """Fill null numbers with the lower median of the first level of grouping that has one."""
-    fills = median_fills(df, value, levels).drop("fill_level")
+def apply_fills(df: DataFrame, value: str, fills: DataFrame) -> DataFrame:
+    """Fill null numbers from a result of ``median_fills``."""
     # Structs match on null too, so a row whose finer key is null still gets a coarser level's median.
-    group = F.struct(*fills.drop("fill_value").columns)
+    group = F.struct(*fills.drop("fill_value", "fill_level").columns)
     gaps = df.withColumn("_group", F.when(F.isnull(value), group))
     filled = attach(gaps, fills.select(group.alias("_group"), F.col("fill_value").alias("_fill")), ["_group"])
     return filled.withColumn(value, F.coalesce(value, "_fill")).drop("_group", "_fill")
+
+
+def impute_median(df: DataFrame, value: str, levels: Sequence[Sequence[str]]) -> DataFrame:
+    """Fill null numbers with the lower median of the first level of grouping that has one."""
+    return apply_fills(df, value, median_fills(df, value, levels))

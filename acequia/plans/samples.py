@@ -14,10 +14,10 @@ from acequia.functions.numbers import decimal_number, measurement
 from acequia.functions.text import blank_to_null, fold_or_null
 from acequia.operators import cleaning
 from acequia.operators.dedupe import keep_first
-from acequia.operators.impute import impute_median, impute_mode
+from acequia.operators.impute import apply_fills, impute_median, impute_mode, median_fills
 from acequia.operators.skew import attach
 from acequia.plans import views
-from acequia.runtime import land
+from acequia.runtime import land, side_by_side
 from acequia.schemas import SAMPLE_KEY
 from acequia.sources.tables import read_table
 from acequia.sources.warehouse import Layout, Warehouse
@@ -97,7 +97,9 @@ def clean(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
     A missing unit becomes the parameter's usual one; a missing reading the department's median, else the parameter's.
     """
     kept = land(measured(staged, catalog, as_of).drop("implausible"), "measured")
-    return impute_median(impute_mode(kept, "unidad", ["parametro"]), "valor", MEDIAN_LEVELS)
+    passes = [lambda: impute_mode(kept, "unidad", ["parametro"]), lambda: median_fills(kept, "valor", MEDIAN_LEVELS)]
+    with_units, fills = side_by_side(kept.sparkSession, passes)
+    return apply_fills(with_units, "valor", fills)
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
