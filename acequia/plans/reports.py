@@ -51,7 +51,7 @@ class TableProfile:
     @cached_property
     def statistics(self) -> DataFrame:
         """Their summary statistics, box plots and outliers."""
-        return pin(outlier_summary(self.numbers, ["columna"]))
+        return outlier_summary(self.numbers, ["columna"])
 
     def structure(self) -> dict[str, DataFrame]:
         """The table's shape, its missing values and its column scorecard."""

@@ -9,6 +9,7 @@ from acequia.functions.numbers import loose_number, share
 from acequia.operators.aggregates import tabulate
 from acequia.operators.cleaning import union_sources
 from acequia.operators.outliers import outlier_summary
+from acequia.operators.profiling import column_summary
 from acequia.plans.profiles import STAGED_TABLES, read_content, sample_numbers
 from acequia.plans.reports import SCORECARD, TableProfile
 from acequia.sources.tables import read_tables
@@ -28,8 +29,8 @@ def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry column's counts and most frequent value, and the statistics of the numeric ones."""
     profile = TableProfile(read_content(spark, data_dir, "stg_old"), loose_number)
     numeric = profile.statistics.select("columna", "mean", "std", "minimum", "q1", "median", "q3", "maximum")
-    counts = profile.summary.select("columna", "non_null", "unicos", "top_value", "top_count")
-    return counts.join(numeric, "columna", "left")
+    counts = column_summary(profile.counts, profile.table.columns)
+    return counts.select("columna", "non_null", "unicos", "top_value", "top_count").join(numeric, "columna", "left")
 
 
 def column_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
