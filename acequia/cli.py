@@ -1,4 +1,4 @@
-"""The command line. Exit status 0 is success, 1 a failed quality gate, and 2 bad arguments or missing input."""
+"""The command line. Exit status 0 is success, 1 a failed gate or suite, and 2 bad arguments or missing input."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.operators.checks import QualityError, enforce
-from acequia.plans import quality, refresh, reports, staging, views
+from acequia.plans import daily_facts, dashboards, quality, refresh, reports, samples, staging
 from acequia.runtime import build_session, pin
 from acequia.sources.csv_files import read_csv
 from acequia.sources.warehouse import Warehouse
@@ -26,35 +26,50 @@ log = logging.getLogger(__name__)
 TOKEN_VARIABLE = "ACEQUIA_API_TOKEN"
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage, clean, gate and publish. A refresh that was stopped continues where it was."""
-    if args.require_api and not args.api_url:
-        raise argparse.ArgumentError(None, "--require-api needs --api-url")
+def _sources(args: argparse.Namespace) -> dict[str, staging.Source]:
+    if args.require_api and not (args.api_url or args.responses):
+        raise argparse.ArgumentError(None, "--require-api needs --api-url or --responses")
     token = os.environ.get(TOKEN_VARIABLE)
     service = PagedService(args.api_url, args.page_size, args.select, args.where, args.order, token)
     live = staging.LiveService(service, args.require_api)
-    sources = {
+    return {
         "stg_old": staging.CsvFiles(args.registry),
-        "stg_api": staging.RecordedService(args.responses) if args.responses else live,
+        "stg_api": staging.RecordedService(args.responses, args.require_api) if args.responses else live,
         "stg_new": staging.CsvFiles(args.samples),
     }
-    catalog = spark.read.parquet(args.catalog) if args.catalog else rules.DEPARTMENTS
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> samples.Catalog:
+    return spark.read.parquet(args.catalog) if args.catalog else rules.DEPARTMENTS
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage, clean, gate and publish. A refresh that was stopped continues where it was."""
     warehouse = Warehouse(spark, args.root)
-    daily = refresh.Refresh(warehouse, sources, args.as_of or date.today(), catalog, args.strict)
+    daily = refresh.Refresh(warehouse, _sources(args), args.as_of, _catalog(spark, args), args.strict)
     daily.run(args.stop_after, args.restart)
     refresh.table_sizes(warehouse.snapshot()).show(truncate=False)
 
 
+def _facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage, clean, validate, and add the day's providers and facts to the fact model."""
+    warehouse = Warehouse(spark, args.root)
+    account = daily_facts.refresh_facts(warehouse, _sources(args), args.as_of, _catalog(spark, args), args.suite)
+    account.show(truncate=False)
+    if refused := account.where("not committed").count():
+        raise QualityError({"tables_not_loaded": refused})
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality gate on a warehouse's clean tables."""
-    report = quality.gate_warehouse(Warehouse(spark, args.root).snapshot(), args.as_of or date.today())
+    report = quality.gate_warehouse(Warehouse(spark, args.root).snapshot(), args.as_of, thorough=True)
     report.orderBy("metric").show(truncate=False)
     enforce(report)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a warehouse's tables and views as plainly named Parquet folders, for other tools."""
-    views.export(Warehouse(spark, args.root).snapshot(), args.output, args.names)
+    """Gate a warehouse, then write its dimensions and views as plainly named Parquet folders, for other tools."""
+    dashboards.export(Warehouse(spark, args.root), args.output, args.as_of, args.names or dashboards.EXPORTED)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,40 +102,50 @@ def _job(name: str):
         raise argparse.ArgumentTypeError(f"no job {name}") from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="acequia", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+def _warehouse_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
+    options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
+    return options
 
-    def command(name: str, action) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        options.set_defaults(action=action)
-        return options
 
-    options = command("refresh", _refresh)
-    options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
+def _source_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--registry", required=True, help="CSV file or folder of the provider registry")
     options.add_argument("--samples", required=True, help="CSV file or folder of water samples")
     service = options.add_mutually_exclusive_group()
     service.add_argument("--api-url", default="", help=f"the web service; its token is in ${TOKEN_VARIABLE}")
     service.add_argument("--responses", help="Parquet table of the web service's recorded answers")
-    options.add_argument("--require-api", action="store_true", help="stop, keeping the old rows, if the pull fails")
+    options.add_argument("--require-api", action="store_true", help="stop, keeping the old rows, if a pull fails")
     options.add_argument("--page-size", type=int, default=PagedService.page_size, help="records per request")
     for clause in ("select", "where", "order"):
         options.add_argument(f"--{clause}", help=f"sent to the web service as ${clause}")
     options.add_argument("--catalog", help="Parquet table of accepted departments (default: Colombia's)")
-    options.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="acequia", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
+        options.set_defaults(action=action)
+        return options
+
+    options = command("refresh", _refresh, _warehouse_options(), _source_options())
     options.add_argument("--strict", action="store_true", help="publish the canonical provider table")
     options.add_argument("--stop-after", choices=refresh.STAGES, help="leave the later stages for the next run")
     options.add_argument("--restart", action="store_true", help="do not continue an unfinished run")
 
-    options = command("check", _check)
-    options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
-    options.add_argument("--as-of", type=date.fromisoformat, help="run date (default: today)")
+    options = command("facts", _facts, _warehouse_options(), _source_options())
+    options.add_argument("--suite", help="JSON expectations for the clean tables (default: the bundled ones)")
 
-    options = command("export", _export)
-    options.add_argument("names", nargs="*", help="tables and views (default: all)")
-    options.add_argument("--warehouse", dest="root", required=True, help="folder of the warehouse")
-    options.add_argument("--output", required=True, help="folder that does not hold these tables yet")
+    command("check", _check, _warehouse_options())
+
+    options = command("export", _export, _warehouse_options())
+    options.add_argument("names", nargs="*", help="tables and views (default: the four dimensions and three views)")
+    options.add_argument("--output", required=True, help="folder of the export; an earlier one in it is replaced")
 
     options = command("profile", _profile)
     options.add_argument("csv", help="CSV file or folder")

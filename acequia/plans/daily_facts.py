@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acequia import rules
-from acequia.operators.cleaning import add_missing_columns
+from acequia.operators.cleaning import add_missing_columns, union_all, union_sources
 from acequia.operators.dedupe import collapse_by_max
-from acequia.plans import facts, providers, samples
-from acequia.runtime import pin
+from acequia.operators.expectations import validate
+from acequia.plans import facts, providers, quality, refresh, samples, staging, views
+from acequia.runtime import land, literal_table, pin, side_by_side
 from acequia.schemas import CONTACTS, GEO
-from acequia.sources.warehouse import Warehouse
+from acequia.sources.tables import read_table
+from acequia.sources.warehouse import Snapshot, Warehouse
+
+log = logging.getLogger(__name__)
+
+RUN_SCHEMA = (
+    "run_date date, table_name string, committed boolean, batch_keys bigint, inserted_rows bigint, total_rows bigint"
+)
 
 
 def provider_batch(consolidated: DataFrame, as_of: date) -> DataFrame:
@@ -35,6 +45,63 @@ def quality_batch(daily: DataFrame, as_of: date) -> DataFrame:
     return named.withColumn("load_date", F.lit(as_of))
 
 
+def _meets_suite(snapshot: Snapshot, suite: Sequence[Mapping]) -> bool:
+    """Whether both clean tables meet every expectation. Those that they do not meet are logged."""
+    outcomes = union_sources({name: validate(snapshot.read(name), suite) for name in refresh.LAYERS["clean"]}, "table")
+    unmet = outcomes.where("not success").select("table", "expectation").collect()
+    for table, expectation in unmet:
+        log.error("Nothing is loaded: %s fails %s", table, expectation)
+    return not unmet
+
+
+def _run_batches(snapshot: Snapshot, as_of: date) -> dict[str, DataFrame]:
+    """What the stored clean tables offer to each table. Aggregates are written down, as a load reads them often."""
+    consolidated, clean = map(snapshot.read, refresh.LAYERS["clean"])
+    builders = {
+        "dim_prestador": lambda: land(provider_batch(consolidated, as_of), "providers"),
+        "fact_servicio": lambda: service_batch(consolidated, as_of),
+        "fact_calidad": lambda: land(quality_batch(views.daily_quality(clean), as_of), "medians"),
+    }
+    return dict(zip(builders, side_by_side(snapshot.spark, builders.values())))
+
+
+def refresh_facts(
+    warehouse: Warehouse,
+    sources: Mapping[str, staging.Source],
+    as_of: date,
+    catalog: samples.Catalog = rules.DEPARTMENTS,
+    suite_path: str | None = None,
+) -> DataFrame:
+    """One day's run from raw sources to the fact model: stage, clean, validate, and load the three tables together.
+
+    Nothing is loaded unless both clean tables meet the JSON suite, by default the bundled one. Stored facts never
+    change, so repeating a run adds nothing. Returns per table whether the run was ``committed``, the distinct
+    ``batch_keys`` that it offered, the ``inserted_rows`` and the ``total_rows`` afterwards.
+    """
+    suite = quality.load_suite(warehouse.spark, suite_path)
+    refresh.Refresh(warehouse, sources, as_of, catalog).run(stop_after=refresh.LAYERS["clean"][-1], restart=True)
+    with warehouse.transaction() as tx:
+        for name, schema in facts.SCHEMAS.items():
+            tx.create(name, schema)
+        committed, batches = _meets_suite(tx, suite), _run_batches(tx, as_of)
+        offered = facts.offered_keys(batches)
+        inserted = facts.apply_load(tx, batches) if committed else dict.fromkeys(batches, 0)
+    lines = [(as_of, name, committed, offered[name], inserted[name], tx.row_count(name)) for name in batches]
+    return literal_table(warehouse.spark, lines, RUN_SCHEMA)
+
+
+def fact_model_refresh(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
+) -> DataFrame:
+    """Fill the fact model in two daily runs, and return the account of both.
+
+    The run of the day before ``as_of`` takes the tables that are staged already, and the next the new deliveries.
+    """
+    warehouse, catalog = Warehouse(spark, root), read_table(spark, data_dir, "cat_departamentos")
+    runs = {as_of - timedelta(days=1): staging.staged_sources(data_dir), as_of: staging.archived_sources(data_dir)}
+    return union_all(refresh_facts(warehouse, sources, day, catalog) for day, sources in runs.items())
+
+
 def dim_prestador(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:

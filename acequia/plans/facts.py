@@ -122,7 +122,7 @@ def load_batches(
     return warehouse.read(name)
 
 
-def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str, int]:
+def apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str, int]:
     """Apply one load and return the rows that each table gains.
 
     A provider that is neither stored nor in the load raises ForeignKeyError before anything is written.
@@ -134,6 +134,17 @@ def _apply_load(tx: Transaction, batches: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(SCHEMAS, side_by_side(tx.spark, [partial(step, tx, batches[name]) for name, step in steps])))
 
 
+def offered_keys(batches: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of distinct keys that a load offers to each table, be they stored already or not."""
+    keys = {
+        "dim_prestador": provider_versions(batches["dim_prestador"]).select("provider_id"),
+        "fact_servicio": service_reports(batches["fact_servicio"]).select(*SERVICE_FACT_KEY),
+        "fact_calidad": readings(batches["fact_calidad"]).select(*QUALITY_FACT_KEY),
+    }
+    tagged = union_sources({name: rows.distinct() for name, rows in keys.items()}, "table")
+    return dict.fromkeys(keys, 0) | dict(tagged.groupBy("table").count().collect())
+
+
 def _log_load(tx: Transaction, staged: Row, inserted: Mapping[str, int] | None) -> None:
     """Add a load's three lines to the log. ``inserted`` is None for a load that was refused."""
     lines = []
@@ -164,7 +175,7 @@ def load_together(warehouse: Warehouse, stages: Mapping[str, DataFrame]) -> Data
         batches = {name: rows.where(F.col("load_date") == staged["load_date"]) for name, rows in zip(SCHEMAS, split)}
         try:
             with warehouse.transaction() as tx:
-                _log_load(tx, staged, _apply_load(tx, batches))
+                _log_load(tx, staged, apply_load(tx, batches))
         except ForeignKeyError as refusal:
             log.warning("Load of %s refused. %s", staged["load_date"], refusal)
             with warehouse.transaction() as tx:

@@ -72,8 +72,19 @@ def _is_unreadable(error: Exception) -> bool:
     return isinstance(error, (FileNotFoundError, AnalysisException)) or "FAILED_READ_FILE" in str(error)
 
 
-def gate_warehouse(snapshot: Snapshot, as_of: date) -> DataFrame:
-    """The gate's metrics for stored clean tables. A table that is missing or damaged counts as empty."""
+def _read_through(snapshot: Snapshot, name: str) -> None:
+    """Decode every value of a table, and raise FileNotFoundError unless it has the rows that were committed."""
+    table = snapshot.read(name)
+    table.write.format("noop").mode("append").save()
+    if (found := table.count()) != snapshot.row_count(name):
+        raise FileNotFoundError(f"Its files hold {found} rows instead of {snapshot.row_count(name)}")
+
+
+def gate_warehouse(snapshot: Snapshot, as_of: date, thorough: bool = False) -> DataFrame:
+    """The gate's metrics for stored clean tables. A table that is missing or damaged counts as empty.
+
+    ``thorough`` costs one more scan, and also finds lost files and damage in the columns that no check reads.
+    """
 
     def report(read_through: bool) -> DataFrame:
         tables = {}
@@ -81,7 +92,7 @@ def gate_warehouse(snapshot: Snapshot, as_of: date) -> DataFrame:
             try:
                 tables[name] = snapshot.read(name), table_checks
                 if read_through:
-                    snapshot.read(name).write.format("noop").mode("append").save()
+                    _read_through(snapshot, name)
             except Exception as error:
                 if not _is_unreadable(error):
                     raise
@@ -90,7 +101,7 @@ def gate_warehouse(snapshot: Snapshot, as_of: date) -> DataFrame:
         return checks.gate_report(tables)
 
     try:
-        return report(read_through=False)
+        return report(read_through=thorough)
     except Exception as error:
         if not _is_unreadable(error):
             raise
@@ -135,10 +146,15 @@ def gate_blocks_publish(
     return report
 
 
+def load_suite(spark: SparkSession, path: str | None = None) -> list[dict]:
+    """The expectations of a JSON suite. The bundled one asks for rows, each with its department and municipality."""
+    bundled = resources.files(__package__) / "geography_suite.json"
+    return parse_suite(files.read_text(spark, path) if path else bundled.read_text("utf-8"))
+
+
 def expectation_suite(spark: SparkSession, data_dir: str, *, suite_path: str | None = None) -> DataFrame:
     """Validate the tables that are keyed by place against a JSON suite, by default the bundled one."""
-    bundled = resources.files(__package__) / "geography_suite.json"
-    suite = parse_suite(files.read_text(spark, suite_path) if suite_path else bundled.read_text("utf-8"))
+    suite = load_suite(spark, suite_path)
     tables = read_tables(spark, data_dir, *TABLES_KEYED_BY_PLACE)
     return union_sources({name: validate(table, suite) for name, table in tables.items()}, "table_name")
 

@@ -24,7 +24,7 @@ from acequia.operators.cleaning import add_missing_columns
 from acequia.plans import dimensions, providers, quality, samples, staging, views
 from acequia.runtime import literal_table, side_by_side
 from acequia.schemas import CONTACTS, GEO, text_fields
-from acequia.sources.tables import read_table, table_path
+from acequia.sources.tables import read_table
 from acequia.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,8 @@ class Refresh:
     def run(self, stop_after: str | None = None, restart: bool = False) -> list[str]:
         """Run the unfinished stages, or those up to ``stop_after``, and return their names.
 
-        A stage that fails is tried once more. A failed gate raises QualityError and publishes nothing.
+        A stage that fails is tried once more. A failed gate raises QualityError and publishes nothing. A failed pull
+        of a required service raises ServiceError once the other sources are staged, and nothing else changes.
         With ``restart``, the stages that an unfinished run has completed are done again.
         """
         run_id, notes = self._begin(restart)
@@ -92,11 +93,11 @@ class Refresh:
 
     def _attempt(self, stage: str, run_id: str, retries: int = 1) -> None:
         try:
-            with self.warehouse.transaction() as tx:
+            with staging.outages_recorded(self.warehouse), self.warehouse.transaction() as tx:
                 self._stages(tx)[stage]()
                 tx.notes[f"refresh/{stage}"] = run_id
         except Exception as error:
-            if isinstance(error, QualityError) or not retries:
+            if isinstance(error, (QualityError, staging.ServiceError)) or not retries:
                 raise
             log.warning("Stage %s failed and is tried again: %s", stage, error)
             self._attempt(stage, run_id, retries - 1)
@@ -124,13 +125,13 @@ class Refresh:
         return samples.clean(snapshot.read("stg_new"), self.catalog, self.as_of)
 
 
+def _stored_rows(snapshot: Snapshot, name: str) -> int:
+    return snapshot.row_count(name) if name in snapshot.tables else 0
+
+
 def table_sizes(snapshot: Snapshot) -> DataFrame:
     """The layer and rows of each table that a refresh writes; 0 for one that was never published."""
-    sizes = [
-        (name, layer, snapshot.row_count(name) if name in snapshot.tables else 0)
-        for layer, names in LAYERS.items()
-        for name in names
-    ]
+    sizes = [(name, layer, _stored_rows(snapshot, name)) for layer, names in LAYERS.items() for name in names]
     return literal_table(snapshot.spark, sizes, "table_name string, layer string, row_count bigint")
 
 
@@ -141,20 +142,20 @@ def place_overview(snapshot: Snapshot) -> DataFrame:
     return join_summaries(places, [listed, *summaries], GEO, {"provider_rows": 0})
 
 
-def _refresh(
+def attempt_refresh(
     warehouse: Warehouse,
     data_dir: str,
     sources: Mapping[str, staging.Source],
     as_of: date,
     stop_after: str | None = None,
 ) -> Snapshot:
-    """Refresh with a data folder's catalog. A failed gate is logged, so that the job can still report."""
+    """Refresh with a data folder's catalog. A failed gate or pull is logged, so that the job can still report."""
     catalog = read_table(warehouse.spark, data_dir, "cat_departamentos")
     try:
         Refresh(warehouse, sources, as_of, catalog).run(stop_after)
     except ForeignKeyError:
         raise
-    except QualityError as refusal:
+    except (QualityError, staging.ServiceError) as refusal:
         log.error("Nothing was published. %s", refusal)
     return warehouse.snapshot()
 
@@ -163,7 +164,7 @@ def warehouse_refresh(
     spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
 ) -> DataFrame:
     """Refresh the warehouse from the delivered files and service pages, and return its table sizes."""
-    return table_sizes(_refresh(Warehouse(spark, root), data_dir, staging.archived_sources(data_dir), as_of))
+    return table_sizes(attempt_refresh(Warehouse(spark, root), data_dir, staging.archived_sources(data_dir), as_of))
 
 
 def warehouse_refresh_next_run(
@@ -171,9 +172,8 @@ def warehouse_refresh_next_run(
 ) -> DataFrame:
     """Publish the already staged tables, refresh from the next delivery, and return each place's figures."""
     warehouse = Warehouse(spark, root)
-    staged = {table: staging.StagedTable(table_path(data_dir, table)) for table in LAYERS["staging"]}
-    _refresh(warehouse, data_dir, staged, as_of)
-    overview = place_overview(_refresh(warehouse, data_dir, staging.archived_sources(data_dir), as_of))
+    attempt_refresh(warehouse, data_dir, staging.staged_sources(data_dir), as_of)
+    overview = place_overview(attempt_refresh(warehouse, data_dir, staging.archived_sources(data_dir), as_of))
     provision, water = ["total_prestadores", "operativos_total"], ["fecha_ult_muestra", "estado_ph", "mediciones"]
     return overview.select(*GEO, *provision, *water, "provider_rows")
 
@@ -183,7 +183,28 @@ def warehouse_refresh_resume(
 ) -> DataFrame:
     """Refresh up to the provider dimension, finish in a second run, and return each place's figures."""
     sources = staging.archived_sources(data_dir)
-    stopped = _refresh(Warehouse(spark, root), data_dir, sources, as_of, stop_after="dim_prestadores")
-    overview = place_overview(_refresh(Warehouse(spark, stopped.root), data_dir, sources, as_of))
+    stopped = attempt_refresh(Warehouse(spark, root), data_dir, sources, as_of, stop_after="dim_prestadores")
+    overview = place_overview(attempt_refresh(Warehouse(spark, stopped.root), data_dir, sources, as_of))
     provision = ["provider_rows", "total_prestadores", "acueducto_total", "suspendidos_total"]
     return overview.select(*GEO, *provision, "fecha_ult_muestra", "estado_ph", "estado_cloro", "mediciones")
+
+
+def outage_blocks_refresh(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, as_of: date = rules.SNAPSHOT_DATE
+) -> DataFrame:
+    """Publish the already staged tables, then refresh from the next delivery, unless one of its pulls failed.
+
+    Going on without a pull would publish provider counts that are too low. Returns each table's rows, the
+    ``last_run`` that wrote it (1, 2 or null), and the number of ``failed_pulls``.
+    """
+    warehouse = Warehouse(spark, root)
+    first = attempt_refresh(warehouse, data_dir, staging.staged_sources(data_dir), as_of)
+    last = attempt_refresh(warehouse, data_dir, staging.archived_sources(data_dir, require_service=True), as_of)
+    runs = {first.notes["refresh"]["id"]: 1, last.notes["refresh"]["id"]: 2}
+    failed_pulls = last.row_count(staging.FAILED_PULLS)
+    lines = [
+        (name, _stored_rows(last, name), runs.get(last.notes.get(f"refresh/{name}")), failed_pulls)
+        for names in LAYERS.values()
+        for name in names
+    ]
+    return literal_table(spark, lines, "table_name string, row_count bigint, last_run int, failed_pulls bigint")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -22,6 +23,7 @@ from acequia.sources.warehouse import Transaction, Warehouse
 from acequia.sources.web_service import PagedService, pull
 
 STAGED_COLUMNS = {"stg_old": REGISTRY_COLUMNS, "stg_api": API_COLUMNS, "stg_new": SAMPLE_COLUMNS}
+FAILED_PULLS = "stg_api_failed_pulls"
 
 # A pair sorts like one long running number would, without a count of all earlier deliveries. Tables from
 # different kinds of source are united, so all of them must give its fields the same names.
@@ -29,7 +31,11 @@ ARRIVAL_ORDER = "struct<delivery bigint, record_no bigint>"
 
 
 class ServiceError(Exception):
-    """The web service did not deliver all of its pages."""
+    """The web service did not deliver all of its pages. ``failed`` has the outcome of each pull that broke off."""
+
+    def __init__(self, table: str, failed: DataFrame):
+        self.failed = failed
+        super().__init__(f"Failed pulls: {failed.count()}. {table} stays as it was; see {FAILED_PULLS}.")
 
 
 class Source(Protocol):
@@ -49,9 +55,9 @@ def _in_arrival_order(rows: DataFrame, delivery: Column | str, columns: Sequence
 def _stage_responses(tx: Transaction, table: str, responses: DataFrame, required: bool = False) -> None:
     rows, failed = pulls.read_pulls(responses, STAGED_COLUMNS[table])
     if required and not failed.isEmpty():
-        raise ServiceError(f"A page failed after all retries, so {table} stays as it was")
+        raise ServiceError(table, failed)
     tx.replace(table, _in_arrival_order(rows, "pull_id", STAGED_COLUMNS[table]))
-    tx.replace(f"{table}_failed_pulls", failed)
+    tx.replace(FAILED_PULLS, failed)
 
 
 @dataclass(frozen=True)
@@ -80,11 +86,20 @@ class ArchivedCsvFiles(_StoredSource):
         CsvFiles(archive.unpack(tx.spark.read.parquet(self.path)), archive.ID_PATTERN).stage(tx, table)
 
 
+@dataclass(frozen=True)
 class RecordedService(_StoredSource):
-    """A Parquet table of the web service's recorded answers."""
+    """A Parquet table of the web service's recorded answers. Only complete pulls are staged.
+
+    If the service is ``required``, one failed pull raises ServiceError, and not even the complete ones are staged.
+    """
+
+    required: bool = False
 
     def stage(self, tx: Transaction, table: str) -> None:
-        _stage_responses(tx, table, tx.spark.read.parquet(self.path))
+        _stage_responses(tx, table, tx.spark.read.parquet(self.path), self.required)
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        return f"{super().fingerprint(spark)} {self.required}"
 
 
 class StagedTable(_StoredSource):
@@ -118,19 +133,34 @@ class LiveService:
         return repr(self)
 
 
+@contextmanager
+def outages_recorded(warehouse: Warehouse) -> Iterator[None]:
+    """Store the failed pulls of a ServiceError that passes through, since its own transaction commits nothing."""
+    try:
+        yield
+    except ServiceError as outage:
+        warehouse.replace(FAILED_PULLS, outage.failed)
+        raise
+
+
 def extract(warehouse: Warehouse, table: str, source: Source) -> DataFrame:
     """Replace one staging table and return it, with its arrival order as file or pull and record number."""
-    with warehouse.transaction() as tx:
+    with outages_recorded(warehouse), warehouse.transaction() as tx:
         source.stage(tx, table)
     delivery = F.col("seq.delivery").alias("pull_id" if table == "stg_api" else "file_id")
     return tx.read(table).select(delivery, "seq.record_no", *STAGED_COLUMNS[table])
 
 
-def archived_sources(data_dir: str) -> dict[str, Source]:
+def staged_sources(data_dir: str) -> dict[str, Source]:
+    """The tables of a data folder that are staged already, by name."""
+    return {table: StagedTable(table_path(data_dir, table)) for table in STAGED_COLUMNS}
+
+
+def archived_sources(data_dir: str, require_service: bool = False) -> dict[str, Source]:
     """The deliveries and recorded answers in a data folder, by the staging table that they fill."""
     return {
         "stg_old": ArchivedCsvFiles(table_path(data_dir, "registry_files")),
-        "stg_api": RecordedService(table_path(data_dir, "api_responses")),
+        "stg_api": RecordedService(table_path(data_dir, "api_responses"), require_service),
         "stg_new": ArchivedCsvFiles(table_path(data_dir, "sample_files")),
     }
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acequia.operators.aggregates import median_and_mode
 from acequia.schemas import DAILY_KEY, GEO
-from acequia.sources.tables import export_tables
 from acequia.sources.warehouse import Snapshot
 
 
@@ -29,11 +26,16 @@ def publish_sample_preview(samples: DataFrame) -> DataFrame:
     return _publish("v_clean_calidad_preview", samples.select(*DAILY_KEY, "valor", "unidad"))
 
 
-def publish_daily_quality(samples: DataFrame) -> DataFrame:
-    """``v_clean_calidad_agg``: the median reading and usual unit per municipality, day and parameter."""
+def daily_quality(samples: DataFrame) -> DataFrame:
+    """The median reading and usual unit per municipality, day and parameter."""
     daily = median_and_mode(samples, DAILY_KEY, "valor", "unidad")
     figures = F.col("median").alias("valor_mediana"), F.col("mode").alias("unidad_moda")
-    return _publish("v_clean_calidad_agg", daily.select(*DAILY_KEY, *figures))
+    return daily.select(*DAILY_KEY, *figures)
+
+
+def publish_daily_quality(samples: DataFrame) -> DataFrame:
+    """``v_clean_calidad_agg``: the ``daily_quality`` of the samples."""
+    return _publish("v_clean_calidad_agg", daily_quality(samples))
 
 
 def publish_all(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -44,13 +46,3 @@ def publish_all(snapshot: Snapshot) -> dict[str, DataFrame]:
         "v_clean_calidad_agg": (publish_daily_quality, "clean_calidad"),
     }
     return {name: view(snapshot.read(table)) for name, (view, table) in views.items() if table in snapshot.tables}
-
-
-def export(snapshot: Snapshot, folder: str, names: Sequence[str] = ()) -> None:
-    """Write the named tables and views, or all, as ``<folder>/<name>.parquet``, for tools outside Spark.
-
-    All are of one commit. An unknown name raises FileNotFoundError, and one that the folder has FileExistsError.
-    """
-    views = publish_all(snapshot)
-    chosen = names or [*snapshot.tables, *views]
-    export_tables({name: views[name] if name in views else snapshot.read(name) for name in chosen}, folder)

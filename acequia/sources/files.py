@@ -68,3 +68,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken, creating its parents."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(destination):
+        raise FileExistsError(new_path)
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
+        raise OSError(f"Cannot move {path} to {new_path}")

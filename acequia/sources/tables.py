@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from acequia.schemas import DECLARED
@@ -29,15 +27,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def export_tables(tables: Mapping[str, DataFrame], data_dir: str) -> None:
-    """Write tables under their names, as plain Parquet folders that any tool can open. None is ever replaced."""
-    for name, table in tables.items():
-        if files.exists(table.sparkSession, table_path(data_dir, name)):
-            raise FileExistsError(table_path(data_dir, name))
-    for name, table in tables.items():
-        table.write.parquet(table_path(data_dir, name))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, by default 128 MiB per core at a time."""
     files.require(spark, table_path(data_dir, name))

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from acequia.cli import main
+from acequia.plans.dashboards import EXPORTED
 from tests.support import assert_rows, read_report
 
 REGISTRY = "NIT,Nombre,Departamento Prestación,Municipio Prestación,Servicio\n1,Aguas,Nariño,Pasto,Acueducto\n"
@@ -24,9 +25,10 @@ def test_refresh_then_check_and_export(warehouse, tmp_path):
     assert main([*refresh, f"{tmp_path}/samples.csv", "--require-api"]) == 2
 
     export = ["export", *where, "--output", f"{tmp_path}/shared"]
-    assert [main([*export, "no_such_table"]), main(export), main([*export, "dim_geo"])] == [2, 0, 2]
-    exported = {path.stem: pq.read_table(path) for path in (tmp_path / "shared").iterdir()}
-    assert exported.keys() > warehouse.snapshot().tables.keys()
+    assert [main([*export, "no_such_table"]), main(export), main([*export, "dim_geo", "stg_old"])] == [2, 0, 0]
+    assert main([*export, "--as-of", "2018-01-01"]) == 1
+    exported = {path.name: pq.read_table(path) for path in (tmp_path / "shared").glob("[!_]*")}
+    assert exported.keys() == {*EXPORTED, "stg_old"}
     assert exported["dim_geo"].to_pylist() == [{"departamento": "NARINO", "municipio": "PASTO"}]
     assert exported["v_clean_calidad_agg"]["valor_mediana"].to_pylist() == [7.0]
 
