@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from acequia.runtime import land
 # NumPy needs some fifty times the size of the texts that it works on, so batches are taken in portions.
 PORTION_BYTES = 1024 * 1024
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
@@ -98,15 +100,18 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """``land`` a step and release its shuffle files, so that a long job holds only one step's shuffles on disk."""
+def settle(df: DataFrame, label: str, bulky: bool = False) -> DataFrame:
+    """``land`` a step and release its shuffle files, so that a long job holds only one step's shuffles on disk.
+
+    A ``bulky`` table is compressed with Zstandard, since it lies beside the shuffles of all later steps.
+    """
     conf = df.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    settings = {RELEASE_SHUFFLES: "true"} | ({PARQUET_CODEC: "zstd"} if bulky else {})
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return land(df, label)
-    finally:
-        conf.set(RELEASE_SHUFFLES, before)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

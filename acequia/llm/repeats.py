@@ -104,7 +104,7 @@ def _with_excerpts(chains: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("range", "is_source")).alias("wanted"))
     requests = docs.select("doc_id", "text").join(settle(wanted, "wanted-excerpts"), "doc_id")
     fields = "doc_id long, range struct<low int, high int>, text binary, is_source boolean"
-    excerpts = settle(map_texts(requests, _cut_excerpts, fields), "excerpts")
+    excerpts = settle(map_texts(requests, _cut_excerpts, fields), "excerpts", bulky=True)
     sources = excerpts.where("is_source").drop("is_source").toDF("source_id", "source_range", "source_text")
     sourced = salted_join(chains, sources, ["source_id", "source_range"], "inner")
     return sourced.join(excerpts.where("NOT is_source").drop("is_source"), ["doc_id", "range"])
@@ -173,9 +173,9 @@ def extend_seeds(
     ``pair`` turns rows of ``key``, ``doc_id`` and ``pos`` into seeds. It gets the windows that stay open, keyed by
     a 128-bit digest.
     """
-    chains = _with_excerpts(settle(_chains(seeds, sampling), "seed-chains"), docs)
+    chains = _with_excerpts(settle(_chains(seeds, sampling), "seed-chains", bulky=True), docs)
     fields = f"doc_id long, matches array<struct<{SPAN}>>, open array<struct<key binary, pos int>>"
-    extended = settle(map_texts(chains, partial(_extend, sampling), fields), "extended-seeds")
+    extended = settle(map_texts(chains, partial(_extend, sampling), fields), "extended-seeds", bulky=True)
     windows = pair(extended.select(F.inline("open"), "doc_id"))
     late = windows.select("doc_id", "pos", F.col("pos") + sampling.min_words, "source_id", "source_pos")
     return extended.select("doc_id", F.inline("matches")).union(late)
@@ -206,5 +206,5 @@ def remove_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Join each document's matches into maximal ``spans``, cut them from ``text``, and count the words."""
     found = unused_name()
     listed = F.sort_array(F.collect_list(F.struct("start", "end", "source_id", "source_start"))).alias(found)
-    joined = docs.join(settle(matches.groupBy("doc_id").agg(listed), "matches"), "doc_id", "left")
+    joined = docs.join(settle(matches.groupBy("doc_id").agg(listed), "matches", bulky=True), "doc_id", "left")
     return with_fields(joined, per_text(_cut_matches, CUT_FIELDS, "text", found)).drop(found)

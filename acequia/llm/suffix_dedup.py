@@ -72,7 +72,7 @@ def _pair_with_run_leaders(suffixes: DataFrame) -> DataFrame:
     """Seeds: every suffix with the earliest one of its run in the sorted array."""
     order = ["key", "doc_id", "pos"]
     array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    runs = settle(array.mapInArrow(_compare_neighbours, _RUN_FIELDS), "suffix-runs")
+    runs = settle(array.mapInArrow(_compare_neighbours, _RUN_FIELDS), "suffix-runs", bulky=True)
 
     # There are two border rows per slice, whatever the size of the corpus.
     borders = runs.where(F.col("border_key").isNotNull()).distinct()
