@@ -5,14 +5,18 @@ those conditional log-probabilities scores the document. Tokens are lower-cased
 
 The model is learned from the whole corpus. Spark counts the vocabulary; then, in each of a few steps, every task
 trains a copy of the network on a share of its own texts, and Spark averages the copies (McDonald, Hall and Mann,
-2010). Only the model, whose size is fixed by its ``Shape``, is collected or broadcast.
+2010).
+
+The network grows with the corpus: every token that occurs ``MIN_COUNT`` times has its own id, as target and as
+context. Rarer tokens, and the rarest of a vocabulary too large to broadcast, share ids by their endings. They are told
+apart by a join to the counts of all tokens, which stay in Spark. Only a token that was never seen is spelled out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -21,18 +25,36 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acequia.llm.corpus import PORTION_BYTES, lists, map_texts, per_text, portions, settle, share, with_fields
+from acequia.llm.corpus import (
+    PORTION_BYTES,
+    lists,
+    map_texts,
+    per_text,
+    portions,
+    settle,
+    share,
+    unused_name,
+    with_fields,
+)
 from acequia.llm.window_network import Shape, WindowNetwork
 from acequia.llm.words import WITH_PUNCTUATION, Words, mix
+from acequia.operators.skew import attach
 from acequia.sources.tables import read_table
 
 AVERAGING_STEPS = 3
 LEARNING_RATE = 0.2
+MIN_COUNT = 2
+
+# The weights that can be broadcast. They travel in half precision; a task that trains holds three times as much.
+NETWORK_BYTES = 64 * 1024 * 1024
 
-# Trained copies travel in blocks of this many weights, and this many copies of a block are added up in one group.
-BLOCK_WEIGHTS = 256
+# A trained copy travels in this many blocks, and this many copies of a block are averaged in one group.
+BLOCKS = 1024
 COPIES_PER_GROUP = 1024
 
+_BLOCK_FIELDS = "block long, seen long, changed binary, values binary"
+_RARE_TOKENS = "array<struct<text: binary, guess: double>>"
+
 
 def _tokens(texts: pa.Array) -> Words:
     return Words(texts, WITH_PUNCTUATION, lower=True)
@@ -45,43 +67,61 @@ def _byte_pairs(words: Words, chosen: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Ids for the commonest tokens. The other ids stand for all rare tokens, by a hash of their last two bytes."""
+    """An id for each ``common`` token. The ``shared`` ids before them stand for the others, by their last two bytes."""
 
     def __init__(self, common: pa.Array, size: int):
-        self.common, self.size = pd.Index(_tokens(common).hashes), size
+        self.common, self.size, self.shared = pd.Index(_tokens(common).hashes), size, size - len(common)
 
     def ids(self, words: Words) -> np.ndarray:
         """The id of each token."""
-        ids = self.common.get_indexer(words.hashes)
-        rare = np.flatnonzero(ids < 0)
+        ids = self.common.get_indexer(words.hashes) + self.shared
+        rare = np.flatnonzero(ids < self.shared)
         tails = np.maximum(words.ends[rare] - 2, words.starts[rare])
-        endings = mix(words.leading_bytes(tails, words.ends[rare] - tails))
-        ids[rare] = len(self.common) + endings % (self.size - len(self.common))
+        ids[rare] = mix(words.leading_bytes(tails, words.ends[rare] - tails)) % self.shared
         return ids
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, a network, and the log-probability of each byte after each byte in the ``spelling`` of tokens.
+    """A vocabulary, a network, the ``counts`` of all tokens, and log-probabilities of byte pairs in their ``spelling``.
 
-    The network predicts a rare token only as far as its id. Its spelling is charged on top, so that gibberish
-    cannot score well by being unknown.
+    The network predicts a rare token only as far as its id. The tokens of one id divide its probability by their
+    counts, out of ``totals``. A part of each total is set aside for ``unseen`` tokens (Witten and Bell, 1991) and
+    divided by spelling, so that gibberish cannot score well by being unknown.
     """
 
     vocabulary: Vocabulary
     spelling: np.ndarray
     shape: Shape
     weights: np.ndarray
+    unseen: np.ndarray
+    totals: np.ndarray
+    counts: DataFrame | None
+
+    @cached_property
+    def network(self) -> WindowNetwork:
+        """The network, computing in single precision however the weights arrived."""
+        return WindowNetwork(self.shape, self.weights.astype(np.float32, copy=False))
+
+    def broadcast(self) -> Broadcast:
+        """All but the ``counts``, for the tasks."""
+        return share(self.counts.sparkSession, replace(self, weights=self.weights.astype(np.float16), counts=None))
 
     def score(self, texts: pa.Array) -> dict:
-        """The number of tokens of each text and the sum of their log-probabilities."""
+        """The number of tokens of each text and the sum of their log-probabilities, taking ``rare`` ones as unseen.
+
+        Each rare token is listed with the ``guess`` that stands in for the logarithm of its count.
+        """
         words = _tokens(texts)
         ids = self.vocabulary.ids(words)
-        scores = WindowNetwork(self.shape, self.weights).log_probabilities(self.shape.contexts(ids, words.owners), ids)
-        rare = np.flatnonzero(ids >= len(self.vocabulary.common))
+        scores = self.network.log_probabilities(self.shape.contexts(ids, words.owners), ids)
+        rare = np.flatnonzero(ids < self.vocabulary.shared)
         pairs = words.ends[rare] - words.starts[rare] + 1
-        scores[rare] += np.add.reduceat(self.spelling[_byte_pairs(words, rare)], np.cumsum(pairs) - pairs)
-        return {"n_tokens": words.counts, "log_likelihood": words.totals(scores)}
+        guesses = np.add.reduceat(self.spelling[_byte_pairs(words, rare)], np.cumsum(pairs) - pairs)
+        guesses += np.log(self.unseen[ids[rare]])
+        scores[rare] += guesses - np.log(self.totals[ids[rare]])
+        listed = lists(words.owners[rare], len(texts), {"text": words.spelled().take(rare), "guess": guesses})
+        return {"n_tokens": words.counts, "log_likelihood": words.totals(scores), "rare": listed}
 
 
 def _count_tokens(batch: pa.RecordBatch) -> dict:
@@ -90,10 +130,11 @@ def _count_tokens(batch: pa.RecordBatch) -> dict:
 
 
 def _count_ids_and_pairs(vocabulary: Vocabulary, batch: pa.RecordBatch) -> dict:
-    """From distinct tokens: the occurrences of each id, followed by those of each pair of bytes in spellings."""
+    """From distinct tokens: the occurrences of each id, its tokens, and the occurrences of each pair of bytes."""
     words = _tokens(batch["text"])
-    ids = np.bincount(vocabulary.ids(words), batch["count"].to_numpy(), vocabulary.size)
-    counts = np.append(ids, np.bincount(_byte_pairs(words, np.arange(len(words)))))
+    ids = vocabulary.ids(words)
+    by_id = [np.bincount(ids, weights, vocabulary.size) for weights in (batch["count"].to_numpy(), None)]
+    counts = np.concatenate([*by_id, np.bincount(_byte_pairs(words, np.arange(len(words))))])
     return {"index": np.flatnonzero(counts), "value": counts[counts != 0]}
 
 
@@ -102,23 +143,51 @@ def _summed_vector(entries: DataFrame, size: int) -> np.ndarray:
     return np.bincount(sums["index"].to_numpy(), sums["value"].to_numpy(), size)
 
 
+def _vocabulary(counts: DataFrame, shape: Shape) -> Vocabulary:
+    repeated = counts.where(F.col("count") >= MIN_COUNT).orderBy(F.desc("count"), "text")
+    common = repeated.limit(NETWORK_BYTES // shape.token_bytes).toArrow()["text"].to_pylist()
+    size = shape.grown_to(len(common) + max(shape.classes**2 // 16, 1)).tokens
+    # In the trees, tokens with the same ending are neighbours, so that they share what their forks learn.
+    direct = max(shape.classes**2 - shape.roots - (size - len(common)), 0)
+    common[direct:] = sorted(common[direct:], key=lambda token: token[::-1])
+    return Vocabulary(pa.array(common, pa.large_binary()), size)
+
+
 def _untrained_model(texts: DataFrame, shape: Shape) -> MaskedModel:
     counted = map_texts(texts, _count_tokens, "text binary, count long", 4 * PORTION_BYTES)
     counts = settle(counted.groupBy("text").agg(F.sum("count").alias("count")), "token-counts")
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "text").limit(shape.tokens * 15 // 16)
-    vocabulary = Vocabulary(commonest.toArrow()["text"].combine_chunks(), shape.tokens)
+    vocabulary = _vocabulary(counts, shape)
+    shape = shape.grown_to(vocabulary.size)
 
     entries = map_texts(counts, partial(_count_ids_and_pairs, vocabulary), "index int, value double")
-    id_counts, pair_counts = np.split(_summed_vector(entries, shape.tokens + 256 * 256), [shape.tokens])
+    sums = _summed_vector(entries, 2 * shape.tokens + 256 * 256)
+    id_counts, id_tokens, pair_counts = np.split(sums, [shape.tokens, 2 * shape.tokens])
     smoothed = pair_counts.reshape(256, 256) + 0.01
     spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
-    return MaskedModel(vocabulary, spelling, shape, WindowNetwork.untrained(shape, id_counts).weights)
+    weights, unseen = WindowNetwork.untrained(shape, id_counts).weights, id_tokens[: vocabulary.shared] + 1
+    return MaskedModel(vocabulary, spelling, shape, weights, unseen, id_counts[: vocabulary.shared] + unseen, counts)
+
+
+def _packed(block: int, seen: int, values: np.ndarray) -> dict:
+    """A block without its zeros, since a task changes only the weights of the tokens that it meets."""
+    changed = values != 0
+    halves = values[changed].astype(np.float16)
+    return {"block": block, "seen": seen, "changed": changed.tobytes(), "values": halves.tobytes()}
+
+
+def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
+    for mask, packed in zip(blocks["changed"], blocks["values"]):
+        changed = np.frombuffer(mask.as_py(), bool)
+        values = np.zeros(len(changed), np.float32)
+        values[changed] = np.frombuffer(packed.as_py(), np.float16)
+        yield values
 
 
 def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Train on one task's texts. The result is the change in weights times the tokens seen, and then that number."""
+    """Train on one task's texts. The result is the change in weights, with the number of tokens seen."""
     model = shared.value
-    network, squares, seen = WindowNetwork(model.shape, model.weights.copy()), np.ones_like(model.weights), 0
+    weights = model.weights.astype(np.float32)
+    network, squares, seen = WindowNetwork(model.shape, weights), np.ones_like(weights), 0
     for batch in batches:
         for rows in portions(batch["text"]):
             words = _tokens(batch["text"][rows])
@@ -126,14 +195,22 @@ def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch
             network.learn(model.shape.contexts(ids, words.owners), ids, squares, rate)
             seen += len(ids)
     if seen:
-        result = np.append(network.weights - model.weights, np.float32(1)) * seen
-        blocks = np.arange(len(result)) // BLOCK_WEIGHTS
-        yield pa.record_batch({"block": np.unique(blocks), "values": lists(blocks, blocks[-1] + 1, pa.array(result))})
+        weights -= model.weights
+        for block, values in enumerate(np.array_split(weights, BLOCKS)):
+            yield pa.RecordBatch.from_pylist([_packed(block, seen, values)])
 
 
-def _add_copies(copies: pa.Table) -> pa.Table:
-    values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1).sum(axis=0, dtype=float)
-    return pa.table({"index": copies["block"][0].as_py() * BLOCK_WEIGHTS + np.arange(len(values)), "value": values})
+def _average_copies(copies: pa.Table) -> pa.Table:
+    seen = copies["seen"].to_pylist()
+    total = sum(tokens * values for tokens, values in zip(seen, _unpacked(copies)))
+    return pa.Table.from_pylist([_packed(copies["block"][0].as_py(), sum(seen), total / sum(seen))])
+
+
+def _mean_change(copies: DataFrame) -> np.ndarray | float:
+    grouped = copies.withColumn("group", F.floor(F.spark_partition_id() / COPIES_PER_GROUP))
+    means = grouped.groupBy("block", "group").applyInArrow(_average_copies, _BLOCK_FIELDS)
+    blocks = settle(means.groupBy("block").applyInArrow(_average_copies, _BLOCK_FIELDS), "weight-changes").toArrow()
+    return np.concatenate(list(_unpacked(blocks.sort_by("block")))) if len(blocks) else 0.0
 
 
 def train_masked_model(
@@ -146,27 +223,36 @@ def train_masked_model(
     model = _untrained_model(docs.select("text"), shape)
     for step in range(epochs * steps):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step % steps).select("text")
-        training = partial(_train_copy, share(docs.sparkSession, model), rate)
-        copies = texts.mapInArrow(training, "block long, values array<float>")
-        grouped = copies.withColumn("group", F.floor(F.spark_partition_id() / COPIES_PER_GROUP))
-        entries = grouped.groupBy("block", "group").applyInArrow(_add_copies, "index long, value double")
-        total = _summed_vector(entries, len(model.weights) + 1)
-        model = replace(model, weights=(model.weights + total[:-1] / max(total[-1], 1)).astype(np.float32))
+        shared = model.broadcast()
+        copies = texts.mapInArrow(partial(_train_copy, shared, rate), _BLOCK_FIELDS)
+        model = replace(model, weights=model.weights + _mean_change(copies))
+        shared.destroy()
     return model
 
 
-def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, onto: str = "*") -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` in nats, and the ``perplexity`` per token.
 
-    A null or blank text has no tokens, the log-likelihood zero and a null perplexity.
+    ``onto`` selects the columns to keep, and rows keep their order. A null or blank text has no tokens, the
+    log-likelihood zero and a null perplexity.
     """
-    shared = share(docs.sparkSession, model)
-    scores = per_text(lambda texts: shared.value.score(texts), "n_tokens long, log_likelihood double", "text")
-    return with_fields(docs, scores).withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    shared, row, rare, gain = model.broadcast(), unused_name(), unused_name(), unused_name()
+
+    def score(texts: pa.Array) -> dict:
+        scores = shared.value.score(texts)
+        return scores | {rare: scores["rare"]}
+
+    scores = per_text(score, f"n_tokens long, log_likelihood double, {rare} {_RARE_TOKENS}", "text")
+    numbered = with_fields(docs, scores, onto).withColumn(row, F.monotonically_increasing_id())
+    guessed = settle(numbered, "guessed-scores", bulky=True)
+    seen = attach(guessed.select(row, F.inline(rare)), model.counts, ["text"], "inner")
+    gains = settle(seen.groupBy(row).agg(F.sum(F.log("count") - F.col("guess")).alias(gain)), "rare-token-gains")
+    scored = attach(guessed.drop(rare), gains, [row]).orderBy(row)
+    scored = scored.withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(gain, F.lit(0.0)))
+    return scored.drop(row, gain).withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood and perplexity under a model trained on all documents."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_pseudo_likelihood(docs, train_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    return score_pseudo_likelihood(docs, train_masked_model(docs), onto="doc_id")

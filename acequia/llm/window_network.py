@@ -3,12 +3,17 @@
 Each place in the window has its own embeddings; their sum, through tanh, is the hidden layer. The output is a
 softmax over classes times a softmax over the members of the token's class (Goodman, 2001), which is exactly
 normalized at a thirtieth of the cost of one softmax over all tokens.
+
+A vocabulary may have more tokens than the softmaxes have outputs. The later half of the outputs then become the roots
+of binary trees with a logistic choice at each fork (Morin and Bengio, 2005). Every token still has its own embeddings
+and its own probability, and the work per token grows only with the logarithm of the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,22 +23,57 @@ BATCH_TOKENS = 4096
 
 @dataclass(frozen=True)
 class Shape:
-    """Tokens seen on each side, hidden units, and classes, which is also the number of tokens in a class."""
+    """Tokens seen on each side, hidden units, classes, which is also the size of a class, and forks of the trees."""
 
     radius: int = 2
     hidden: int = 16
     classes: int = 64
+    forks: int = 0
 
     @property
     def tokens(self) -> int:
         """The number of token ids. The id after the last stands for what lies beyond a text's ends."""
-        return self.classes**2
+        return self.classes**2 + self.forks
+
+    @property
+    def roots(self) -> int:
+        """The number of outputs that may carry a tree."""
+        return (self.classes**2 + 1) // 2
+
+    @property
+    def token_bytes(self) -> int:
+        """The size of the weights that each token adds."""
+        return 4 * ((2 * self.radius + 1) * self.hidden + 1)
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of the embeddings, the class weights and the member weights. Weights end in a bias."""
-        outputs = (self.classes, self.hidden + 1)
-        return [(2 * self.radius, self.tokens + 1, self.hidden), outputs, (self.classes, *outputs)]
+        """The shapes of the embeddings and of the class, member and fork weights. Weights end in a bias."""
+        outputs, forks = (self.classes, self.hidden + 1), (self.forks, self.hidden + 1)
+        return [(2 * self.radius, self.tokens + 1, self.hidden), outputs, (self.classes, *outputs), forks]
+
+    def grown_to(self, tokens: int) -> Shape:
+        """This shape with as many forks as it takes to have ``tokens`` ids."""
+        return replace(self, forks=max(tokens - self.classes**2, 0))
+
+    def _nodes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens are in trees, their nodes and their depths. Nodes count from ``roots``; n is below n // 2."""
+        inside = np.flatnonzero(ids >= self.classes**2 - self.roots)
+        nodes = ids[inside] - self.tokens + 2 * (self.roots + self.forks)
+        return inside, nodes, np.frexp(nodes // self.roots)[1] - 1
+
+    def outputs(self, ids: np.ndarray) -> np.ndarray:
+        """Each token's output of the softmaxes: its own, or the root of its tree."""
+        inside, nodes, depths = self._nodes(ids)
+        outputs = ids.copy()
+        outputs[inside] = (nodes >> depths) + self.classes**2 - 2 * self.roots
+        return outputs
+
+    def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens are in trees, the forks above each, and the turn at each fork: 1, -1, or 0 past the root."""
+        inside, nodes, depths = self._nodes(ids)
+        above = nodes[:, None] >> np.arange(depths.max(initial=0))
+        forks = (above >> 1) - self.roots
+        return inside, np.maximum(forks, 0), ((2 * (above & 1) - 1) * (forks >= 0)).astype(np.float32)
 
     def contexts(self, ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """For each place in the window, the id there for every token. The token itself is masked out."""
@@ -43,33 +83,45 @@ class Shape:
         return np.array([padded[places + shift] for shift in range(-self.radius, self.radius + 1) if shift])
 
 
+def _sums_by_row(rows: np.ndarray, columns: Iterable[np.ndarray], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its values in each of the ``columns``."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    return distinct, np.array([np.bincount(places, values) for values in columns], dtype).T.copy()
+
+
 class WindowNetwork:
     """The layers, as views of one flat vector of ``weights``."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights
         parts = np.split(weights, np.cumsum([math.prod(layer) for layer in shape.layers[:-1]]))
-        self.embeddings, self.class_weights, self.member_weights = map(np.reshape, parts, shape.layers)
+        self.embeddings, *outputs = map(np.reshape, parts, shape.layers)
+        self.class_weights, self.member_weights, self.fork_weights = outputs
+        self.tables = [*self.embeddings, *outputs]
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray) -> WindowNetwork:
         """Small random weights, with biases that predict each id by its count."""
         size = sum(math.prod(layer) for layer in shape.layers)
         network = cls(shape, 0.05 * np.random.default_rng(0).standard_normal(size, np.float32))
-        by_class = (counts + 0.5).reshape(shape.classes, shape.classes).T
+        ids, counts = np.arange(shape.tokens), counts + 0.5
+        by_class = np.bincount(shape.outputs(ids), counts).reshape(shape.classes, shape.classes).T
         network.class_weights[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
         network.member_weights[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        inside, forks, turns = shape.paths(ids)
+        sides = (((turns == turn) * counts[inside, None]).ravel() for turn in (1, -1))
+        network.fork_weights[:, -1] = np.log(np.divide(*(np.bincount(forks.ravel(), side) for side in sides)))
         return network
 
     def _batches(self, ids: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
         """The tokens in batches, each sorted by class so that a class takes one matrix product."""
-        classes = (ids % self.shape.classes).astype(np.uint16)
+        classes = (self.shape.outputs(ids) % self.shape.classes).astype(np.uint16)
         batches = (order[low : low + BATCH_TOKENS] for low in range(0, len(order), BATCH_TOKENS))
         return [batch[np.argsort(classes[batch], kind="stable")] for batch in batches]
 
     def _forward(self, contexts: np.ndarray, ids: np.ndarray):
         """The hidden layer, both softmaxes, the index of the right answers in them, and each class's tokens."""
-        members, classes = np.divmod(ids, self.shape.classes)
+        members, classes = np.divmod(self.shape.outputs(ids), self.shape.classes)
         bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         runs = [slice(low, high) for low, high in pairwise(bounds)]
         hidden = np.ones((len(ids), self.shape.hidden + 1), self.weights.dtype)
@@ -88,31 +140,52 @@ class WindowNetwork:
         """The natural logarithm of each token's probability given its context."""
         result = np.empty(len(ids))
         for batch in self._batches(ids, np.arange(len(ids))):
-            _, chances, answers, _ = self._forward(contexts[:, batch], ids[batch])
+            hidden, chances, answers, _ = self._forward(contexts[:, batch], ids[batch])
             result[batch] = np.log(np.maximum(chances[answers], np.finfo(np.float32).tiny)).sum(axis=0)
+            inside, forks, turns = self.shape.paths(ids[batch])
+            odds = turns * np.einsum("tfh,th->tf", self.fork_weights.take(forks, axis=0), hidden[inside])
+            choices = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            result[batch[inside]] += np.einsum("tf,tf->t", choices, np.abs(turns))
         return result
 
-    def gradient(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The gradient of minus the summed log-probabilities of tokens that are sorted by class."""
+    def _slopes(self, contexts: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of the ``tables``, the rows that the tokens touch and the gradient of those rows."""
         hidden, errors, answers, runs = self._forward(contexts, ids)
         errors[answers] -= 1
-        gradient = WindowNetwork(self.shape, np.zeros_like(self.weights))
-        gradient.class_weights[:] = errors[0] @ hidden
+        members = np.empty_like(self.member_weights)
         blame = errors[0].T @ self.class_weights
-        for weights, change, run in zip(self.member_weights, gradient.member_weights, runs):
+        for weights, change, run in zip(self.member_weights, members, runs):
             np.matmul(errors[1, :, run], hidden[run], out=change)
             blame[run] += errors[1, :, run].T @ weights
+
+        inside, forks, turns = self.shape.paths(ids)
+        passed, inputs = self.fork_weights.take(forks, axis=0), hidden[inside]
+        misses = (np.abs(turns) * np.tanh(np.einsum("tfh,th->tf", passed, inputs) / 2) - turns) / 2
+        blame[inside] += np.einsum("tf,tfh->th", misses, passed)
+        by_level = np.ascontiguousarray(misses.T, float)
+        by_input = ((by_level * values).ravel() for values in np.ascontiguousarray(inputs.T, float))
+
         by_unit = np.ascontiguousarray((blame * (1 - hidden * hidden))[:, :-1].T, float)
-        for table, seen in zip(gradient.embeddings, contexts.astype(np.intp)):
-            for column, values in zip(table.T, by_unit):
-                column[:] = np.bincount(seen, values, len(column))
+        classes = np.arange(self.shape.classes)
+        return [
+            *(_sums_by_row(seen, by_unit, hidden.dtype) for seen in contexts),
+            (classes, errors[0] @ hidden),
+            (classes, members),
+            _sums_by_row(forks.T.ravel(), by_input, hidden.dtype),
+        ]
+
+    def gradient(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The gradient of minus the summed log-probabilities of tokens that are sorted by class."""
+        gradient = WindowNetwork(self.shape, np.zeros_like(self.weights))
+        for table, (rows, slopes) in zip(gradient.tables, self._slopes(contexts, ids)):
+            table[rows] = slopes
         return gradient.weights
 
     def learn(self, contexts: np.ndarray, ids: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """One AdaGrad pass over the tokens in random order. ``squares`` accumulates the squared gradients."""
-        scratch = np.empty_like(squares)
+        histories = WindowNetwork(self.shape, squares).tables
         for batch in self._batches(ids, np.random.default_rng(len(ids)).permutation(len(ids))):
-            gradient = self.gradient(contexts[:, batch], ids[batch])
-            squares += np.square(gradient, out=scratch)
-            gradient /= np.sqrt(squares, out=scratch)
-            self.weights -= np.multiply(gradient, rate, out=scratch)
+            touched = self._slopes(contexts[:, batch], ids[batch])
+            for table, history, (rows, slopes) in zip(self.tables, histories, touched):
+                history[rows] = summed = history.take(rows, axis=0) + slopes * slopes
+                table[rows] = table.take(rows, axis=0) - rate * slopes / np.sqrt(summed)

@@ -77,6 +77,38 @@ def test_both_sides_inform_a_prediction(model):
         assert perplexities(replace(model, weights=blinded.weights), [sentences(-2)]) > 1.2 * both
 
 
+@pytest.mark.parametrize("forks", [1, 18, 200])
+def test_a_grown_network_stays_normalized_and_has_the_right_gradient(forks):
+    shape, chance = replace(SHAPE, forks=forks), np.random.default_rng(3)
+    grown = WindowNetwork(shape, chance.normal(0, 0.5, sum(map(np.prod, shape.layers))))
+    ids = np.argsort(shape.outputs(np.arange(shape.tokens)) % shape.classes)
+    contexts = np.tile([3, shape.tokens, 0, shape.tokens - 1], (len(ids), 1)).T
+    assert np.exp(grown.log_probabilities(contexts, ids)).sum() == pytest.approx(1)
+    nudge = chance.normal(0, 1e-6, len(grown.weights))
+    up, down = (WindowNetwork(shape, grown.weights + step).log_probabilities(contexts, ids) for step in (nudge, -nudge))
+    assert grown.gradient(contexts, ids) @ nudge == pytest.approx((down - up).sum() / 2, rel=1e-4)
+
+
+def test_every_repeated_word_is_its_own_target_and_context(spark):
+    pairs = [f"a{number}xx b{number}xx" for number in range(100, 200)]
+    grown = lm_scoring.train_masked_model(corpus(spark, pairs * 1000).coalesce(1), SHAPE)
+    assert len(set(grown.vocabulary.ids(lm_scoring._tokens(pa.array(pairs))))) == 200
+    mismatched = [f"a{number}xx b{299 - number}xx" for number in range(100, 200)]
+    assert (2 * perplexities(grown, pairs) < perplexities(grown, mismatched)).all()
+
+
+def test_words_beyond_the_broadcast_are_scored_by_their_own_counts(spark, monkeypatch, either_size):
+    monkeypatch.setattr(lm_scoring, "NETWORK_BYTES", SHAPE.token_bytes, raising=False)
+    counts = {"the abxx": 40, "the baxx": 5, "the aaxx": 1, "the bbxx": 0}
+    texts = [text for text, count in counts.items() for _ in range(count)]
+    small = lm_scoring.train_masked_model(corpus(spark, texts), SHAPE, steps=1, rate=0)
+    small = replace(small, weights=np.zeros_like(small.weights))
+    rows = by_id(lm_scoring.score_pseudo_likelihood(corpus(spark, [*counts, *texts]), small))
+    shares = [np.exp(rows[number]["log_likelihood"]) * SHAPE.tokens**2 for number in range(4)]
+    assert shares[:3] == pytest.approx([40 / 50, 5 / 50, 1 / 50], rel=1e-4)
+    assert 0 < shares[3] < shares[2]
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ba de"), (None, "ba de"), (20, sentences(-3, 400_000))]
     scored = lm_scoring.score_pseudo_likelihood(with_clashes(documents(spark, rows), "perplexity", "block"), model)
