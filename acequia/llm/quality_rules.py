@@ -1,13 +1,14 @@
 """Quality rules: word statistics and compression bands.
 
 Repetitive text compresses far better than prose, and encoded or random text far worse. How well prose compresses
-depends on its length, so each length class has its own band around the usual Zstandard ratio. Fixed chunks are
-held against a band of their own, which catches a text whose bad parts average out or hide behind good ones.
+depends on its length, so each length class has its own band: the median Zstandard ratio, give or take a few robust
+deviations. Fixed chunks are held against a band of their own, which catches a text whose bad parts average out or
+hide behind good ones.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,12 @@ LEVEL = 3
 PRIOR_TEXTS = 20
 MAX_DRIFT = 0.15
 
+# The spread of a class is measured together with its neighbours until they hold this many texts. It leans on a prior
+# deviation as the usual ratio does on the curve, so that a handful of texts cannot draw a narrow band.
+SPREAD_TEXTS = 100
+PRIOR_DEVIATION = 0.05
+MAD_TO_DEVIATION = 1.4826
+
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _CHUNK_CLASS = -1
 _STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -37,7 +44,10 @@ _MEASURES = ", ".join([*(f"{name} long" for name in _STATISTICS), "n_bytes long,
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A band reaches from ``low`` to ``high`` times the usual ratio."""
+    """A band reaches some deviations below and above the usual ratio, but never past ``low`` and ``high`` times it.
+
+    It reaches further above, since names and numbers give good prose a long tail on that side.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -45,6 +55,8 @@ class QualityLimits:
     high: float = 1.35
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    deviations_below: float = 3
+    deviations_above: float = 5
 
 
 def _word_statistics(text: bytes) -> tuple[int, ...]:
@@ -93,21 +105,63 @@ def _prose_ratio(n_bytes: Column) -> Column:
     return 0.39 + 4.6 / F.sqrt(F.greatest(n_bytes, F.lit(1)))
 
 
-def _drifts(measured: DataFrame, chunk_bytes: int) -> Column:
-    """A map from each length class to the factor by which its median ratio departs from the curve for prose.
+def _least_deviation(n_bytes: float) -> float:
+    """Roughly how far the ratios of distinct texts of one length differ by chance alone."""
+    return max(0.5 / n_bytes**0.5, 0.01)
+
+
+def _quartiles(histogram: Counter) -> list[float]:
+    weights = list(histogram.values())
+    return np.quantile(list(histogram), [0.25, 0.5, 0.75], weights=weights, method="inverted_cdf").tolist()
+
+
+def _trust(histogram: Counter) -> float:
+    return histogram.total() / (histogram.total() + PRIOR_TEXTS)
 
-    The factor is bounded, so that a flood of junk of one length cannot make itself the norm.
+
+def _with_neighbours(histograms: dict[int, Counter], key: int) -> Counter:
+    pooled = Counter()
+    for other in sorted(histograms, key=lambda other: (abs(other - key), other)):
+        if pooled.total() < SPREAD_TEXTS and (other == _CHUNK_CLASS) == (key == _CHUNK_CLASS):
+            pooled += histograms[other]
+    return pooled
+
+
+def _band(histograms: dict[int, Counter], key: int, limits: QualityLimits) -> list[float]:
+    """The limits for one class, from the counts of ratios. Both are factors of the curve for prose.
+
+    Ratios are skewed, so each side has its own deviation: that of its quartile from the median. A flood of junk or
+    copies of one length must not make itself the norm. So the centre stays near the curve, and a deviation is never
+    less than chance, or than the distance from the median to the curve.
     """
+    drift = _quartiles(histograms[key])[1] - 1
+    usual = 1 + min(max(_trust(histograms[key]) * drift, -MAX_DRIFT), MAX_DRIFT)
+    pooled = _with_neighbours(histograms, key)
+    (lower, median, upper), trust = _quartiles(pooled), _trust(pooled)
+    least = max(abs(median - 1), _least_deviation(limits.chunk_bytes if key == _CHUNK_CLASS else 2 ** (key / 4)))
+    below, above = (
+        trust * max(MAD_TO_DEVIATION * gap, least) + (1 - trust) * PRIOR_DEVIATION
+        for gap in (median - lower, upper - median)
+    )
+    return [
+        max(usual - limits.deviations_below * below, limits.low * usual),
+        min(usual + limits.deviations_above * above, limits.high * usual),
+    ]
+
+
+def _bands(measured: DataFrame, limits: QualityLimits) -> Column:
+    """A map from each length class, and from the class of chunks, to its band."""
     n_bytes = F.col("n_bytes")
     wholes = measured.select(_length_class(n_bytes), F.col("ratio") / _prose_ratio(n_bytes))
     chunks = measured.select(F.explode("chunks").alias("ratio"))
-    chunks = chunks.select(F.lit(_CHUNK_CLASS), F.col("ratio") / _prose_ratio(F.lit(chunk_bytes)))
+    chunks = chunks.select(F.lit(_CHUNK_CLASS), F.col("ratio") / _prose_ratio(F.lit(limits.chunk_bytes)))
     factors = wholes.union(chunks).toDF("class", "factor").dropna()
-    # Rounding leaves a class a few hundred distinct values, and there are at most 125 classes.
-    pull = F.count("*") / (F.count("*") + PRIOR_TEXTS) * (F.median(F.round("factor", 2)) - 1)
-    pulls = factors.groupBy("class").agg(pull).collect()
-    entries = [F.lit(value) for key, pull in pulls for value in (key, 1 + min(max(pull, -MAX_DRIFT), MAX_DRIFT))]
-    return F.create_map(*entries).cast("map<long, double>")
+    # Rounding leaves a class a few thousand distinct values at most, and there are at most 125 classes.
+    histograms = defaultdict(Counter)
+    for key, factor, count in factors.groupBy("class", F.round("factor", 3)).count().collect():
+        histograms[key][factor] = count
+    entries = [F.lit(value) for key in histograms for value in (key, _band(histograms, key, limits))]
+    return F.create_map(*entries) if entries else F.lit(None).cast("map<long, array<double>>")
 
 
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -119,18 +173,18 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     too many repeated ones.
 
     ``ratio`` is compressed bytes over bytes, ``low`` and ``high`` are its band, and ``n_odd_chunks`` of ``n_chunks``
-    lie outside theirs. Bands follow the medians of all texts that pass the base rules. ``reason`` names the first
-    rule that a text fails. A null or empty text has no ratio, zero of everything, and too few words.
+    lie outside theirs. Bands follow the medians and spreads of all texts that pass the base rules. ``reason`` names
+    the first rule that a text fails. A null or empty text has no ratio, zero of everything, and too few words.
     """
     measures = per_text(partial(_measure, limits.chunk_bytes), _MEASURES, "text")
     measured = settle(with_fields(docs.select("doc_id", "text"), measures).drop("text"), "quality-measures")
     too_short = F.col("n_words") < limits.min_words
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    drifts = _drifts(measured.where(~(too_short | too_repetitive)), limits.chunk_bytes)
+    bands = _bands(measured.where(~(too_short | too_repetitive)), limits)
 
     def band(length_class: Column | int, n_bytes: Column) -> tuple[Column, Column]:
-        usual = F.coalesce(drifts[length_class], F.lit(1.0)) * _prose_ratio(n_bytes)
-        return limits.low * usual, limits.high * usual
+        factors = F.coalesce(bands[length_class], F.lit([limits.low, limits.high]))
+        return factors[0] * _prose_ratio(n_bytes), factors[1] * _prose_ratio(n_bytes)
 
     low, high = band(_length_class(F.col("n_bytes")), F.col("n_bytes"))
     chunk_band = band(_CHUNK_CLASS, F.lit(limits.chunk_bytes))

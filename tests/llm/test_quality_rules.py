@@ -33,6 +33,26 @@ def test_the_stored_documents_match_brute_force_and_good_ones_are_kept(spark, ta
     assert all(row["kept"] or row["base_failed"] for row in good)
 
 
+def test_most_labelled_junk_that_passes_the_base_rules_is_rejected(spark, tables):
+    rows = by_id(quality_rules.quality_verdicts(spark, tables))
+    junk = [rows[mark["doc_id"]] for mark in load(tables, "labels").to_pylist() if mark["quality"] == 0]
+    kept = [row["kept"] for row in junk if not row["base_failed"]]
+    assert sum(kept) < len(kept) / 3
+
+
+def test_random_words_are_rejected_among_the_stored_documents(spark, tables):
+    # Made-up hexadecimal words.
+    chance = random.Random(0)
+    junk = [" ".join(chance.randbytes(4).hex() for _ in range(words)) for words in (300, 600, 1500, 6000)]
+    rows = by_id(quality_rules.judge_quality(corpus(spark, [*junk, *stored_texts(tables).values()])))
+    assert [rows[number]["reason"] for number in range(len(junk))] == ["incompressible"] * len(junk)
+
+
+def test_copies_of_one_text_do_not_narrow_the_band_for_others(spark):
+    texts = [prose(seed, 900)[:1850] for seed in range(20)]
+    assert quality_rules.judge_quality(corpus(spark, texts + texts[:1] * 2000)).where("NOT kept").isEmpty()
+
+
 def test_each_rule_rejects_its_kind_of_text(spark):
     cases = [
         (prose(1, 50), None),
