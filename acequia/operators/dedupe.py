@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acequia.functions.text import column
+from acequia.operators.sieve import split_repeated
 from acequia.operators.skew import attach, key_hash
 
 
@@ -58,9 +59,13 @@ def collapse_by_max(df: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
 
 
 def repeated_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Every row whose key occurred before, with ``first_<order>`` and the key's number of ``copies``."""
-    keyed = df.withColumn("_key", F.struct(*map(column, keys)))
+    """Every row whose key occurred before, with ``first_<order>`` and the key's number of ``copies``.
+
+    Rows that are alone with their key are not shuffled. The input is read more than once; store it if it is costly.
+    """
+    _, suspects = split_repeated(df, keys, reread=True)
+    keyed = suspects.withColumn("_key", F.struct(*map(column, keys)))
     first = f"first_{order}"
-    groups = df.groupBy(*map(column, keys)).agg(F.min(order).alias(first), F.count("*").alias("copies"))
+    groups = suspects.groupBy(*map(column, keys)).agg(F.min(order).alias(first), F.count("*").alias("copies"))
     repeats = groups.where("copies > 1").select(F.struct(*map(column, keys)).alias("_key"), first, "copies")
     return attach(keyed, repeats, ["_key"], "inner").where(F.col(order) > F.col(first)).drop("_key")

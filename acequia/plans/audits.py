@@ -14,9 +14,10 @@ from acequia.operators.aggregates import rank_by_frequency
 from acequia.operators.cleaning import computed_once, map_columns
 from acequia.operators.dedupe import repeated_rows
 from acequia.operators.impute import median_fills
+from acequia.operators.sieve import split_matching
 from acequia.operators.skew import attach
 from acequia.plans import samples
-from acequia.runtime import pin
+from acequia.runtime import land, pin
 from acequia.schemas import GEO, SAMPLE_KEY
 from acequia.sources.tables import read_table
 from acequia.sources.warehouse import Warehouse
@@ -29,7 +30,8 @@ def _accepted(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 def rejected(staged: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
     """The ``seq`` and ``reason`` of each staged row that cleaning drops; for a duplicate, the ``kept_seq``."""
-    judged = pin(samples.with_fault(samples.typed(staged), catalog, as_of).select("seq", "reason", *SAMPLE_KEY))
+    judged = samples.with_fault(samples.typed(staged), catalog, as_of).select("seq", "reason", *SAMPLE_KEY)
+    judged = land(judged, "judged", bulky=True)
     duplicates = repeated_rows(judged.where("reason is null"), SAMPLE_KEY, "seq").select(
         "seq", F.lit("duplicate").alias("reason"), F.col("first_seq").alias("kept_seq")
     )
@@ -42,7 +44,9 @@ def sample_rejects(
 ) -> DataFrame:
     """Store the dropped raw rows in ``quarantine_samples`` and return why each was dropped."""
     staged, catalog = samples.read_inputs(spark, data_dir)
-    quarantined = attach(staged, rejected(staged, catalog, as_of), ["seq"], "inner")
+    reasons = pin(rejected(staged, catalog, as_of))
+    _, suspects = split_matching(staged, reasons, ["seq"])
+    quarantined = attach(suspects, reasons, ["seq"], "inner")
     return Warehouse(spark, root).replace("quarantine_samples", quarantined).select("seq", "reason", "kept_seq")
 
 

@@ -36,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+DENSE_CODEC = "zstd"
+
 _pinned: WeakSet[DataFrame] = WeakSet()
 
 
@@ -83,14 +85,15 @@ def measure(df: DataFrame, aggregate: Column) -> Any:
     return df.agg(aggregate).collect()[0][0]
 
 
-def land(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def land(df: DataFrame, label: str, partition_by: str | None = None, bulky: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 
     Loops use this instead of ``pin``: a checkpoint inherits the size estimate of its plan, and that
     estimate multiplies with every join of every pass. A filter on ``partition_by`` reads only its own files.
+    A ``bulky`` table is compressed with Zstandard.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, partitionBy=partition_by, compression=DENSE_CODEC if bulky else None)
     landed = df.sparkSession.read.schema(df.schema).parquet(path)
     _pinned.add(landed)
     return landed
