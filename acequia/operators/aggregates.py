@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acequia.functions.text import empty_to_null
 from acequia.operators.cleaning import union_all
 from acequia.operators.quantiles import group_median
+from acequia.operators.sieve import split_repeated
 from acequia.operators.skew import key_hash, running_totals, split_crowded
 from acequia.runtime import pin
 
@@ -51,10 +52,13 @@ def rank_by_frequency(df: DataFrame, keys: Sequence[str], label: str) -> DataFra
 def median_and_mode(df: DataFrame, keys: Sequence[str], value: str, label: str) -> DataFrame:
     """Per group: ``row_count``, the lower ``median`` of a number and the ``mode`` of a label.
 
-    Meant for very many small groups, which take one shuffle. Crowded groups are counted by value instead.
+    Meant for very many small groups, which take one shuffle. Crowded groups are counted by value instead,
+    and a row that is alone in its group is its own summary.
     """
     rows = df.select(*keys, value, empty_to_null(label).alias(label))
     ordinary, crowded = split_crowded(rows, keys)
+    alone, ordinary = split_repeated(ordinary, keys)
+    own = F.lit(1).cast("bigint").alias("row_count"), F.col(value).alias("median"), F.col(label).alias("mode")
 
     by_value = Window.partitionBy("_hash", *keys).orderBy(F.col(value).asc_nulls_last())
     values = F.count(value).over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -69,6 +73,7 @@ def median_and_mode(df: DataFrame, keys: Sequence[str], value: str, label: str)
             F.min_by(label, by_frequency(label, "_votes")).alias("mode"),
         )
         .drop("_hash")
+        .unionByName(alone.select(*keys, *own))
     )
     if crowded is None:
         return summary

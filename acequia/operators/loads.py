@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acequia.functions.text import all_of
 from acequia.operators.cleaning import union_all
 from acequia.operators.dedupe import keep_first
+from acequia.operators.sieve import split_repeated
 from acequia.operators.skew import key_hash
 
 ID_LANES = 65_536
@@ -17,7 +18,8 @@ ID_LANES = 65_536
 
 def require_primary_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch as it is; computing it fails if a key is null or occurs twice."""
-    counted = keep_first(batch, keys, [F.lit(0)], _copies=F.count("*"))
+    alone, suspects = split_repeated(batch, keys)
+    counted = keep_first(suspects, keys, [F.lit(0)], _copies=F.count("*")).union(alone.withColumn("_copies", F.lit(1)))
     valid = (F.col("_copies") == 1) & all_of(F.col(key).isNotNull() for key in keys)
     message = F.concat(F.lit("Null or repeated key in batch: "), F.to_json(F.struct(*keys)))
     return counted.where(F.assert_true(valid, message).isNull()).drop("_copies")

@@ -13,6 +13,7 @@ from acequia import rules
 from acequia.operators.cleaning import add_missing_columns, union_all, union_sources
 from acequia.operators.dedupe import collapse_by_max
 from acequia.operators.expectations import validate
+from acequia.operators.sieve import split_repeated
 from acequia.plans import facts, providers, quality, refresh, samples, staging, views
 from acequia.runtime import land, literal_table, pin, side_by_side
 from acequia.schemas import CONTACTS, GEO
@@ -28,8 +29,10 @@ RUN_SCHEMA = (
 
 def provider_batch(consolidated: DataFrame, as_of: date) -> DataFrame:
     """One row per provider, with the greatest value of each attribute. Its place is chosen as a whole."""
-    placed = consolidated.withColumn("place", F.struct(*GEO))
-    merged = collapse_by_max(placed, ["provider_id"], ["nombre", "clasificacion", "place", *CONTACTS])
+    attributes = ["nombre", "clasificacion", "place", *CONTACTS]
+    placed = consolidated.withColumn("place", F.struct(*GEO)).select("provider_id", *attributes)
+    alone, suspects = split_repeated(placed, ["provider_id"])
+    merged = collapse_by_max(suspects, ["provider_id"], attributes).unionByName(alone)
     return add_missing_columns(merged.select("*", "place.*", F.lit(as_of).alias("load_date")), "tipo string")
 
 
@@ -58,9 +61,9 @@ def _run_batches(snapshot: Snapshot, as_of: date) -> dict[str, DataFrame]:
     """What the stored clean tables offer to each table. Aggregates are written down, as a load reads them often."""
     consolidated, clean = map(snapshot.read, refresh.LAYERS["clean"])
     builders = {
-        "dim_prestador": lambda: land(provider_batch(consolidated, as_of), "providers"),
+        "dim_prestador": lambda: land(provider_batch(consolidated, as_of), "providers", bulky=True),
         "fact_servicio": lambda: service_batch(consolidated, as_of),
-        "fact_calidad": lambda: land(quality_batch(views.daily_quality(clean), as_of), "medians"),
+        "fact_calidad": lambda: land(quality_batch(views.daily_quality(clean), as_of), "medians", bulky=True),
     }
     return dict(zip(builders, side_by_side(snapshot.spark, builders.values())))
 

@@ -21,6 +21,7 @@ from acequia.operators.checks import ForeignKeyError, check_foreign_key, enforce
 from acequia.operators.cleaning import require_non_blank, union_all, union_sources
 from acequia.operators.dedupe import keep_first
 from acequia.operators.loads import assign_surrogate_ids, upsert
+from acequia.operators.sieve import split_matching, split_repeated
 from acequia.operators.sketches import distinct_sketch
 from acequia.operators.skew import fits_broadcast
 from acequia.runtime import land, literal_table, measure, side_by_side
@@ -69,22 +70,26 @@ def unknown_providers(report_stage: DataFrame, provider_stage: DataFrame) -> Dat
 
 def upsert_providers(tx: Transaction, batch: DataFrame) -> int:
     """Apply one batch to ``dim_prestador`` and return the number of new ids. A repeated id fails the batch."""
-    before = tx.row_count("dim_prestador")
-    merged = upsert(tx.read("dim_prestador"), provider_versions(batch), ["provider_id"])
+    before, versions = tx.row_count("dim_prestador"), provider_versions(batch)
+    untouched, stored = split_matching(tx.read("dim_prestador"), versions, ["provider_id"])
+    merged = upsert(stored, versions, ["provider_id"]).unionByName(untouched)
     return tx.replace("dim_prestador", merged) - before
 
 
 def _append_facts(tx: Transaction, name: str, rows: DataFrame, keys: list[str]) -> int:
     # Among a key's rows in one batch, one that has values beats one that lacks them.
     values = rows.drop(*keys, "load_date").columns
-    fresh = keep_first(rows, keys, [*map(F.isnull, values), *values])
+    alone, suspects = split_repeated(rows, keys)
+    fresh = alone.unionByName(keep_first(suspects, keys, [*map(F.isnull, values), *values]))
     if tx.folders(name):
         arrived = rows.select(*keys)
         months, is_small = measure(arrived, F.struct(BY_MONTH.touched(), fits_broadcast(arrived)))
         stored = tx.read(name, partitions=months).select(*keys)
+        # Only the stored keys that the batch may repeat reach a shuffle.
         if is_small:
-            # Only the stored keys that the batch repeats reach a shuffle.
             stored = stored.join(F.broadcast(arrived), keys, "left_semi")
+        else:
+            _, stored = split_matching(stored, arrived, keys)
         fresh = fresh.join(stored, keys, "left_anti")
     return tx.append(name, assign_surrogate_ids(fresh, keys, tx.row_count(name)), BY_MONTH)
 
@@ -141,7 +146,8 @@ def offered_keys(batches: Mapping[str, DataFrame]) -> dict[str, int]:
         "fact_servicio": service_reports(batches["fact_servicio"]).select(*SERVICE_FACT_KEY),
         "fact_calidad": readings(batches["fact_calidad"]).select(*QUALITY_FACT_KEY),
     }
-    tagged = union_sources({name: rows.distinct() for name, rows in keys.items()}, "table")
+    parts = {name: split_repeated(rows, rows.columns) for name, rows in keys.items()}
+    tagged = union_sources({name: alone.union(rest.distinct()) for name, (alone, rest) in parts.items()}, "table")
     return dict.fromkeys(keys, 0) | dict(tagged.groupBy("table").count().collect())
 
 

@@ -17,6 +17,7 @@ from acequia.functions.text import blank_to_null, canonical, entity_key, first_n
 from acequia.operators import cleaning
 from acequia.operators.dedupe import keep_first
 from acequia.operators.impute import impute_mode, impute_mode_or_default
+from acequia.operators.sieve import split_repeated
 from acequia.plans import views
 from acequia.runtime import pin
 from acequia.schemas import CONTACTS, GEO, PROVIDER_COLUMNS, PROVIDER_KEY, REGISTRY_COLUMNS, text_fields
@@ -76,7 +77,8 @@ def tidy_rows(registrations: DataFrame) -> DataFrame:
 
 def lenient(registrations: DataFrame) -> DataFrame:
     """The consolidated provider table."""
-    return keep_first(tidy_rows(registrations), PROVIDER_KEY, ARRIVAL).drop(*ARRIVAL)
+    alone, suspects = split_repeated(tidy_rows(registrations), PROVIDER_KEY, reread=True)
+    return keep_first(suspects, PROVIDER_KEY, ARRIVAL).unionByName(alone).drop(*ARRIVAL)
 
 
 def with_folded_places(providers: DataFrame) -> DataFrame:

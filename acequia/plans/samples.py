@@ -15,6 +15,7 @@ from acequia.functions.text import blank_to_null, fold_or_null
 from acequia.operators import cleaning
 from acequia.operators.dedupe import keep_first
 from acequia.operators.impute import apply_fills, impute_median, impute_mode, median_fills
+from acequia.operators.sieve import is_large, split_repeated
 from acequia.operators.skew import attach
 from acequia.plans import views
 from acequia.runtime import land, side_by_side
@@ -86,9 +87,20 @@ def measured(staged: DataFrame, catalog: Catalog, as_of: date, carry: Sequence[s
     """The first arrival of each sample, with nothing filled in yet. Its reading may be the null one.
 
     Spark cannot prune columns through the deduplication, so name those to ``carry`` besides the key and seq.
+    A large table is parsed once into the shared folder, and only the samples that may be repeats are shuffled.
     """
     rows = plausible(accepted(typed(staged), catalog, as_of))
-    return keep_first(rows.select("seq", *SAMPLE_KEY, *carry) if carry else rows, SAMPLE_KEY, ["seq"])
+    rows = rows.select("seq", *SAMPLE_KEY, *carry) if carry else rows
+    if not is_large(staged):
+        return keep_first(rows, SAMPLE_KEY, ["seq"])
+    alone, suspects = split_repeated(land(rows, "typed", bulky=True), SAMPLE_KEY, reread=True)
+    return alone.unionByName(land(keep_first(suspects, SAMPLE_KEY, ["seq"]), "first-arrivals", bulky=True))
+
+
+def stored_measured(staged: DataFrame, catalog: Catalog, as_of: date, carry: Sequence[str] | None = None) -> DataFrame:
+    """``measured`` for jobs that read it more than once."""
+    kept = measured(staged, catalog, as_of, carry)
+    return kept if is_large(staged) else land(kept, "measured")
 
 
 def clean(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
@@ -96,7 +108,7 @@ def clean(staged: DataFrame, catalog: Catalog, as_of: date) -> DataFrame:
 
     A missing unit becomes the parameter's usual one; a missing reading the department's median, else the parameter's.
     """
-    kept = land(measured(staged, catalog, as_of).drop("implausible"), "measured")
+    kept = stored_measured(staged, catalog, as_of).drop("implausible")
     passes = [lambda: impute_mode(kept, "unidad", ["parametro"]), lambda: median_fills(kept, "valor", MEDIAN_LEVELS)]
     with_units, fills = side_by_side(kept.sparkSession, passes)
     return apply_fills(with_units, "valor", fills)
@@ -109,8 +121,8 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def read_clean_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The keys and readings of a data folder's clean sample table, for jobs that need no units or coordinates."""
-    kept = measured(*read_inputs(spark, data_dir), as_of, carry=["valor"])
-    return impute_median(land(kept.drop("seq"), "measured"), "valor", MEDIAN_LEVELS)
+    kept = stored_measured(*read_inputs(spark, data_dir), as_of, carry=["valor"])
+    return impute_median(kept.drop("seq"), "valor", MEDIAN_LEVELS)
 
 
 def type_samples(spark: SparkSession, data_dir: str) -> DataFrame:

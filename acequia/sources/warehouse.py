@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acequia.operators.dedupe import Reduction
-from acequia.runtime import literal_table, scratch_path
+from acequia.runtime import DENSE_CODEC, literal_table, scratch_path
 from acequia.sources import files
 
 log = logging.getLogger(__name__)
@@ -113,11 +113,12 @@ class Transaction(Snapshot):
         if layout:
             # Rebalancing makes few files per partition, yet spreads a large partition over several tasks.
             df = df.withColumn("part", F.expr(layout.partition)).hint("rebalance", "part")
-            df.sortWithinPartitions("part", *layout.order).write.partitionBy("part").parquet(path)
+            ordered = df.sortWithinPartitions("part", *layout.order)
+            ordered.write.parquet(path, partitionBy="part", compression=DENSE_CODEC)
             counts = self.spark.read.schema(df.schema).parquet(path).groupBy("part").count().collect()
             written = {str(part): {f"{folder}/part={part:d}": rows} for part, rows in counts}
         else:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=DENSE_CODEC)
             written = {WHOLE_TABLE: {folder: self.spark.read.schema(df.schema).parquet(path).count()}}
         log.info("%s: wrote %d rows", name, _rows_in(written))
         return written

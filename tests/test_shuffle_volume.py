@@ -70,3 +70,10 @@ def test_a_full_sieve_changes_no_result(spark, delivery, shuffled, monkeypatch):
     monkeypatch.setattr("acequia.operators.sieve._MASK", "1L")
     expected = [(POINTS, "duplicate", 0), (POINTS + 1, "duplicate", 0), (POINTS + 2, "bad_date", None)]
     assert_rows(audits.sample_rejects(spark, delivery), expected)
+
+
+def test_a_daily_fact_run_shuffles_samples_only_to_lay_them_out(delivery, warehouse, shuffled):
+    account = daily_facts.refresh_facts(warehouse, staging.staged_sources(delivery), rules.SNAPSHOT_DATE)
+    sizes = {"dim_prestador": POINTS, "fact_servicio": POINTS, "fact_calidad": POINTS // 2}
+    assert_rows(account.drop("run_date"), [(name, True, rows, rows, rows) for name, rows in sizes.items()])
+    assert shuffled() < 1.5 * ALL_NAMES
