@@ -16,6 +16,7 @@ from acequia.functions.text import any_of
 from acequia.operators.aggregates import tabulate
 from acequia.operators.cleaning import union_all
 from acequia.operators.loads import orphan_keys
+from acequia.operators.sieve import split_repeated
 from acequia.runtime import pin
 
 
@@ -85,16 +86,12 @@ def check_rows(table: str, df: DataFrame, checks: Sequence[RowCheck] = ()) -> Da
 
 
 def check_keys(df: DataFrame, *checks: KeyCheck) -> DataFrame:
-    """Report key checks. A key that is part of the one before it is rolled up from that one's counts."""
-    reports, waiting = [], sorted(checks, key=lambda check: -len(check.keys))
-    while waiting:
-        counts, chain = df.withColumn("_copies", F.lit(1)), []
-        while waiting and (not chain or set(waiting[0].keys) <= set(chain[-1].keys)):
-            carried = [F.sum(name).alias(name) for name in ["_copies", *(check.metric for check in chain)]]
-            chain.append(check := waiting.pop(0))
-            counts = counts.groupBy(*check.keys).agg(*carried).withColumn(check.metric, F.expr("int(_copies > 1)"))
-        lines = [_line(check.metric, F.coalesce(F.sum(check.metric), F.lit(0)), check.blocking) for check in chain]
-        reports.append(tabulate(counts, lines))
+    """Report key checks. Only keys that may be repeated are shuffled; the table is read more than once."""
+    reports = []
+    for check in checks:
+        _, suspects = split_repeated(df, check.keys)
+        counts = suspects.groupBy(*check.keys).agg(F.count("*").alias("_copies"))
+        reports.append(tabulate(counts, [_line(check.metric, F.count_if(F.col("_copies") > 1), check.blocking)]))
     return union_all(reports)
 
 

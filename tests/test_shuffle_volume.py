@@ -77,3 +77,11 @@ def test_a_daily_fact_run_shuffles_samples_only_to_lay_them_out(delivery, wareho
     sizes = {"dim_prestador": POINTS, "fact_servicio": POINTS, "fact_calidad": POINTS // 2}
     assert_rows(account.drop("run_date"), [(name, True, rows, rows, rows) for name, rows in sizes.items()])
     assert shuffled() < 1.5 * ALL_NAMES
+
+
+def test_the_gate_shuffles_only_repeated_keys(spark, delivery, shuffled):
+    metrics = quality.gate(*quality.read_uncleaned(spark, delivery), rules.SNAPSHOT_DATE)
+    report = dict(rows_of(metrics.select("metric", "value")))
+    assert (report["dups_clean_staging"], report["dups_calidad_punto"]) == (1, 1)
+    assert report["colisiones_calidad_muni_dia"] == POINTS // 2
+    assert shuffled() < ALL_NAMES / 4
