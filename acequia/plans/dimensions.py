@@ -71,17 +71,19 @@ def range_statuses(parameter: Column | str) -> list[Column]:
 def quality_scorecard(clean: DataFrame) -> DataFrame:
     """Per municipality: the last sample, pH and chlorine status, and points, readings and parameters.
 
-    Readings are first reduced to one row per point and parameter, so the distinct counts see few rows.
+    Readings are first reduced to one row per parameter and, apart from that, one per point. There are far fewer of
+    those than of their combinations. The table is read twice.
     """
-    series = clean.fillna({"nombre_punto": ""}).groupBy(*GEO, "nombre_punto", "parametro").agg(
+    parameters = clean.groupBy(*GEO, "parametro").agg(
         F.max("fecha_muestra").alias("latest"), F.count("*").alias("readings"), *range_alerts("parametro")
     )
-    return series.groupBy(*GEO).agg(
+    points = clean.fillna({"nombre_punto": ""}).select(*GEO, "nombre_punto").distinct()
+    return union_all([parameters, points]).groupBy(*GEO).agg(
         F.max("latest").alias("fecha_ult_muestra"),
         *range_statuses("parametro"),
-        F.count_distinct("nombre_punto").alias("puntos_monitoreo"),
+        F.count("nombre_punto").alias("puntos_monitoreo"),
         F.sum("readings").alias("mediciones"),
-        F.count_distinct("parametro").alias("parametros_distintos"),
+        F.count("parametro").alias("parametros_distintos"),
     )
 
 

@@ -85,3 +85,12 @@ def test_the_gate_shuffles_only_repeated_keys(spark, delivery, shuffled):
     assert (report["dups_clean_staging"], report["dups_calidad_punto"]) == (1, 1)
     assert report["colisiones_calidad_muni_dia"] == POINTS // 2
     assert shuffled() < ALL_NAMES / 4
+
+
+def test_the_scorecard_shuffles_a_point_once_however_many_parameters_it_has(spark, shuffled):
+    rows = [("D", "M", long_name(n), f"P{p}", date(2020, 1, 2), 1.0) for p in range(8) for n in range(POINTS)]
+    schema = "departamento string, municipio string, nombre_punto string, parametro string, fecha_muestra date"
+    clean = literal_table(spark, rows, f"{schema}, valor double").coalesce(1)
+    scorecard = dimensions.quality_scorecard(clean).select("puntos_monitoreo", "mediciones", "parametros_distintos")
+    assert_rows(scorecard, [(POINTS, 8 * POINTS, 8)])
+    assert shuffled() < 1.5 * ALL_NAMES
