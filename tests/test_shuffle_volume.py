@@ -94,3 +94,9 @@ def test_the_scorecard_shuffles_a_point_once_however_many_parameters_it_has(spar
     scorecard = dimensions.quality_scorecard(clean).select("puntos_monitoreo", "mediciones", "parametros_distintos")
     assert_rows(scorecard, [(POINTS, 8 * POINTS, 8)])
     assert shuffled() < 1.5 * ALL_NAMES
+
+
+def test_exact_repeats_are_listed_without_grouping_the_other_rows(spark, delivery, shuffled):
+    repeats = profiles.profile_duplicates(spark, delivery)
+    assert_rows(repeats, [(POINTS, 0, 3), (POINTS + 1, 0, 3)])
+    assert shuffled() < ALL_NAMES / 4
