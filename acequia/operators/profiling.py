@@ -16,6 +16,7 @@ from acequia.functions.text import column, matches
 from acequia.operators.aggregates import by_frequency
 from acequia.operators.cleaning import computed_once, map_columns
 from acequia.operators.quantiles import distribution
+from acequia.operators.sieve import split_repeated
 from acequia.operators.skew import attach
 from acequia.runtime import literal_table, measure, pin
 
@@ -176,8 +177,10 @@ def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def row_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``_copies``."""
-    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    """Each distinct row with its number of ``_copies``. Only rows that may be repeated are held and compared whole."""
+    alone, suspects = split_repeated(df, df.columns)
+    counted = suspects.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    return counted.union(alone.select("*", F.lit(1)))
 
 
 def shape(df: DataFrame, types: Sequence[str] = ("string", "double", "date")) -> DataFrame:

@@ -100,3 +100,9 @@ def test_exact_repeats_are_listed_without_grouping_the_other_rows(spark, deliver
     repeats = profiles.profile_duplicates(spark, delivery)
     assert_rows(repeats, [(POINTS, 0, 3), (POINTS + 1, 0, 3)])
     assert shuffled() < ALL_NAMES / 4
+
+
+def test_repeated_rows_are_counted_without_grouping_the_other_rows(spark, delivery, shuffled):
+    shapes = profiles.profile_shape(spark, delivery).select("table_name", "row_count", "duplicate_rows")
+    assert_rows([row for row in rows_of(shapes) if row[1]], [("stg_new", POINTS + 3, 2), ("stg_old", POINTS + 1, 1)])
+    assert shuffled() < ALL_NAMES / 4
