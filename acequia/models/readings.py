@@ -6,6 +6,7 @@ coefficients as there are points without any of them leaving the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.functions.text import column
-from acequia.models.training import report
+from acequia.models.training import ROWS_PER_TASK, report
 from acequia.operators.quantiles import describe, distribution, group_median
-from acequia.operators.skew import attach, key_hash
+from acequia.operators.skew import attach, key_hash, split_crowded
 from acequia.plans import samples
-from acequia.runtime import pin
+from acequia.runtime import land, parallel_tasks, pin
 from acequia.schemas import GEO
 
 # Nested places, each with the number of readings at which its own mean counts as much as its parent's.
@@ -29,10 +30,17 @@ INDICATORS = ("TURBIDEZ", "CONDUCTIVIDAD")
 PRIOR_READINGS = 20
 MAX_SCORE = 3.0
 
+# A way to give each row some aggregates of its group.
+Grouping = Callable[[DataFrame, Sequence[str], Mapping[str, Column]], DataFrame]
+
+
+def _rounded(term: Column | str) -> Column:
+    """The nearest multiple of 2^-12. Doubles add those exactly, so their order cannot matter."""
+    return F.rint(column(term) * 4096) / 4096
+
 
 def _exact_sum(term: Column | str) -> Column:
-    """A sum of terms rounded to multiples of 2^-12. Doubles add those exactly, so their order cannot matter."""
-    return F.coalesce(F.sum(F.rint(column(term) * 4096) / 4096), F.lit(0.0))
+    return F.coalesce(F.sum(_rounded(term)), F.lit(0.0))
 
 
 def _compressed(value: str) -> Column:
@@ -49,18 +57,61 @@ def _scales(rows: DataFrame) -> DataFrame:
     )
 
 
-def _place_levels(rows: DataFrame) -> DataFrame:
-    """Each point's usual score, drawn toward its municipality's, which is drawn toward its department's."""
-    totals = _exact_sum("score").alias("total"), F.count("score").alias("n")
-    points = pin(rows.groupBy("parametro", *PLACE_PRIORS).agg(*totals))
-    keys, levels = ["parametro"], None
-    for place, prior in PLACE_PRIORS.items():
-        places = points.groupBy(*keys, place).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        places = places.withColumn("level", F.lit(0.0)) if levels is None else attach(places, levels, keys)
-        keys = [*keys, place]
-        level = (F.col("total") + prior * F.col("level")) / (F.col("n") + prior)
-        levels = places.select(*keys, level.alias("level"))
-    return levels.select("parametro", "point", "level")
+def _by_window(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in aggregates.items()})
+
+
+def _by_join(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    return attach(rows, rows.groupBy(*keys).agg(*[total.alias(name) for name, total in aggregates.items()]), keys)
+
+
+def _scored(rows: DataFrame, scales: DataFrame) -> DataFrame:
+    """Add each known reading's ``score`` on its parameter's scale."""
+    score = (_compressed("known") - F.col("centre")) / F.col("spread")
+    capped = F.when(F.isnotnull("known"), F.greatest(F.least(score, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)))
+    return attach(rows, scales, ["parametro"]).select(*rows.columns, capped.alias("score"))
+
+
+def _score_totals() -> dict[str, Column]:
+    return {"total": F.sum(_rounded("score")), "n": F.count("score")}
+
+
+def _drawn_toward(parent: Column, place: str) -> Column:
+    """A place's usual score, from its ``_score_totals`` and the level of the place around it."""
+    return (F.coalesce("total", F.lit(0.0)) + PLACE_PRIORS[place] * parent) / (F.col("n") + PLACE_PRIORS[place])
+
+
+def _local_terms(rows: DataFrame, grouping: Grouping) -> DataFrame:
+    """Narrow the department's ``level`` down to the point, and add the residuals of the row and of its visit."""
+    rows = rows.withColumn("point", key_hash([*GEO, "nombre_punto"]))
+    for place, keys in {"municipio": [*GEO, "parametro"], "point": [*GEO, "parametro", "point"]}.items():
+        totalled = grouping(rows, keys, _score_totals())
+        rows = totalled.withColumn("level", _drawn_toward(F.col("level"), place)).drop("total", "n")
+    rows = rows.withColumn("residual", F.col("score") - F.col("level"))
+    indicated = {name: F.max(F.when(F.col("parametro") == name, F.col("residual"))) for name in INDICATORS}
+    # A reading must not be explained by itself.
+    others = {name: F.when(F.col("parametro") != name, F.col(name)) for name in INDICATORS}
+    visited = grouping(rows, ["point", "fecha_muestra", *GEO], indicated)
+    return visited.withColumns(others).fillna(0.0, list(INDICATORS)).drop("known", "score", "point")
+
+
+def _place_and_visit_terms(rows: DataFrame, scales: DataFrame) -> DataFrame:
+    """Add each point's usual score, drawn toward its municipality's and department's, and the residuals.
+
+    Points and visits lie within a municipality, so one shuffle serves them all. A municipality that is too large
+    for a task is aggregated and joined instead.
+    """
+    keys, totals = ["parametro", "departamento"], [total.alias(name) for name, total in _score_totals().items()]
+    departments = _scored(rows, scales).groupBy(*keys).agg(*totals)
+    levels = pin(departments.select(*keys, _drawn_toward(F.lit(0.0), "departamento").alias("level")))
+
+    def terms(part: DataFrame, grouping: Grouping) -> DataFrame:
+        return _local_terms(attach(_scored(part, scales), levels, keys), grouping)
+
+    ordinary, crowded = split_crowded(rows, GEO)
+    tasks = max(parallel_tasks(rows.sparkSession), rows.count() // ROWS_PER_TASK)
+    windowed = terms(ordinary.repartition(tasks, *GEO), _by_window)
+    return windowed if crowded is None else windowed.unionByName(terms(crowded, _by_join))
 
 
 def _visit_effects(rows: DataFrame) -> DataFrame:
@@ -84,26 +135,10 @@ def estimate_readings(measured: DataFrame) -> DataFrame:
 
     It lies within the parameter's training values, and is null only if there are none.
     """
-    rows = pin(measured).withColumns(
-        {
-            "known": F.when(~F.col("held_out"), F.col("valor")),
-            "point": key_hash([*GEO, "nombre_punto"]),
-            "month": F.month("fecha_muestra"),
-        }
-    )
-    score = (_compressed("known") - F.col("centre")) / F.col("spread")
-    capped = F.when(F.isnotnull("known"), F.greatest(F.least(score, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)))
-    rows = attach(rows, _scales(rows), ["parametro"]).withColumn("score", capped)
-    rows = attach(rows, _place_levels(rows), ["parametro", "point"])
-    rows = pin(rows.withColumn("residual", F.col("score") - F.col("level")).drop("known", "score"))
-
-    visit = ["point", "fecha_muestra"]
-    indicated = [F.max(F.when(F.col("parametro") == name, F.col("residual"))).alias(name) for name in INDICATORS]
-    visits = rows.where(F.col("parametro").isin(*INDICATORS)).groupBy(*visit).agg(*indicated)
-    # A reading must not be explained by itself.
-    others = {name: F.when(F.col("parametro") != name, F.col(name)) for name in INDICATORS}
-    rows = pin(attach(rows, visits, visit).withColumns(others).fillna(0.0, list(INDICATORS)))
-    rows = attach(rows, _visit_effects(rows), ["parametro", "month"])
+    rows = land(measured, "readings", bulky=True).withColumn("known", F.when(~F.col("held_out"), F.col("valor")))
+    scales = pin(_scales(rows))
+    rows = land(_place_and_visit_terms(rows, scales), "terms", bulky=True).withColumn("month", F.month("fecha_muestra"))
+    rows = attach(attach(rows, _visit_effects(rows), ["parametro", "month"]), scales, ["parametro"])
 
     fitted = F.col("level") + F.col("season") + sum(F.col(name) * F.col(f"{name}_slope") for name in INDICATORS)
     estimate = F.col("unit") * F.sinh(F.col("centre") + F.col("spread") * fitted)
@@ -128,6 +163,5 @@ def estimate_missing_values(
     """Estimate every deduplicated sample's reading, and compare with the median fill on every tenth row."""
     measured = samples.measured(*samples.read_inputs(spark, data_dir), as_of, carry=["valor"])
     estimated = estimate_readings(measured.withColumn("held_out", F.col("seq") % 10 == 0))
-    estimated = pin(estimated.drop("municipio", "nombre_punto", "fecha_muestra"))
     report("estimate_errors", compare_with_median_fill(estimated), report_dir)
-    return estimated.drop("departamento")
+    return estimated.drop(*GEO, "nombre_punto", "fecha_muestra")

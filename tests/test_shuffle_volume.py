@@ -106,3 +106,19 @@ def test_repeated_rows_are_counted_without_grouping_the_other_rows(spark, delive
     shapes = profiles.profile_shape(spark, delivery).select("table_name", "row_count", "duplicate_rows")
     assert_rows([row for row in rows_of(shapes) if row[1]], [("stg_new", POINTS + 3, 2), ("stg_old", POINTS + 1, 1)])
     assert shuffled() < ALL_NAMES / 4
+
+
+def test_estimates_take_one_shuffle_of_the_samples(spark, delivery, shuffled, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    estimates = readings.estimate_missing_values(spark, delivery).select("seq", "estimate")
+    assert_rows(estimates, [(seq, 7.0) for seq in range(POINTS)])
+    assert shuffled() < 1.5 * ALL_NAMES
+
+
+def test_crowded_municipalities_get_the_same_estimates(spark, odd_tables, monkeypatch):
+    measured = samples.stored_measured(*samples.read_inputs(spark, odd_tables), rules.SNAPSHOT_DATE, ["valor"])
+    rows = measured.withColumn("held_out", F.col("seq") % 10 == 0)
+    expected = rows_of(readings.estimate_readings(rows))
+    is_crowded = F.hash("municipio") > 0
+    monkeypatch.setattr(readings, "split_crowded", lambda df, keys: (df.where(~is_crowded), df.where(is_crowded)))
+    assert_rows(readings.estimate_readings(rows), expected)
