@@ -122,3 +122,9 @@ def test_crowded_municipalities_get_the_same_estimates(spark, odd_tables, monkey
     is_crowded = F.hash("municipio") > 0
     monkeypatch.setattr(readings, "split_crowded", lambda df, keys: (df.where(~is_crowded), df.where(is_crowded)))
     assert_rows(readings.estimate_readings(rows), expected)
+
+
+def test_a_refresh_reaches_its_gate_with_one_shuffle_of_the_samples(delivery, warehouse, shuffled):
+    refresh.Refresh(warehouse, staging.staged_sources(delivery), rules.SNAPSHOT_DATE).run(stop_after="gate")
+    assert [warehouse.snapshot().row_count(name) for name in refresh.LAYERS["clean"]] == [POINTS, POINTS]
+    assert shuffled() < 1.5 * ALL_NAMES
