@@ -128,3 +128,12 @@ def test_a_refresh_reaches_its_gate_with_one_shuffle_of_the_samples(delivery, wa
     refresh.Refresh(warehouse, staging.staged_sources(delivery), rules.SNAPSHOT_DATE).run(stop_after="gate")
     assert [warehouse.snapshot().row_count(name) for name in refresh.LAYERS["clean"]] == [POINTS, POINTS]
     assert shuffled() < 1.5 * ALL_NAMES
+
+
+def test_the_sample_report_shuffles_long_values_only_to_count_them(spark, delivery, shuffled, tmp_path):
+    profile = reports.TableProfile(profiles.read_content(spark, delivery, "stg_new"))
+    counted = shuffled()
+    folder = Path(reports.export({"shape": profile.structure()["shape"]}, str(tmp_path / "report")))
+    (shape,) = read_report(folder / "shape")
+    assert (shape["row_count"], shape["duplicate_rows"]) == (str(POINTS + 3), "2")
+    assert shuffled() - counted < ALL_NAMES / 4
