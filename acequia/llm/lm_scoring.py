@@ -100,8 +100,8 @@ class MaskedModel:
 
     @cached_property
     def network(self) -> WindowNetwork:
-        """The network, computing in single precision however the weights arrived."""
-        return WindowNetwork(self.shape, self.weights.astype(np.float32, copy=False))
+        """The network over the weights as they arrived, so that a worker keeps no second copy of them."""
+        return WindowNetwork(self.shape, self.weights)
 
     def broadcast(self) -> Broadcast:
         """All but the ``counts``, for the tasks."""

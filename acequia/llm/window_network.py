@@ -90,14 +90,21 @@ def _sums_by_row(rows: np.ndarray, columns: Iterable[np.ndarray], dtype: np.dtyp
 
 
 class WindowNetwork:
-    """The layers, as views of one flat vector of ``weights``."""
+    """The layers, as views of one flat vector of ``weights``.
+
+    It computes in single precision at least. Of the large tables, only the rows that a batch uses are converted.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights
         parts = np.split(weights, np.cumsum([math.prod(layer) for layer in shape.layers[:-1]]))
-        self.embeddings, *outputs = map(np.reshape, parts, shape.layers)
-        self.class_weights, self.member_weights, self.fork_weights = outputs
-        self.tables = [*self.embeddings, *outputs]
+        self.precision = np.promote_types(weights.dtype, np.float32)
+        self.embeddings, *softmaxes, self.fork_weights = map(np.reshape, parts, shape.layers)
+        self.class_weights, self.member_weights = (table.astype(self.precision, copy=False) for table in softmaxes)
+        self.tables = [*self.embeddings, self.class_weights, self.member_weights, self.fork_weights]
+
+    def _rows(self, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return table.take(ids, axis=0).astype(self.precision, copy=False)
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray) -> WindowNetwork:
@@ -124,10 +131,10 @@ class WindowNetwork:
         members, classes = np.divmod(self.shape.outputs(ids), self.shape.classes)
         bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         runs = [slice(low, high) for low, high in pairwise(bounds)]
-        hidden = np.ones((len(ids), self.shape.hidden + 1), self.weights.dtype)
-        hidden[:, :-1] = np.tanh(sum(table.take(seen, axis=0) for table, seen in zip(self.embeddings, contexts)))
+        hidden = np.ones((len(ids), self.shape.hidden + 1), self.precision)
+        hidden[:, :-1] = np.tanh(sum(self._rows(table, seen) for table, seen in zip(self.embeddings, contexts)))
 
-        chances = np.empty((2, self.shape.classes, len(ids)), self.weights.dtype)
+        chances = np.empty((2, self.shape.classes, len(ids)), self.precision)
         np.matmul(self.class_weights, hidden.T, out=chances[0])
         for weights, run in zip(self.member_weights, runs):
             np.matmul(weights, hidden[run].T, out=chances[1, :, run])
@@ -143,7 +150,7 @@ class WindowNetwork:
             hidden, chances, answers, _ = self._forward(contexts[:, batch], ids[batch])
             result[batch] = np.log(np.maximum(chances[answers], np.finfo(np.float32).tiny)).sum(axis=0)
             inside, forks, turns = self.shape.paths(ids[batch])
-            odds = turns * np.einsum("tfh,th->tf", self.fork_weights.take(forks, axis=0), hidden[inside])
+            odds = turns * np.einsum("tfh,th->tf", self._rows(self.fork_weights, forks), hidden[inside])
             choices = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
             result[batch[inside]] += np.einsum("tf,tf->t", choices, np.abs(turns))
         return result
@@ -159,7 +166,7 @@ class WindowNetwork:
             blame[run] += errors[1, :, run].T @ weights
 
         inside, forks, turns = self.shape.paths(ids)
-        passed, inputs = self.fork_weights.take(forks, axis=0), hidden[inside]
+        passed, inputs = self._rows(self.fork_weights, forks), hidden[inside]
         misses = (np.abs(turns) * np.tanh(np.einsum("tfh,th->tf", passed, inputs) / 2) - turns) / 2
         blame[inside] += np.einsum("tf,tfh->th", misses, passed)
         by_level = np.ascontiguousarray(misses.T, float)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -109,6 +110,19 @@ def test_words_beyond_the_broadcast_are_scored_by_their_own_counts(spark, monkey
     assert 0 < shares[3] < shares[2]
 
 
+def test_scoring_makes_no_second_copy_of_half_precision_weights(model):
+    shape, texts = SHAPE.grown_to(100_000), [sentences(-4)]
+    halves = WindowNetwork.untrained(shape, np.ones(shape.tokens)).weights.astype(np.float16)
+    expected = perplexities(replace(model, shape=shape, weights=halves.astype(np.float32)), texts)
+    tracemalloc.start()
+    try:
+        found = perplexities(replace(model, shape=shape, weights=halves), texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == expected and peak < halves.nbytes / 2
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ba de"), (None, "ba de"), (20, sentences(-3, 400_000))]
     scored = lm_scoring.score_pseudo_likelihood(with_clashes(documents(spark, rows), "perplexity", "block"), model)
