@@ -15,6 +15,7 @@ apart by a join to the counts of all tokens, which stay in Spark. Only a token t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -37,7 +38,7 @@ from acequia.llm.corpus import (
     with_fields,
 )
 from acequia.llm.window_network import Shape, WindowNetwork
-from acequia.llm.words import WITH_PUNCTUATION, Words, mix
+from acequia.llm.words import WITH_PUNCTUATION, Words, as_bytes, mix
 from acequia.operators.skew import attach
 from acequia.sources.tables import read_table
 
@@ -52,10 +53,38 @@ NETWORK_BYTES = 64 * 1024 * 1024
 BLOCKS = 1024
 COPIES_PER_GROUP = 1024
 
-_BLOCK_FIELDS = "block long, seen long, changed binary, values binary"
+# A task holds each batch of texts several times over, in Python and outside the JVM's heap, so batches are kept small.
+BATCH_BYTES = 4 * PORTION_BYTES
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BLOCK_FIELDS = "block long, seen long, size long, changed binary, values binary"
 _RARE_TOKENS = "array<struct<text: binary, guess: double>>"
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    usual = spark.conf.get(_BATCH_LIMIT)
+    spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_LIMIT, usual)
+
+
+def _task_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The ``portions`` of all texts of a task, as if they had come in one batch."""
+    held, filled = [], 0
+    for batch in batches:
+        for text in as_bytes(batch["text"]):
+            held.append(text)
+            full, filled = divmod(filled + len(text), PORTION_BYTES)
+            if full:
+                yield pa.array(held, pa.large_binary())
+                held = []
+    if held:
+        yield pa.array(held, pa.large_binary())
+
+
 def _tokens(texts: pa.Array) -> Words:
     return Words(texts, WITH_PUNCTUATION, lower=True)
 
@@ -125,7 +154,8 @@ class MaskedModel:
 
 
 def _count_tokens(batch: pa.RecordBatch) -> dict:
-    tokens, counts = _tokens(batch["text"]).spelled().value_counts().flatten()
+    spelled = pa.chunked_array([_tokens(batch["text"][rows]).spelled() for rows in portions(batch["text"])])
+    tokens, counts = spelled.value_counts().flatten()
     return {"text": tokens, "count": counts}
 
 
@@ -154,8 +184,9 @@ def _vocabulary(counts: DataFrame, shape: Shape) -> Vocabulary:
 
 
 def _untrained_model(texts: DataFrame, shape: Shape) -> MaskedModel:
-    counted = map_texts(texts, _count_tokens, "text binary, count long", 4 * PORTION_BYTES)
-    counts = settle(counted.groupBy("text").agg(F.sum("count").alias("count")), "token-counts")
+    counted = map_texts(texts, _count_tokens, "text binary, count long", BATCH_BYTES)
+    with _small_batches(texts.sparkSession):
+        counts = settle(counted.groupBy("text").agg(F.sum("count").alias("count")), "token-counts")
     vocabulary = _vocabulary(counts, shape)
     shape = shape.grown_to(vocabulary.size)
 
@@ -171,13 +202,13 @@ def _untrained_model(texts: DataFrame, shape: Shape) -> MaskedModel:
 def _packed(block: int, seen: int, values: np.ndarray) -> dict:
     """A block without its zeros, since a task changes only the weights of the tokens that it meets."""
     changed = values != 0
-    halves = values[changed].astype(np.float16)
-    return {"block": block, "seen": seen, "changed": changed.tobytes(), "values": halves.tobytes()}
+    mask, halves = np.packbits(changed), values[changed].astype(np.float16)
+    return {"block": block, "seen": seen, "size": len(values), "changed": mask.tobytes(), "values": halves.tobytes()}
 
 
 def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
-    for mask, packed in zip(blocks["changed"], blocks["values"]):
-        changed = np.frombuffer(mask.as_py(), bool)
+    for size, mask, packed in zip(blocks["size"], blocks["changed"], blocks["values"]):
+        changed = np.unpackbits(np.frombuffer(mask.as_py(), np.uint8), count=size.as_py()).view(bool)
         values = np.zeros(len(changed), np.float32)
         values[changed] = np.frombuffer(packed.as_py(), np.float16)
         yield values
@@ -185,15 +216,16 @@ def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
 
 def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train on one task's texts. The result is the change in weights, with the number of tokens seen."""
+    # Workers are reused, and Arrow keeps the memory of their earlier tasks.
+    pa.default_memory_pool().release_unused()
     model = shared.value
     weights = model.weights.astype(np.float32)
     network, squares, seen = WindowNetwork(model.shape, weights), np.ones_like(weights), 0
-    for batch in batches:
-        for rows in portions(batch["text"]):
-            words = _tokens(batch["text"][rows])
-            ids = model.vocabulary.ids(words)
-            network.learn(model.shape.contexts(ids, words.owners), ids, squares, rate)
-            seen += len(ids)
+    for texts in _task_portions(batches):
+        words = _tokens(texts)
+        ids = model.vocabulary.ids(words)
+        network.learn(model.shape.contexts(ids, words.owners), ids, squares, rate)
+        seen += len(ids)
     if seen:
         weights -= model.weights
         for block, values in enumerate(np.array_split(weights, BLOCKS)):
@@ -225,7 +257,8 @@ def train_masked_model(
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step % steps).select("text")
         shared = model.broadcast()
         copies = texts.mapInArrow(partial(_train_copy, shared, rate), _BLOCK_FIELDS)
-        model = replace(model, weights=model.weights + _mean_change(copies))
+        with _small_batches(docs.sparkSession):
+            model = replace(model, weights=model.weights + _mean_change(copies))
         shared.destroy()
     return model
 
@@ -244,7 +277,8 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, onto: str = "*"
 
     scores = per_text(score, f"n_tokens long, log_likelihood double, {rare} {_RARE_TOKENS}", "text")
     numbered = with_fields(docs, scores, onto).withColumn(row, F.monotonically_increasing_id())
-    guessed = settle(numbered, "guessed-scores", bulky=True)
+    with _small_batches(docs.sparkSession):
+        guessed = settle(numbered, "guessed-scores", bulky=True)
     seen = attach(guessed.select(row, F.inline(rare)), model.counts, ["text"], "inner")
     gains = settle(seen.groupBy(row).agg(F.sum(F.log("count") - F.col("guess")).alias(gain)), "rare-token-gains")
     scored = attach(guessed.drop(rare), gains, [row]).orderBy(row)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from acequia.llm import lm_scoring
+from acequia.llm.corpus import PORTION_BYTES, portions
 from acequia.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, corpus, documents, stored_texts, with_clashes
 
@@ -123,6 +124,49 @@ def test_scoring_makes_no_second_copy_of_half_precision_weights(model):
     assert found == expected and peak < halves.nbytes / 2
 
 
+def test_counting_tokens_holds_the_word_positions_of_one_portion():
+    batch = pa.record_batch({"text": ["one two three " * 1000] * 300})
+    tracemalloc.start()
+    try:
+        counted = lm_scoring._count_tokens(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted["text"].to_pylist() == [b"one", b"two", b"three"] and counted["count"].to_pylist() == [300_000] * 3
+    assert peak < 20 * PORTION_BYTES
+
+
+def test_a_training_task_gets_all_its_texts_in_small_batches(spark, monkeypatch):
+    rows, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def weigh(shared, rate, batches):
+        for batch in batches:
+            rows.add(len(batch))
+            oversized.add(batch.nbytes > 5 * PORTION_BYTES)
+        yield from ()
+
+    monkeypatch.setattr(lm_scoring, "_train_copy", weigh)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(120, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    lm_scoring.train_masked_model(docs, SHAPE, steps=1)
+    assert (rows.value, oversized.value) == (120, 0)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
+
+
+def test_training_portions_do_not_depend_on_where_batches_end():
+    texts = pa.array([None, "a" * 2_500_000, "", *["b" * 300_000] * 9, None], pa.large_binary())
+    expected = [texts[rows].fill_null(b"") for rows in portions(texts)]
+    for rows in (1, 4, len(texts)):
+        assert list(lm_scoring._task_portions(pa.table({"text": texts}).to_batches(rows))) == expected
+
+
+def test_an_unchanged_weight_travels_as_one_bit():
+    change = np.zeros(8003, np.float32)
+    change[[0, 8001]] = 0.5, -2
+    block = pa.Table.from_pylist([lm_scoring._packed(0, 1, change)])
+    assert np.array_equal(next(lm_scoring._unpacked(block)), change) and block.nbytes < 1100
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ba de"), (None, "ba de"), (20, sentences(-3, 400_000))]
     scored = lm_scoring.score_pseudo_likelihood(with_clashes(documents(spark, rows), "perplexity", "block"), model)
