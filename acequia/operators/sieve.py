@@ -7,9 +7,13 @@ must therefore still be compared by their real keys; a collision or a full sieve
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +26,25 @@ WORDS = 1024 * 1024
 # Up to this many tasks' worth of rows, shuffling a table takes less time than the passes that would avoid it.
 SMALL_TABLE_TASKS = 4
 
+# A task works on about this many hashes at a time, however many rows it reads.
+HELD_HASHES = 1024 * 1024
+
 # A hash has 40 bits, as each costs a share of the shuffle. The lower ones pick a word, the upper three of its bits.
 _HASH_BITS = 40
 _MASK = " | ".join(f"shiftleft(1L, int(shiftright(_sieve_hash, {_HASH_BITS - 6 * n}) & 63))" for n in (1, 2, 3))
 
+# The hashes of a bucket have the same lowest bits, so only their other 32 are shuffled.
+_BUCKET_BITS = _HASH_BITS - 32
+_MIN_BUCKETS = 1 << _BUCKET_BITS
+
+
+def _worth_sifting(rows: int) -> bool:
+    return rows > SMALL_TABLE_TASKS * skew.MIN_TASK_ROWS
+
 
 def is_large(df: DataFrame) -> bool:
     """Whether a table has enough rows to be worth sifting."""
-    return df.count() > SMALL_TABLE_TASKS * skew.MIN_TASK_ROWS
+    return _worth_sifting(df.count())
 
 
 def _hash(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -38,6 +53,44 @@ def _hash(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(0), *map(column, plain)), 64 - _HASH_BITS).alias("_sieve_hash")
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch["_sieve_hash"].to_numpy())
+        if (rows := rows + len(batch)) >= HELD_HASHES:
+            yield np.concatenate(held)
+            held, rows = [], 0
+    if rows:
+        yield np.concatenate(held)
+
+
+def _deal_hashes(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's hashes, as one list per bucket. Two copies of a hash show that it repeats, so no more are listed."""
+    for hashes in _chunks(batches):
+        keyed, copies = np.unique((hashes % buckets) << 32 | hashes >> _BUCKET_BITS, return_counts=True)
+        keyed = keyed.repeat(np.minimum(copies, 2))
+        starts = np.flatnonzero(np.diff(keyed >> 32, prepend=-1))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(keyed)), keyed.astype(np.int32))
+        yield pa.record_batch({"bucket": keyed[starts] >> 32, "hashes": lists})
+
+
+def _repeats_in_bucket(lists: pa.Table) -> pa.Table:
+    upper, copies = np.unique(lists["hashes"].combine_chunks().flatten().to_numpy().view(np.uint32), return_counts=True)
+    lower = lists["bucket"][0].as_py() % _MIN_BUCKETS
+    return pa.table({"_sieve_hash": upper[copies > 1].astype(np.int64) << _BUCKET_BITS | lower})
+
+
+def _repeated_hashes(hashes: DataFrame, rows: int) -> DataFrame:
+    """The hashes that occur more than once among that many ``rows``.
+
+    Nearly all are distinct, so a count by hash would hold an entry for every row of a task, before the shuffle and
+    after it. Instead they are dealt into buckets, whose number grows with the table, and counted bucket by bucket.
+    """
+    buckets = _MIN_BUCKETS * math.ceil(rows / (_MIN_BUCKETS * HELD_HASHES))
+    dealt = hashes.mapInArrow(partial(_deal_hashes, buckets), "bucket long, hashes array<int>")
+    return dealt.groupBy("bucket").applyInArrow(_repeats_in_bucket, "_sieve_hash long")
+
+
 def _sieve(hashes: DataFrame) -> DataFrame:
     words = hashes.groupBy((F.col("_sieve_hash") % WORDS).alias("_word"))
     return words.agg(F.bit_or(F.expr(_MASK)).alias("_bits"))
@@ -57,9 +110,9 @@ def split_repeated(df: DataFrame, keys: Sequence[str], reread: bool = False) ->
     Only hashes are shuffled. A small table is all in the second part. ``df`` is read several times, so store it first
     if it is costly. With ``reread`` the sieve is kept, for parts that serve more than one action.
     """
-    if not is_large(df):
+    if not _worth_sifting(rows := df.count()):
         return df.limit(0), df
-    sieve = _sieve(df.groupBy(_hash(df, keys)).count().where("count > 1"))
+    sieve = _sieve(_repeated_hashes(df.select(_hash(df, keys)), rows))
     return _sift(df, keys, pin(sieve) if reread else sieve)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.models import readings
-from acequia.operators import skew
+from acequia.operators import sieve, skew
 from acequia.plans import audits, daily_facts, dimensions, profiles, quality, refresh, reports, samples, staging
 from acequia.runtime import literal_table
 from tests.support import assert_rows, read_report, rows_of, write_tables
@@ -137,3 +137,33 @@ def test_the_sample_report_shuffles_long_values_only_to_count_them(spark, delive
     (shape,) = read_report(folder / "shape")
     assert (shape["row_count"], shape["duplicate_rows"]) == (str(POINTS + 3), "2")
     assert shuffled() - counted < ALL_NAMES / 4
+
+
+def aggregated_rows(node):
+    """The rows that came out of each hash aggregate of a plan that has run."""
+    kind, children = node.getClass().getSimpleName(), node.children()
+    if kind == "HashAggregateExec":
+        yield node.metrics().apply("numOutputRows").value()
+    elif kind == "AdaptiveSparkPlanExec":
+        yield from aggregated_rows(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from aggregated_rows(node.plan())
+    for place in range(children.size()):
+        yield from aggregated_rows(children.apply(place))
+
+
+def test_repeats_are_found_without_a_hash_table_of_all_keys(spark, shuffled):
+    rows = spark.range(200_000, numPartitions=2).selectExpr("id % 199990 AS key")
+    _, suspects = sieve.split_repeated(rows, ["key"])
+    assert sorted(key for (key,) in suspects.collect()) == sorted(2 * [*range(10)])
+    assert max(aggregated_rows(suspects._jdf.queryExecution().executedPlan())) == 10
+    assert shuffled() < 5 * 200_000
+
+
+@pytest.mark.parametrize("held", [2, 1000])
+def test_repeats_are_found_across_chunks_with_any_number_of_buckets(spark, shuffled, monkeypatch, held):
+    monkeypatch.setattr(sieve, "HELD_HASHES", held)
+    rows = spark.range(12_000, numPartitions=1).selectExpr("id", "if(id % 11990 < 300, id % 11990, null) AS key")
+    alone, suspects = sieve.split_repeated(rows, ["key"], reread=True)
+    assert_rows(alone, [(number, number) for number in range(10, 300)])
+    assert suspects.count() == 12_000 - 290
