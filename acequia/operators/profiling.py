@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from acequia.functions.numbers import inferred_type, loose_number, rounded_percentage, share
 from acequia.functions.text import column, matches
 from acequia.operators.aggregates import by_frequency
-from acequia.operators.cleaning import computed_once, map_columns
+from acequia.operators.cleaning import computed_once, map_columns, union_all
 from acequia.operators.quantiles import distribution
 from acequia.operators.sieve import split_repeated
 from acequia.operators.skew import attach
@@ -34,20 +34,29 @@ def text_columns(df: DataFrame, skip_parts: Sequence[str] = (), skip_names: Sequ
     return [name for name in names if not any(part in name.lower() for part in skip_parts)]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], missing: str | None = None) -> DataFrame:
-    """Count each column's values as text. Null is counted too, under the label ``missing`` if given."""
+def value_counts(
+    df: DataFrame, columns: Sequence[str], missing: str | None = None, by_column: bool = False
+) -> DataFrame:
+    """Count each column's values as text. Null is counted too, under the label ``missing`` if given.
+
+    With ``by_column`` each column has its own scan, so that a task holds the distinct values of only one. That reads
+    no more of a Parquet table, but would compute any other table once per column.
+    """
     if not columns:
         return literal_table(df.sparkSession, [], "columna string, category string, row_count bigint")
     texts = df.select(*[column(name).cast("string").alias(name) for name in columns])
-    cells = texts.unpivot([], None, "columna", "category")
+    scans = [texts.select(column(name)) for name in columns] if by_column else [texts]
+    cells = union_all(scan.unpivot([], None, "columna", "category") for scan in scans)
     cells = cells if missing is None else cells.fillna({"category": missing})
     return cells.groupBy("columna", "category").agg(F.count("*").alias("row_count"))
 
 
 def label_missing(counts: DataFrame) -> DataFrame:
-    """Value counts in which null has become ``MISSING_LABEL``."""
-    labelled = counts.fillna({"category": MISSING_LABEL})
-    return labelled.groupBy("columna", "category").agg(F.sum("row_count").alias("row_count"))
+    """Value counts in which null has become ``MISSING_LABEL``. Only the counts of those two are grouped again."""
+    is_missing = F.coalesce("category", F.lit(MISSING_LABEL)) == MISSING_LABEL
+    figures = F.lit(MISSING_LABEL).alias("category"), F.sum("row_count").alias("row_count")
+    merged = counts.where(is_missing).groupBy("columna").agg(*figures)
+    return merged.union(counts.where(~is_missing).select(*merged.columns))
 
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from acequia.functions.numbers import decimal_number, loose_number
 from acequia.operators import profiling
 from acequia.operators.correlation import correlate_columns
 from acequia.operators.outliers import equal_width_bins, outlier_summary
+from acequia.operators.sieve import is_large
 from acequia.operators.skew import key_hash
 from acequia.plans.profiles import descriptive_columns, read_content
 from acequia.runtime import pin
@@ -26,12 +27,13 @@ TOP_VALUES = 20
 class TableProfile:
     """The sections of a profile of any table. All column figures come from one pass of value counts.
 
-    A column is numeric if ``read`` finds a number in most of its values.
+    A column is numeric if ``read`` finds a number in most of its values. The table is read several times, so store
+    it first if it is costly.
     """
 
     def __init__(self, table: DataFrame, read: profiling.NumberReader = decimal_number):
         self.table, self.read = table, read
-        self.counts = pin(profiling.value_counts(table, table.columns))
+        self.counts = pin(profiling.value_counts(table, table.columns, by_column=is_large(table)))
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acequia import rules
 from acequia.models import readings
-from acequia.operators import sieve, skew
+from acequia.operators import profiling, sieve, skew
 from acequia.plans import audits, daily_facts, dimensions, profiles, quality, refresh, reports, samples, staging
 from acequia.runtime import literal_table
 from tests.support import assert_rows, read_report, rows_of, write_tables
@@ -55,7 +55,7 @@ def shuffled(spark, monkeypatch):
             return 0
 
     earlier = files()
-    return lambda: sum(map(size, files() - earlier))
+    return lambda over_tasks=sum: over_tasks(map(size, files() - earlier))
 
 
 def test_rejects_are_quarantined_without_shuffling_the_accepted_samples(spark, delivery, shuffled, monkeypatch):
@@ -167,3 +167,20 @@ def test_repeats_are_found_across_chunks_with_any_number_of_buckets(spark, shuff
     alone, suspects = sieve.split_repeated(rows, ["key"], reread=True)
     assert_rows(alone, [(number, number) for number in range(10, 300)])
     assert suspects.count() == 12_000 - 290
+
+
+def test_a_profile_task_holds_the_values_of_one_column_and_groups_them_once(spark, delivery, shuffled):
+    names = profiles.read_content(spark, delivery, "stg_new").select(F.col("nombre_del_punto_de_monitoreo").alias("a"))
+    table = names.withColumns({"b": F.reverse("a"), "c": F.translate("a", "0123456789", "ghijklmnop")})
+    profile = reports.TableProfile(table)
+    counted = shuffled()
+    assert shuffled(max) < 1.5 * ALL_NAMES
+    labelled = profiling.label_missing(profile.counts).collect()
+    assert shuffled() - counted < ALL_NAMES / 4
+    assert_rows(profiling.value_counts(table, table.columns), [tuple(row) for row in labelled])
+
+
+def test_missing_values_are_counted_with_their_label(spark):
+    table = literal_table(spark, [(None, "x"), ("NULO", "x"), ("", None)], "a string, `b.c` string")
+    labelled = profiling.label_missing(profiling.value_counts(table, table.columns, by_column=True))
+    assert_rows(labelled, [("a", "NULO", 2), ("a", "", 1), ("b.c", "x", 2), ("b.c", "NULO", 1)])
