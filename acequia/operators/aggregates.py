@@ -86,14 +86,18 @@ def median_and_mode(df: DataFrame, keys: Sequence[str], value: str, label: str)
 
 
 def count_distinct_filtered(
-    df: DataFrame, keys: Sequence[str], identifier: str, conditions: Mapping[str, Column]
+    df: DataFrame, keys: Sequence[str], identifier: str, conditions: Mapping[str, Column], stored: bool = False
 ) -> DataFrame:
     """Per group and condition: the distinct identifiers that have a row meeting it.
 
-    Flagging each identifier first avoids the copy of every row that each COUNT(DISTINCT) would add.
+    Flagging each identifier first avoids the copy of every row that each COUNT(DISTINCT) would add. A ``stored``
+    table is read several times, so that identifiers with a single row need no shuffle.
     """
     flags = [F.bool_or(condition).alias(name) for name, condition in conditions.items()]
-    flagged = df.dropna(subset=[identifier]).groupBy(*keys, identifier).agg(*flags)
+    rows = df.dropna(subset=[identifier])
+    alone, suspects = split_repeated(rows, [*keys, identifier]) if stored else (rows.limit(0), rows)
+    flagged = suspects.groupBy(*keys, identifier).agg(*flags)
+    flagged = flagged.union(alone.select(*keys, identifier, *conditions.values()))
     return flagged.groupBy(*keys).agg(*[F.count_if(name).alias(name) for name in conditions])
 
 

@@ -53,9 +53,14 @@ class Reduction:
         return keep_first(df, self.keys, [F.expr(term) for term in self.order or ["true"]], **totals)
 
 
-def collapse_by_max(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per key with the greatest value of each column, so the result may mix rows."""
-    return aggregate_by(df, keys, *[F.max(name).alias(name) for name in names])
+def collapse_by_max(df: DataFrame, keys: Sequence[str], names: Sequence[str], stored: bool = False) -> DataFrame:
+    """One row per key with the greatest value of each column, so the result may mix rows.
+
+    A ``stored`` table is read several times, so that rows that are alone with their key need no shuffle.
+    """
+    alone, suspects = split_repeated(df, keys) if stored else (df.limit(0), df)
+    merged = aggregate_by(suspects, keys, *[F.max(name).alias(name) for name in names])
+    return merged.union(alone.select(*map(column, keys), *names))
 
 
 def repeated_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

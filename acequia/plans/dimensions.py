@@ -1,6 +1,7 @@
 """The published model: a geography dimension and three tables that hang from it.
 
-Publishing upserts, so a place or provider that has left the sources stays in the warehouse.
+Publishing upserts, so a place or provider that has left the sources stays in the warehouse. Providers that are
+``stored`` are cheap to read again, which spares most of them a shuffle.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ SCHEMAS = {
 }
 
 
-def provider_directory(consolidated: DataFrame) -> DataFrame:
+def provider_directory(consolidated: DataFrame, stored: bool = False) -> DataFrame:
     """One row per provider and municipality. Whether it is publicly owned is entered by hand later."""
-    merged = collapse_by_max(consolidated, DIRECTORY_KEY, DIRECTORY_ATTRIBUTES)
+    merged = collapse_by_max(consolidated, DIRECTORY_KEY, DIRECTORY_ATTRIBUTES, stored)
     return merged.withColumn("es_publica", F.lit(None).cast("boolean"))
 
 
@@ -52,9 +53,9 @@ def provider_conditions() -> dict[str, Column]:
     return {"total_prestadores": F.lit(True), **contained}
 
 
-def provider_counts(consolidated: DataFrame) -> DataFrame:
+def provider_counts(consolidated: DataFrame, stored: bool = False) -> DataFrame:
     """Distinct providers per municipality: in all, by service and by status."""
-    return count_distinct_filtered(consolidated, GEO, "provider_id", provider_conditions())
+    return count_distinct_filtered(consolidated, GEO, "provider_id", provider_conditions(), stored)
 
 
 def range_alerts(parameter: Column | str) -> list[Column]:
@@ -93,14 +94,14 @@ def _upsert(tx: Transaction, name: str, batch: DataFrame, keys: list[str], prese
     tx.replace(name, batch)
 
 
-def publish_directory(tx: Transaction, consolidated: DataFrame) -> None:
+def publish_directory(tx: Transaction, consolidated: DataFrame, stored: bool = False) -> None:
     """Upsert ``dim_prestadores``, keeping the stored ownership flags."""
-    _upsert(tx, "dim_prestadores", provider_directory(consolidated), DIRECTORY_KEY, preserve=("es_publica",))
+    _upsert(tx, "dim_prestadores", provider_directory(consolidated, stored), DIRECTORY_KEY, preserve=("es_publica",))
 
 
-def publish_provider_counts(tx: Transaction, consolidated: DataFrame) -> None:
+def publish_provider_counts(tx: Transaction, consolidated: DataFrame, stored: bool = False) -> None:
     """Upsert ``dim_prestacion_geo``."""
-    _upsert(tx, "dim_prestacion_geo", provider_counts(consolidated), GEO)
+    _upsert(tx, "dim_prestacion_geo", provider_counts(consolidated, stored), GEO)
 
 
 def publish_quality_scorecard(tx: Transaction, clean: DataFrame) -> None:

@@ -109,8 +109,8 @@ class Refresh:
             "clean_calidad": lambda: tx.replace("clean_calidad", self._samples(tx), samples.BY_YEAR),
             "gate": lambda: enforce(quality.gate_warehouse(tx, self.as_of)),
             "dim_geo": lambda: dimensions.publish_places(tx, *map(tx.read, LAYERS["clean"])),
-            "dim_prestadores": lambda: dimensions.publish_directory(tx, tx.read("clean_staging")),
-            "dim_prestacion_geo": lambda: dimensions.publish_provider_counts(tx, tx.read("clean_staging")),
+            "dim_prestadores": lambda: dimensions.publish_directory(tx, tx.read("clean_staging"), stored=True),
+            "dim_prestacion_geo": lambda: dimensions.publish_provider_counts(tx, tx.read("clean_staging"), stored=True),
             "dim_calidad_geo": lambda: dimensions.publish_quality_scorecard(tx, tx.read("clean_calidad")),
             "geography": lambda: dimensions.complete_geography(tx),
         }

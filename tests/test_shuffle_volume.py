@@ -184,3 +184,19 @@ def test_missing_values_are_counted_with_their_label(spark):
     table = literal_table(spark, [(None, "x"), ("NULO", "x"), ("", None)], "a string, `b.c` string")
     labelled = profiling.label_missing(profiling.value_counts(table, table.columns, by_column=True))
     assert_rows(labelled, [("a", "NULO", 2), ("a", "", 1), ("b.c", "x", 2), ("b.c", "NULO", 1)])
+
+
+def test_a_refresh_publishes_providers_without_shuffling_those_with_one_row(tmp_path, warehouse, shuffled):
+    provider = {"departamento_prestacion": "META", "municipio_prestacion": "M0", "nombre": "A", "servicio": "Aseo"}
+    registry = [provider | {"nit": long_name(n), "direccion": long_name(n)} for n in range(POINTS)]
+    registry.append(registry[0] | {"nombre": "B", "servicio": "Acueducto"})
+    sample = {"departamento": "META", "municipio": "M0", "fecha": "2020-01-02", "propiedad_observada": "pH"}
+    (folder := tmp_path / "delivery").mkdir()
+    staged = {"stg_old": [row | {"seq": seq} for seq, row in enumerate(registry)], "stg_new": [sample | {"seq": 0}]}
+    sources = staging.staged_sources(write_tables(folder, **staged))
+    refresh.Refresh(warehouse, sources, rules.SNAPSHOT_DATE).run(stop_after="dim_prestacion_geo")
+    assert shuffled() < ALL_NAMES / 4
+    counts = warehouse.read("dim_prestacion_geo")
+    assert_rows(counts.select("total_prestadores", "acueducto_total", "operativos_total"), [(POINTS, 1, 0)])
+    listed = warehouse.read("dim_prestadores").groupBy("nombre", "servicio").count()
+    assert_rows(listed, [("A", "ASEO", POINTS - 1), ("B", "ASEO", 1)])
