@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ from acequia.llm.corpus import (
     unused_name,
     with_fields,
 )
+from acequia.llm.matrices import aligned
 from acequia.llm.window_network import Shape, WindowNetwork
 from acequia.llm.words import WITH_PUNCTUATION, Words, as_bytes, mix
 from acequia.operators.skew import attach
@@ -53,6 +55,9 @@ NETWORK_BYTES = 64 * 1024 * 1024
 BLOCKS = 1024
 COPIES_PER_GROUP = 1024
 
+# Each Arrow batch has a fixed cost. This many blocks of the largest network take about a megabyte.
+BLOCKS_PER_BATCH = 32
+
 # A task holds each batch of texts several times over, in Python and outside the JVM's heap, so batches are kept small.
 BATCH_BYTES = 4 * PORTION_BYTES
 
@@ -219,8 +224,8 @@ def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch
     # Workers are reused, and Arrow keeps the memory of their earlier tasks.
     pa.default_memory_pool().release_unused()
     model = shared.value
-    weights = model.weights.astype(np.float32)
-    network, squares, seen = WindowNetwork(model.shape, weights), np.ones_like(weights), 0
+    weights = aligned(len(model.weights), model.weights)
+    network, squares, seen = WindowNetwork(model.shape, weights), aligned(len(weights), 1), 0
     for texts in _task_portions(batches):
         words = _tokens(texts)
         ids = model.vocabulary.ids(words)
@@ -228,8 +233,8 @@ def _train_copy(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch
         seen += len(ids)
     if seen:
         weights -= model.weights
-        for block, values in enumerate(np.array_split(weights, BLOCKS)):
-            yield pa.RecordBatch.from_pylist([_packed(block, seen, values)])
+        for blocks in batched(enumerate(np.array_split(weights, BLOCKS)), BLOCKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([_packed(block, seen, values) for block, values in blocks])
 
 
 def _average_copies(copies: pa.Table) -> pa.Table:

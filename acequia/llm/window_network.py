@@ -12,12 +12,16 @@ and its own probability, and the work per token grows only with the logarithm of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
 
 import numpy as np
 
+from acequia.llm.matrices import put_rows, staggered, sums_by_row
+
 BATCH_TOKENS = 4096
 
 
@@ -71,7 +75,7 @@ class Shape:
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which tokens are in trees, the forks above each, and the turn at each fork: 1, -1, or 0 past the root."""
         inside, nodes, depths = self._nodes(ids)
-        above = nodes[:, None] >> np.arange(depths.max(initial=0))
+        above = nodes.astype(np.int32)[:, None] >> np.arange(depths.max(initial=0), dtype=np.int32)
         forks = (above >> 1) - self.roots
         return inside, np.maximum(forks, 0), ((2 * (above & 1) - 1) * (forks >= 0)).astype(np.float32)
 
@@ -83,12 +87,6 @@ class Shape:
         return np.array([padded[places + shift] for shift in range(-self.radius, self.radius + 1) if shift])
 
 
-def _sums_by_row(rows: np.ndarray, columns: Iterable[np.ndarray], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its values in each of the ``columns``."""
-    distinct, places = np.unique(rows, return_inverse=True)
-    return distinct, np.array([np.bincount(places, values) for values in columns], dtype).T.copy()
-
-
 class WindowNetwork:
     """The layers, as views of one flat vector of ``weights``.
 
@@ -101,7 +99,7 @@ class WindowNetwork:
         self.precision = np.promote_types(weights.dtype, np.float32)
         self.embeddings, *softmaxes, self.fork_weights = map(np.reshape, parts, shape.layers)
         self.class_weights, self.member_weights = (table.astype(self.precision, copy=False) for table in softmaxes)
-        self.tables = [*self.embeddings, self.class_weights, self.member_weights, self.fork_weights]
+        self.tables = [self.class_weights, self.member_weights, self.fork_weights, *self.embeddings]
 
     def _rows(self, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return table.take(ids, axis=0).astype(self.precision, copy=False)
@@ -127,59 +125,63 @@ class WindowNetwork:
         return [batch[np.argsort(classes[batch], kind="stable")] for batch in batches]
 
     def _forward(self, contexts: np.ndarray, ids: np.ndarray):
-        """The hidden layer, both softmaxes, the index of the right answers in them, and each class's tokens."""
+        """The hidden layer, the odds of both softmaxes, the index of the right answers, and each class's tokens."""
         members, classes = np.divmod(self.shape.outputs(ids), self.shape.classes)
         bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
         runs = [slice(low, high) for low, high in pairwise(bounds)]
         hidden = np.ones((len(ids), self.shape.hidden + 1), self.precision)
-        hidden[:, :-1] = np.tanh(sum(self._rows(table, seen) for table, seen in zip(self.embeddings, contexts)))
+        summed = reduce(iadd, map(self._rows, self.embeddings, contexts))
+        hidden[:, :-1] = np.tanh(summed, out=summed)
 
-        chances = np.empty((2, self.shape.classes, len(ids)), self.precision)
+        chances = staggered((2, self.shape.classes, len(ids)), self.precision)
         np.matmul(self.class_weights, hidden.T, out=chances[0])
         for weights, run in zip(self.member_weights, runs):
             np.matmul(weights, hidden[run].T, out=chances[1, :, run])
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances *= 1 / chances.sum(axis=1, keepdims=True)
+        for odds in chances:
+            odds -= odds.max(axis=0)
+            np.exp(odds, out=odds)
         return hidden, chances, ([[0], [1]], np.array([classes, members]), np.arange(len(ids))), runs
 
     def log_probabilities(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability given its context."""
         result = np.empty(len(ids))
         for batch in self._batches(ids, np.arange(len(ids))):
-            hidden, chances, answers, _ = self._forward(contexts[:, batch], ids[batch])
-            result[batch] = np.log(np.maximum(chances[answers], np.finfo(np.float32).tiny)).sum(axis=0)
+            hidden, chances, answers, _ = self._forward(contexts.take(batch, axis=1), ids[batch])
+            right = chances[answers] * (1 / chances.sum(axis=1))
+            result[batch] = np.log(np.maximum(right, np.finfo(np.float32).tiny)).sum(axis=0)
             inside, forks, turns = self.shape.paths(ids[batch])
-            odds = turns * np.einsum("tfh,th->tf", self._rows(self.fork_weights, forks), hidden[inside])
+            odds = turns * np.einsum("tfh,th->tf", self._rows(self.fork_weights, forks), hidden.take(inside, axis=0))
             choices = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
             result[batch[inside]] += np.einsum("tf,tf->t", choices, np.abs(turns))
         return result
 
-    def _slopes(self, contexts: np.ndarray, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each of the ``tables``, the rows that the tokens touch and the gradient of those rows."""
+    def _slopes(self, contexts: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the ``tables``, the rows that the tokens touch and the gradient of those rows.
+
+        A table is not read after its turn, so it can be updated at once, while its rows are in the processor's cache.
+        """
         hidden, errors, answers, runs = self._forward(contexts, ids)
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
         errors[answers] -= 1
-        members = np.empty_like(self.member_weights)
-        blame = errors[0].T @ self.class_weights
+        members, blame = np.empty_like(self.member_weights), np.empty_like(hidden)
         for weights, change, run in zip(self.member_weights, members, runs):
-            np.matmul(errors[1, :, run], hidden[run], out=change)
-            blame[run] += errors[1, :, run].T @ weights
+            missed = errors[1, :, run]
+            np.matmul(missed, hidden[run], out=change)
+            np.matmul(missed.T, weights, out=blame[run])
+        blame += errors[0].T @ self.class_weights
+        classes = np.arange(self.shape.classes)
+        yield classes, errors[0] @ hidden
+        yield classes, members
 
         inside, forks, turns = self.shape.paths(ids)
-        passed, inputs = self._rows(self.fork_weights, forks), hidden[inside]
+        passed, inputs = self._rows(self.fork_weights, forks), hidden.take(inside, axis=0)
         misses = (np.abs(turns) * np.tanh(np.einsum("tfh,th->tf", passed, inputs) / 2) - turns) / 2
-        blame[inside] += np.einsum("tf,tfh->th", misses, passed)
-        by_level = np.ascontiguousarray(misses.T, float)
-        by_input = ((by_level * values).ravel() for values in np.ascontiguousarray(inputs.T, float))
+        put_rows(blame, inside, blame.take(inside, axis=0) + np.einsum("tf,tfh->th", misses, passed))
+        yield sums_by_row(forks.T.copy(), inputs, misses.T.copy())
 
-        by_unit = np.ascontiguousarray((blame * (1 - hidden * hidden))[:, :-1].T, float)
-        classes = np.arange(self.shape.classes)
-        return [
-            *(_sums_by_row(seen, by_unit, hidden.dtype) for seen in contexts),
-            (classes, errors[0] @ hidden),
-            (classes, members),
-            _sums_by_row(forks.T.ravel(), by_input, hidden.dtype),
-        ]
+        by_unit = (blame * (1 - hidden * hidden))[:, :-1].copy()
+        for seen in contexts:
+            yield sums_by_row(seen, by_unit)
 
     def gradient(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed log-probabilities of tokens that are sorted by class."""
@@ -192,7 +194,11 @@ class WindowNetwork:
         """One AdaGrad pass over the tokens in random order. ``squares`` accumulates the squared gradients."""
         histories = WindowNetwork(self.shape, squares).tables
         for batch in self._batches(ids, np.random.default_rng(len(ids)).permutation(len(ids))):
-            touched = self._slopes(contexts[:, batch], ids[batch])
+            touched = self._slopes(contexts.take(batch, axis=1), ids[batch])
             for table, history, (rows, slopes) in zip(self.tables, histories, touched):
-                history[rows] = summed = history.take(rows, axis=0) + slopes * slopes
-                table[rows] = table.take(rows, axis=0) - rate * slopes / np.sqrt(summed)
+                summed = history.take(rows, axis=0)
+                summed += slopes * slopes
+                put_rows(history, rows, summed)
+                slopes *= rate
+                slopes /= np.sqrt(summed, out=summed)
+                put_rows(table, rows, np.subtract(table.take(rows, axis=0), slopes, out=slopes))

@@ -1,6 +1,7 @@
 import random
 import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from acequia.llm import lm_scoring
 from acequia.llm.corpus import PORTION_BYTES, portions
-from acequia.llm.window_network import Shape, WindowNetwork
+from acequia.llm.window_network import BATCH_TOKENS, Shape, WindowNetwork
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, corpus, documents, stored_texts, with_clashes
 
 SHAPE = Shape(radius=2, hidden=12, classes=6)
@@ -167,6 +168,30 @@ def test_an_unchanged_weight_travels_as_one_bit():
     assert np.array_equal(next(lm_scoring._unpacked(block)), change) and block.nbytes < 1100
 
 
+def test_a_trained_copy_travels_whole_in_few_batches(model):
+    shared = SimpleNamespace(value=model)
+    batches = list(lm_scoring._train_copy(shared, 0.2, iter([pa.record_batch({"text": [sentences(-5)]})])))
+    blocks = pa.Table.from_batches(batches)
+    change = np.concatenate(list(lm_scoring._unpacked(blocks)))
+    assert blocks["block"].to_pylist() == list(range(lm_scoring.BLOCKS)) and set(blocks["seen"].to_pylist()) == {300}
+    assert len(change) == len(model.weights) and change.any()
+    assert len(batches) <= 32
+
+
+@pytest.mark.parametrize("forks", [0, 200])
+def test_updating_table_by_table_equals_adagrad_on_whole_gradients(forks):
+    shape, chance, size = replace(SHAPE, forks=forks), np.random.default_rng(4), 2 * BATCH_TOKENS + 1
+    ids, contexts = chance.integers(0, shape.tokens, size), chance.integers(0, shape.tokens + 1, (4, size))
+    trained, plain = (WindowNetwork.untrained(shape, np.ones(shape.tokens)) for _ in range(2))
+    trained.learn(contexts, ids, np.ones_like(trained.weights), 0.2)
+    squares = np.ones_like(plain.weights)
+    for batch in plain._batches(ids, np.random.default_rng(size).permutation(size)):
+        gradient = plain.gradient(contexts[:, batch], ids[batch])
+        squares += gradient * gradient
+        plain.weights -= 0.2 * gradient / np.sqrt(squares)
+    assert np.array_equal(trained.weights, plain.weights)
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ba de"), (None, "ba de"), (20, sentences(-3, 400_000))]
     scored = lm_scoring.score_pseudo_likelihood(with_clashes(documents(spark, rows), "perplexity", "block"), model)
